@@ -49,6 +49,7 @@ WIDE_PLAYS = TableSpec(
         weekday=INT,
     ),
     key=("songplay_id",),
+    folder_by=("play_month",),
 )
 
 LEVEL_HISTORY = TableSpec(
@@ -75,8 +76,7 @@ def write_wide_plays(warehouse: Warehouse) -> Table:
         wide = lookup_join(wide, lookup, [key], "left", like=facts)
     # Rebalancing gives each month few files, yet lets many tasks share a busy one.
     rows = wide.select(WIDE_PLAYS.columns).hint("rebalance", "play_month")
-    table = warehouse.create(WIDE_PLAYS)
-    return table.emptied().attach(table.write(rows, "play_month").uri).commit()
+    return warehouse.create(WIDE_PLAYS).overwrite(rows).commit()
 
 
 def _least(warehouse: Warehouse, spec: TableSpec, **sources: str) -> DataFrame:

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.merge import absent_rows, replace_by_key, update_from
+from playmart.operators.parallel import side_by_side
 from playmart.operators.skew import lookup_join, measured
 from playmart.plans import derive
 from playmart.plans.inserts import insert, stored_around
@@ -145,10 +147,15 @@ def merge(warehouse: Warehouse, loads: Sequence[Load] = star_loads(), strict: bo
 
 
 def drafts(warehouse: Warehouse, loads: Sequence[Load], strict: bool = False) -> Iterator[Table]:
-    """The written but uncommitted result of each load that has work. Commit one before taking the next."""
-    for load in loads:
-        if draft := _draft(warehouse, load, strict):
-            yield draft
+    """The written but uncommitted result of each load that has work. Commit one before taking the next.
+
+    The dimensions do not read each other, so their drafts are prepared side by side. A strict merge
+    takes them in turn instead, since it may stop at any of them.
+    """
+    for _, together in groupby(loads, key=lambda load: load.name if strict else load.target is FACT_SONGPLAYS):
+        for prepared in side_by_side(warehouse.spark, lambda load: _draft(warehouse, load, strict), together):
+            if draft := prepared.result():
+                yield draft
 
 
 def _draft(warehouse: Warehouse, load: Load, strict: bool) -> Table | None:

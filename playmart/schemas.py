@@ -31,6 +31,7 @@ class TableSpec:
         identity: surrogate key that the load fills in.
         sort_by: order of the rows within each file.
         dated_by: timestamp whose date is stored too, so that reads can skip other days.
+        folder_by: columns with one folder per value, for a table that is only ever overwritten whole.
     """
 
     name: str
@@ -40,6 +41,7 @@ class TableSpec:
     identity: str | None = None
     sort_by: tuple[str, ...] = ()
     dated_by: str | None = None
+    folder_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

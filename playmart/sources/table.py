@@ -94,7 +94,10 @@ class Table:
     def read(self, **extra: T.DataType) -> DataFrame:
         """The declared columns and the `extra` ones, which are null where a file lacks them."""
         schema = T.StructType([*self.spec.schema, *columns(**extra)])
-        rows = self.root.spark.read.schema(schema).parquet(*self.parts).select(schema.fieldNames())
+        rows = self.root.spark.read.schema(schema).parquet(*self.parts)
+        if self.spec.folder_by:
+            rows = rows.select(schema.fieldNames())
+        # The limit lets the optimizer drop joins and unions with a table that is known to be empty.
         return rows if self.parts else rows.limit(0)
 
     def read_days(self, ranges: Sequence[DayRange]) -> DataFrame:
@@ -127,7 +130,7 @@ class Table:
         return replace(self, parts=self.parts + parts)
 
     def append(self, rows: DataFrame) -> Table:
-        return self.attach(self.write(rows).uri)
+        return self.attach(self.write(rows, *self.spec.folder_by).uri)
 
     def emptied(self) -> Table:
         return replace(self, parts=())
