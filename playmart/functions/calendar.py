@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A first and a last day, both included.
+DayRange = tuple[date, date]
+
 
 def day_of(name: str) -> Column:
+    """The date of a time."""
     return F.col(name).cast("date")
 
 
@@ -18,3 +28,20 @@ def week_of(name: str) -> Column:
 def month_of(name: str) -> Column:
     """The first day of a time's month."""
     return F.trunc(day_of(name), "month")
+
+
+def within(day: Column, ranges: Sequence[DayRange]) -> Column:
+    """Whether a date lies in any of the ranges."""
+    return reduce(operator.or_, (day.between(first, last) for first, last in ranges), F.lit(False))
+
+
+def covering_ranges(days: Iterable[date], most: int) -> list[DayRange]:
+    """At `most` so many ranges that hold all the days, and as few other days as possible."""
+    days = sorted(days)
+    if not days:
+        return []
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    firsts = [days[0], *(after for _, after in widest)]
+    lasts = [*(before for before, _ in widest), days[-1]]
+    return list(zip(firsts, lasts))

@@ -24,7 +24,8 @@ def missing_column(spec: TableSpec) -> Column:
 
 def require_values(rows: DataFrame, spec: TableSpec) -> None:
     """Raise `MissingValueError` unless every row fills every required column."""
-    offender = rows.agg(F.min(missing_column(spec))).first()[0]
+    # The filter reaches the scan, so only incomplete rows pass through the joins behind `rows`.
+    offender = rows.where(missing_column(spec).isNotNull()).agg(F.min(missing_column(spec))).first()[0]
     if offender:
         raise MissingValueError(spec.name, offender)
 

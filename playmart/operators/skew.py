@@ -14,41 +14,45 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.storage import materialize
+from playmart.operators.sizing import input_bytes, is_small, will_be_broadcast
 
-_SAMPLE_BYTES = 256 << 20
+_SAMPLE_BYTES_PER_PARTITION = 128 << 10
 _FEWEST_SAMPLED_ROWS = 50
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` is computed from, as Spark knows it without running a job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all input of `rows` lies within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= max(limit, 0)
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """Rows that may be few though their input is large, computed ahead so that a join knows their size."""
-    return rows if is_small(rows) else materialize(rows)
+_FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the values of `columns` that overload a task, and how many ways to split each."""
+    """The hashes of the values of `columns` that overload a task, and how many `ways` to split each."""
 
     columns: tuple[str, ...] = ()
     hashes: tuple[int, ...] = ()
     ways: int = 1
 
     def holds(self) -> Column:
+        """Whether a row has one of these keys."""
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that stays balanced however skewed `rows` is.
+
+    A lookup that passes Spark's size check is broadcast. Any other is joined by a shuffle with the hot
+    keys salted. Finding them takes a pass over the key columns, so where `rows` is costly to compute,
+    pass as `like` a cheaper DataFrame that is skewed the same way in some or all of the keys.
+    """
+    if how not in ("inner", "left", *_FILTERING_JOINS):
+        raise ValueError(f"a {how} join cannot be salted on its left side")
+    if how in _FILTERING_JOINS:
+        lookup = lookup.select(*keys) if is_small(lookup) else lookup.select(*keys).distinct()
+    like = rows if like is None else like
+    if is_small(like) or will_be_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how, find_hot_keys(like, [key for key in keys if key in like.columns]))
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """The keys with more rows than an even shuffle partition has, so at most one per partition.
 
@@ -57,12 +61,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     if is_small(rows):
         return HotKeys()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*columns).alias("key")).sample(min(1.0, _SAMPLE_BYTES / input_bytes(rows)), 0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
+    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / input_bytes(rows))
+    sample = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("key"))
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     even_share = counts.pop(None, 0) / partitions
     hot = tuple(key for key, count in counts.items() if count > max(even_share, _FEWEST_SAMPLED_ROWS))
     if not hot:
         return HotKeys()
+    # Pieces of a quarter of a partition stay harmless even where several of them hash to the same task.
     return HotKeys(tuple(columns), hot, math.ceil(4 * max(counts.values()) / even_share))
 
 
@@ -75,19 +81,3 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salts = F.sequence(F.lit(0), F.when(hot.holds(), hot.ways - 1).otherwise(0))
     spread = rows.withColumn("_salt", F.when(hot.holds(), salt).otherwise(0))
     return spread.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti equi-join that stays balanced however skewed `rows` is.
-
-    A lookup with small input is left to Spark, which broadcasts it after its own size check.
-    Any other is joined by a shuffle with the hot keys salted. Where `rows` is costly to compute,
-    pass as `like` a cheaper DataFrame that is skewed the same way in some or all of the keys.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be salted on its left side")
-    like = rows if like is None else like
-    hot = HotKeys() if is_small(lookup) else find_hot_keys(like, [key for key in keys if key in like.columns])
-    return salted_join(rows, lookup, keys, how, hot)

@@ -1,52 +1,72 @@
-"""Row counts of tables, as jobs report them."""
+"""What a warehouse holds: rows per table, rows per feed file, and folders that nothing uses any more."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import stacked
-from playmart.schemas import FEED_REJECTS, TEXT
+from playmart.plans.inserts import set_aside, set_aside_parts
+from playmart.schemas import FEED_REJECTS, STAR_TABLES
 from playmart.sources.feeds import LOG_FEED, SONG_FEED
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 
 
 def row_counts(**moments: Sequence[Table]) -> DataFrame:
-    """One row per `table_name`, and for each keyword a column with the rows of the versions given for it."""
-    tables = next(iter(moments.values()))
-    names = F.explode(F.lit([table.spec.name for table in tables])).alias("table_name")
-    # One uncounted row per table, so that empty tables are listed too.
-    listed = tables[0].root.spark.range(1, numPartitions=1).select(names, F.lit("").alias("moment"))
-    tagged = (
-        table.read().select(F.lit(table.spec.name), F.lit(moment))
+    """One row per `table_name`, and for each keyword a column with the rows of the versions given for it.
+
+    A plain count reads no column, only the footers of the Parquet files.
+    """
+    counted = stacked(
+        table.read().selectExpr(f"'{table.spec.name}' AS table_name", f"'{moment}' AS moment", "count(*) AS total")
         for moment, versions in moments.items()
         for table in versions
     )
-    counts = [F.count_if(F.col("moment") == moment).alias(moment) for moment in moments]
-    return reduce(DataFrame.union, tagged, listed).groupBy("table_name").agg(*counts)
+    totals = [F.max(F.when(F.col("moment") == moment, F.col("total"))).alias(moment) for moment in moments]
+    return counted.groupBy("table_name").agg(*totals)
 
 
 def table_row_counts(spark: SparkSession, location: str) -> DataFrame:
-    """The committed rows of each staging and star table."""
+    """The committed rows of each staging and star table, the first thing to look at after a load."""
     return row_counts(row_count=Warehouse(spark, location).tables())
 
 
-def file_counts(warehouse: Warehouse) -> DataFrame:
-    """For each feed file: its staged rows, its rejected lines, and its rows that name a user or a song."""
-    ids = {LOG_FEED: "userid", SONG_FEED: "song_id"}
+def set_aside_counts(spark: SparkSession, location: str) -> DataFrame:
+    """How many rows the merges have kept out of each target, by the first required column that they lack."""
+    kept_out = stacked(
+        set_aside(table).select(F.lit(table.spec.name).alias("table_name"), "missing_column")
+        for table in Warehouse(spark, location).tables(STAR_TABLES)
+    )
+    return kept_out.groupBy("table_name", "missing_column").agg(F.count("*").alias("row_count"))
+
+
+def file_counts(spark: SparkSession, location: str) -> DataFrame:
+    """For each feed file staged so far: its rows, its rejected lines, and its rows that name a user or a song."""
+    warehouse = Warehouse(spark, location)
     staged = (
         warehouse.table(feed.staging)
-        .read(file_path=TEXT)
+        .read("file_path")
         .select(F.lit(feed.name).alias("feed"), "file_path", F.col(name).isNotNull().alias("has_id"))
-        for feed, name in ids.items()
+        for feed, name in ((LOG_FEED, "userid"), (SONG_FEED, "song_id"))
     )
-    lines = stacked([*staged, warehouse.create(FEED_REJECTS).read().select("feed", "file_path")])
+    lines = stacked([*staged, warehouse.read(FEED_REJECTS).select("feed", "file_path")])
     return lines.groupBy("feed", "file_path").agg(
         F.count("has_id").alias("rows_staged"),
         F.count_if(F.col("has_id").isNull()).alias("lines_rejected"),
         F.count_if("has_id").alias("rows_with_id"),
     )
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The data folders that no table uses now: those of earlier versions, and of writes never committed.
+
+    The library never deletes them. That is safe while no job runs and all streams have caught up.
+    """
+    root = warehouse.root
+    parts = (part for table in warehouse.stored_tables() for part in (*table.parts, *set_aside_parts(table)))
+    # Every write goes into a folder `<table>/data/<unique name>`.
+    used = {"/".join(root.relative(part).split("/")[:3]) for part in parts}
+    return sorted(folder for folder in root.glob("*/data/*") if root.relative(folder) not in used)

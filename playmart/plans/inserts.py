@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from playmart.functions.calendar import covering_ranges, day_of
 from playmart.operators.constraints import missing_column, require_values
-from playmart.operators.skew import is_small
-from playmart.schemas import TEXT
+from playmart.operators.sizing import input_bytes, is_small
+from playmart.schemas import TEXT, columns
 from playmart.sources.table import Table
+from playmart.sources.updates import rewrite_files, with_file
 
-_MOST_MONTH_RANGES = 48
+_MOST_DAY_RANGES = 16
 # Leaves room for one more write of up to 2**29 tasks.
 _HIGHEST_FIRST_ID = 2**62
 
@@ -36,14 +39,15 @@ def insert(table: Table, rows: DataFrame, strict: bool = False) -> Table:
         if table.notes["next_id"] == 0 < lowest:
             added = _start_at_zero(added, lowest)
         table = table.note("next_id", highest + 1)
-    set_aside = [*table.notes.get("set_aside", ()), *output.folders("complete=false")]
-    return table.attach(*added.parts).note("set_aside", set_aside)
+    incomplete = map(table.root.relative, [*set_aside_parts(table), *output.folders("complete=false")])
+    return table.attach(*added.parts).note("set_aside", list(incomplete))
 
 
 def reserve_ids(table: Table) -> Table:
     """Note the first id that the table never used, so that even the ids of deleted rows stay taken.
 
-    Each task numbers its rows in a range of its own above that id. It needs no shuffle and leaves gaps.
+    Each task numbers its rows in a range of its own above that id, as the last step before it writes
+    them. That needs no shuffle, stays unique when a task is run again, and leaves gaps.
     """
     if "next_id" not in table.notes:
         highest = table.read().agg(F.max(table.spec.identity)).first()[0] if table.parts else None
@@ -53,31 +57,33 @@ def reserve_ids(table: Table) -> Table:
     return table
 
 
-def _start_at_zero(added: Table, lowest: int) -> Table:
-    """The first task wrote no row, so nothing has id 0. Give it to the lowest row, rewriting one file."""
-    identity = F.col(added.spec.identity)
-    renumbered = F.when(identity == lowest, 0).otherwise(identity)
-    return added.rewrite_files(
-        added.read_with_files().where(identity == lowest),
-        lambda rows: rows.withColumn(added.spec.identity, renumbered),
-    )
-
-
 def set_aside(table: Table) -> DataFrame:
     """The rows that were kept out of a table, each with the first `missing_column`."""
-    parts = table.notes.get("set_aside", ())
-    return table.emptied().attach(*parts).read(missing_column=TEXT)
+    return table.root.read(StructType([*table.schema, *columns(missing_column=TEXT)]), set_aside_parts(table))
+
+
+def set_aside_parts(table: Table) -> list[str]:
+    """The folders that hold the rows kept out of a table."""
+    return [table.root.resolve(part) for part in table.notes.get("set_aside", ())]
 
 
 def stored_around(table: Table, rows: DataFrame) -> DataFrame:
-    """The part of a dated table that `rows` could repeat: at least the calendar months that they fall in.
+    """The part of a dated table that `rows` could repeat: at least the days that they fall on.
 
-    A delivery covers few months, so comparing it with the table need not read or shuffle all history.
+    A delivery covers few days, so comparing it with the table need not read or shuffle all history.
+    Finding the days takes a pass over `rows`, which pays once the table is the larger of the two.
     """
     stored = table.read()
-    if is_small(stored):
+    if is_small(stored) or input_bytes(stored) <= input_bytes(rows):
         return stored
-    month = F.trunc(F.col(table.spec.dated_by).cast("date"), "month")
-    months = rows.select(month.alias("first")).dropna().distinct().select("first", F.last_day("first"))
-    ranges = months.take(_MOST_MONTH_RANGES + 1)
-    return stored if len(ranges) > _MOST_MONTH_RANGES else table.read_days(ranges)
+    # Event times have 13 digits at most, so there are fewer than 232,000 days to collect.
+    days = rows.select(day_of(table.spec.dated_by)).distinct().collect()
+    return table.read_days(covering_ranges((day for (day,) in days if day), _MOST_DAY_RANGES))
+
+
+def _start_at_zero(added: Table, lowest: int) -> Table:
+    """The first task wrote no row, so nothing has id 0. Give it to the lowest row, rewriting one file."""
+    identity = F.col(added.spec.identity)
+    renumbered = F.when(identity == lowest, 0).otherwise(identity)
+    holding = with_file(added.read()).where(identity == lowest)
+    return rewrite_files(added, holding, lambda rows: rows.withColumn(added.spec.identity, renumbered))

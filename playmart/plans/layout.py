@@ -1,4 +1,7 @@
-"""Storing the star by its layout keys. It also gathers the small files that many loads leave."""
+"""Storing the star by its layout keys, so that artist lookups and time-range reads touch little data.
+
+The rewrite also gathers the small files that many loads leave.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.parallel import side_by_side
-from playmart.operators.skew import input_bytes
+from playmart.operators.sizing import input_bytes
 from playmart.schemas import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, STAR_TABLES
 from playmart.sources.table import Table
+from playmart.sources.updates import with_file
 from playmart.sources.warehouse import Warehouse
 
 LAYOUT_KEYS = {
@@ -21,6 +25,8 @@ LAYOUT_KEYS = {
     FACT_SONGPLAYS: "songplay_id",
 }
 
+_FEWEST_FILES = 4
+
 
 def apply_layout(warehouse: Warehouse, file_bytes: int = 256 << 20) -> list[Table]:
     """Write the five star tables anew in files of about `file_bytes`, keeping every row.
@@ -29,26 +35,34 @@ def apply_layout(warehouse: Warehouse, file_bytes: int = 256 << 20) -> list[Tabl
     of their keys; fact ids grow from load to load, so their files still follow time. Users have no key.
     """
     tables = warehouse.tables(STAR_TABLES)
-    files = {table.spec: max(1, math.ceil(input_bytes(table.read()) / file_bytes)) for table in tables}
-    buckets = max(files[DIM_SONGS], files[DIM_ARTISTS], 4)
+    files = {table.spec: max(_FEWEST_FILES, math.ceil(input_bytes(table.read()) / file_bytes)) for table in tables}
+    buckets = max(files[DIM_SONGS], files[DIM_ARTISTS])
 
     def rewrite(table: Table) -> Table:
-        key, rows = LAYOUT_KEYS[table.spec], table.read()
+        key, rows = LAYOUT_KEYS[table.spec], table.read(*table.spec.audit.names)
         if key == "artist_id":
             # Rebalancing splits the bucket of a very prolific artist over several tasks.
             bucketed = rows.withColumn("bucket", _bucket(F.col(key), F.lit(buckets))).hint("rebalance", "bucket")
-            return table.emptied().attach(*table.write(bucketed, "bucket").folders("bucket=*")).commit()
-        spread = rows.repartitionByRange(max(files[table.spec], 4), key) if key else rows.hint("rebalance")
-        return table.overwrite(spread).commit()
+            draft = table.emptied().attach(*table.write(bucketed, "bucket").folders("bucket=*"))
+        else:
+            draft = table.overwrite(rows.repartitionByRange(files[table.spec], key) if key else rows.hint("rebalance"))
+        return draft.note("same_rows_as", table.version).commit()
 
     return [done.result() for done in side_by_side(warehouse.spark, rewrite, tables)]
 
 
+def as_last_arranged(table: Table, version: int) -> Table:
+    """A version of a table, or the last one that `apply_layout` made of the very same rows."""
+    while version < table.version and table.as_of(version + 1).notes.get("same_rows_as") == version:
+        version += 1
+    return table if version == table.version else table.as_of(version)
+
+
 def read_artist(table: Table, artist_id: str) -> DataFrame:
     """One artist's rows of the song or artist dimension. Files of other buckets are not opened."""
     buckets = F.regexp_extract("file", "/bucket=[0-9]+-of-([0-9]+)/", 1).try_cast("int")
     own_folder = F.concat(F.lit("/bucket="), _bucket(F.lit(artist_id), buckets), F.lit("/"))
-    possible = table.read_with_files().where(buckets.isNull() | F.col("file").contains(own_folder))
+    possible = with_file(table.read()).where(buckets.isNull() | F.col("file").contains(own_folder))
     return possible.where(F.col("artist_id") == artist_id).drop("file")
 
 

@@ -6,17 +6,20 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import day_of
 from playmart.plans import derive
 from playmart.plans.inserts import insert, reserve_ids
 from playmart.schemas import DIM_ARTISTS, DIM_SONGS, EVENT_VALUES, FACT_SONGPLAYS, STG_EVENTS
 from playmart.sources.table import Table
+from playmart.sources.updates import delete_days
 from playmart.sources.warehouse import Warehouse
 
 
 def compact_events(warehouse: Warehouse) -> Table:
-    """Keep one of each set of staged events that differ only in their delivery: the first one.
+    """Rewrite event staging without the copies that retries and repeated deliveries left in it.
 
-    The size of the set is stored with it, as the extra column `copies`.
+    Of the events that differ only in their delivery, the first one is kept, with their number as the audit
+    column `copies`. Incomplete events stay like any other. The audit column `file_path` is not kept.
     """
     table = warehouse.table(STG_EVENTS)
     kept = table.read().groupBy(EVENT_VALUES).agg(F.min("load_no").alias("load_no"), F.count("*").alias("copies"))
@@ -26,7 +29,8 @@ def compact_events(warehouse: Warehouse) -> Table:
 def dedupe_plays(warehouse: Warehouse) -> Table:
     """Make time, user and session unique among the facts by keeping the lowest id of each.
 
-    The number of facts deleted in its favour is stored with it, as the extra column `rows_removed`.
+    The number of facts deleted in its favour is stored with it, as the audit column `rows_removed`. A merge
+    tells plays apart by their song, so the next one brings back those whose events are still staged.
     """
     table = reserve_ids(warehouse.table(FACT_SONGPLAYS))
     key = FACT_SONGPLAYS.key
@@ -42,8 +46,8 @@ def rebuild_days(warehouse: Warehouse, first_day: date, last_day: date) -> Table
     """
     if first_day > last_day:
         raise ValueError(f"the range of days ends on {last_day}, before it begins on {first_day}")
-    complete = derive.logged_plays(warehouse.read(STG_EVENTS)).dropna(subset=FACT_SONGPLAYS.required)
-    plays = complete.where(F.col("start_time").cast("date").between(first_day, last_day))
+    complete = derive.logged_plays(warehouse.read(STG_EVENTS)).where("user_id IS NOT NULL AND session_id IS NOT NULL")
+    plays = complete.where(day_of("start_time").between(first_day, last_day))
     playable = derive.playable_songs(warehouse.read(DIM_SONGS), warehouse.read(DIM_ARTISTS))
-    other_days = reserve_ids(warehouse.table(FACT_SONGPLAYS)).delete_days([(first_day, last_day)])
+    other_days = delete_days(reserve_ids(warehouse.table(FACT_SONGPLAYS)), [(first_day, last_day)])
     return insert(other_days, derive.fact_rows(derive.match_titles(plays, playable))).commit()

@@ -1,149 +1,36 @@
-"""Merging staging into the star.
+"""Merging staging into the star, one commit per target.
 
-The result is always that of merging everything staged so far. Staging only grows, though, so each
-target notes which versions of its sources it has merged and derives only what can have changed since.
-If anything else was done to the target, or a source was rewritten, it goes over all staging again.
+Each target notes which versions of its sources it has merged, in the same commit as its rows. The next
+merge, or the restart of one that stopped, goes on from there. If anything else changed the target's rows,
+or rows were removed from a source, it goes over all staging again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from playmart.operators.merge import absent_rows, replace_by_key, update_from
 from playmart.operators.parallel import side_by_side
-from playmart.operators.skew import lookup_join, measured
-from playmart.plans import derive
-from playmart.plans.inserts import insert, stored_around
-from playmart.schemas import (
-    BOOLEAN,
-    DIM_ARTISTS,
-    DIM_SONGS,
-    DIM_TIME,
-    DIM_USERS,
-    FACT_SONGPLAYS,
-    STG_EVENTS,
-    STG_SONGS,
-    TableSpec,
-)
+from playmart.plans.inserts import insert
+from playmart.plans.layout import as_last_arranged
+from playmart.plans.loads import Load, Source, star_loads
+from playmart.schemas import FACT_SONGPLAYS
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 
-
-@dataclass(frozen=True)
-class Source:
-    """A table that a target is derived from: the `whole` of it, and the `old` part already merged."""
-
-    whole: Table
-    old: Table
-
-    @property
-    def new(self) -> Table:
-        return self.whole.since(self.old)
-
-
-@dataclass(frozen=True)
-class Load:
-    """How one target is filled. `rows` gets the target and one `Source` for each of `sources`."""
-
-    name: str
-    target: TableSpec
-    sources: tuple[TableSpec, ...]
-    rows: Callable[..., DataFrame]
-    replaces_target: bool = False
-
-
-def _new_songs(target: Table, records: Source) -> DataFrame:
-    return absent_rows(derive.song_rows(records.new.read()), target.read(), DIM_SONGS.key)
-
-
-def _new_artists(target: Table, records: Source) -> DataFrame:
-    return absent_rows(derive.artist_rows(records.new.read()), target.read(), DIM_ARTISTS.key)
-
-
-def _replaced_users(target: Table, events: Source) -> DataFrame:
-    """Staged users get exactly their staged rows. Those marked `from_staging` stand in for old events."""
-    stored, staged = target.read(), derive.user_rows(events.new.read())
-    if events.old.parts:
-        staged_before = target.read(from_staging=BOOLEAN).where("from_staging").drop("from_staging")
-        staged = staged.unionByName(staged_before).distinct()
-    return replace_by_key(
-        stored.withColumn("from_staging", F.lit(False)),
-        staged.withColumn("from_staging", F.lit(True)),
-        DIM_USERS.key,
-    )
-
-
-def _relevelled_users(target: Table, events: Source) -> DataFrame:
-    stored = target.read().withColumn("old_level", F.col("level"))
-    return update_from(stored, derive.user_levels(derive.user_rows(events.whole.read())), DIM_USERS.key)
-
-
-def _relevelled_and_new_users(target: Table, events: Source) -> DataFrame:
-    known = _relevelled_users(target, events).select(*DIM_USERS.columns, F.lit(False).alias("is_new"))
-    unseen = absent_rows(derive.user_rows(events.whole.read()), target.read(), DIM_USERS.key)
-    return known.unionByName(unseen.withColumn("is_new", F.lit(True)))
-
-
-def new_seconds(target: Table, times: DataFrame) -> DataFrame:
-    """The rows that the time dimension lacks for these event times. Both sides are unique, so none is skewed."""
-    return derive.with_calendar(times.distinct().join(stored_around(target, times), "start_time", "left_anti"))
-
-
-def _new_times(target: Table, events: Source) -> DataFrame:
-    return new_seconds(target, derive.event_times(events.new.read()))
-
-
-def _new_plays(target: Table, events: Source, songs: Source, artists: Source) -> DataFrame:
-    """New events against all songs, and old events against the songs that have become playable."""
-    plays = derive.logged_plays(events.new.read())
-    playable = derive.playable_songs(songs.whole.read(), artists.whole.read())
-    matches = absent_rows(derive.match_titles(plays, playable), stored_around(target, plays), derive.PLAY_KEY, plays)
-    if events.old.parts and (songs.new.parts or artists.new.parts):
-        matches = matches.unionByName(_late_matches(target, events, songs, artists))
-    return derive.fact_rows(matches)
-
-
-def _late_matches(target: Table, events: Source, songs: Source, artists: Source) -> DataFrame:
-    arrived = derive.playable_songs(songs.new.read(), artists.whole.read()).unionByName(
-        derive.playable_songs(songs.old.read(), artists.new.read())
-    )
-    # Once Spark knows how few these are, it streams old events and facts past them without a shuffle.
-    arrived = measured(arrived)
-    plays = derive.logged_plays(events.old.read())
-    written = lookup_join(
-        target.read().select(*derive.PLAY_KEY), arrived.select("song_id").distinct(), ["song_id"], "left_semi"
-    )
-    return absent_rows(derive.match_titles(plays, arrived), written, derive.PLAY_KEY, plays)
-
-
-SONGS = Load("songs", DIM_SONGS, (STG_SONGS,), _new_songs)
-ARTISTS = Load("artists", DIM_ARTISTS, (STG_SONGS,), _new_artists)
-USERS = Load("users", DIM_USERS, (STG_EVENTS,), _replaced_users, replaces_target=True)
-USER_LEVELS = Load("user_levels", DIM_USERS, (STG_EVENTS,), _relevelled_users, replaces_target=True)
-USERS_KEEPING_NAMES = Load(
-    "users_keeping_names", DIM_USERS, (STG_EVENTS,), _relevelled_and_new_users, replaces_target=True
-)
-TIME = Load("time", DIM_TIME, (STG_EVENTS,), _new_times)
-PLAYS = Load("plays", FACT_SONGPLAYS, (STG_EVENTS, DIM_SONGS, DIM_ARTISTS), _new_plays)
-
-
-def star_loads(keep_user_names: bool = False) -> tuple[Load, ...]:
-    """The five loads in their order. Plays come last, so that they see the refreshed dimensions."""
-    return SONGS, ARTISTS, USERS_KEEPING_NAMES if keep_user_names else USERS, TIME, PLAYS
+log = logging.getLogger(__name__)
 
 
 def merge(warehouse: Warehouse, loads: Sequence[Load] = star_loads(), strict: bool = False) -> None:
     """Run the loads and commit each target on its own, in order.
 
-    After a failure the targets before it stay committed, and a new call does only what is left.
+    A row that lacks a required value is set aside, or raises `MissingValueError` if `strict`. After any
+    failure the targets before it stay committed, and a new call does only what is left.
     """
     for draft in drafts(warehouse, loads, strict):
-        draft.commit()
+        committed = draft.commit()
+        log.info("merged into %s, now at version %d", committed.spec.name, committed.version)
 
 
 def drafts(warehouse: Warehouse, loads: Sequence[Load], strict: bool = False) -> Iterator[Table]:
@@ -152,6 +39,8 @@ def drafts(warehouse: Warehouse, loads: Sequence[Load], strict: bool = False) ->
     The dimensions do not read each other, so their drafts are prepared side by side. A strict merge
     takes them in turn instead, since it may stop at any of them.
     """
+    if len({load.target for load in loads}) < len(loads):
+        raise ValueError("a merge takes one load per target")
     for _, together in groupby(loads, key=lambda load: load.name if strict else load.target is FACT_SONGPLAYS):
         for prepared in side_by_side(warehouse.spark, lambda load: _draft(warehouse, load, strict), together):
             if draft := prepared.result():
@@ -160,10 +49,11 @@ def drafts(warehouse: Warehouse, loads: Sequence[Load], strict: bool = False) ->
 
 def _draft(warehouse: Warehouse, load: Load, strict: bool) -> Table | None:
     target = warehouse.table(load.target)
-    current = [warehouse.table(spec) for spec in load.sources]
+    current = warehouse.tables(load.sources)
     sources = _resumed_sources(target, load, current)
     if sources is None:
         sources = [Source(table, table.emptied()) for table in current]
+        # Going over all staging sets the same rows aside again.
         target = target.note("set_aside", [])
     elif not any(source.new.parts for source in sources):
         return None
@@ -175,8 +65,10 @@ def _draft(warehouse: Warehouse, load: Load, strict: bool) -> Table | None:
 
 def _resumed_sources(target: Table, load: Load, current: Sequence[Table]) -> list[Source] | None:
     """The sources split where this load last left off, or None if it has to start over."""
-    merged = target.notes.get("merged", {})
-    if (merged.get("load"), merged.get("version")) != (load.name, target.version):
+    merged = target.notes.get("merged")
+    if not merged or merged["load"] != load.name:
+        return None
+    if as_last_arranged(target, merged["version"]).version != target.version:
         return None
-    sources = [Source(table, table.as_of(version)) for table, version in zip(current, merged["sources"])]
+    sources = [Source(table, as_last_arranged(table, version)) for table, version in zip(current, merged["sources"])]
     return sources if all(source.whole.extends(source.old) for source in sources) else None

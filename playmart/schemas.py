@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -32,6 +32,8 @@ class TableSpec:
         sort_by: order of the rows within each file.
         dated_by: timestamp whose date is stored too, so that reads can skip other days.
         folder_by: columns with one folder per value, for a table that is only ever overwritten whole.
+        audit: further columns in which jobs record how a row came about. They are read only on request,
+            and are null for rows that another job wrote.
     """
 
     name: str
@@ -42,6 +44,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     dated_by: str | None = None
     folder_by: tuple[str, ...] = ()
+    audit: T.StructType = field(default_factory=columns)
 
     @property
     def columns(self) -> list[str]:
@@ -71,6 +74,7 @@ STG_EVENTS = TableSpec(
         userid=BIGINT,
         load_no=INT,
     ),
+    audit=columns(file_path=TEXT, copies=BIGINT),
 )
 
 STG_SONGS = TableSpec(
@@ -88,6 +92,7 @@ STG_SONGS = TableSpec(
         artist_location=TEXT,
         load_no=INT,
     ),
+    audit=columns(file_path=TEXT),
 )
 
 DIM_SONGS = TableSpec(
@@ -96,6 +101,7 @@ DIM_SONGS = TableSpec(
     key=("song_id",),
     required=("song_id",),
     sort_by=("artist_id",),
+    audit=columns(added_in=INT),
 )
 
 DIM_ARTISTS = TableSpec(
@@ -104,6 +110,7 @@ DIM_ARTISTS = TableSpec(
     key=("artist_id",),
     required=("artist_id",),
     sort_by=("artist_id",),
+    audit=columns(added_in=INT),
 )
 
 DIM_USERS = TableSpec(
@@ -111,6 +118,7 @@ DIM_USERS = TableSpec(
     columns(user_id=BIGINT, first_name=TEXT, last_name=TEXT, gender=TEXT, level=TEXT),
     key=("user_id",),
     required=("user_id",),
+    audit=columns(from_staging=BOOLEAN, old_level=TEXT, is_new=BOOLEAN),
 )
 
 DIM_TIME = TableSpec(
@@ -140,6 +148,7 @@ FACT_SONGPLAYS = TableSpec(
     identity="songplay_id",
     sort_by=("start_time",),
     dated_by="start_time",
+    audit=columns(rows_removed=BIGINT),
 )
 
 FEED_REJECTS = TableSpec(

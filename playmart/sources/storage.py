@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ class Folder:
         """The full URI of a path; one that is already full stays as it is."""
         return self._at(path).toString()
 
+    def relative(self, uri: str) -> str:
+        """The path of a URI below this folder; any other URI stays as it is."""
+        return uri.removeprefix(f"{self.uri}/")
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._at(path))
 
@@ -33,6 +38,7 @@ class Folder:
         return [status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or ()]
 
     def read_text(self, path: str = ".") -> str:
+        """The whole of a small file."""
         stream = self._fs.open(self._at(path))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -52,6 +58,12 @@ class Folder:
             self._fs.delete(pending, False)
             raise FileExistsError(final.toString())
 
+    def read(self, schema: StructType, uris: Sequence[str]) -> DataFrame:
+        """The rows of Parquet files and folders. A column that a file lacks is null in its rows."""
+        rows = self.spark.read.schema(schema).parquet(*uris)
+        # The limit lets the optimizer drop joins and unions with a table that is known to be empty.
+        return rows if uris else rows.limit(0)
+
     def write(self, under: str, rows: DataFrame, *partition_by: str) -> Output:
         """Write rows as Parquet into a new folder below `under`."""
         output = Output(self, self.resolve(f"{under}/{uuid.uuid4().hex}"), rows.schema)
@@ -78,7 +90,7 @@ class Output:
     schema: StructType
 
     def read(self) -> DataFrame:
-        return self.parent.spark.read.schema(self.schema).parquet(self.uri)
+        return self.parent.read(self.schema, [self.uri])
 
     def folders(self, pattern: str) -> list[str]:
         """The partition folders that match a pattern such as `month=*`."""

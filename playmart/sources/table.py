@@ -1,29 +1,27 @@
 """Parquet tables that change all or nothing.
 
 Spark cannot update, delete from or atomically replace plain Parquet. So a table here is a list of
-Parquet paths, its parts, kept in numbered commit files. A change writes new parts, which no reader
-sees until the next commit file names them. Committed files are never altered or removed.
+Parquet paths, its parts, kept in numbered commit files. A job has Spark write new parts, which no
+reader sees until the next commit file names them. Committed files are never altered or removed.
 """
 
 from __future__ import annotations
 
 import json
-import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date
-from functools import reduce
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
-from playmart.schemas import DATE, TableSpec, columns
+from playmart.functions.calendar import DayRange, day_of, within
+from playmart.schemas import DATE, TableSpec
 from playmart.sources.storage import Folder, Output
 
-DayRange = tuple[date, date]
+# Spark skips Parquet data by a date column but not by a zoneless timestamp, so dated tables store both.
+_STORED_DATE = StructField("stored_date", DATE)
 
 
 class MissingTableError(LookupError):
@@ -39,17 +37,29 @@ class Table:
     """One version of a table.
 
     Methods that change it return a draft: a `Table` that can be read and changed further, and
-    that others see only after `commit`. A draft's `notes` are committed together with its rows.
-    Rows may be written with more columns than declared; those are read only on request.
+    that others see only after `commit`.
+
+    Attributes:
+        schema: the columns that it was created with; None while it does not exist.
+        parts: the Parquet files and folders that hold its rows.
+        notes: a job's bookkeeping, such as the next free id. It is committed together with the rows.
     """
 
     root: Folder
     spec: TableSpec
     version: int = 0
-    exists: bool = False
+    schema: StructType | None = None
     parts: tuple[str, ...] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def exists(self) -> bool:
+        return self.schema is not None
+
+    @property
+    def commit_folder(self) -> str:
+        return f"{self.root.uri}/{self.spec.name}/commits"
+
     @classmethod
     def latest(cls, root: Folder, spec: TableSpec) -> Table:
         """The last committed version, found by probing in steps that double, then halve."""
@@ -65,17 +75,18 @@ class Table:
         """A committed version. Version 0 is a plain `<name>.parquet` in the warehouse, if there is one."""
         if version == 0:
             found = tuple(self.root.glob(f"{self.spec.name}.parquet"))
-            return Table(self.root, self.spec, 0, bool(found), found)
+            return Table(self.root, self.spec, 0, self.spec.schema if found else None, found)
         record = json.loads(self.root.read_text(self._commit_file(version)))
+        schema = record["schema"] and StructType.fromJson(record["schema"])
         parts = tuple(self.root.resolve(part) for part in record["parts"])
-        return Table(self.root, self.spec, version, record["exists"], parts, record["notes"])
+        return Table(self.root, self.spec, version, schema, parts, record["notes"])
 
     def commit(self) -> Table:
         """Publish this draft as the version after the one that it was made from."""
         record = {
             "version": self.version + 1,
-            "exists": self.exists,
-            "parts": [part.removeprefix(f"{self.root.uri}/") for part in self.parts],
+            "schema": self.schema and self.schema.jsonValue(),
+            "parts": [self.root.relative(part) for part in self.parts],
             "notes": self.notes,
         }
         try:
@@ -84,29 +95,15 @@ class Table:
             raise ConcurrentChangeError(f"{self.spec.name} changed since version {self.version}") from error
         return replace(self, version=self.version + 1)
 
-    @property
-    def commit_folder(self) -> str:
-        return f"{self.root.uri}/{self.spec.name}/commits"
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.commit_folder}/{version:010d}.json"
-
-    def read(self, **extra: T.DataType) -> DataFrame:
-        """The declared columns and the `extra` ones, which are null where a file lacks them."""
-        schema = T.StructType([*self.spec.schema, *columns(**extra)])
-        rows = self.root.spark.read.schema(schema).parquet(*self.parts)
-        if self.spec.folder_by:
-            rows = rows.select(schema.fieldNames())
-        # The limit lets the optimizer drop joins and unions with a table that is known to be empty.
-        return rows if self.parts else rows.limit(0)
+    def read(self, *audit: str) -> DataFrame:
+        """The rows, with the table's columns and the named ones of its `audit` columns."""
+        return self._read([self.spec.audit[name] for name in audit])
 
     def read_days(self, ranges: Sequence[DayRange]) -> DataFrame:
-        """The rows of a dated table within any of the ranges, both ends included."""
-        return self._on_days(self.read(stored_date=DATE), ranges)
-
-    def read_with_files(self, **extra: T.DataType) -> DataFrame:
-        """Like `read`, with the `file` that holds each row."""
-        return self.read(**extra).withColumn("file", F.col("_metadata.file_path"))
+        """The rows of a dated table within any of the ranges. Parquet statistics skip the other days."""
+        stored = F.col(_STORED_DATE.name)
+        possible = self._read([_STORED_DATE]).where(stored.isNull() | within(stored, ranges))
+        return possible.where(within(day_of(self.spec.dated_by), ranges)).drop(_STORED_DATE.name)
 
     def extends(self, earlier: Table) -> bool:
         """Whether rows were only appended since an earlier version."""
@@ -120,70 +117,36 @@ class Table:
     def write(self, rows: DataFrame, *partition_by: str) -> Output:
         """Write rows in the table's storage order, without making them part of it."""
         if self.spec.dated_by:
-            rows = rows.withColumn("stored_date", self._day())
+            rows = rows.withColumn(_STORED_DATE.name, day_of(self.spec.dated_by))
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
         return self.root.write(f"{self.spec.name}/data", rows, *partition_by)
 
     def attach(self, *parts: str) -> Table:
-        """Add Parquet files or folders that are already written."""
+        """A draft with Parquet files or folders added that are already written."""
         return replace(self, parts=self.parts + parts)
 
     def append(self, rows: DataFrame) -> Table:
+        """A draft with the rows added."""
         return self.attach(self.write(rows, *self.spec.folder_by).uri)
 
     def emptied(self) -> Table:
+        """A draft without rows."""
         return replace(self, parts=())
 
     def overwrite(self, rows: DataFrame) -> Table:
+        """A draft with only these rows. They may be computed from the table itself."""
         return self.emptied().append(rows)
 
     def note(self, name: str, value: Any) -> Table:
+        """A draft with one of the notes set to a value that JSON can hold."""
         return replace(self, notes={**self.notes, name: value})
 
-    def delete_days(self, ranges: Sequence[DayRange]) -> Table:
-        """Remove the rows of a dated table within any of the ranges."""
-        doomed = self._on_days(self.read_with_files(stored_date=DATE), ranges)
-        return self.rewrite_files(doomed, lambda rows: rows.where(~_within(self._day(), ranges)))
-
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Table:
-        """Fold rows into a table with a unique key. `combine` reduces new and stored rows to one per key."""
-        key, combined = list(self.spec.key), combine(rows)
-        if not self.parts:
-            return self.append(combined)
-        written = self.overwrite(combine(self.read().join(combined, key, "left_semi").unionByName(combined)))
-        outdated = self.read_with_files().join(written.read(), key, "left_semi")
-        others = self.rewrite_files(outdated, lambda stored: stored.join(written.read(), key, "left_anti"))
-        return others.attach(*written.parts)
-
-    def rewrite_files(self, holding: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Table:
-        """Pass only the files named in `holding`, rows of `read_with_files`, through a change."""
-        named = holding.select("file").distinct().collect() if self.parts else []
-        touched = {self.root.resolve(unquote(row.file)) for row in named}
-        if not touched:
-            return self
-        kept = [path for part in self.parts for path in self._without(part, touched)]
-        return self.emptied().attach(*kept).append(change(self.emptied().attach(*sorted(touched)).read()))
-
-    def _without(self, part: str, files: set[str]) -> list[str]:
-        """The fewest paths that cover a part, except for some files."""
-        inside = {file for file in files if file.startswith(f"{part}/")}
-        if not inside:
-            return [] if part in files else [part]
-        children = self.root.glob(f"{part}/[^_.]*")
-        if not inside <= set(children):
-            raise ValueError(f"{part} has partition folders; rewrite the table's layout first")
-        return [child for child in children if child not in inside]
-
-    def _on_days(self, rows: DataFrame, ranges: Sequence[DayRange]) -> DataFrame:
-        """Spark skips Parquet data by a date column, but not by a zoneless timestamp; hence `stored_date`."""
-        stored = F.col("stored_date")
-        possible = rows.where(stored.isNull() | _within(stored, ranges)).drop("stored_date")
-        return possible.where(_within(self._day(), ranges))
-
-    def _day(self) -> Column:
-        return F.col(self.spec.dated_by).cast("date")
-
-
-def _within(day: Column, ranges: Sequence[DayRange]) -> Column:
-    return reduce(operator.or_, (day.between(first, last) for first, last in ranges), F.lit(False))
+    def _read(self, further: Sequence[StructField]) -> DataFrame:
+        schema = StructType([*self.schema, *further])
+        rows = self.root.read(schema, self.parts)
+        # Spark moves the columns that name folders to the end.
+        return rows.select(schema.fieldNames()) if self.spec.folder_by else rows
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.commit_folder}/{version:010d}.json"

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.schemas import FEED_REJECTS, WAREHOUSE_TABLES, TableSpec
+from playmart.schemas import FEED_REJECTS, WAREHOUSE_TABLES, TableSpec, columns
 from playmart.sources.storage import Folder, scratch_folder
 from playmart.sources.table import MissingTableError, Table
 
@@ -37,17 +37,30 @@ class Warehouse:
         return table
 
     def tables(self, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> list[Table]:
+        """The current versions of several tables; by default those of staging and the star."""
         return [self.table(spec) for spec in specs]
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that exists here, including those that exports and streams have made."""
+        names = sorted(folder.split("/")[-2] for folder in self.root.glob("*/commits"))
+        specs = {name: TableSpec(name, columns()) for name in names} | {spec.name: spec for spec in WAREHOUSE_TABLES}
+        return [table for spec in specs.values() if (table := Table.latest(self.root, spec)).exists]
+
     def read(self, spec: TableSpec) -> DataFrame:
+        """The rows that a table holds now. Later commits do not change the DataFrame."""
         return self.table(spec).read()
 
+    def register_views(self) -> None:
+        """Let `spark.sql` query the present rows of every table by its name."""
+        for table in self.stored_tables():
+            table.read().createOrReplaceTempView(table.spec.name)
+
     def create(self, spec: TableSpec) -> Table:
         """Create a table, empty, if it is missing, and return its current version."""
         table = Table.latest(self.root, spec)
         if table.exists:
             return table
-        return replace(table, exists=True).note("id", uuid.uuid4().hex).commit()
+        return replace(table, schema=spec.schema).note("id", uuid.uuid4().hex).commit()
 
     def drop(self, spec: TableSpec) -> None:
         """Drop a table if it exists. Its files stay, so running readers can finish."""
@@ -70,8 +83,8 @@ class Warehouse:
     def clone(self, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> Warehouse:
         """A scratch warehouse that starts from these tables' files, without copying or changing them."""
         clone = Warehouse.scratch(self.spark)
-        for spec in specs:
-            Table(clone.root, spec, exists=True, parts=self.table(spec).parts).commit()
+        for table in self.tables(specs):
+            Table(clone.root, table.spec, schema=table.schema, parts=table.parts).commit()
         return clone
 
 
