@@ -13,11 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import exports, layout, repairs, runs, star
-from playmart.plans.audit import row_counts
-from playmart.plans.inserts import set_aside
+from playmart.plans import exports, layout, loads, repairs, runs, star
+from playmart.plans.audit import row_counts, set_aside_counts
 from playmart.plans.staging import rejected_lines
-from playmart.schemas import BIGINT, BOOLEAN, FACT_SONGPLAYS, FEED_REJECTS, STAR_TABLES, STG_EVENTS, TEXT
+from playmart.schemas import BIGINT, FACT_SONGPLAYS, FEED_REJECTS, STAR_TABLES, STG_EVENTS, TEXT
 from playmart.settings import Settings
 from playmart.sources.feeds import read_archived_feeds
 from playmart.sources.table import Table
@@ -46,52 +45,48 @@ def rows_set_aside(spark: SparkSession, location: str) -> DataFrame:
     """How many rows a merge keeps out of each target, by the first required column that they lack."""
     clone = Warehouse(spark, location).clone()
     star.merge(clone)
-    kept_out = (
-        set_aside(table).select(F.lit(table.spec.name).alias("table_name"), "missing_column")
-        for table in clone.tables(STAR_TABLES)
-    )
-    return reduce(DataFrame.union, kept_out).groupBy("table_name", "missing_column").agg(F.count("*").alias("row_count"))
+    return set_aside_counts(spark, clone.location)
 
 
 def load_songs(spark: SparkSession, location: str) -> DataFrame:
     """The song dimension after staged songs with unknown ids are inserted; `is_new` marks them."""
-    return _with_new_rows_marked(*_run_load(spark, location, star.SONGS))
+    return _with_new_rows_marked(*_run_load(spark, location, loads.SONGS))
 
 
 def load_artists(spark: SparkSession, location: str) -> DataFrame:
     """The artist dimension after staged artists with unknown ids are inserted; `is_new` marks them."""
-    return _with_new_rows_marked(*_run_load(spark, location, star.ARTISTS))
+    return _with_new_rows_marked(*_run_load(spark, location, loads.ARTISTS))
 
 
 def load_time(spark: SparkSession, location: str) -> DataFrame:
     """The time dimension after the log's unknown seconds are inserted; `is_new` marks them."""
-    return _with_new_rows_marked(*_run_load(spark, location, star.TIME))
+    return _with_new_rows_marked(*_run_load(spark, location, loads.TIME))
 
 
 def load_songplays(spark: SparkSession, location: str) -> DataFrame:
     """The facts after staged events are matched to the dimensions as they are; `is_new` marks added ones."""
-    return _with_new_rows_marked(*_run_load(spark, location, star.PLAYS))
+    return _with_new_rows_marked(*_run_load(spark, location, loads.PLAYS))
 
 
 def load_users(spark: SparkSession, location: str) -> DataFrame:
     """The user dimension after each staged user's rows are replaced; `from_staging` marks those."""
-    _, after = _run_load(spark, location, star.USERS)
-    return after.read(from_staging=BOOLEAN)
+    _, after = _run_load(spark, location, loads.USERS)
+    return after.read("from_staging")
 
 
 def update_user_levels(spark: SparkSession, location: str) -> DataFrame:
     """The user dimension after only levels are updated, with each row's `old_level` and whether it `matched`."""
-    _, after = _run_load(spark, location, star.USER_LEVELS)
-    return after.read(old_level=TEXT, matched=BOOLEAN)
+    _, after = _run_load(spark, location, loads.USER_LEVELS)
+    return after.read("old_level", "from_staging").withColumnRenamed("from_staging", "matched")
 
 
 def upsert_users_keep_names(spark: SparkSession, location: str) -> DataFrame:
     """The user dimension after known users get their staged level and others are inserted as `is_new`."""
-    _, after = _run_load(spark, location, star.USERS_KEEPING_NAMES)
-    return after.read(is_new=BOOLEAN)
+    _, after = _run_load(spark, location, loads.USERS_KEEPING_NAMES)
+    return after.read("is_new")
 
 
-def _run_load(spark: SparkSession, location: str, load: star.Load) -> tuple[Table, Table]:
+def _run_load(spark: SparkSession, location: str, load: loads.Load) -> tuple[Table, Table]:
     clone = Warehouse(spark, location).clone([load.target, *load.sources])
     before = clone.table(load.target)
     star.merge(clone, [load])
@@ -112,19 +107,19 @@ def feed_rejects(spark: SparkSession, location: str) -> DataFrame:
 
 def compact_staged_events(spark: SparkSession, location: str) -> DataFrame:
     """Event staging after compaction, with the number of `copies` that each row stands for."""
-    return repairs.compact_events(Warehouse(spark, location).clone([STG_EVENTS])).read(copies=BIGINT)
+    return repairs.compact_events(Warehouse(spark, location).clone([STG_EVENTS])).read("copies")
 
 
 def dedupe_songplays(spark: SparkSession, location: str) -> DataFrame:
     """The facts once time, user and session are unique, with the `rows_removed` in favour of each."""
-    return repairs.dedupe_plays(Warehouse(spark, location).clone([FACT_SONGPLAYS])).read(rows_removed=BIGINT)
+    return repairs.dedupe_plays(Warehouse(spark, location).clone([FACT_SONGPLAYS])).read("rows_removed")
 
 
 def rebuild_fact_days(
     spark: SparkSession, location: str, first_day: date = date(2024, 10, 15), last_day: date = date(2024, 11, 14)
 ) -> DataFrame:
     """Each day's facts before and after a range of days is rebuilt, and its listeners afterwards."""
-    clone = Warehouse(spark, location).clone([FACT_SONGPLAYS, *star.PLAYS.sources])
+    clone = Warehouse(spark, location).clone([FACT_SONGPLAYS, *loads.PLAYS.sources])
     play_date = F.col("start_time").cast("date").alias("play_date")
     before = clone.read(FACT_SONGPLAYS).select(play_date, F.lit(False).alias("after"))
     after = repairs.rebuild_days(clone, first_day, last_day).read().select(play_date, F.lit(True).alias("after"), "user_id")

@@ -19,6 +19,7 @@ from playmart.operators.constraints import MissingValueError
 from playmart.operators.parallel import side_by_side
 from playmart.plans import star
 from playmart.plans.audit import row_counts
+from playmart.plans.loads import star_loads
 from playmart.plans.staging import RejectedLineError, receive
 from playmart.schemas import DIM_TIME, FACT_SONGPLAYS, INT, STAGING_TABLES, STAR_TABLES, TableSpec
 from playmart.sources.feeds import FEEDS, read_archived_feeds
@@ -38,7 +39,7 @@ def incremental_loads(spark: SparkSession, location: str) -> DataFrame:
     """
     rebuilt = Warehouse.scratch(spark).create_all()
     facts = rebuilt.table(FACT_SONGPLAYS)
-    added = [facts.read(added_in=INT)]
+    added = [facts.read().withColumn("added_in", F.lit(None).cast(INT))]
     for load_no, delivery in _deliveries(Warehouse(spark, location), rebuilt):
         _stage(rebuilt, delivery)
         star.merge(rebuilt)
@@ -97,7 +98,7 @@ def resume_after_stop(spark: SparkSession, location: str, stop_at: TableSpec = D
     """
     clone = Warehouse(spark, location).clone()
     before = clone.tables(STAR_TABLES)
-    for draft in star.drafts(clone, star.star_loads()):
+    for draft in star.drafts(clone, star_loads()):
         if draft.spec is stop_at:
             break
         draft.commit()

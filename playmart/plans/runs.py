@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.plans import star
 from playmart.plans.audit import row_counts
+from playmart.plans.loads import star_loads
 from playmart.plans.staging import Arrival, receive
 from playmart.schemas import STAR_TABLES
 from playmart.settings import Settings
@@ -61,7 +62,7 @@ def merge(spark: SparkSession, settings: Settings) -> DataFrame:
     """Merge staging into songs, artists, users, time and plays. It also finishes a merge that stopped."""
     warehouse = Warehouse(spark, settings.warehouse)
     before = warehouse.tables(STAR_TABLES)
-    star.merge(warehouse, star.star_loads(settings.keep_user_names), settings.strict)
+    star.merge(warehouse, star_loads(settings.keep_user_names), settings.strict)
     return row_counts(rows_before=before, rows_after=warehouse.tables(STAR_TABLES))
 
 
@@ -71,5 +72,5 @@ def load(spark: SparkSession, settings: Settings) -> DataFrame:
     before = warehouse.tables()
     for audit in stage(spark, settings).collect():
         log.info("staged %s", audit.asDict())
-    star.merge(warehouse, star.star_loads(settings.keep_user_names), settings.strict)
+    star.merge(warehouse, star_loads(settings.keep_user_names), settings.strict)
     return row_counts(rows_before=before, rows_after=warehouse.tables())

@@ -11,6 +11,7 @@ from playmart.operators.frames import stacked
 from playmart.plans.inserts import stored_around
 from playmart.schemas import BIGINT, TEXT, TIMESTAMP, TableSpec, columns
 from playmart.sources.table import Table
+from playmart.sources.updates import rewrite_files, upsert, with_file
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Batch, Inflow, follow
 
@@ -47,7 +48,7 @@ def follow_current_users(warehouse: Warehouse, events: Inflow, every: str | None
         return seen.select(CURRENT_USERS.columns)
 
     def handle(batch: Batch, seen: DataFrame) -> None:
-        batch.apply(warehouse.table(CURRENT_USERS), lambda table: table.upsert(seen, _latest_per_user))
+        batch.apply(warehouse.table(CURRENT_USERS), lambda table: upsert(table, seen, _latest_per_user))
 
     return follow("current_users", warehouse.create(CURRENT_USERS), [events.through(sightings)], handle, every)
 
@@ -113,8 +114,8 @@ def _add_plays(table: Table, plays: DataFrame) -> Table:
         F.count_if(F.col("level") == "paid").alias("paid_plays"),
     )
     joined = table.overwrite(_join_spans(spans.drop("half_hour").unionByName(_near(table.read(), spans, "left_semi"))))
-    untouched = table.rewrite_files(
-        _near(table.read_with_files(), joined.read(), "left_semi"), lambda rows: _near(rows, joined.read(), "left_anti")
+    untouched = rewrite_files(
+        table, _near(with_file(table.read()), joined.read(), "left_semi"), lambda rows: _near(rows, joined.read(), "left_anti")
     )
     return untouched.attach(*joined.parts)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import star
+from playmart.plans.loads import star_loads
 from playmart.plans.staging import Arrival, receive
 from playmart.schemas import FEED_REJECTS, STG_EVENTS
 from playmart.settings import Settings
@@ -43,7 +44,7 @@ def follow_feeds(
                 continue
             _stage_delivery(arrival, replace(batch, step=load_no))
             if merge:
-                star.merge(warehouse, star.star_loads(settings.keep_user_names))
+                star.merge(warehouse, star_loads(settings.keep_user_names))
 
     lines = read_feeds(spark, settings, reader=stream_reader(spark, files_per_batch))
     return follow("feeds", warehouse.table(STG_EVENTS), [Inflow(lines)], handle, every)

@@ -10,6 +10,7 @@ from playmart.functions.epoch import event_second
 from playmart.operators.merge import absent_rows
 from playmart.operators.skew import lookup_join
 from playmart.schemas import BIGINT, DIM_SONGS, INT, TEXT, TIMESTAMP, TableSpec, columns
+from playmart.sources.updates import upsert
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Batch, Inflow, follow
 
@@ -40,7 +41,7 @@ def follow_late_matches(
             lookup_join(held_plays.read(), all_songs.since(held_songs).read(), ["title"])
         )
         # Matches go first: a replay then finds the held rows as they were before this batch.
-        batch.apply(matches, lambda table: table.upsert(found, _earliest).note("known_songs", known.version))
+        batch.apply(matches, lambda table: upsert(table, found, _earliest).note("known_songs", known.version))
         batch.apply(held_plays, lambda _: all_plays)
         batch.apply(held_songs, lambda _: all_songs)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.schemas import DIM_ARTISTS, DIM_SONGS, DIM_TIME, FACT_SONGPLAYS, INT, STG_EVENTS, STG_SONGS, TableSpec
+from playmart.schemas import DIM_ARTISTS, DIM_SONGS, DIM_TIME, FACT_SONGPLAYS, STG_EVENTS, STG_SONGS, TableSpec
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import activity, late_matches, star
 from playmart.streaming.batches import Inflow
@@ -18,7 +18,7 @@ def stream_song_dimension(spark: SparkSession, location: str) -> DataFrame:
     """The song dimension after the catalogue stream; `added_in` is the delivery that brought a new row."""
     clone = Warehouse(spark, location).clone([DIM_SONGS, DIM_ARTISTS])
     star.follow_catalog(clone, _staged(spark, location, STG_SONGS)).awaitTermination()
-    return clone.table(DIM_SONGS).read(added_in=INT)
+    return clone.table(DIM_SONGS).read("added_in")
 
 
 def stream_time_dimension(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from playmart.operators.merge import absent_rows
 from playmart.operators.skew import lookup_join
 from playmart.plans import derive
 from playmart.plans.inserts import insert, reserve_ids, stored_around
-from playmart.plans.star import new_seconds
+from playmart.plans.loads import new_seconds
 from playmart.schemas import DIM_ARTISTS, DIM_SONGS, DIM_TIME, FACT_SONGPLAYS
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
