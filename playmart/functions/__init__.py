@@ -1 +1 @@
-"""Column expressions: event times and typed JSON values."""
+"""Column expressions: event times, calendar periods, typed JSON values, text and vectors."""

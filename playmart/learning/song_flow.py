@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.learning.factors import factorize, numbered
 from playmart.operators.graph import page_rank
-from playmart.operators.nearest import best_matches
+from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.sequence import in_sequence
 from playmart.operators.skew import lookup_join
 from playmart.schemas import FACT_SONGPLAYS
@@ -53,8 +53,7 @@ def similar_songs_learned(spark: SparkSession, location: str, places: int = 10)
 def similar_songs(plays: DataFrame, places: int = 10) -> DataFrame:
     """Learn a vector per song from the songs played just before and after it, and list the nearest of each.
 
-    `similarity` is the inner product. A vector's length grows with the evidence for it, so a song heard
-    once is not suggested on the strength of a lucky direction. Songs never played next to another get no rows.
+    `similarity` is the cosine of two vectors. Songs never played next to another have no vector and get no rows.
     """
     moves = materialize(song_moves(plays))
     songs = numbered(moves.select(F.explode(F.array("song_id", "next_song_id")).alias("song_id")), "query")
@@ -64,8 +63,7 @@ def similar_songs(plays: DataFrame, places: int = 10) -> DataFrame:
     pairs = materialize(both_ways.groupBy("query", "item").agg((20 * F.log1p(F.sum("moves"))).alias("weight")))
 
     _, vectors = factorize(pairs, rank=16, regularization=1.0, passes=6)
-    itself = songs.select("query", F.col("query").alias("item"))
-    best = best_matches(vectors.withColumnRenamed("item", "query"), vectors, itself, places)
+    best = nearest_neighbours(vectors, places).withColumnsRenamed({"item": "query", "neighbour": "item"})
     return lookup_join(best.join(songs, "query"), others, ["item"], like=best).select(
-        "song_id", "place", F.col("next_song_id").alias("similar_song_id"), F.col("score").alias("similarity")
+        "song_id", "place", F.col("next_song_id").alias("similar_song_id"), "similarity"
     )

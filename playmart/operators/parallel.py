@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,15 @@ Result = TypeVar("Result")
 _MOST_JOBS_AT_ONCE = 6
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Future[Result]]:
-    """Run `job` on each item under the caller's job group, and return once all have ended, well or not."""
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives `start(job, *arguments)`, which runs a job under the caller's job group. Leaving waits for all."""
     with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The results of `job` for the items. A failure is raised once all jobs have ended."""
+    with job_pool(spark) as start:
+        started = [start(job, item) for item in items]
+    return [done.result() for done in started]

@@ -19,7 +19,7 @@ def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], chu
     `order` sorts ascending with nulls first and is unique within a group. `chunk` never falls along
     that order. Neither it nor the `group` columns may be null.
     """
-    chunked = rows.withColumn("_chunk", chunk)
+    chunked = _with_chunk(rows, chunk)
     within = Window.partitionBy(*group, "_chunk").orderBy(*order)
     local = chunked.withColumns({"_place": F.row_number().over(within), "_next": F.lead(F.struct(*order)).over(within)})
     return local.join(_chunk_links(chunked, group, F.struct(*order)), [*group, "_chunk"]).select(
@@ -31,7 +31,7 @@ def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], chu
 
 def with_next_value(rows: DataFrame, group: Sequence[str], number: str, chunk_width: int) -> DataFrame:
     """Add `next`: the least value of a whole `number` in the group that is strictly above the row's own."""
-    chunked = rows.withColumn("_chunk", F.floor(F.col(number) / chunk_width))
+    chunked = _with_chunk(rows, F.floor(F.col(number) / chunk_width))
     # Sorted downward, the frame only grows, which keeps the window linear.
     above = Window.partitionBy(*group, "_chunk").orderBy(F.desc(number)).rangeBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn("_next", F.min(number).over(above))
@@ -40,6 +40,11 @@ def with_next_value(rows: DataFrame, group: Sequence[str], number: str, chunk_wi
     )
 
 
+def _with_chunk(rows: DataFrame, chunk: Column) -> DataFrame:
+    # A nullable join key would add a filter to one side only, and the two could no longer share their scan.
+    return rows.withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
+
+
 def _chunk_links(chunked: DataFrame, group: Sequence[str], sort_key: Column) -> DataFrame:
     """For each chunk, the rows in earlier chunks of its group and the least sort key of the next one."""
     across = Window.partitionBy(*group).orderBy("_chunk")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import month_of
 from playmart.functions.epoch import DAY_MS, timed, timestamp_of
 from playmart.operators.sequence import in_sequence
 from playmart.operators.skew import lookup_join
@@ -25,6 +26,7 @@ from playmart.schemas import (
     TableSpec,
     columns,
 )
+from playmart.sources.storage import materialize
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 
@@ -71,7 +73,7 @@ def write_wide_plays(warehouse: Warehouse) -> Table:
         "artist_id": _least(warehouse, DIM_ARTISTS, artist_name="artist_name", artist_location="location"),
         "song_id": _least(warehouse, DIM_SONGS, title="title", release_year="year", duration="duration"),
     }
-    wide = facts.withColumn("play_month", F.trunc(F.col("start_time").cast("date"), "month"))
+    wide = facts.withColumn("play_month", month_of("start_time"))
     for key, lookup in attributes.items():
         wide = lookup_join(wide, lookup, [key], "left", like=facts)
     # Rebalancing gives each month few files, yet lets many tasks share a busy one.
@@ -100,7 +102,7 @@ def level_periods(events: DataFrame) -> DataFrame:
     # Going backward in time, a moment's `next` is the moment before it.
     compared = in_sequence(moments, ["user_id"], ["backward", "paid"], F.floor(F.col("backward") / DAY_MS))
     changes = compared.where(~F.col("paid").eqNullSafe(F.col("next.paid")))
-    starts = changes.select("user_id", "paid", (-F.col("backward")).alias("millis"))
+    starts = materialize(changes.select("user_id", "paid", (-F.col("backward")).alias("millis")))
     return in_sequence(starts, ["user_id"], ["millis"], F.floor(F.col("millis") / DAY_MS)).select(
         "user_id",
         F.col("position").cast("int").alias("period_no"),

@@ -14,8 +14,6 @@ from playmart.sources.table import Table
 from playmart.sources.updates import rewrite_files, with_file
 
 _MOST_DAY_RANGES = 16
-# Leaves room for one more write of up to 2**29 tasks.
-_HIGHEST_FIRST_ID = 2**62
 
 
 def insert(table: Table, rows: DataFrame, strict: bool = False) -> Table:
@@ -36,6 +34,8 @@ def insert(table: Table, rows: DataFrame, strict: bool = False) -> Table:
     added = table.emptied().attach(*output.folders("complete=true"))
     if spec.identity and added.parts:
         lowest, highest = added.read().agg(F.min(spec.identity), F.max(spec.identity)).first()
+        if lowest < table.notes["next_id"]:
+            raise OverflowError(f"{spec.name} has used up its ids")
         if table.notes["next_id"] == 0 < lowest:
             added = _start_at_zero(added, lowest)
         table = table.note("next_id", highest + 1)
@@ -52,8 +52,6 @@ def reserve_ids(table: Table) -> Table:
     if "next_id" not in table.notes:
         highest = table.read().agg(F.max(table.spec.identity)).first()[0] if table.parts else None
         table = table.note("next_id", 0 if highest is None else highest + 1)
-    if table.notes["next_id"] > _HIGHEST_FIRST_ID:
-        raise OverflowError(f"{table.spec.name} has used up its ids")
     return table
 
 

@@ -48,7 +48,7 @@ def apply_layout(warehouse: Warehouse, file_bytes: int = 256 << 20) -> list[Tabl
             draft = table.overwrite(rows.repartitionByRange(files[table.spec], key) if key else rows.hint("rebalance"))
         return draft.note("same_rows_as", table.version).commit()
 
-    return [done.result() for done in side_by_side(warehouse.spark, rewrite, tables)]
+    return side_by_side(warehouse.spark, rewrite, tables)
 
 
 def as_last_arranged(table: Table, version: int) -> Table:

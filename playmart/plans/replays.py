@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import MissingValueError
+from playmart.operators.frames import stacked
 from playmart.operators.parallel import side_by_side
 from playmart.plans import star
 from playmart.plans.audit import row_counts
@@ -45,7 +45,7 @@ def incremental_loads(spark: SparkSession, location: str) -> DataFrame:
         star.merge(rebuilt)
         earlier, facts = facts, rebuilt.table(FACT_SONGPLAYS)
         added.append(facts.since(earlier).read().withColumn("added_in", F.lit(load_no)))
-    return reduce(DataFrame.union, added)
+    return stacked(added)
 
 
 def merge_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
@@ -64,7 +64,7 @@ def merge_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
         return list(_statuses(load_no, [spec.name for spec in STAR_TABLES], failed))
 
     attempts = side_by_side(spark, attempt, _deliveries(warehouse, Warehouse.scratch(spark)))
-    return _status_table(spark, "table_name", [row for done in attempts for row in done.result()])
+    return _status_table(spark, "table_name", [row for statuses in attempts for row in statuses])
 
 
 def stage_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stage_all_or_nothing(spark: SparkSession, location: str) -> DataFrame:
         statuses += _statuses(load_no, [feed.name for feed in FEEDS], failed)
 
     staged = (scratch.read(feed.staging).select("load_no", F.lit(feed.name).alias("feed")) for feed in FEEDS)
-    counts = reduce(DataFrame.union, staged).groupBy("load_no", "feed").count()
+    counts = stacked(staged).groupBy("load_no", "feed").count()
     return (
         _status_table(spark, "feed", statuses)
         .join(counts, ["load_no", "feed"], "left")
@@ -98,10 +98,9 @@ def resume_after_stop(spark: SparkSession, location: str, stop_at: TableSpec = D
     """
     clone = Warehouse(spark, location).clone()
     before = clone.tables(STAR_TABLES)
-    for draft in star.drafts(clone, star_loads()):
-        if draft.spec is stop_at:
-            break
-        draft.commit()
+    for draft in star.drafts(clone, star_loads()[: STAR_TABLES.index(stop_at) + 1]):
+        if draft.spec is not stop_at:
+            draft.commit()
     at_stop = materialize(row_counts(rows_before=before, rows_at_stop=clone.tables(STAR_TABLES)))
 
     restarted = Warehouse(spark, clone.location)

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from concurrent.futures import Future
 
-from playmart.operators.parallel import side_by_side
+from playmart.operators.parallel import job_pool
 from playmart.plans.inserts import insert
 from playmart.plans.layout import as_last_arranged
 from playmart.plans.loads import Load, Source, star_loads
-from playmart.schemas import FACT_SONGPLAYS
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 
@@ -36,14 +35,20 @@ def merge(warehouse: Warehouse, loads: Sequence[Load] = star_loads(), strict: bo
 def drafts(warehouse: Warehouse, loads: Sequence[Load], strict: bool = False) -> Iterator[Table]:
     """The written but uncommitted result of each load that has work. Commit one before taking the next.
 
-    The dimensions do not read each other, so their drafts are prepared side by side. A strict merge
-    takes them in turn instead, since it may stop at any of them.
+    A load starts as soon as the targets that it reads are committed, so several drafts are prepared side
+    by side. A strict merge takes them in turn instead, since it may stop at any of them.
     """
     if len({load.target for load in loads}) < len(loads):
         raise ValueError("a merge takes one load per target")
-    for _, together in groupby(loads, key=lambda load: load.name if strict else load.target is FACT_SONGPLAYS):
-        for prepared in side_by_side(warehouse.spark, lambda load: _draft(warehouse, load, strict), together):
-            if draft := prepared.result():
+    started: dict[Load, Future] = {}
+    with job_pool(warehouse.spark) as start:
+        for place, load in enumerate(loads):
+            uncommitted = {later.target for later in loads[place:]}
+            unblocked = [later for later in loads[place:] if not strict and uncommitted.isdisjoint(later.sources)]
+            for ready in (load, *unblocked):
+                if ready not in started:
+                    started[ready] = start(_draft, warehouse, ready, strict)
+            if draft := started[load].result():
                 yield draft
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import date_of, event_second, timed
+from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
 from playmart.schemas import DIM_ARTISTS, DIM_SONGS, EVENT_VALUES, FACT_SONGPLAYS, STG_EVENTS, TEXT
 from playmart.sources.warehouse import Warehouse, read_table
@@ -45,13 +46,13 @@ def late_arrivals(spark: SparkSession, location: str) -> DataFrame:
 
     A row is late if it is older than the newest row of all earlier deliveries.
     """
-    events = timed(read_table(spark, location, STG_EVENTS))
-    # One row per delivery, so this window and the broadcast stay tiny.
+    events = timed(read_table(spark, location, STG_EVENTS)).select("load_no", "millis", "song_title")
+    # This window sees one row per delivery.
     earlier = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     newest = events.groupBy("load_no").agg(F.max("millis").alias("newest"))
-    marks = newest.select("load_no", F.max("newest").over(earlier).alias("mark"))
+    marks = measured(newest.select("load_no", F.max("newest").over(earlier).alias("mark")))
     return (
-        events.join(F.broadcast(marks), "load_no")
+        lookup_join(events, marks, ["load_no"])
         .where("millis < mark")
         .groupBy("load_no", date_of(F.col("millis")).alias("event_date"))
         .agg(
@@ -88,7 +89,8 @@ def reconcile_events_to_facts(spark: SparkSession, location: str) -> DataFrame:
     )
     complete = F.col("has_session") & F.col("user_id").isNotNull() & F.col("start_time").isNotNull()
     # Counting first leaves a few rows per title and delivery for the second join.
-    counted = lookup_join(events, loaded, play, "left").groupBy("load_no", "title", complete.alias("complete"), "is_loaded").count()
+    looked_up = lookup_join(events, loaded, play, "left")
+    counted = looked_up.groupBy("load_no", "title", complete.alias("complete"), "is_loaded").count()
     fate = (
         F.when(F.col("title").isNull(), "no_title")
         .when(~F.col("complete"), "incomplete")

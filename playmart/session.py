@@ -6,17 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only make the jobs faster.
+# Results never depend on the settings in this module.
+AT_STARTUP = {
+    "spark.ui.enabled": "false",
+    # A load runs the same few hundred generated classes for every delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def build_session(name: str = "playmart", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Whatever `conf` or the cluster sets takes precedence over `TUNING`."""
-    spark = SparkSession.builder.appName(name).config(map=dict(conf or {})).getOrCreate()
+    """Start a session. `conf` takes precedence over everything, and the cluster's settings over `TUNING`."""
+    spark = SparkSession.builder.appName(name).config(map={**AT_STARTUP, **(conf or {})}).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in TUNING.items():
         if not submitted.contains(key):
