@@ -42,14 +42,15 @@ def _user_periods(events: DataFrame, cutoff: date) -> DataFrame:
     """One row per user and active `period`, counted back from 0 at the cutoff, with `features` and `label`."""
     age = F.datediff(F.lit(cutoff), date_of(F.col("millis"))) - 1
     days_left = F.col("age") % _PERIOD_DAYS
+    # One bit per day counts distinct days without a second shuffle.
+    day_bit = F.call_function("shiftleft", F.lit(1), days_left)
     activity = (
         timed(events, "userid")
         .withColumn("age", age)
         .where(F.col("age") >= 0)
         .groupBy(F.col("userid").alias("user_id"), F.floor(F.col("age") / _PERIOD_DAYS).alias("period"))
         .agg(
-            # One bit per day counts distinct days without a second shuffle.
-            F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), days_left))).cast("bigint").alias("active_days"),
+            F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("active_days"),
             F.min(days_left).alias("idle_days"),
             F.count("*").alias("requests"),
             (F.count_if(F.col("level") == "paid") / F.count("*")).alias("paid_share"),
@@ -59,5 +60,11 @@ def _user_periods(events: DataFrame, cutoff: date) -> DataFrame:
     by_period = Window.partitionBy("user_id").orderBy("period")
     days_before = F.coalesce(F.sum("active_days").over(by_period.rangeBetween(1, 1)), F.lit(0))
     lapsed = F.count("*").over(by_period.rangeBetween(-1, -1)) == 0
-    features = F.array(F.log("active_days"), F.log1p(days_before), F.log("requests"), "idle_days", "paid_share", "closed")
-    return activity.select("user_id", "period", "active_days", features.alias("features"), lapsed.cast("double").alias("label"))
+    volumes = F.log("active_days"), F.log1p(days_before), F.log("requests")
+    return activity.select(
+        "user_id",
+        "period",
+        "active_days",
+        F.array(*volumes, "idle_days", "paid_share", "closed").alias("features"),
+        lapsed.cast("double").alias("label"),
+    )

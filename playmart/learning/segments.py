@@ -27,8 +27,8 @@ def listener_segments(spark: SparkSession, location: str, misplaced: float = 0.0
     profile = _per_hour("count(CASE WHEN hour = {hour} THEN 1 END) / count(*)")
     listeners = materialize(plays.groupBy("user_id").agg(F.count("*").alias("plays"), profile.alias("profile")))
 
-    quarters = F.expr("transform(array(1, 7, 13, 19), first -> aggregate(slice(profile, first, 6), 0D, (a, b) -> a + b))")
-    quarter_plays = F.transform(quarters, lambda share: F.round(share * F.col("plays")))
+    shares = F.expr("transform(array(1, 7, 13, 19), first -> aggregate(slice(profile, first, 6), 0D, (a, b) -> a + b))")
+    quarter_plays = F.transform(shares, lambda share: F.round(share * F.col("plays")))
     segment = (F.array_position(quarter_plays, F.array_max(quarter_plays)) - 1).cast("int")
     means, _ = _regroup(listeners, segment, segment)
     while means:
@@ -39,7 +39,8 @@ def listener_segments(spark: SparkSession, location: str, misplaced: float = 0.0
         segment, means = nearest, next_means
 
     own = F.filter(_distances(means or {0: [0.0]}), lambda option: option["segment"] == F.col("segment"))
-    return listeners.withColumn("segment", segment).select("user_id", "plays", "segment", own[0]["distance"].alias("distance"))
+    placed = listeners.withColumn("segment", segment)
+    return placed.select("user_id", "plays", "segment", own[0]["distance"].alias("distance"))
 
 
 def _regroup(listeners: DataFrame, segment: Column, before: Column) -> tuple[Means, float]:
@@ -54,7 +55,8 @@ def _regroup(listeners: DataFrame, segment: Column, before: Column) -> tuple[Mea
         )
         .collect()
     )
-    return {row.segment: row.mean for row in rows}, sum(row.moved for row in rows) / max(1, sum(row.size for row in rows))
+    moved = sum(row.moved for row in rows) / max(1, sum(row.size for row in rows))
+    return {row.segment: row.mean for row in rows}, moved
 
 
 def _distances(means: Means) -> Column:
@@ -62,7 +64,8 @@ def _distances(means: Means) -> Column:
         values = ", ".join(f"{value!r}D" for value in mean)
         return f"aggregate(zip_with(profile, array({values}), (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b)"
 
-    return F.array(*(F.expr(f"struct({to(mean)} AS distance, {segment} AS segment)") for segment, mean in sorted(means.items())))
+    options = (f"struct({to(means[segment])} AS distance, {segment} AS segment)" for segment in sorted(means))
+    return F.array(*map(F.expr, options))
 
 
 def _per_hour(template: str) -> Column:

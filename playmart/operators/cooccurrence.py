@@ -49,7 +49,8 @@ def _count_pairs(members: DataFrame, block: int) -> DataFrame:
         F.pmod(F.xxhash64("item"), blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
-    tiles = placed.groupBy("basket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+    tile = ["basket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    tiles = placed.groupBy(tile).agg(
         F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("item"))).alias("lows"),
         F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("item"))).alias("highs"),
     )

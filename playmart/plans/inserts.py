@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions.calendar import covering_ranges, day_of
+from playmart.functions.calendar import DayRange, covering_ranges, day_of
 from playmart.operators.constraints import missing_column, require_values
 from playmart.operators.sizing import input_bytes, is_small
 from playmart.schemas import TEXT, columns
@@ -74,9 +74,14 @@ def stored_around(table: Table, rows: DataFrame) -> DataFrame:
     stored = table.read()
     if is_small(stored) or input_bytes(stored) <= input_bytes(rows):
         return stored
+    return table.read_days(days_touched(rows, table.spec.dated_by))
+
+
+def days_touched(rows: DataFrame, time: str) -> list[DayRange]:
+    """A few ranges of days that hold the `time` of every row."""
     # Event times have 13 digits at most, so there are fewer than 232,000 days to collect.
-    days = rows.select(day_of(table.spec.dated_by)).distinct().collect()
-    return table.read_days(covering_ranges((day for (day,) in days if day), _MOST_DAY_RANGES))
+    days = rows.select(day_of(time)).distinct().collect()
+    return covering_ranges((day for (day,) in days if day), _MOST_DAY_RANGES)
 
 
 def _start_at_zero(added: Table, lowest: int) -> Table:

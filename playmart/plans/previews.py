@@ -8,15 +8,27 @@ nothing to make, and the original stays as it is.
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import exports, layout, loads, repairs, runs, star
+from playmart.functions.calendar import day_of
+from playmart.operators.frames import stacked
+from playmart.plans import aggregates, exports, layout, loads, repairs, runs, star
 from playmart.plans.audit import row_counts, set_aside_counts
 from playmart.plans.staging import rejected_lines
-from playmart.schemas import BIGINT, FACT_SONGPLAYS, FEED_REJECTS, STAR_TABLES, STG_EVENTS, TEXT
+from playmart.schemas import (
+    BIGINT,
+    DIM_SONGS,
+    DIM_TIME,
+    DIM_USERS,
+    FACT_SONGPLAYS,
+    FEED_REJECTS,
+    STAR_TABLES,
+    STG_EVENTS,
+    STG_SONGS,
+    TEXT,
+)
 from playmart.settings import Settings
 from playmart.sources.feeds import read_archived_feeds
 from playmart.sources.table import Table
@@ -115,17 +127,30 @@ def dedupe_songplays(spark: SparkSession, location: str) -> DataFrame:
     return repairs.dedupe_plays(Warehouse(spark, location).clone([FACT_SONGPLAYS])).read("rows_removed")
 
 
+def apply_song_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """The song dimension once each known song has its latest staged rows, which came with `corrected_in`."""
+    corrected = repairs.correct_songs(Warehouse(spark, location).clone([DIM_SONGS, STG_SONGS]))
+    return corrected.read("added_in").withColumnRenamed("added_in", "corrected_in")
+
+
+def backfill_missing_members(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of the user and time dimensions before and after they gain what the facts refer to."""
+    clone = Warehouse(spark, location).clone([DIM_USERS, DIM_TIME, FACT_SONGPLAYS])
+    before = clone.tables([DIM_USERS, DIM_TIME])
+    return row_counts(rows_before=before, rows_after=repairs.add_missing_members(clone))
+
+
 def rebuild_fact_days(
     spark: SparkSession, location: str, first_day: date = date(2024, 10, 15), last_day: date = date(2024, 11, 14)
 ) -> DataFrame:
     """Each day's facts before and after a range of days is rebuilt, and its listeners afterwards."""
     clone = Warehouse(spark, location).clone([FACT_SONGPLAYS, *loads.PLAYS.sources])
-    play_date = F.col("start_time").cast("date").alias("play_date")
-    before = clone.read(FACT_SONGPLAYS).select(play_date, F.lit(False).alias("after"))
-    after = repairs.rebuild_days(clone, first_day, last_day).read().select(play_date, F.lit(True).alias("after"), "user_id")
+    before = clone.read(FACT_SONGPLAYS).select("start_time", F.lit(False).alias("after"))
+    rebuilt = repairs.rebuild_days(clone, first_day, last_day)
+    after = rebuilt.read().select("start_time", F.lit(True).alias("after"), "user_id")
     return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy("play_date")
+        stacked([before, after])
+        .groupBy(day_of("start_time").alias("play_date"))
         .agg(
             F.count_if(~F.col("after")).alias("rows_before"),
             F.count_if("after").alias("rows_after"),
@@ -137,13 +162,14 @@ def rebuild_fact_days(
 def rewrite_table_layout(spark: SparkSession, location: str) -> DataFrame:
     """Each star table's rows after it is stored by its layout key, and how evenly that key divides them."""
     tables = layout.apply_layout(Warehouse(spark, location).clone(STAR_TABLES))
-    return reduce(DataFrame.union, map(_key_spread, tables))
+    return stacked(map(_key_spread, tables))
 
 
 def _key_spread(table: Table) -> DataFrame:
     key = layout.LAYOUT_KEYS[table.spec]
     if key:
-        figures = table.read().groupBy(key).count().agg(
+        sizes = table.read().groupBy(key).count()
+        figures = sizes.agg(
             F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
             F.count(key).alias("key_values"),
             F.coalesce(F.max(F.when(F.col(key).isNotNull(), F.col("count"))), F.lit(0)).alias("largest_key_rows"),
@@ -162,3 +188,11 @@ def export_wide_plays(spark: SparkSession, location: str) -> DataFrame:
 def user_level_history(spark: SparkSession, location: str) -> DataFrame:
     """The table of each user's periods as a free or a paying listener."""
     return exports.write_level_history(Warehouse(spark, location).clone([STG_EVENTS])).read()
+
+
+def daily_song_plays(spark: SparkSession, location: str) -> DataFrame:
+    """Each song's plays and listeners per day, summarized now and refreshed after the staged plays are loaded."""
+    clone = Warehouse(spark, location).clone([FACT_SONGPLAYS, *loads.PLAYS.sources])
+    aggregates.refresh_daily_song_plays(clone)
+    star.merge(clone, [loads.PLAYS])
+    return aggregates.refresh_daily_song_plays(clone).read()

@@ -1,4 +1,4 @@
-"""Repairs of staging and of the facts. Each is a single commit and can be repeated without harm."""
+"""Repairs of staging and of the star. Each is one commit per table and can be repeated without harm."""
 
 from __future__ import annotations
 
@@ -7,9 +7,22 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import day_of
+from playmart.operators.merge import absent_rows, replace_by_key
+from playmart.operators.sizing import measured
+from playmart.operators.skew import lookup_join
 from playmart.plans import derive
 from playmart.plans.inserts import insert, reserve_ids
-from playmart.schemas import DIM_ARTISTS, DIM_SONGS, EVENT_VALUES, FACT_SONGPLAYS, STG_EVENTS
+from playmart.plans.loads import new_seconds
+from playmart.schemas import (
+    DIM_ARTISTS,
+    DIM_SONGS,
+    DIM_TIME,
+    DIM_USERS,
+    EVENT_VALUES,
+    FACT_SONGPLAYS,
+    STG_EVENTS,
+    STG_SONGS,
+)
 from playmart.sources.table import Table
 from playmart.sources.updates import delete_days
 from playmart.sources.warehouse import Warehouse
@@ -51,3 +64,33 @@ def rebuild_days(warehouse: Warehouse, first_day: date, last_day: date) -> Table
     playable = derive.playable_songs(warehouse.read(DIM_SONGS), warehouse.read(DIM_ARTISTS))
     other_days = delete_days(reserve_ids(warehouse.table(FACT_SONGPLAYS)), [(first_day, last_day)])
     return insert(other_days, derive.fact_rows(derive.match_titles(plays, playable))).commit()
+
+
+def correct_songs(warehouse: Warehouse) -> Table:
+    """Apply the corrections that merges discard: a known song takes the rows of its latest staged delivery.
+
+    That delivery is stored as the audit column `added_in`. Unknown songs are left to the merge, and facts
+    stay as they are. The next merge matches staged events against the corrected titles.
+    """
+    table, key = warehouse.table(DIM_SONGS), DIM_SONGS.key
+    known = lookup_join(warehouse.read(STG_SONGS), table.read(), key, "left_semi")
+    variants = measured(derive.song_rows(known.withColumnRenamed("load_no", "added_in"), "added_in"))
+    latest = variants.groupBy(*key).agg(F.max("added_in").alias("added_in"))
+    corrected = lookup_join(variants, latest, [*key, "added_in"], "left_semi")
+    return table.overwrite(replace_by_key(table.read("added_in"), corrected, key)).commit()
+
+
+def add_missing_members(warehouse: Warehouse) -> list[Table]:
+    """Give the user and time dimensions the users and seconds that facts refer to but that they lack.
+
+    Such a user has no names, and the level of their latest play, until an event of theirs is merged.
+    Songs and artists get no stand-ins: the first write wins there, so those would bar the real rows.
+    """
+    facts, users, times = warehouse.read(FACT_SONGPLAYS), warehouse.table(DIM_USERS), warehouse.table(DIM_TIME)
+    latest = facts.groupBy("user_id", "level").agg(F.max("start_time").alias("start_time"))
+    strangers = absent_rows(latest, users.read(), DIM_USERS.key, like=facts)
+    stand_ins = strangers.groupBy("user_id").agg(F.max(F.struct("start_time", "level"))["level"].alias("level"))
+    return [
+        insert(users, stand_ins.to(DIM_USERS.schema)).commit(),
+        insert(times, new_seconds(times, facts.select("start_time"))).commit(),
+    ]

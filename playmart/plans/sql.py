@@ -281,3 +281,25 @@ USER_LEVEL_HISTORY = f"""
            lead(moment) OVER in_order AS valid_to, valid_to IS NULL AS is_current
     FROM changes WINDOW in_order AS (PARTITION BY user_id ORDER BY moment)
 """
+
+APPLY_SONG_CORRECTIONS = f"""
+    SELECT *, NULL::INT AS corrected_in FROM dim_songs ANTI JOIN stg_songs USING (song_id)
+    UNION ALL
+    SELECT DISTINCT {_SONG_ROW}, load_no FROM stg_songs SEMI JOIN dim_songs USING (song_id)
+    QUALIFY load_no = max(load_no) OVER (PARTITION BY song_id)
+"""
+
+BACKFILL_MISSING_MEMBERS = f"""
+    WITH after_dim_users AS (
+        SELECT user_id FROM dim_users
+        UNION ALL SELECT DISTINCT user_id FROM fact_songplays ANTI JOIN dim_users USING (user_id)
+    ),
+    after_dim_time AS (SELECT start_time FROM dim_time UNION SELECT start_time FROM fact_songplays)
+    {per_table(BEFORE_AND_AFTER, "dim_users", "dim_time")}
+"""
+
+DAILY_SONG_PLAYS = f"""
+    SELECT start_time::DATE AS play_date, song_id, count(*) AS plays, count(*) FILTER (level = 'paid') AS paid_plays,
+           count(DISTINCT user_id) AS listeners
+    FROM ({LOAD_SONGPLAYS}) GROUP BY ALL
+"""

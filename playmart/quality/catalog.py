@@ -66,7 +66,9 @@ def ignored_song_changes(spark: SparkSession, location: str) -> DataFrame:
     agreements = lookup_join(variants.select("*", by_aspect), known, ["aspect", "value"])
     agrees = {name: F.bool_or(F.col("aspect") == place) for place, name in enumerate(aspects)}
     changed = F.concat_ws(",", *(F.when(~agrees[name], name) for name in attributes))
-    compared = agreements.groupBy(variants.columns).agg(agrees["row"].alias("is_stored"), changed.alias("changed_columns"))
+    compared = agreements.groupBy(variants.columns).agg(
+        agrees["row"].alias("is_stored"), changed.alias("changed_columns")
+    )
     return compared.where("NOT is_stored").drop("is_stored")
 
 
@@ -78,6 +80,4 @@ def artist_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
         for spec in (STG_SONGS, DIM_ARTISTS)
     )
     groups = connected_groups(staged.union(stored).where("member IS NOT NULL"))
-    return groups.select(
-        F.col("member").alias("artist_id"), F.col("least_member").alias("cluster_id"), F.col("size").alias("cluster_size")
-    )
+    return groups.selectExpr("member AS artist_id", "least_member AS cluster_id", "size AS cluster_size")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import null_counts, repeated_keys, varies
+from playmart.operators.frames import stacked
 from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
 from playmart.plans import derive
@@ -47,7 +46,7 @@ def check_required_columns(spark: SparkSession, location: str) -> DataFrame:
         null_counts(derive.event_times(events).distinct(), DIM_TIME),
         null_counts(facts, FACT_SONGPLAYS, copies=F.col("count") * F.col("pairs")),
     ]
-    return reduce(DataFrame.union, counts)
+    return stacked(counts)
 
 
 def check_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
@@ -63,7 +62,7 @@ def check_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
             "differing_columns",
         )
 
-    return reduce(DataFrame.union, map(breaches, (DIM_SONGS, DIM_ARTISTS, DIM_USERS)))
+    return stacked(map(breaches, (DIM_SONGS, DIM_ARTISTS, DIM_USERS)))
 
 
 def check_songplay_uniqueness(spark: SparkSession, location: str) -> DataFrame:

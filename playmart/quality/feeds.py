@@ -1,15 +1,15 @@
-"""What the archived feeds carry beyond what staging reads."""
+"""What the archived feeds carry beyond what staging reads, and how much of it is staged already."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.json_values import once, parse_framed, sole_object
+from playmart.operators.frames import stacked
+from playmart.operators.skew import lookup_join
 from playmart.schemas import BIGINT, INT, LOG_LINES, TEXT, columns
-from playmart.sources.feeds import FEEDS
+from playmart.sources.feeds import FEEDS, Feed
 from playmart.sources.mapping import ACCEPTED, PathMapping, parse_lines
 from playmart.sources.storage import materialize
 from playmart.sources.warehouse import read_table
@@ -30,7 +30,7 @@ def load_by_nested_paths(spark: SparkSession, location: str, mapping_file: str |
 def feed_key_drift(spark: SparkSession, location: str) -> DataFrame:
     """The top-level JSON keys of each delivery, so that new or misspelled ones get noticed."""
     labelled = (read_table(spark, location, feed.archive).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-    framed = reduce(DataFrame.union, labelled).withColumn("framed", once(parse_framed(F.col("line"))))
+    framed = stacked(labelled).withColumn("framed", once(parse_framed(F.col("line"))))
     # Every object also gives one null entry, which counts the objects in the same pass.
     entries = F.array_append(F.map_entries(sole_object(F.col("framed"))), None)
     counts = (
@@ -47,3 +47,39 @@ def feed_key_drift(spark: SparkSession, location: str) -> DataFrame:
         .withColumns({"share": F.col("lines_with_key") / F.col("objects"), "is_mapped": F.coalesce(*mapped)})
         .drop("objects")
     )
+
+
+def feed_overlap(spark: SparkSession, location: str) -> DataFrame:
+    """Before staging, which never deduplicates: how many accepted lines of each delivery are really new.
+
+    The others equal a staged row, else a line of an earlier delivery, else another line of their own.
+    """
+    return stacked(_overlap(spark, location, feed) for feed in FEEDS)
+
+
+def _overlap(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
+    values = feed.mapped_columns.fieldNames()
+    accepted = feed.parse(read_table(spark, location, feed.archive)).where(F.col("verdict") == ACCEPTED)
+    delivered = materialize(accepted.select(*values, "load_no"))
+    # The hash only keeps unrelated staged rows out of the comparison, which is then made on the values.
+    staged, hashes = (
+        rows.withColumn("hash", F.xxhash64(*values)) for rows in (read_table(spark, location, feed.staging), delivered)
+    )
+    related = lookup_join(staged.drop("load_no"), hashes, ["hash"], "left_semi").drop("hash")
+
+    # Staged rows have no load number here and come first. The window sees one row per delivery.
+    in_order = Window.partitionBy(values).orderBy(F.asc_nulls_first("load_no"))
+    sightings = stacked([delivered, related]).groupBy(*values, "load_no").count()
+    origin, load_no, lines = F.col("origin"), F.col("load_no"), F.col("count")
+    return (
+        sightings.withColumn("origin", F.first("load_no").over(in_order))
+        .where(load_no.isNotNull())
+        .groupBy(F.lit(feed.name).alias("feed"), "load_no")
+        .agg(
+            F.sum(lines).alias("lines_accepted"),
+            F.sum(F.when(origin.isNull(), lines).otherwise(0)).alias("already_staged"),
+            F.sum(F.when(origin < load_no, lines).otherwise(0)).alias("in_earlier_delivery"),
+            F.sum(F.when(origin == load_no, lines - 1).otherwise(0)).alias("repeated_in_delivery"),
+            F.count_if(origin == load_no).alias("new_rows"),
+        )
+    )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import folded
+from playmart.operators.frames import stacked
 from playmart.operators.near_match import within_one_edit
 from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
@@ -51,11 +52,12 @@ def match_plays_to_one_song(spark: SparkSession, location: str) -> DataFrame:
     names = warehouse.read(DIM_ARTISTS).select("artist_id", "artist_name").dropna().distinct()
     # A song is on two kinds of shelf: its title's, and one for each name of its artist.
     named = lookup_join(songs, names, ["artist_id"])
-    shelved = named.unionByName(songs, allowMissingColumns=True).select(
-        F.struct("song_title", "artist_name").alias("shelf"), F.col("duration").cast("bigint").alias("length"), "song_id"
+    shelf = F.struct("song_title", "artist_name")
+    title_shelf = F.struct("song_title", F.lit(None).alias("artist_name"))
+    shelved = stacked([named, songs]).select(
+        shelf.alias("shelf"), F.col("duration").cast("bigint").alias("length"), "song_id"
     )
-    shelves = F.array(*(F.struct("song_title", name.alias("artist_name")) for name in (F.col("artist_name"), F.lit(None))))
-    asked = logged.withColumn("shelf", F.explode(F.array_distinct(shelves)))
+    asked = logged.withColumn("shelf", F.explode(F.array_distinct(F.array(shelf, title_shelf))))
     asked = asked.withColumn("length", F.col("ev_length").cast("bigint"))
 
     # Structs compare null as equal to null, which lets unknown names and lengths join.
@@ -92,11 +94,12 @@ def _nearest_songs(asked: DataFrame, shelved: DataFrame) -> DataFrame:
         F.min(song).over(shelf.orderBy(F.desc_nulls_first("length"))).alias("longer"),
         F.min("song_id").over(shelf).alias("least_id"),
     )
-    options = [
-        F.when(side.isNotNull(), F.struct(F.abs(side["length"] - F.col("length")).alias("gap"), side["song_id"].alias("id")))
-        for side in (F.col("shorter"), F.col("longer"))
-    ]
-    best = F.least(*options)
+
+    def option(side: Column) -> Column:
+        gap = F.abs(side["length"] - F.col("length"))
+        return F.when(side.isNotNull(), F.struct(gap.alias("gap"), side["song_id"].alias("id")))
+
+    best = F.least(option(F.col("shorter")), option(F.col("longer")))
     return sides.select(
         "shelf", "length", F.coalesce(best["id"], "least_id").alias("song_id"), best["gap"].alias("length_gap")
     )

@@ -182,3 +182,69 @@ ARTIST_IDENTITY_CLUSTERS = """
     )
     SELECT artist_id, min(other_id) AS cluster_id, count(DISTINCT other_id) AS cluster_size FROM reached GROUP BY ALL
 """
+
+_OVERLAP = """
+    SELECT '{feed}' AS feed, load_no, count(*) AS lines_accepted, count(*) FILTER (is_staged) AS already_staged,
+           count(*) FILTER (NOT is_staged AND first_load < load_no) AS in_earlier_delivery,
+           count(*) FILTER (NOT is_staged AND first_load = load_no AND sighting > 1) AS repeated_in_delivery,
+           count(*) FILTER (NOT is_staged AND sighting = 1) AS new_rows
+    FROM (
+        SELECT load_no, json_array({values}) IN (SELECT json_array({values}) FROM stg_{rows}) AS is_staged,
+               min(load_no) OVER copies AS first_load, row_number() OVER copies AS sighting
+        FROM fed_{rows} WINDOW copies AS (PARTITION BY {values} ORDER BY load_no)
+    )
+    GROUP BY load_no
+"""
+
+FEED_OVERLAP = f"""
+    WITH {FEEDS}
+    {_OVERLAP.format(feed="log", rows="events", values=", ".join(LOG_MAPPING))}
+    UNION ALL {_OVERLAP.format(feed="songs", rows="songs", values=", ".join(SONG_MAPPING))}
+"""
+
+LOST_REQUESTS = f"""
+    WITH {LOGGED},
+    sessions AS (
+        SELECT min(moment)::DATE AS session_date, count(DISTINCT iteminsession) AS seen,
+               max(iteminsession)::BIGINT + 1 - seen AS lost
+        FROM logged WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND moment IS NOT NULL AND iteminsession >= 0
+        GROUP BY userid, sessionid
+    )
+    SELECT session_date, count(*) AS sessions, count(*) FILTER (lost > 0) AS sessions_with_gaps,
+           sum(seen)::BIGINT AS requests_seen, sum(lost)::BIGINT AS requests_lost,
+           requests_lost / (requests_seen + requests_lost) AS loss_rate
+    FROM sessions GROUP BY session_date
+"""
+
+DAILY_VOLUME_ALERTS = f"""
+    WITH {LOGGED},
+    daily AS (SELECT moment::DATE AS event_date, count(*) AS requests FROM logged GROUP BY ALL),
+    calendar AS (
+        SELECT unnest(generate_series(min(event_date) - 28, max(event_date), INTERVAL 1 DAY))::DATE AS event_date
+        FROM daily
+    ),
+    compared AS (
+        SELECT event_date, coalesce(daily.requests, 0) AS requests,
+               median(coalesce(daily.requests, 0)) OVER (
+                   PARTITION BY dayofweek(event_date) ORDER BY event_date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
+               ) AS usual_requests
+        FROM calendar LEFT JOIN daily USING (event_date)
+    )
+    SELECT *, CASE WHEN requests * 1.5 < usual_requests THEN 'low'
+                   WHEN usual_requests > 0 AND requests > usual_requests * 1.5 THEN 'high' END AS alert
+    FROM compared WHERE requests + usual_requests > 0
+"""
+
+_USER_VALUES = ("first_name", "last_name", "gender", "level")
+_VALUE_SETS = ", ".join(f"list_sort(list(DISTINCT {name})) AS {name}s" for name in _USER_VALUES)
+_CHANGED_SETS = ", ".join(f"if(old.{name}s IS DISTINCT FROM new.{name}s, '{name}', NULL)" for name in _USER_VALUES)
+_USER_SETS = f"list(DISTINCT json_array({', '.join(_USER_VALUES)})::VARCHAR) AS variants, {_VALUE_SETS}"
+
+PENDING_USER_CHANGES = f"""
+    SELECT user_id, len(list_intersect(old.variants, new.variants)) AS rows_kept,
+           len(old.variants) - rows_kept AS rows_removed, len(new.variants) - rows_kept AS rows_added,
+           concat_ws(',', {_CHANGED_SETS}) AS changed_columns
+    FROM (SELECT user_id, {_USER_SETS} FROM dim_users GROUP BY user_id) old
+    JOIN (SELECT userid, {_USER_SETS} FROM stg_events GROUP BY userid) new ON userid = user_id
+    WHERE rows_removed + rows_added > 0
+"""

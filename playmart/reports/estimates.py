@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import date_of, timed
+from playmart.plans.aggregates import REGISTER_BITS, refresh_daily_users
 from playmart.reports.sessions import SESSION
-from playmart.schemas import BIGINT, BINARY, DATE, FACT_SONGPLAYS, STG_EVENTS, TableSpec, columns
-from playmart.sources.table import Table
+from playmart.schemas import FACT_SONGPLAYS, STG_EVENTS
 from playmart.sources.warehouse import Warehouse, read_table
 
-DAILY_USERS = TableSpec("daily_user_sketches", columns(day=DATE, requests=BIGINT, users=BINARY), key=("day",))
-
-# 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
-_REGISTER_BITS = 14
 _PERCENTILES = (50, 90, 99)
 # The count of a title is off by less than 0.05% of all plays with this many counters.
 _TRACKED_TITLES = 6000
@@ -23,33 +19,24 @@ _SKETCH_MERGERS = 256
 
 def approx_artist_listeners(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's exact plays and estimated number of listeners."""
-    listeners = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _REGISTER_BITS))
+    listeners = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REGISTER_BITS))
     plays = read_table(spark, location, FACT_SONGPLAYS)
     return plays.groupBy("artist_id").agg(F.count("*").alias("plays"), listeners.alias("listeners_estimate"))
 
 
 def approx_active_users(spark: SparkSession, location: str) -> DataFrame:
     """Estimated active users per day, week and month, by way of a scratch table of daily sketches."""
-    return active_users_from(write_daily_sketches(Warehouse(spark, location).clone([STG_EVENTS])).read())
-
-
-def write_daily_sketches(warehouse: Warehouse) -> Table:
-    """Store each day's requests and a sketch of its users, so that longer periods need not read the log."""
-    daily = (
-        timed(warehouse.read(STG_EVENTS), "userid")
-        .groupBy(date_of(F.col("millis")).alias("day"))
-        .agg(F.count("*").alias("requests"), F.hll_sketch_agg("userid", _REGISTER_BITS).alias("users"))
-    )
-    return warehouse.create(DAILY_USERS).overwrite(daily).commit()
+    return active_users_from(refresh_daily_users(Warehouse(spark, location).clone([STG_EVENTS])).read())
 
 
 def active_users_from(sketches: DataFrame) -> DataFrame:
     """Combine daily sketches into days, weeks and months. A user counts once per period."""
     periods = F.expr("stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month'))")
+    users = F.hll_sketch_estimate(F.hll_union_agg("users"))
     return (
         sketches.select(periods.alias("grain", "period_start"), "requests", "users")
         .groupBy("grain", "period_start")
-        .agg(F.sum("requests").alias("requests"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate"))
+        .agg(F.sum("requests").alias("requests"), users.alias("users_estimate"))
     )
 
 
@@ -78,11 +65,13 @@ def approx_hot_titles(spark: SparkSession, location: str, share: float = 0.005)
         raise ValueError("the sketch can only find titles with a share between 0.002 and 1")
     reported_share = 0.75 * share
     plays = read_table(spark, location, STG_EVENTS).where("song_title IS NOT NULL")
+    sketched = F.expr(f"approx_top_k_accumulate(song_title, {_TRACKED_TITLES})")
+    combined = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TITLES})")
     return (
         plays.select("song_title", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(song_title, {_TRACKED_TITLES})").alias("sketch"), F.count("*").alias("plays"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TITLES})").alias("sketch"), F.sum("plays").alias("total_plays"))
+        .agg(sketched.alias("sketch"), F.count("*").alias("plays"))
+        .agg(combined.alias("sketch"), F.sum("plays").alias("total_plays"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_TITLES})")), "total_plays")
         .where(F.col("count") >= reported_share * F.col("total_plays"))
         .toDF("song_title", "plays_estimate", "total_plays")

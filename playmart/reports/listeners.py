@@ -63,8 +63,9 @@ def listening_by_gender_and_level(spark: SparkSession, location: str) -> DataFra
 
 def retention_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """How many of each month's new listeners play in each later month."""
+    plays = read_table(spark, location, FACT_SONGPLAYS)
     # The windows see one row per calendar month, however much a user plays.
-    active = read_table(spark, location, FACT_SONGPLAYS).select("user_id", month_of("start_time").alias("month")).distinct()
+    active = plays.select("user_id", month_of("start_time").alias("month")).distinct()
     cohort_size = F.first("active_users").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return (
         active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))

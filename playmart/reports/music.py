@@ -120,5 +120,7 @@ def songs_played_together(spark: SparkSession, location: str, least_sessions: in
     memberships = read_table(spark, location, FACT_SONGPLAYS).select(
         F.concat_ws(":", "user_id", "session_id").alias("basket"), F.col("song_id").alias("item")
     )
-    pairs = frequent_pairs(memberships, least_sessions).toDF("song_a", "song_b", "sessions_both", "sessions_a", "sessions_b")
+    pairs = frequent_pairs(memberships, least_sessions).toDF(
+        "song_a", "song_b", "sessions_both", "sessions_a", "sessions_b"
+    )
     return pairs.withColumn("overlap", F.expr("sessions_both / (sessions_a + sessions_b - sessions_both)"))

@@ -44,8 +44,8 @@ def follow_current_users(warehouse: Warehouse, events: Inflow, every: str | None
     """Keep one row per user, with the names and level of that user's latest event."""
 
     def sightings(rows: DataFrame) -> DataFrame:
-        seen = timed(rows, "userid").withColumns({"user_id": F.col("userid"), "last_seen": timestamp_of(F.col("millis"))})
-        return seen.select(CURRENT_USERS.columns)
+        seen = timed(rows, "userid").withColumn("last_seen", timestamp_of(F.col("millis")))
+        return seen.withColumnRenamed("userid", "user_id").select(CURRENT_USERS.columns)
 
     def handle(batch: Batch, seen: DataFrame) -> None:
         batch.apply(warehouse.table(CURRENT_USERS), lambda table: upsert(table, seen, _latest_per_user))
@@ -114,16 +114,16 @@ def _add_plays(table: Table, plays: DataFrame) -> Table:
         F.count_if(F.col("level") == "paid").alias("paid_plays"),
     )
     joined = table.overwrite(_join_spans(spans.drop("half_hour").unionByName(_near(table.read(), spans, "left_semi"))))
-    untouched = rewrite_files(
-        table, _near(with_file(table.read()), joined.read(), "left_semi"), lambda rows: _near(rows, joined.read(), "left_anti")
-    )
+    outdated = _near(with_file(table.read()), joined.read(), "left_semi")
+    untouched = rewrite_files(table, outdated, lambda rows: _near(rows, joined.read(), "left_anti"))
     return untouched.attach(*joined.parts)
 
 
 def _near(sessions: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Semi or anti join: the sessions within a pause of the time that their user's spans stretch over."""
     reach = spans.groupBy(F.col("user_id").alias("listener")).agg(
-        (F.min("first_play") - _longest_pause()).alias("earliest"), (F.max("last_play") + _longest_pause()).alias("latest")
+        (F.min("first_play") - _longest_pause()).alias("earliest"),
+        (F.max("last_play") + _longest_pause()).alias("latest"),
     )
     return sessions.join(reach, F.expr("user_id = listener AND last_play >= earliest AND first_play <= latest"), how)
 

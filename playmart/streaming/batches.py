@@ -97,9 +97,13 @@ def follow(
     identity = f"{name}-{root.read_text(f'{folder}/id')}"
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        shares = (rows.where(F.col("inflow") == place).select(inflow.stream.columns) for place, inflow in enumerate(inflows))
-        handle(Batch(identity, number), *(inflow.rows(share) for inflow, share in zip(inflows, shares)))
+        shares = (
+            inflow.rows(rows.where(F.col("inflow") == place).select(inflow.stream.columns))
+            for place, inflow in enumerate(inflows)
+        )
+        handle(Batch(identity, number), *shares)
 
     together = stacked(inflow.stream.withColumn("inflow", F.lit(place)) for place, inflow in enumerate(inflows))
-    writer = together.writeStream.foreachBatch(on_batch).option("checkpointLocation", root.resolve(f"{folder}/progress"))
+    progress = root.resolve(f"{folder}/progress")
+    writer = together.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
