@@ -8,7 +8,7 @@ round fractions. The expressions here close those gaps without leaving the JVM.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,17 +42,17 @@ def quote_numbers(line: Column) -> Column:
     return F.regexp_replace(line, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
-def parse_framed(line: Column, keys: Sequence[str] | None = None) -> Column:
+def parse_framed(line: Column, keys: Mapping[str, T.DataType] | None = None) -> Column:
     """Parse a line as the first element of an array whose second element is an end mark.
 
     The mark comes out in second place only if the line is exactly one JSON value. The line's
-    top-level values become text: the fields of a struct of `keys`, or a map if no keys are named.
+    top-level values become a struct of `keys`, each text or a variant, or a map of texts if no keys are named.
     Read the result with `sole_object`.
     """
     if keys is None:
         record = T.MapType(T.StringType(), T.StringType())
     else:
-        record = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _FRAME_KEY)])
+        record = T.StructType([T.StructField(*key) for key in keys.items()]).add(_FRAME_KEY, T.StringType())
     schema = T.StructType().add(_FRAME_KEY, T.ArrayType(record)).add("corrupt", T.StringType())
     framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), line, F.lit(f',{{"{_FRAME_KEY}":""}}]}}'))
     return F.from_json(framed, schema, _STANDARD_JSON)

@@ -52,7 +52,8 @@ def file_counts(spark: SparkSession, location: str) -> DataFrame:
         .select(F.lit(feed.name).alias("feed"), "file_path", F.col(name).isNotNull().alias("has_id"))
         for feed, name in ((LOG_FEED, "userid"), (SONG_FEED, "song_id"))
     )
-    lines = stacked([*staged, warehouse.read(FEED_REJECTS).select("feed", "file_path")])
+    rejected = [warehouse.read(FEED_REJECTS).select("feed", "file_path")] if warehouse.has(FEED_REJECTS) else []
+    lines = stacked([*staged, *rejected])
     return lines.groupBy("feed", "file_path").agg(
         F.count("has_id").alias("rows_staged"),
         F.count_if(F.col("has_id").isNull()).alias("lines_rejected"),

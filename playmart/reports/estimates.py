@@ -71,6 +71,8 @@ def approx_hot_titles(spark: SparkSession, location: str, share: float = 0.005)
         plays.select("song_title", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(sketched.alias("sketch"), F.count("*").alias("plays"))
+        # Without any key, Spark would also combine where there is no sketch at all, which fails.
+        .groupBy(F.lit(True))
         .agg(combined.alias("sketch"), F.sum("plays").alias("total_plays"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_TITLES})")), "total_plays")
         .where(F.col("count") >= reported_share * F.col("total_plays"))

@@ -18,8 +18,8 @@ from playmart.sources.storage import Folder
 ACCEPTED, BLANK, REJECTED = "accepted", "blank", "rejected"
 
 _KEY_STEP = r"""\.([^.\[\]*]+)|\['([^'?]+)'\]|\["([^"?]+)"\]"""
-_TOP_LEVEL_PATH = re.compile(rf"\$(?:{_KEY_STEP})")
-_ANY_PATH = re.compile(rf"\$(?:{_KEY_STEP}|\[[0-9]+\])+")
+_FIRST_STEP = re.compile(rf"\$(?:{_KEY_STEP})")
+_ANY_PATH = re.compile(rf"\$(?:{_KEY_STEP})(?:{_KEY_STEP}|\[[0-9]+\])*")
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class PathMapping:
 
     @property
     def top_level_keys(self) -> list[str]:
-        """The keys that paths of a single step read."""
-        return list(dict.fromkeys(filter(None, map(_top_level_key, self.paths))))
+        """The keys that the paths start with."""
+        return list(dict.fromkeys(_first_step(path)[0] for path in self.paths))
 
     @classmethod
     def by_name(cls, schema: T.StructType) -> PathMapping:
@@ -93,31 +93,29 @@ def parse_lines(lines: DataFrame, mapping: PathMapping) -> DataFrame:
 def _with_texts(lines: DataFrame, mapping: PathMapping) -> DataFrame:
     """Add `_is_object`, and the text at each path as `_text_<column>`.
 
-    Top-level keys come from one streaming parse that skips all other values. Only a mapping with
-    deeper paths pays for a second parse, into a variant.
+    One streaming parse skips all values that no path leads into. A value that a path reaches further into
+    becomes a variant, which cannot hold a repeated key; such a line does not count as an object.
     """
-    keys = mapping.top_level_keys
-    parsed = lines.withColumn("_quoted", quote_numbers(F.col("line")))
-    parsed = parsed.withColumn("_framed", once(parse_framed(F.col("_quoted"), keys)))
-    if not all(map(_top_level_key, mapping.paths)):
-        parsed = parsed.withColumn("_tree", once(F.try_parse_json("_quoted")))
+    steps = [_first_step(path) for path in mapping.paths]
+    kinds = {key: TEXT for key, _ in steps} | {key: T.VariantType() for key, onward in steps if onward}
+    parsed = lines.withColumn("_framed", once(parse_framed(quote_numbers(F.col("line")), kinds)))
 
     # Fields go by position from here on: keys that differ only in case would be one name to Spark.
-    numbered = T.StructType([T.StructField(f"_{place}", TEXT) for place in range(len(keys) + 1)])
+    numbered = T.StructType([T.StructField(f"_{place}", kind) for place, kind in enumerate([*kinds.values(), TEXT])])
     parsed = parsed.withColumn("_record", sole_object(F.col("_framed")).cast(numbered))
 
-    def text_at(path: str) -> Column:
-        if key := _top_level_key(path):
-            return F.col(f"_record._{keys.index(key)}")
-        return F.try_variant_get("_tree", path, "string")
+    def text_at(key: str, onward: str) -> Column:
+        value = F.col(f"_record._{list(kinds).index(key)}")
+        return value if kinds[key] == TEXT else F.try_variant_get(value, f"${onward}", "string")
 
-    texts = [text_at(path).alias(f"_text_{field.name}") for field, path in zip(mapping.schema, mapping.paths)]
+    texts = [text_at(*step).alias(f"_text_{field.name}") for field, step in zip(mapping.schema, steps)]
     return parsed.select(*lines.columns, F.col("_record").isNotNull().alias("_is_object"), *texts)
 
 
-def _top_level_key(path: str) -> str | None:
-    match = _TOP_LEVEL_PATH.fullmatch(path)
-    return match[match.lastindex] if match else None
+def _first_step(path: str) -> tuple[str, str]:
+    """The top-level key that a path starts with, and the steps after it."""
+    match = _FIRST_STEP.match(path)
+    return match[match.lastindex], path[match.end() :]
 
 
 def _misfit(field: T.StructField) -> Column | None:

@@ -29,6 +29,9 @@ class Warehouse:
     def location(self) -> str:
         return self.root.uri
 
+    def has(self, spec: TableSpec) -> bool:
+        return Table.latest(self.root, spec).exists
+
     def table(self, spec: TableSpec) -> Table:
         """The current version of a table that must exist."""
         table = Table.latest(self.root, spec)
