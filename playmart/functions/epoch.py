@@ -12,6 +12,7 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _VALID_TS = r"\A-?[0-9]{1,13}\z"
 
 
@@ -38,10 +39,15 @@ def timestamp_of(millis: Column) -> Column:
     return _after_epoch("MILLISECOND", millis)
 
 
+def millis_of(name: str) -> Column:
+    """The epoch millisecond of a timestamp."""
+    return F.expr(f"CAST(CAST({name} - {_EPOCH} AS DECIMAL(18, 3)) * 1000 AS BIGINT)")
+
+
 def date_of(millis: Column) -> Column:
     """The UTC date that holds an epoch millisecond."""
     return F.date_from_unix_date(F.floor(millis / DAY_MS).cast("int"))
 
 
 def _after_epoch(unit: str, amount: Column) -> Column:
-    return F.timestamp_add(unit, amount, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add(unit, amount, F.expr(_EPOCH))

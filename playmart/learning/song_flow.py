@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.epoch import millis_of
 from playmart.learning.factors import factorize, numbered
 from playmart.operators.graph import page_rank
 from playmart.operators.neighbours import nearest_neighbours
-from playmart.operators.sequence import in_sequence
+from playmart.operators.sequence import in_sequence, time_chunk
 from playmart.operators.skew import lookup_join
 from playmart.schemas import FACT_SONGPLAYS
 from playmart.sources.storage import materialize
@@ -22,9 +23,8 @@ def song_moves(plays: DataFrame) -> DataFrame:
     """
     session = ["user_id", "session_id"]
     steps = plays.groupBy(*session, "start_time").agg(F.min("song_id").alias("song_id"))
-    hour = F.unix_date(F.col("start_time").cast("date")) * 24 + F.hour("start_time")
     return (
-        in_sequence(steps, session, ["start_time", "song_id"], hour)
+        in_sequence(steps, session, ["start_time", "song_id"], time_chunk(plays, session, millis_of("start_time")))
         .where("song_id != next.song_id")
         .groupBy("song_id", F.col("next.song_id").alias("next_song_id"))
         .agg(F.count("*").alias("moves"))
@@ -42,7 +42,7 @@ def song_rank_by_transitions(spark: SparkSession, location: str) -> DataFrame:
     )
     songs = materialize(ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("moves_in", "moves_out"))))
     edges = lookup_join(moves, songs, ["node"]).selectExpr("node", "target", "moves / moves_out AS share")
-    return songs.join(page_rank(songs, materialize(edges)), "node").withColumnRenamed("node", "song_id")
+    return songs.join(page_rank(songs, edges), "node").withColumnRenamed("node", "song_id")
 
 
 def similar_songs_learned(spark: SparkSession, location: str, places: int = 10) -> DataFrame:
@@ -58,12 +58,12 @@ def similar_songs(plays: DataFrame, places: int = 10) -> DataFrame:
     moves = materialize(song_moves(plays))
     songs = numbered(moves.select(F.explode(F.array("song_id", "next_song_id")).alias("song_id")), "query")
     others = songs.toDF("next_song_id", "item")
-    forward = lookup_join(lookup_join(moves, songs, ["song_id"]), others, ["next_song_id"], like=moves)
+    forward = lookup_join(lookup_join(moves, songs, ["song_id"]), others, ["next_song_id"], origin=moves)
     both_ways = forward.selectExpr("stack(2, query, item, item, query) AS (query, item)", "moves")
     pairs = materialize(both_ways.groupBy("query", "item").agg((20 * F.log1p(F.sum("moves"))).alias("weight")))
 
     _, vectors = factorize(pairs, rank=16, regularization=1.0, passes=6)
     best = nearest_neighbours(vectors, places).withColumnsRenamed({"item": "query", "neighbour": "item"})
-    return lookup_join(best.join(songs, "query"), others, ["item"], like=best).select(
+    return lookup_join(best.join(songs, "query"), others, ["item"], origin=best).select(
         "song_id", "place", F.col("next_song_id").alias("similar_song_id"), "similarity"
     )

@@ -36,7 +36,7 @@ def frequent_pairs(memberships: DataFrame, least: int, block: int = 256) -> Data
 
     pairs = counted = measured(pairs.where(F.col("shared") >= least))
     for side in "ab":
-        pairs = lookup_join(pairs, items.toDF(side, f"baskets_{side}"), [side], like=counted)
+        pairs = lookup_join(pairs, items.toDF(side, f"baskets_{side}"), [side], origin=counted)
     return pairs.select("a", "b", "shared", "baskets_a", "baskets_b")
 
 
@@ -63,7 +63,7 @@ def _add_baskets_sat_out(pairs: DataFrame, sat_out: DataFrame, members: DataFram
     skipped = sat_out.groupBy("item").agg(F.collect_list("basket"))
     proposed = pairs
     for side in "ab":
-        pairs = lookup_join(pairs, skipped.toDF(side, f"skipped_{side}"), [side], "left", like=proposed)
+        pairs = lookup_join(pairs, skipped.toDF(side, f"skipped_{side}"), [side], "left", origin=proposed)
     of_a, of_b = (F.coalesce(f"skipped_{side}", F.array()) for side in "ab")
     unchecked = F.array_union(of_a, of_b)
     probes = (

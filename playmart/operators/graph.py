@@ -47,29 +47,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """The PageRank `score` of every `node`, each within a relative `tolerance` of the exact one.
 
     `edges` has `node`, `target` and `share`; a node's shares add up to 1. Nodes without edges spread
-    their score evenly. Both inputs are read in every step and should be stored tables.
+    their score evenly.
 
     Such nodes and the random jump give every node the same `base`, so any solution of
     rank = base + damping * received is proportional to the scores. If one more step changes all ranks
     by between `low` and `high`, they lie between the solutions for base - high and base - low, which
     bounds the error of every single score.
     """
+    # An edge of no weight to itself keeps a node that nothing leads to.
+    edges = materialize(edges.union(nodes.selectExpr("node", "node", "0D")))
     hot = find_hot_keys(edges, ["node"])
 
-    def terms(ranks: DataFrame, base: float) -> DataFrame:
-        passed = salted_join(edges, ranks, ["node"], "inner", hot)
-        received = passed.selectExpr("target AS node", f"{damping}D * share * rank AS rank")
-        return received.union(nodes.select("node", F.lit(base)))
+    def step(ranks: DataFrame, base: float) -> DataFrame:
+        # A hash join spares sorting the edges again in every step.
+        passed = salted_join(edges, ranks.select("node", "rank").hint("shuffle_hash"), ["node"], "inner", hot)
+        return passed.groupBy(F.col("target").alias("node")).agg(
+            F.expr(f"{base!r}D + {damping!r}D * sum(share * rank) AS rank"),
+            F.expr("max(CASE WHEN node = target THEN rank END) AS before"),
+        )
 
-    ranks, base = nodes.select("node", F.lit(1.0).alias("rank")), 1 - damping
+    state, base = nodes.select("node", F.lit(1.0).alias("rank")), 1 - damping
     while True:
-        for _ in range(_STEPS_PER_CHECK - 1):
-            ranks = terms(ranks, base).groupBy("node").agg(F.sum("rank").alias("rank"))
-        both = terms(ranks, base).unionByName(ranks.withColumnRenamed("rank", "before"), allowMissingColumns=True)
-        state = materialize(both.groupBy("node").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")))
+        for _ in range(_STEPS_PER_CHECK):
+            state = step(state, base)
+        state = materialize(state)
         change = F.col("rank") - F.col("before")
         low, high, mean, total = state.agg(F.min(change), F.max(change), F.avg(change), F.sum("before")).first()
         if total is None or high - low <= tolerance * (base - high):
             return state.select("node", (F.col("before") / F.lit(total)).alias("score"))
         # Aim at the solution with the same total, instead of waiting for the total to settle.
-        ranks, base = state.select("node", "rank"), base - mean
+        base -= mean

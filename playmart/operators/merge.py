@@ -14,29 +14,30 @@ from playmart.operators.sizing import is_small
 from playmart.operators.skew import lookup_join
 
 
-def absent_rows(staged: DataFrame, target: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def absent_rows(
+    staged: DataFrame, target: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
     """The staged rows whose key the target lacks. Appending them is an insert in which the first write wins.
 
-    `like` is passed on to `lookup_join`.
+    `origin` is passed on to `lookup_join`.
     """
-    return lookup_join(staged, target, keys, "left_anti", like).select(staged.columns)
+    return lookup_join(staged, target, keys, "left_anti", origin).select(staged.columns)
 
 
 def absent_timed_rows(
-    staged: DataFrame, target: DataFrame, keys: Sequence[str], time: str, like: DataFrame | None = None
+    staged: DataFrame, target: DataFrame, keys: Sequence[str], time: str, origin: DataFrame
 ) -> DataFrame:
-    """The same as `absent_rows`, for keys of which one is a `time`.
+    """The same as `absent_rows`, for keys of which one is a `time` that `origin` has too.
 
     Most of a delivery is later than everything in the target. Those rows cannot be in it, and skip the shuffle.
     """
-    like = staged if like is None else like
-    if is_small(target) or is_small(like):
-        return absent_rows(staged, target, keys, like)
+    if is_small(target) or is_small(origin):
+        return absent_rows(staged, target, keys, origin)
     # As text, the time comes back without passing through Python's time zone.
     newest = target.agg(F.max(time).cast("string")).first()[0]
     may_repeat = F.col(time) <= F.lit(newest).cast(target.schema[time].dataType)
     later = staged.where(~may_repeat.eqNullSafe(True))
-    return later.unionByName(absent_rows(staged.where(may_repeat), target, keys, like.where(may_repeat)))
+    return later.unionByName(absent_rows(staged.where(may_repeat), target, keys, origin.where(may_repeat)))
 
 
 def replace_by_key(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.epoch import HOUR_MS
+from playmart.operators.skew import find_hot_keys
+
+_BUSY_CHUNK_MS = 10_000
+
+
+def time_chunk(rows: DataFrame, group: Sequence[str], millis: Column) -> Column:
+    """A chunk for groups ordered by time: the hour, or ten seconds where a group's hour would overload a task.
+
+    Finding such hours takes a pass over `rows`, so give them as they are before any shuffle.
+    """
+    busy = find_hot_keys(rows, [*group, millis - F.pmod(millis, F.lit(HOUR_MS))])
+    return millis - F.pmod(millis, F.when(busy.holds(), _BUSY_CHUNK_MS).otherwise(HOUR_MS))
+
 
 def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
     """Add each row's `position` in its group, from 1, and `next`: the `order` values of the row after it.
@@ -29,9 +43,9 @@ def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], chu
     )
 
 
-def with_next_value(rows: DataFrame, group: Sequence[str], number: str, chunk_width: int) -> DataFrame:
+def with_next_value(rows: DataFrame, group: Sequence[str], number: str, chunk: Column) -> DataFrame:
     """Add `next`: the least value of a whole `number` in the group that is strictly above the row's own."""
-    chunked = _with_chunk(rows, F.floor(F.col(number) / chunk_width))
+    chunked = _with_chunk(rows, chunk)
     # Sorted downward, the frame only grows, which keeps the window linear.
     above = Window.partitionBy(*group, "_chunk").orderBy(F.desc(number)).rangeBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn("_next", F.min(number).over(above))

@@ -32,5 +32,10 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows dealt out to all cores ahead of costly work, if their files are too small to be read by several."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return max(0, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())

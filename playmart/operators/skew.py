@@ -14,10 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sieve import possible_matches
 from playmart.operators.sizing import input_bytes, is_small, will_be_broadcast
 
 _SAMPLE_BYTES_PER_PARTITION = 128 << 10
 _FEWEST_SAMPLED_ROWS = 50
+_USUAL_VALUES_PER_KEY = 16
+_WORTH_SIEVING = 4
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
@@ -25,35 +28,58 @@ _FILTERING_JOINS = ("left_semi", "left_anti")
 class HotKeys:
     """The hashes of the values of `columns` that overload a task, and how many `ways` to split each."""
 
-    columns: tuple[str, ...] = ()
+    columns: tuple[Column | str, ...] = ()
     hashes: tuple[int, ...] = ()
     ways: int = 1
 
     def holds(self) -> Column:
         """Whether a row has one of these keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(*self.hashes) if self.hashes else F.lit(False)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that stays balanced however skewed `rows` is.
 
-    A lookup that passes Spark's size check is broadcast. Any other is joined by a shuffle with the hot
-    keys salted. Finding them takes a pass over the key columns, so where `rows` is costly to compute,
-    pass as `like` a cheaper DataFrame that is skewed the same way in some or all of the keys.
+    A lookup that passes Spark's size check is broadcast. Any other is joined by a shuffle with the hot keys
+    salted, and if it is far larger than `rows`, as history is than a delivery, it is sieved first.
+
+    Both take a pass over the key columns. Where `rows` is costly to compute, give the cheaper `origin` from
+    which it takes some or all of its keys unchanged.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"a {how} join cannot be salted on its left side")
+    origin = rows if origin is None else origin
+    shared = [key for key in keys if key in origin.columns]
     if how in _FILTERING_JOINS:
-        lookup = lookup.select(*keys) if is_small(lookup) else lookup.select(*keys).distinct()
-    like = rows if like is None else like
-    if is_small(like) or will_be_broadcast(lookup):
+        lookup = lookup.select(*keys)
+    if (is_small(origin) and is_small(lookup)) or will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    return salted_join(rows, lookup, keys, how, find_hot_keys(like, [key for key in keys if key in like.columns]))
+    if input_bytes(lookup) > _WORTH_SIEVING * input_bytes(origin):
+        lookup = possible_matches(lookup, origin, shared)
+    if how in _FILTERING_JOINS:
+        lookup = lookup.distinct()
+    return salted_join(rows, lookup, keys, how, find_hot_keys(origin, shared))
+
+
+def lookup_wanted(rows: DataFrame, lookup: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join rows with the distinct (key, value) pairs of `lookup`, for a caller that needs only some results.
+
+    `wanted` lists those, by the value and some columns of `rows`; others may be returned too. A key that is
+    hot on both sides would multiply the two, so the values of such a key are reached from `wanted` instead.
+    """
+    key, value = lookup.columns
+    crowded = lookup.groupBy(key).count().where(F.col("count") > _USUAL_VALUES_PER_KEY)
+    if crowded.isEmpty():
+        return lookup_join(rows, lookup, [key])
+    few, many = (lookup_join(lookup, crowded, [key], how) for how in ("left_anti", "left_semi"))
+    asked = lookup_join(wanted, many, [value]).distinct()
+    shared = [name for name in asked.columns if name != value]
+    return lookup_join(rows, few, [key]).unionByName(lookup_join(rows, asked, shared))
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, columns: Sequence[Column | str]) -> HotKeys:
     """The keys with more rows than an even shuffle partition has, so at most one per partition.
 
     They are estimated from a sample. That only steers how a join is spread, never its result.
@@ -62,7 +88,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         return HotKeys()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / input_bytes(rows))
-    sample = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("key"))
+    sample = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     even_share = counts.pop(None, 0) / partitions
     hot = tuple(key for key, count in counts.items() if count > max(even_share, _FEWEST_SAMPLED_ROWS))
@@ -77,7 +103,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if not hot.hashes:
         return rows.join(lookup, list(keys), how)
     # The partition id parts exact copies of a row. Unlike a random number it is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(hot.ways))
+    salt = F.pmod(F.hash(*rows.columns) % hot.ways + F.spark_partition_id(), F.lit(hot.ways))
     salts = F.sequence(F.lit(0), F.when(hot.holds(), hot.ways - 1).otherwise(0))
     spread = rows.withColumn("_salt", F.when(hot.holds(), salt).otherwise(0))
     return spread.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")

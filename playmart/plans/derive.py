@@ -76,7 +76,7 @@ def playable_songs(songs: DataFrame, artists: DataFrame) -> DataFrame:
     listed = songs.where("title IS NOT NULL")
     variants = listed.groupBy("title", "song_id", "artist_id").agg(F.count("*").alias("song_rows"))
     known = artists.groupBy("artist_id").agg(F.count("*").alias("artist_rows"))
-    return lookup_join(variants, known, ["artist_id"], like=listed).select(
+    return lookup_join(variants, known, ["artist_id"], origin=listed).select(
         "title", "song_id", "artist_id", (F.col("song_rows") * F.col("artist_rows")).alias("pairs")
     )
 

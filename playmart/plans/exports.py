@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import month_of
-from playmart.functions.epoch import DAY_MS, timed, timestamp_of
-from playmart.operators.sequence import in_sequence
+from playmart.functions.epoch import timed, timestamp_of
+from playmart.operators.sequence import in_sequence, time_chunk
 from playmart.operators.skew import lookup_join
 from playmart.schemas import (
     BIGINT,
@@ -75,7 +75,7 @@ def write_wide_plays(warehouse: Warehouse) -> Table:
     }
     wide = facts.withColumn("play_month", month_of("start_time"))
     for key, lookup in attributes.items():
-        wide = lookup_join(wide, lookup, [key], "left", like=facts)
+        wide = lookup_join(wide, lookup, [key], "left", origin=facts)
     # Rebalancing gives each month few files, yet lets many tasks share a busy one.
     rows = wide.select(WIDE_PLAYS.columns).hint("rebalance", "play_month")
     return warehouse.create(WIDE_PLAYS).overwrite(rows).commit()
@@ -93,17 +93,17 @@ def write_level_history(warehouse: Warehouse) -> Table:
 
 def level_periods(events: DataFrame) -> DataFrame:
     """One row per unbroken run of 'free' or 'paid' in a user's events. Within a millisecond, 'paid' wins."""
-    moments = (
+    # Going backward in time, a moment's `next` is the moment before it.
+    seen = (
         timed(events, "userid")
         .where(F.col("level").isin("free", "paid"))
-        .groupBy(F.col("userid").alias("user_id"), (-F.col("millis")).alias("backward"))
-        .agg(F.bool_or(F.col("level") == "paid").alias("paid"))
+        .selectExpr("userid AS user_id", "-millis AS backward", "level = 'paid' AS paid")
     )
-    # Going backward in time, a moment's `next` is the moment before it.
-    compared = in_sequence(moments, ["user_id"], ["backward", "paid"], F.floor(F.col("backward") / DAY_MS))
-    changes = compared.where(~F.col("paid").eqNullSafe(F.col("next.paid")))
-    starts = materialize(changes.select("user_id", "paid", (-F.col("backward")).alias("millis")))
-    return in_sequence(starts, ["user_id"], ["millis"], F.floor(F.col("millis") / DAY_MS)).select(
+    chunk = time_chunk(seen, ["user_id"], F.col("backward"))
+    moments = seen.groupBy("user_id", "backward").agg(F.bool_or("paid").alias("paid"))
+    compared = in_sequence(moments, ["user_id"], ["backward", "paid"], chunk)
+    changes = materialize(compared.where(~F.col("paid").eqNullSafe(F.col("next.paid"))).select(seen.columns))
+    return in_sequence(changes.withColumn("millis", -F.col("backward")), ["user_id"], ["millis"], -chunk).select(
         "user_id",
         F.col("position").cast("int").alias("period_no"),
         F.when(F.col("paid"), "paid").otherwise("free").alias("level"),

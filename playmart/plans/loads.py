@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import stacked
 from playmart.operators.merge import absent_rows, absent_timed_rows, replace_by_key, update_from
-from playmart.operators.sizing import measured
-from playmart.operators.skew import lookup_join
+from playmart.operators.sieve import possible_matches
+from playmart.operators.sizing import is_small, measured
 from playmart.plans import derive
 from playmart.plans.inserts import stored_around
 from playmart.schemas import (
@@ -61,12 +61,14 @@ class Load:
 
 def new_songs(target: Table, records: Source) -> DataFrame:
     """Every staged variant of each song id that the dimension lacks. A known song never changes."""
-    return absent_rows(derive.song_rows(records.new.read()), target.read(), DIM_SONGS.key, like=records.new.read())
+    staged = records.new.read()
+    return absent_rows(derive.song_rows(staged), target.read(), DIM_SONGS.key, staged)
 
 
 def new_artists(target: Table, records: Source) -> DataFrame:
     """Every staged variant of each artist id that the dimension lacks. A known artist never changes."""
-    return absent_rows(derive.artist_rows(records.new.read()), target.read(), DIM_ARTISTS.key, like=records.new.read())
+    staged = records.new.read()
+    return absent_rows(derive.artist_rows(staged), target.read(), DIM_ARTISTS.key, staged)
 
 
 def replaced_users(target: Table, events: Source) -> DataFrame:
@@ -102,7 +104,7 @@ def new_plays(target: Table, events: Source, songs: Source, artists: Source) ->
     """The facts still missing: of new events with any song, and of old events with songs that came late."""
     plays = derive.logged_plays(events.new.read())
     matches = derive.match_titles(plays, derive.playable_songs(songs.whole.read(), artists.whole.read()))
-    missing = absent_timed_rows(matches, stored_around(target, plays), derive.PLAY_KEY, "start_time", like=plays)
+    missing = absent_timed_rows(matches, stored_around(target, plays), derive.PLAY_KEY, "start_time", origin=plays)
     if events.old.parts and (songs.new.parts or artists.new.parts):
         missing = missing.unionByName(_late_matches(target, events, songs, artists))
     return derive.fact_rows(missing)
@@ -112,11 +114,12 @@ def _late_matches(target: Table, events: Source, songs: Source, artists: Source)
     arrived = derive.playable_songs(songs.new.read(), artists.whole.read()).unionByName(
         derive.playable_songs(songs.old.read(), artists.new.read())
     )
-    # Once Spark knows how few these are, it streams old events and facts past them without a shuffle.
-    arrived = measured(arrived)
-    matches = measured(derive.match_titles(derive.logged_plays(events.old.read()), arrived))
-    written = lookup_join(stored_around(target, matches).select(*derive.PLAY_KEY), arrived, ["song_id"], "left_semi")
-    return absent_rows(matches, written, derive.PLAY_KEY)
+    arrived, plays = measured(arrived), derive.logged_plays(events.old.read())
+    # All history is scanned here, but only the few plays of these titles may reach a shuffle.
+    if not is_small(arrived):
+        plays = possible_matches(plays, arrived, ["title"])
+    matches = measured(derive.match_titles(plays, arrived))
+    return absent_rows(matches, stored_around(target, matches), derive.PLAY_KEY, matches.select("song_id"))
 
 
 def _staged_users(target: Table, events: Source) -> DataFrame:

@@ -88,7 +88,7 @@ def add_missing_members(warehouse: Warehouse) -> list[Table]:
     """
     facts, users, times = warehouse.read(FACT_SONGPLAYS), warehouse.table(DIM_USERS), warehouse.table(DIM_TIME)
     latest = facts.groupBy("user_id", "level").agg(F.max("start_time").alias("start_time"))
-    strangers = absent_rows(latest, users.read(), DIM_USERS.key, like=facts)
+    strangers = absent_rows(latest, users.read(), DIM_USERS.key, origin=facts)
     stand_ins = strangers.groupBy("user_id").agg(F.max(F.struct("start_time", "level"))["level"].alias("level"))
     return [
         insert(users, stand_ins.to(DIM_USERS.schema)).commit(),

@@ -87,6 +87,6 @@ def check_fact_references(spark: SparkSession, location: str) -> DataFrame:
     for spec, flag in _MISSING_FLAGS.items():
         used = facts.select(*spec.key).distinct()
         missing = used.join(warehouse.read(spec).select(*spec.key).distinct(), list(spec.key), "left_anti")
-        flagged = lookup_join(flagged, measured(missing).withColumn(flag, F.lit(True)), spec.key, "left", like=facts)
+        flagged = lookup_join(flagged, measured(missing).withColumn(flag, F.lit(True)), spec.key, "left", origin=facts)
     flags = list(_MISSING_FLAGS.values())
     return flagged.where(F.coalesce(*flags)).select("songplay_id", *flags).fillna(False)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.epoch import date_of, event_second, timed
 from playmart.operators.sizing import measured
-from playmart.operators.skew import lookup_join
+from playmart.operators.skew import lookup_join, lookup_wanted
 from playmart.schemas import DIM_ARTISTS, DIM_SONGS, EVENT_VALUES, FACT_SONGPLAYS, STG_EVENTS, TEXT
 from playmart.sources.warehouse import Warehouse, read_table
 
@@ -73,13 +73,6 @@ def reconcile_events_to_facts(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("title")
         .agg((F.count("known") > 0).alias("has_artist"))
     )
-    play = ["user_id", "start_time", "title"]
-    facts = warehouse.read(FACT_SONGPLAYS).select("user_id", "start_time", "song_id")
-    loaded = (
-        lookup_join(facts, songs.select("song_id", "title").distinct(), ["song_id"])
-        .select(*play, F.lit(True).alias("is_loaded"))
-        .distinct()
-    )
     events = warehouse.read(STG_EVENTS).select(
         "load_no",
         F.col("userid").alias("user_id"),
@@ -87,6 +80,10 @@ def reconcile_events_to_facts(spark: SparkSession, location: str) -> DataFrame:
         F.col("song_title").alias("title"),
         F.col("sessionid").isNotNull().alias("has_session"),
     )
+    play = ["user_id", "start_time", "title"]
+    facts = warehouse.read(FACT_SONGPLAYS).select("user_id", "start_time", "song_id")
+    titled = lookup_wanted(facts, songs.select("song_id", "title").distinct(), events.select(play))
+    loaded = titled.select(*play, F.lit(True).alias("is_loaded")).distinct()
     complete = F.col("has_session") & F.col("user_id").isNotNull() & F.col("start_time").isNotNull()
     # Counting first leaves a few rows per title and delivery for the second join.
     looked_up = lookup_join(events, loaded, play, "left")

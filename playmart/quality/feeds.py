@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.functions.json_values import once, parse_framed, sole_object
 from playmart.operators.frames import stacked
 from playmart.operators.skew import lookup_join
-from playmart.schemas import BIGINT, INT, LOG_LINES, TEXT, columns
-from playmart.sources.feeds import FEEDS, Feed
+from playmart.schemas import BIGINT, INT, TEXT, columns
+from playmart.sources.feeds import FEEDS, LOG_FEED, Feed
 from playmart.sources.mapping import ACCEPTED, PathMapping, parse_lines
 from playmart.sources.storage import materialize
 from playmart.sources.warehouse import read_table
@@ -23,13 +23,13 @@ def load_by_nested_paths(spark: SparkSession, location: str, mapping_file: str |
         mapping = PathMapping.from_file(spark, DEVICE_CONTEXT, mapping_file)
     else:
         mapping = PathMapping.packaged(DEVICE_CONTEXT, "device_context")
-    parsed = parse_lines(read_table(spark, location, LOG_LINES), mapping)
+    parsed = parse_lines(LOG_FEED.archived_lines(spark, location), mapping)
     return parsed.where(F.col("verdict") == ACCEPTED).select("file_path", "line_no", *DEVICE_CONTEXT.fieldNames())
 
 
 def feed_key_drift(spark: SparkSession, location: str) -> DataFrame:
     """The top-level JSON keys of each delivery, so that new or misspelled ones get noticed."""
-    labelled = (read_table(spark, location, feed.archive).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+    labelled = (feed.archived_lines(spark, location).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
     framed = stacked(labelled).withColumn("framed", once(parse_framed(F.col("line"))))
     # Every object also gives one null entry, which counts the objects in the same pass.
     entries = F.array_append(F.map_entries(sole_object(F.col("framed"))), None)
@@ -59,7 +59,7 @@ def feed_overlap(spark: SparkSession, location: str) -> DataFrame:
 
 def _overlap(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     values = feed.mapped_columns.fieldNames()
-    accepted = feed.parse(read_table(spark, location, feed.archive)).where(F.col("verdict") == ACCEPTED)
+    accepted = feed.parse(feed.archived_lines(spark, location)).where(F.col("verdict") == ACCEPTED)
     delivered = materialize(accepted.select(*values, "load_no"))
     # The hash only keeps unrelated staged rows out of the comparison, which is then made on the values.
     staged, hashes = (

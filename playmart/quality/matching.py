@@ -9,7 +9,7 @@ from playmart.functions.text import folded
 from playmart.operators.frames import stacked
 from playmart.operators.near_match import within_one_edit
 from playmart.operators.sizing import measured
-from playmart.operators.skew import lookup_join
+from playmart.operators.skew import lookup_join, lookup_wanted
 from playmart.schemas import DIM_ARTISTS, DIM_SONGS, STG_EVENTS
 from playmart.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def match_plays_to_one_song(spark: SparkSession, location: str) -> DataFrame:
     songs = warehouse.read(DIM_SONGS).select(F.col("title").alias("song_title"), "song_id", "artist_id", "duration")
     names = warehouse.read(DIM_ARTISTS).select("artist_id", "artist_name").dropna().distinct()
     # A song is on two kinds of shelf: its title's, and one for each name of its artist.
-    named = lookup_join(songs, names, ["artist_id"])
+    named = lookup_wanted(songs, names, logged.select("song_title", "artist_name"))
     shelf = F.struct("song_title", "artist_name")
     title_shelf = F.struct("song_title", F.lit(None).alias("artist_name"))
     shelved = stacked([named, songs]).select(
@@ -68,7 +68,7 @@ def match_plays_to_one_song(spark: SparkSession, location: str) -> DataFrame:
     chosen = asked.select("*", spot).join(nearest, "spot").groupBy(logged.columns).agg(F.max(choice).alias("choice"))
 
     candidates = songs.groupBy("song_title").agg(F.count_distinct("song_id").alias("candidates"))
-    return lookup_join(chosen, candidates, ["song_title"], "left", like=logged).select(
+    return lookup_join(chosen, candidates, ["song_title"], "left", origin=logged).select(
         *logged.columns,
         F.coalesce("candidates", F.lit(0)).alias("candidate_songs"),
         "choice.song_id",

@@ -45,15 +45,22 @@ def active_users_rolling(spark: SparkSession, location: str) -> DataFrame:
 
 def upgrade_funnel(spark: SparkSession, location: str) -> DataFrame:
     """By the month in which users were first free: how many then saw the upgrade page, and then upgraded."""
-    events = timed(read_table(spark, location, STG_EVENTS), "userid")
+    is_step = F.col("page").isin("Upgrade", "UpgradeDone")
+    # One pass over the log keeps the visits to those two pages, and a single row for all else that a user did.
+    visits = measured(
+        timed(read_table(spark, location, STG_EVENTS), "userid")
+        .where(is_step | (F.col("level") == "free"))
+        .groupBy("userid", F.when(is_step, F.col("page")).alias("page"), F.when(is_step, F.col("millis")).alias("at"))
+        .agg(F.min(F.when(F.col("level") == "free", F.col("millis"))).alias("free_at"))
+    )
 
     def next_step(reached: DataFrame, page: str) -> DataFrame:
-        visits = events.where(F.col("page") == page).select("userid", "millis")
-        in_order = lookup_join(visits, reached, ["userid"]).where("millis >= reached_at")
-        return in_order.groupBy("userid", "free_at").agg(F.min("millis").alias("reached_at"))
+        seen = visits.where(F.col("page") == page).select("userid", "at")
+        in_order = lookup_join(seen, reached, ["userid"]).where("at >= reached_at")
+        return in_order.groupBy("userid", "free_at").agg(F.min("at").alias("reached_at"))
 
-    first_free = events.where("level = 'free'").groupBy("userid").agg(F.min("millis").alias("free_at"))
-    free = measured(first_free).withColumn("reached_at", F.col("free_at"))
+    first_free = visits.groupBy("userid").agg(F.min("free_at").alias("free_at")).dropna()
+    free = first_free.withColumn("reached_at", F.col("free_at"))
     viewed = next_step(free, "Upgrade")
     upgraded = next_step(viewed, "UpgradeDone")
     steps = free.withColumn("step", F.lit(1)).union(viewed.select("*", F.lit(2))).union(upgraded.select("*", F.lit(3)))

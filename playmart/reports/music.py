@@ -77,7 +77,7 @@ def artist_catalog_coverage(spark: SparkSession, location: str) -> DataFrame:
     )
     listed = warehouse.read(DIM_SONGS).select("artist_id", "song_id")
     catalogs = (
-        lookup_join(listed.distinct(), played, ["song_id"], "left", like=listed)
+        lookup_join(listed.distinct(), played, ["song_id"], "left", origin=listed)
         .groupBy("artist_id")
         .agg(
             F.count("*").alias("songs"),
@@ -94,24 +94,20 @@ def artist_catalog_coverage(spark: SparkSession, location: str) -> DataFrame:
 def artist_monthly_trend(spark: SparkSession, location: str) -> DataFrame:
     """Each artist's plays per month, with growth over the month before, running total and share of the month."""
     plays = read_table(spark, location, FACT_SONGPLAYS).select("artist_id", month_of("start_time").alias("play_month"))
+    monthly = plays.groupBy("artist_id", "play_month").agg(F.count("*").alias("plays"))
     # One row per calendar month bounds both the broadcast and each artist's window.
-    totals = plays.groupBy("play_month").agg(F.count("*").alias("all_plays"))
+    totals = monthly.groupBy("play_month").agg(F.sum("plays").alias("all_plays"))
     by_month = Window.partitionBy("artist_id").orderBy("play_month")
     follows_on = F.add_months(F.lag("play_month").over(by_month), 1) == F.col("play_month")
     previous = F.when(follows_on, F.lag("plays").over(by_month)).otherwise(0)
-    return (
-        plays.groupBy("artist_id", "play_month")
-        .agg(F.count("*").alias("plays"))
-        .join(F.broadcast(totals), "play_month")
-        .select(
-            "artist_id",
-            "play_month",
-            "plays",
-            previous.alias("previous_plays"),
-            F.try_divide("plays", previous).alias("growth_factor"),
-            F.sum("plays").over(by_month).alias("plays_to_date"),
-            (F.col("plays") / F.col("all_plays")).alias("share"),
-        )
+    return monthly.join(F.broadcast(totals), "play_month").select(
+        "artist_id",
+        "play_month",
+        "plays",
+        previous.alias("previous_plays"),
+        F.try_divide("plays", previous).alias("growth_factor"),
+        F.sum("plays").over(by_month).alias("plays_to_date"),
+        (F.col("plays") / F.col("all_plays")).alias("share"),
     )
 
 

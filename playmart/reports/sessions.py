@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.epoch import HOUR_MS, timed, timestamp_of
-from playmart.operators.sequence import in_sequence, with_next_value
+from playmart.functions.epoch import timed, timestamp_of
+from playmart.operators.sequence import in_sequence, time_chunk, with_next_value
 from playmart.schemas import EVENT_VALUES, STG_EVENTS
 from playmart.sources.warehouse import read_table
 
@@ -35,9 +35,9 @@ def session_summary(spark: SparkSession, location: str) -> DataFrame:
 def page_transitions(spark: SparkSession, location: str) -> DataFrame:
     """How often each page follows another within a session, and its share of what follows that page."""
     order = ["millis", "iteminsession", "page"]
-    visits = timed(read_table(spark, location, STG_EVENTS), *SESSION, "page").select(*SESSION, *order).distinct()
+    visits = timed(read_table(spark, location, STG_EVENTS), *SESSION, "page").select(*SESSION, *order)
     transitions = (
-        in_sequence(visits, SESSION, order, F.floor(F.col("millis") / HOUR_MS))
+        in_sequence(visits.distinct(), SESSION, order, time_chunk(visits, SESSION, F.col("millis")))
         .where("next IS NOT NULL")
         .groupBy(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
         .agg(F.count("*").alias("transitions"))
@@ -50,7 +50,7 @@ def song_skip_rates(spark: SparkSession, location: str, skip_within_ms: int = 30
     """How often listeners leave each title early. A play ends with the next later request of its session."""
     requests = timed(read_table(spark, location, STG_EVENTS), *SESSION).select(*SESSION, "millis", "song_title")
     return (
-        with_next_value(requests.distinct(), SESSION, "millis", HOUR_MS)
+        with_next_value(requests.distinct(), SESSION, "millis", time_chunk(requests, SESSION, F.col("millis")))
         .where("song_title IS NOT NULL")
         .groupBy("song_title")
         .agg(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playmart.operators.frames import stacked
+from playmart.operators.sizing import spread
 from playmart.schemas import LOG_LINES, SONG_LINES, STG_EVENTS, STG_SONGS, TableSpec
 from playmart.settings import Settings
 from playmart.sources.mapping import PathMapping, parse_lines
@@ -36,6 +37,10 @@ class Feed:
     def mapping(self) -> PathMapping:
         return self.make_mapping(self.mapped_columns)
 
+    def archived_lines(self, spark: SparkSession, location: str) -> DataFrame:
+        """The rows of this feed's archive table in the warehouse at `location`."""
+        return spread(read_table(spark, location, self.archive))
+
     def parse(self, lines: DataFrame, mapping: PathMapping | None = None) -> DataFrame:
         """The result of `parse_lines`, labelled with this feed's name."""
         return parse_lines(lines.withColumn("feed", F.lit(self.name)), mapping or self.mapping)
@@ -67,7 +72,7 @@ def read_feeds(
 
 def read_archived_feeds(spark: SparkSession, location: str) -> DataFrame:
     """The parsed lines of both feeds' archive tables."""
-    return stacked(feed.parse(read_table(spark, location, feed.archive)) for feed in FEEDS)
+    return stacked(feed.parse(feed.archived_lines(spark, location)) for feed in FEEDS)
 
 
 def _file_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:

@@ -61,23 +61,28 @@ class Inflow:
         return cls(stream_reader(spark, files_per_batch).schema(spec.schema).parquet(f"{parent}/{{{name}}}"))
 
     @classmethod
-    def of_commits(cls, table: Table, commits_per_batch: int | None = None) -> Inflow:
-        """The rows appended to a warehouse table, found by streaming its commit files. Rewrites add none."""
+    def of_commits(cls, table: Table) -> Inflow:
+        """The rows that a warehouse table has when the stream first starts, and then those appended to it.
+
+        They are found by streaming its commit files. A rewrite, such as a compaction, adds no rows.
+        """
 
         def appended(commits: DataFrame) -> DataFrame:
-            added = table.emptied()
-            for (version,) in commits.collect():
-                after = table.as_of(version)
-                before = table.as_of(version - 1) if version > 1 else table.emptied()
-                if after.notes.get("id") == table.notes.get("id") and after.extends(before):
-                    added = added.attach(*after.since(before).parts)
-            return added.read()
+            versions = sorted(row.version for row in commits.collect())
+            # Only the first batch counts up from 1. The files of the versions that it passes over may be gone.
+            first = sum(version == place for place, version in enumerate(versions, 1))
+            parts = list(table.as_of(first).parts) if first else []
+            for version in versions[first:]:
+                before, after = table.as_of(version - 1), table.as_of(version)
+                if after.extends(before):
+                    parts += after.since(before).parts
+            return table.emptied().attach(*parts).read()
 
-        reader = stream_reader(table.root.spark, commits_per_batch)
-        return cls(reader.schema("version INT").json(table.commit_folder), appended)
+        return cls(stream_reader(table.root.spark).schema("version INT").json(table.commit_folder), appended)
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes even those whose modification time is long past."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

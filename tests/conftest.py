@@ -15,7 +15,8 @@ from tests.support.sessions import AS_AT_SCALE, configured
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
-        "spark.master": "local[*]",
+        # A task gets a second attempt, as it does on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # The tables are tiny, so the JVM's optimizing compiler would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

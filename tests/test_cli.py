@@ -38,7 +38,11 @@ def test_a_missing_table_is_reported_plainly(run, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["query", "nothing"], ["query", "top_songs_weekly", "place=1"], ["upkeep", "rebuild_days", "first_day=2024-01-01"]],
+    [
+        ["query", "nothing"],
+        ["query", "top_songs_weekly", "place=1"],
+        ["upkeep", "rebuild_days", "first_day=2024-01-01"],
+    ],
 )
 def test_a_misspelled_command_is_refused(run, arguments):
     with pytest.raises(SystemExit, match="2"):

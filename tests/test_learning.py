@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from playmart.learning.factors import factorize
 from playmart.learning.lapse import predict_user_lapse
 from playmart.learning.recommendations import recommend_artists
 from playmart.learning.segments import listener_segments
@@ -15,7 +16,7 @@ from playmart.learning.song_flow import similar_songs_learned, song_rank_by_tran
 from playmart.sources.sql import LOGGED
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag, run_sql
-from tests.support.rows import NOON, event, fact, ts, write_tables
+from tests.support.rows import NOON, event, fact, frame, ts, write_tables
 
 
 @pytest.mark.parametrize(
@@ -78,6 +79,18 @@ def test_similar_songs_are_distinct_and_in_order_on_awkward_rows(spark, awkward)
         assert all(1.0001 > before.similarity >= after.similarity for before, after in pairwise(rows))
 
 
+def test_an_item_that_is_learned_in_shards_still_appeals_to_its_own_audience(spark):
+    rng, hit = random.Random(0), 99
+    tastes = {user: range(1 + 20 * (user % 2), 21 + 20 * (user % 2)) for user in range(1, 401)}
+    heard = [(user, item) for user in tastes for item in rng.sample(tastes[user], 4)]
+    heard += [(user, hit) for user in range(2, 301, 2)]
+    pairs = frame(spark, "query int, item int, weight double", [(*pair, 2.0) for pair in heard])
+    users, items = (sorted(side.collect()) for side in factorize(pairs, 4, 0.1, 6, shard_size=60))
+    assert [row.item for row in items] == [*range(1, 41), hit]
+    held_out = np.array([row.vector for row in users[300:]]) @ items[-1].vector
+    assert held_out[1::2].min() > held_out[0::2].max()
+
+
 def recommended_and_heard(spark, location):
     """Each user's recommendations once their form is checked, and the artists heard before and after the cut."""
     statement = "SELECT user_id, list(artist_id) FROM fact_songplays WHERE start_time {} '2024-10-01' GROUP BY 1"

@@ -72,6 +72,12 @@ def test_only_exactly_one_standard_object_is_a_record(spark):
     assert set(read(spark, ["", " \t\r\n"]).values()) == {"blank"}
 
 
+def test_a_line_of_megabytes_is_read_whole(spark):
+    text = 'x"\\ 1.0,' * 200_000
+    line = json.dumps({"numbers": [1.5] * 200_000, "words": ["a"] * 200_000, "text": text, "whole": 1.9})
+    assert list(read(spark, [line, line[:-30]]).values()) == [{"text": text, "whole": 1}, "not_an_object"]
+
+
 def test_mutated_lines_agree_with_a_plain_python_reader(spark):
     rng = random.Random(0)
     whole = '{"text": "a\\"b: 1,", "gender":"F", "small": 12, "large":"-34", "whole": 5.75e1, "x": [1.5, {"y": -2}]}'

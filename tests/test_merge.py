@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from playmart import Warehouse
 from playmart.operators.constraints import MissingValueError
@@ -143,6 +144,21 @@ def test_ids_start_at_zero_even_if_the_first_task_has_no_rows(spark, warehouse):
     assert (min(ids), len(set(ids))) == (0, 4)
 
 
+def test_a_task_that_dies_midway_leaves_no_row_or_id_twice(spark, warehouse):
+    def die_once(batches):
+        task = TaskContext.get()
+        for place, batch in enumerate(batches):
+            if place == 2 and task.partitionId() == 1 and task.attemptNumber() == 0:
+                raise RuntimeError("failure made up for the test")
+            yield batch
+
+    users = spark.range(0, 90_000, numPartitions=3).mapInArrow(die_once, "id bigint")
+    plays = users.selectExpr("id AS user_id", "localtimestamp() AS start_time", "'1' AS session_id")
+    facts = insert(warehouse.table(FACT_SONGPLAYS), plays).commit().read()
+    counts = facts.selectExpr("count(*)", "count(DISTINCT user_id)", "count(DISTINCT songplay_id)").first()
+    assert counts == (90_000, 90_000, 90_000)
+
+
 def test_ids_never_wrap_around(spark):
     scratch = Warehouse.scratch(spark).create_all()
     append(scratch, FACT_SONGPLAYS, [fact(2**63 - 2)])

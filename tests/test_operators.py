@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.graph import connected_groups
 from playmart.operators.neighbours import nearest_neighbours
-from playmart.operators.sequence import in_sequence, with_next_value
-from playmart.operators.skew import lookup_join
+from playmart.operators.sequence import in_sequence, time_chunk, with_next_value
+from playmart.operators.sieve import possible_matches
+from playmart.operators.skew import lookup_join, lookup_wanted
 from playmart.operators.top_scores import best_matches
 from tests.support.compare import bag
 from tests.support.rows import frame
@@ -31,6 +32,28 @@ def test_a_third_of_all_rows_as_copies_of_one_does_not_overload_a_task(spark, at
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 48_000 / 4
 
 
+def test_the_sieve_keeps_every_match_and_few_others(spark):
+    rows, others = spark.range(1_000_000), spark.range(0, 1_000_000, 5).selectExpr("int(id) AS id")
+    passed = dict(possible_matches(rows, others, ["id"]).groupBy(F.col("id") % 5 == 0).count().collect())
+    assert passed[True] == 200_000 and passed.get(False, 0) < 800
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_far_larger_lookup_is_sieved_without_changing_the_result(spark, at_scale, how):
+    rows = frame(spark, "key bigint, other int", [(3, 1), (3, 0), (None, 1), (-1, 1)])
+    lookup = spark.range(100_000).selectExpr("id div 4 AS key", "int(id % 2) AS other")
+    joined = lookup_join(rows, lookup, ["key", "other"], how, origin=rows.select("key"))
+    assert bag(joined) == bag(rows.join(lookup, ["key", "other"], how))
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_only_the_wanted_pairs(spark):
+    rows = frame(spark, "key int, place int", [(key, place) for key in (0, 1) for place in range(500)])
+    lookup = frame(spark, "key int, value int", [(1, 7), *((0, value) for value in range(500))])
+    wanted = frame(spark, "place int, value int", [(3, 7), (3, 7), (4, 8), (900, 8), (5, None)])
+    found = bag(lookup_wanted(rows, lookup, wanted), "key", "place", "value")
+    assert found == bag([(0, 3, 7), (0, 4, 8), *((1, place, 7) for place in range(500))])
+
+
 def test_sequences_run_on_across_chunks(spark):
     rng = random.Random(0)
     groups = {group: sorted(rng.sample(range(-500, 500), size)) for group, size in enumerate([1, 2, 300])}
@@ -47,7 +70,14 @@ def test_the_next_value_steps_over_ties(spark):
     times = random.Random(0).choices(range(-60, 60), k=150)
     rows = frame(spark, "group int, time bigint", [(0, time) for time in times])
     expected = [(time, min((later for later in times if later > time), default=None)) for time in times]
-    assert bag(with_next_value(rows, ["group"], "time", 5), "time", "next") == bag(expected)
+    assert bag(with_next_value(rows, ["group"], "time", F.floor(F.col("time") / 5)), "time", "next") == bag(expected)
+
+
+def test_an_hour_with_a_third_of_all_rows_is_cut_into_ordered_chunks(spark, at_scale):
+    rows = spark.range(30_000).selectExpr("0 AS user", "if(id % 3 = 0, -id * 100, (id - 15000) * 90000) AS millis")
+    chunk = time_chunk(rows, ["user"], F.col("millis"))
+    chunks = [row[1] for row in sorted(rows.select("millis", chunk).collect())]
+    assert chunks == sorted(chunks) and max(Counter(chunks).values()) < 100
 
 
 @pytest.mark.parametrize("least", [1, 3])

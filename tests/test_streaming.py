@@ -83,6 +83,13 @@ def test_compacting_staging_does_not_feed_its_rows_to_a_stream_again(spark, ware
     assert bag(warehouse.read(activity.HOURLY_ACTIVITY), "requests", "active_users") == {(3, 2): 1}
 
 
+def test_a_new_stream_starts_from_staging_as_it_is_now(spark, warehouse, settings):
+    append(warehouse, STG_EVENTS, [event(), event()])
+    repairs.compact_events(warehouse)
+    start_stream(spark, settings, "hourly_activity").awaitTermination()
+    assert bag(warehouse.read(activity.HOURLY_ACTIVITY), "requests") == {(1,): 1}
+
+
 @pytest.mark.parametrize("crash_at", [FEED_REJECTS, STG_EVENTS, DIM_SONGS], ids=lambda spec: spec.name)
 def test_each_feed_file_is_loaded_once_despite_a_crash(spark, warehouse, settings, tmp_path, crash_at):
     # The cut-off line is made up for the test.

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from playmart.functions.calendar import covering_ranges
+from playmart.functions.epoch import millis_of, timestamp_of
 from playmart.plans import derive
 from tests.support.compare import bag
 from tests.support.rows import frame, ts
@@ -22,6 +23,11 @@ def test_other_text_gives_no_second(spark):
     assert bag(derive.event_times(frame(spark, "ts string", zip(texts)))) == {(None,): len(texts)}
 
 
+def test_milliseconds_survive_a_round_trip(spark):
+    given = frame(spark, "millis bigint", [(-9999999999999,), (-1,), (int(ts(datetime(2025, 3, 9, 2, 30))) + 7,)])
+    assert bag(given.select(timestamp_of(given.millis).alias("moment")).select(millis_of("moment"))) == bag(given)
+
+
 def test_weeks_are_iso_and_weekdays_start_on_sunday(spark):
     moments = [datetime(2024, 12, 30), datetime(2025, 3, 9, 2, 30)]
     parts = derive.with_calendar(derive.event_times(frame(spark, "ts string", zip(map(ts, moments)))))
