@@ -19,7 +19,7 @@ from playmart.plans.staging import RejectedLineError
 from playmart.quality import catalog, completeness, constraints, events, feeds, matching, users
 from playmart.reports import activity, estimates, listeners, music, sessions
 from playmart.session import build_session
-from playmart.settings import Settings
+from playmart.settings import Settings, SettingsError
 from playmart.sources.table import ConcurrentChangeError, MissingTableError, Table
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import previews as stream_previews
@@ -49,7 +49,7 @@ QUERIES = _functions(
 )
 
 _PARSERS = {"int": int, "float": float, "date": date.fromisoformat, "str | None": str}
-_REFUSALS = (ConcurrentChangeError, MissingTableError, MissingValueError, RejectedLineError)
+_REFUSALS = (ConcurrentChangeError, MissingTableError, MissingValueError, RejectedLineError, SettingsError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -92,8 +92,8 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
         case "follow":
             start_stream(spark, settings, options.name, options.every).awaitTermination()
         case "unused":
-            for folder in audit.unused_folders(warehouse):
-                print(folder)
+            for path in audit.unused_paths(warehouse):
+                print(path)
         case run:
             return RUNS[run](spark, settings)
     return None
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("name", choices=STREAMS)
     follow.add_argument("--every", help="keep running at an interval such as '1 minute', instead of catching up once")
     commands.add_parser("sql", help="Run a Spark SQL statement over the tables.").add_argument("statement")
-    commands.add_parser("unused", help=_summary(audit.unused_folders))
+    commands.add_parser("unused", help=_summary(audit.unused_paths))
     return parser
 
 

@@ -5,6 +5,8 @@ Everything here is arithmetic on zoneless timestamps, so the session's time zone
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def timed(events: DataFrame, *required: str) -> DataFrame:
     return events.where(usable).withColumn("millis", F.col("ts").try_cast("bigint"))
 
 
+def may_fall_on(first_day: date, last_day: date) -> Column:
+    """True for all events of these days and few others, in a form by which Parquet can skip the rest of the log.
+
+    From September 2001 on a time has 13 digits, and such texts sort as their numbers do.
+    """
+    start, end = ((day - date(1970, 1, 1)).days * DAY_MS for day in (first_day, last_day))
+    if start < 10**12 or end + DAY_MS > 10**13:
+        return F.lit(True)
+    return F.col("ts").between(str(start), str(end + DAY_MS - 1))
+
+
 def event_second() -> Column:
     """The event's `ts` cut toward zero to a whole second, or null if it is not valid."""
     return F.when(has_valid_ts(), _after_epoch("SECOND", F.expr("try_cast(ts AS BIGINT) div 1000")))

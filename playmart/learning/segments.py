@@ -11,9 +11,10 @@ from playmart.schemas import FACT_SONGPLAYS
 from playmart.sources.storage import materialize
 from playmart.sources.warehouse import read_table
 
-_HOURS = range(24)
+_HOURS_PER_DAY = 24
+_SEGMENTS = 4
 
-# The mean profile of each segment.
+# For each segment, the mean share of its listeners' plays in each hour.
 Means = Mapping[int, Sequence[float]]
 
 
@@ -23,13 +24,8 @@ def listener_segments(spark: SparkSession, location: str, misplaced: float = 0.0
     The search starts from everyone's busiest quarter of the day, so it is repeatable and never ends up worse
     than that simple split. It stops once no more than the `misplaced` share is nearer to another segment.
     """
-    plays = read_table(spark, location, FACT_SONGPLAYS).select("user_id", F.hour("start_time").alias("hour"))
-    profile = _per_hour("count(CASE WHEN hour = {hour} THEN 1 END) / count(*)")
-    listeners = materialize(plays.groupBy("user_id").agg(F.count("*").alias("plays"), profile.alias("profile")))
-
-    shares = F.expr("transform(array(1, 7, 13, 19), first -> aggregate(slice(profile, first, 6), 0D, (a, b) -> a + b))")
-    quarter_plays = F.transform(shares, lambda share: F.round(share * F.col("plays")))
-    segment = (F.array_position(quarter_plays, F.array_max(quarter_plays)) - 1).cast("int")
+    listeners = materialize(_profiles(read_table(spark, location, FACT_SONGPLAYS)))
+    segment = F.col("busiest_quarter")
     means, _ = _regroup(listeners, segment, segment)
     while means:
         nearest = F.array_min(_distances(means))["segment"]
@@ -39,34 +35,51 @@ def listener_segments(spark: SparkSession, location: str, misplaced: float = 0.0
         segment, means = nearest, next_means
 
     own = F.filter(_distances(means or {0: [0.0]}), lambda option: option["segment"] == F.col("segment"))
-    placed = listeners.withColumn("segment", segment)
-    return placed.select("user_id", "plays", "segment", own[0]["distance"].alias("distance"))
+    distance = F.greatest(own[0]["distance"], F.lit(0.0))
+    return listeners.withColumn("segment", segment).select("user_id", "plays", "segment", distance.alias("distance"))
+
+
+def _profiles(plays: DataFrame) -> DataFrame:
+    """Each listener's `plays`, `busiest_quarter` and `profile`: the up to 24 hours with plays, and their shares."""
+    quarter = F.floor(F.col("hour") * _SEGMENTS / _HOURS_PER_DAY)
+    quarters = F.array(*(F.sum(F.when(quarter == number, F.col("count"))) for number in range(_SEGMENTS)))
+    return (
+        plays.groupBy("user_id", F.hour("start_time").alias("hour"))
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("plays"),
+            (F.array_position(quarters, F.array_max(quarters)) - 1).cast("int").alias("busiest_quarter"),
+            F.sort_array(F.collect_list(F.struct("hour", "count"))).alias("profile"),
+        )
+        .withColumn("profile", F.expr("transform(profile, busy -> struct(busy.hour, busy.count / plays AS share))"))
+    )
 
 
 def _regroup(listeners: DataFrame, segment: Column, before: Column) -> tuple[Means, float]:
     """The means of the segments, and the share of listeners that were in another one `before`."""
-    rows = (
-        listeners.withColumns({"segment": segment, "before": before})
-        .groupBy("segment")
-        .agg(
-            _per_hour("avg(profile[{hour}])").alias("mean"),
-            F.count("*").alias("size"),
-            F.count_if(F.col("segment") != F.col("before")).alias("moved"),
-        )
+    # A listener's shares add up to 1, so summing shares also counts listeners.
+    hours = (
+        listeners.select(segment.alias("segment"), before.alias("before"), "profile")
+        .selectExpr("segment", "before", "inline(profile)")
+        .groupBy("segment", "hour")
+        .agg(F.sum("share").alias("share"), F.expr("sum(if(segment = before, 0, share)) AS moved"))
         .collect()
     )
-    moved = sum(row.moved for row in rows) / max(1, sum(row.size for row in rows))
-    return {row.segment: row.mean for row in rows}, moved
+    totals = {row.segment: [0.0] * _HOURS_PER_DAY for row in hours}
+    for row in hours:
+        totals[row.segment][row.hour] = row.share
+    means = {number: [share / sum(shares) for share in shares] for number, shares in totals.items()}
+    return means, sum(row.moved for row in hours) / max(1.0, sum(row.share for row in hours))
 
 
 def _distances(means: Means) -> Column:
+    """The squared distance to each segment: its mean's own squared length, corrected in the profile's hours."""
+
     def to(mean: Sequence[float]) -> str:
-        values = ", ".join(f"{value!r}D" for value in mean)
-        return f"aggregate(zip_with(profile, array({values}), (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b)"
+        shares = ", ".join(f"{share!r}D" for share in mean)
+        correction = f"busy.share * (busy.share - 2 * array({shares})[busy.hour])"
+        return f"aggregate(profile, {sum(share**2 for share in mean)!r}D, (total, busy) -> total + {correction})"
 
     options = (f"struct({to(means[segment])} AS distance, {segment} AS segment)" for segment in sorted(means))
     return F.array(*map(F.expr, options))
-
-
-def _per_hour(template: str) -> Column:
-    return F.expr(f"array({', '.join(template.format(hour=hour) for hour in _HOURS)})")

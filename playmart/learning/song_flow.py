@@ -62,7 +62,7 @@ def similar_songs(plays: DataFrame, places: int = 10) -> DataFrame:
     both_ways = forward.selectExpr("stack(2, query, item, item, query) AS (query, item)", "moves")
     pairs = materialize(both_ways.groupBy("query", "item").agg((20 * F.log1p(F.sum("moves"))).alias("weight")))
 
-    _, vectors = factorize(pairs, rank=16, regularization=1.0, passes=6)
+    _, vectors = factorize(pairs, rank=16, regularization=5.0, passes=6)
     best = nearest_neighbours(vectors, places).withColumnsRenamed({"item": "query", "neighbour": "item"})
     return lookup_join(best.join(songs, "query"), others, ["item"], origin=best).select(
         "song_id", "place", F.col("next_song_id").alias("similar_song_id"), "similarity"

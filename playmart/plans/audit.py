@@ -1,4 +1,4 @@
-"""What a warehouse holds: rows per table, rows per feed file, and folders that nothing uses any more."""
+"""What a warehouse holds: rows per table, rows per feed file, and data that nothing uses any more."""
 
 from __future__ import annotations
 
@@ -61,13 +61,11 @@ def file_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The data folders that no table uses now: those of earlier versions, and of writes never committed.
+def unused_paths(warehouse: Warehouse) -> list[str]:
+    """The data that no table uses now: that of earlier versions, and of writes never committed.
 
-    The library never deletes them. That is safe while no job runs and all streams have caught up.
+    The library never deletes it. You may, while no job runs and all streams have caught up.
     """
-    root = warehouse.root
-    parts = (part for table in warehouse.stored_tables() for part in (*table.parts, *set_aside_parts(table)))
+    parts = {part for table in warehouse.stored_tables() for part in (*table.parts, *set_aside_parts(table))}
     # Every write goes into a folder `<table>/data/<unique name>`.
-    used = {"/".join(root.relative(part).split("/")[:3]) for part in parts}
-    return sorted(folder for folder in root.glob("*/data/*") if root.relative(folder) not in used)
+    return sorted(warehouse.root.all_but(warehouse.root.glob("*/data/*"), parts))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import day_of
+from playmart.functions.epoch import may_fall_on
 from playmart.operators.merge import absent_rows, replace_by_key
 from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
@@ -59,7 +60,8 @@ def rebuild_days(warehouse: Warehouse, first_day: date, last_day: date) -> Table
     """
     if first_day > last_day:
         raise ValueError(f"the range of days ends on {last_day}, before it begins on {first_day}")
-    complete = derive.logged_plays(warehouse.read(STG_EVENTS)).where("user_id IS NOT NULL AND session_id IS NOT NULL")
+    events = warehouse.read(STG_EVENTS).where(may_fall_on(first_day, last_day))
+    complete = derive.logged_plays(events).where("user_id IS NOT NULL AND session_id IS NOT NULL")
     plays = complete.where(day_of("start_time").between(first_day, last_day))
     playable = derive.playable_songs(warehouse.read(DIM_SONGS), warehouse.read(DIM_ARTISTS))
     other_days = delete_days(reserve_ids(warehouse.table(FACT_SONGPLAYS)), [(first_day, last_day)])

@@ -112,7 +112,7 @@ def _deliveries(source: Warehouse, into: Warehouse) -> list[tuple[int, Delivery]
     """Split staging into its deliveries, in their order, with one pass over each table."""
     deliveries: dict[int, Delivery] = defaultdict(dict)
     for spec in STAGING_TABLES:
-        output = into.root.write("deliveries", source.read(spec).withColumn("load", F.col("load_no")), "load")
+        output = into.root.write("deliveries/data", source.read(spec).withColumn("load", F.col("load_no")), "load")
         for folder in output.folders("load=*"):
             deliveries[int(folder.rpartition("=")[2])][spec] = folder
     return sorted(deliveries.items())

@@ -90,7 +90,7 @@ def receive(warehouse: Warehouse, parsed: DataFrame, default_load: int | None =
     """Write the parsed lines of one or both feeds, in a single pass and without a shuffle.
 
     Accepted rows land in one folder per feed and delivery, ready to be attached to staging; they keep
-    their `file_path` as an extra column. Lines without a `load_no` get `default_load`, or the next free one.
+    their `file_path` as an audit column. Lines without a `load_no` get `default_load`, or the next free one.
     """
     default_load = default_load or 1 + max(_last_load(warehouse.table(spec)) for spec in STAGING_TABLES)
     numbered = "line_no" in parsed.columns
@@ -98,7 +98,7 @@ def receive(warehouse: Warehouse, parsed: DataFrame, default_load: int | None =
     rows = (parsed if numbered else with_read_order(parsed)).withColumns(
         {"load_no": load_no, "load": load_no, "line": F.when(F.col("verdict") == REJECTED, F.col("line"))}
     )
-    output = warehouse.root.write("deliveries", rows, "verdict", "feed", "load")
+    output = warehouse.root.write("deliveries/data", rows, "verdict", "feed", "load")
 
     written = output.read()
     counts = {tuple(row[:3]): row[3] for row in written.groupBy("feed", "load", "verdict").count().collect()}

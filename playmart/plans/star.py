@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
+from functools import cache
 
 from playmart.operators.parallel import job_pool
 from playmart.plans.inserts import insert
@@ -40,6 +41,8 @@ def drafts(warehouse: Warehouse, loads: Sequence[Load], strict: bool = False) ->
     """
     if len({load.target for load in loads}) < len(loads):
         raise ValueError("a merge takes one load per target")
+    # A source is looked up once, so all targets see the same staging even while another job adds to it.
+    source = cache(warehouse.table)
     started: dict[Load, Future] = {}
     with job_pool(warehouse.spark) as start:
         for place, load in enumerate(loads):
@@ -47,14 +50,13 @@ def drafts(warehouse: Warehouse, loads: Sequence[Load], strict: bool = False) ->
             unblocked = [later for later in loads[place:] if not strict and uncommitted.isdisjoint(later.sources)]
             for ready in (load, *unblocked):
                 if ready not in started:
-                    started[ready] = start(_draft, warehouse, ready, strict)
+                    started[ready] = start(_draft, warehouse, ready, list(map(source, ready.sources)), strict)
             if draft := started[load].result():
                 yield draft
 
 
-def _draft(warehouse: Warehouse, load: Load, strict: bool) -> Table | None:
+def _draft(warehouse: Warehouse, load: Load, current: Sequence[Table], strict: bool) -> Table | None:
     target = warehouse.table(load.target)
-    current = warehouse.tables(load.sources)
     sources = _resumed_sources(target, load, current)
     if sources is None:
         sources = [Source(table, table.emptied()) for table in current]

@@ -7,6 +7,10 @@ from dataclasses import dataclass, fields
 from pathlib import Path
 
 
+class SettingsError(ValueError):
+    """The settings are malformed, or do not suit the job."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """Where the warehouse and its feeds are, and how to load. Locations are Hadoop paths or URIs.
@@ -34,9 +38,9 @@ class Settings:
         kinds = {field.name: bool if isinstance(field.default, bool) else str for field in fields(cls)}
         for name, value in values.items():
             if name not in kinds:
-                raise ValueError(f"{path}: unknown setting {name!r}")
+                raise SettingsError(f"{path}: unknown setting {name!r}")
             if not isinstance(value, kinds[name]):
-                raise ValueError(f"{path}: {name!r} must be of type {kinds[name].__name__}")
+                raise SettingsError(f"{path}: {name!r} must be of type {kinds[name].__name__}")
         if "warehouse" not in values:
-            raise ValueError(f"{path}: the setting 'warehouse' is missing")
+            raise SettingsError(f"{path}: the setting 'warehouse' is missing")
         return cls(**values)

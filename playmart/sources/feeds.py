@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from playmart.operators.frames import stacked
 from playmart.operators.sizing import spread
 from playmart.schemas import LOG_LINES, SONG_LINES, STG_EVENTS, STG_SONGS, TableSpec
-from playmart.settings import Settings
+from playmart.settings import Settings, SettingsError
 from playmart.sources.mapping import PathMapping, parse_lines
 from playmart.sources.storage import Folder
 from playmart.sources.warehouse import read_table
@@ -60,13 +60,10 @@ def read_feeds(
     """The parsed lines in the configured folders of the feeds; a stream of them if a `reader` is given."""
     parsed = []
     for feed in feeds:
-        folder = settings.log_folder if feed is LOG_FEED else settings.song_folder
-        if not folder:
-            raise ValueError(f"no folder is configured for the {feed.name} feed")
         mapping = None
         if feed is LOG_FEED and settings.log_mapping:
             mapping = PathMapping.from_file(spark, feed.mapped_columns, settings.log_mapping)
-        parsed.append(feed.parse(_file_lines(reader or spark.read, Folder(spark, folder)), mapping))
+        parsed.append(feed.parse(_file_lines(reader or spark.read, _feed_folder(spark, settings, feed)), mapping))
     return stacked(parsed)
 
 
@@ -75,6 +72,16 @@ def read_archived_feeds(spark: SparkSession, location: str) -> DataFrame:
     return stacked(feed.parse(feed.archived_lines(spark, location)) for feed in FEEDS)
 
 
+def _feed_folder(spark: SparkSession, settings: Settings, feed: Feed) -> Folder:
+    location = settings.log_folder if feed is LOG_FEED else settings.song_folder
+    if not location:
+        raise SettingsError(f"no folder is configured for the {feed.name} feed")
+    folder = Folder(spark, location)
+    if not folder.exists("."):
+        raise SettingsError(f"the folder of the {feed.name} feed does not exist: {folder.uri}")
+    return folder
+
+
 def _file_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     """The lines of all files below a folder. A file below `load_no=<n>/` belongs to that delivery."""
     text = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder.uri)

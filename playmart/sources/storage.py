@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,16 @@ class Folder:
         """The full URIs of everything that matches a pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or ()]
 
+    def all_but(self, uris: Iterable[str], excepted: Set[str]) -> list[str]:
+        """The fewest files and folders that cover the data at `uris`, but not that at the `excepted` ones."""
+        holders = {uri[:end] for uri in excepted for end, character in enumerate(uri) if character == "/"}
+        covering, unopened = [], [uri for uri in uris if uri not in excepted]
+        while unopened:
+            covering += [uri for uri in unopened if uri not in holders]
+            inside = (child for uri in unopened if uri in holders for child in self.glob(f"{uri}/[^_.]*"))
+            unopened = [child for child in inside if child not in excepted]
+        return covering
+
     def read_text(self, path: str = ".") -> str:
         """The whole of a small file."""
         stream = self._fs.open(self._at(path))

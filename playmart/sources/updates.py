@@ -42,16 +42,7 @@ def rewrite_files(table: Table, holding: DataFrame, change: Transform) -> Table:
     touched = {table.root.resolve(unquote(row.file)) for row in named}
     if not touched:
         return table
-    kept = table.emptied().attach(*(path for part in table.parts for path in _without(table, part, touched)))
+    if any(f"/{name}=" in table.root.relative(file) for file in touched for name in table.spec.columns):
+        raise ValueError(f"{table.spec.name} keeps values in the names of its folders; rewrite its layout first")
+    kept = table.emptied().attach(*table.root.all_but(table.parts, touched))
     return kept.append(change(table.emptied().attach(*sorted(touched)).read(*table.spec.audit.names)))
-
-
-def _without(table: Table, part: str, files: set[str]) -> list[str]:
-    """The fewest paths that cover a part, except for some files."""
-    inside = {file for file in files if file.startswith(f"{part}/")}
-    if not inside:
-        return [] if part in files else [part]
-    children = table.root.glob(f"{part}/[^_.]*")
-    if not inside <= set(children):
-        raise ValueError(f"{part} has partition folders; rewrite the table's layout first")
-    return [child for child in children if child not in inside]

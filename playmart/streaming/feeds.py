@@ -11,7 +11,7 @@ from playmart.plans import star
 from playmart.plans.loads import star_loads
 from playmart.plans.staging import Arrival, receive
 from playmart.schemas import FEED_REJECTS, STG_EVENTS
-from playmart.settings import Settings
+from playmart.settings import Settings, SettingsError
 from playmart.sources.feeds import FEEDS, read_feeds
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Batch, Inflow, follow, stream_reader
@@ -31,7 +31,7 @@ def follow_feeds(
     stream would fail on the same batch at every restart.
     """
     if settings.strict:
-        raise ValueError("a stream cannot load strictly")
+        raise SettingsError("a stream cannot load strictly")
     warehouse = Warehouse(spark, settings.warehouse).create_all()
 
     def handle(batch: Batch, parsed: DataFrame) -> None:

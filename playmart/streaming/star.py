@@ -20,7 +20,7 @@ from playmart.streaming.batches import Batch, Inflow, follow
 def follow_catalog(warehouse: Warehouse, records: Inflow, every: str | None = None) -> StreamingQuery:
     """Add unknown songs and artists as deliveries arrive in order. The first delivery of an id wins.
 
-    Its load number is stored with the rows, as the extra column `added_in`.
+    Its load number is stored with the rows, as the audit column `added_in`.
     """
 
     def handle(batch: Batch, rows: DataFrame) -> None:
@@ -32,10 +32,13 @@ def follow_catalog(warehouse: Warehouse, records: Inflow, every: str | None = No
 
 
 def _add_first(table: Table, variants: DataFrame) -> Table:
-    """A batch can hold several deliveries; of an unknown id only the variants in the first one are added."""
-    key = table.spec.key
-    first = absent_rows(variants.groupBy(*key).agg(F.min("added_in").alias("added_in")), table.read(), key)
-    return insert(table, lookup_join(variants, first, [*key, "added_in"], "left_semi"))
+    """A batch can hold several deliveries, or only part of one. So an id stays open to the one that brought it."""
+    key, stored = table.spec.key, table.read("added_in")
+    streamed = stored.where("added_in IS NOT NULL")
+    unknown = absent_rows(variants.groupBy(*key).agg(F.min("added_in").alias("added_in")), stored, key)
+    first_deliveries = unknown.union(streamed.select(unknown.columns))
+    admitted = lookup_join(variants, first_deliveries, unknown.columns, "left_semi").select(stored.columns)
+    return insert(table, admitted.subtract(streamed))
 
 
 def follow_time(warehouse: Warehouse, events: Inflow, every: str | None = None) -> StreamingQuery:

@@ -31,6 +31,11 @@ def test_feeds_are_loaded_repaired_and_queried(run, tmp_path, capsys):
     assert "fact_songplays/data/" in capsys.readouterr().out
 
 
+def test_a_missing_feed_folder_is_reported_plainly(run, capsys):
+    assert (run("create"), run("load")) == (0, 1)
+    assert "the folder of the log feed does not exist" in capsys.readouterr().err
+
+
 def test_a_missing_table_is_reported_plainly(run, capsys):
     assert run("merge") == 1
     assert "there is no table dim_songs" in capsys.readouterr().err

@@ -12,8 +12,10 @@ from playmart.learning.factors import factorize
 from playmart.learning.lapse import predict_user_lapse
 from playmart.learning.recommendations import recommend_artists
 from playmart.learning.segments import listener_segments
-from playmart.learning.song_flow import similar_songs_learned, song_rank_by_transitions
+from playmart.learning.song_flow import similar_songs, similar_songs_learned, song_moves, song_rank_by_transitions
+from playmart.schemas import FACT_SONGPLAYS
 from playmart.sources.sql import LOGGED
+from playmart.sources.warehouse import read_table
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag, run_sql
 from tests.support.rows import NOON, event, fact, frame, ts, write_tables
@@ -69,6 +71,14 @@ def test_similar_songs_come_from_the_same_kind_of_session(spark, tmp_path):
     assert np.mean([row.song_id[0] == row.similar_song_id[0] for row in rows]) > 0.9
 
 
+def test_similar_songs_predict_the_next_play_of_held_out_listeners(spark, large_sample):
+    plays = read_table(spark, large_sample, FACT_SONGPLAYS)
+    suggested = bag(similar_songs(plays.where("user_id % 5 != 0")), "song_id", "similar_song_id")
+    moves = song_moves(plays.where("user_id % 5 = 0")).collect()
+    by_chance = 10 / len({song for song, _ in suggested})
+    assert np.average([move[:2] in suggested for move in moves], weights=[move[2] for move in moves]) > 10 * by_chance
+
+
 def test_similar_songs_are_distinct_and_in_order_on_awkward_rows(spark, awkward):
     lists = defaultdict(list)
     for row in sorted(similar_songs_learned(spark, awkward).collect()):

@@ -106,6 +106,16 @@ def test_a_strict_merge_keeps_the_targets_before_the_failure(warehouse):
     assert [warehouse.read(spec).count() for spec in STAR_TABLES] == [1, 1, 1, 1, 1]
 
 
+def test_rows_that_are_staged_during_a_merge_wait_for_the_next_one(warehouse):
+    append(warehouse, STG_SONGS, [record()])
+    for user, draft in enumerate(star.drafts(warehouse, loads.star_loads())):
+        append(warehouse, STG_EVENTS, [event(userid=user)])
+        draft.commit()
+    assert warehouse.read(FACT_SONGPLAYS).count() == warehouse.read(DIM_USERS).count() == 0
+    star.merge(warehouse)
+    assert warehouse.read(FACT_SONGPLAYS).count() == warehouse.read(DIM_USERS).count() == 5
+
+
 def test_merging_again_writes_nothing_even_after_a_new_layout(warehouse):
     stage_and_merge(warehouse, [event()], [record()])
     versions = [table.version for table in layout.apply_layout(warehouse)]

@@ -6,8 +6,8 @@ from dataclasses import replace
 
 import pytest
 
-from playmart.plans import runs
-from playmart.plans.audit import file_counts
+from playmart.plans import repairs, runs
+from playmart.plans.audit import file_counts, unused_paths
 from playmart.plans.staging import RejectedLineError
 from playmart.schemas import FEED_REJECTS, STG_EVENTS, STG_SONGS
 from playmart.sources.feeds import LOG_FEED
@@ -40,6 +40,16 @@ def test_staging_again_appends_under_the_next_load_number(spark, warehouse, sett
     assert bag(warehouse.read(STG_EVENTS), "page", "load_no") == bag([("plain", 1), ("plain", 2), ("numbered", 40)])
 
 
+def test_the_log_of_a_delivery_is_unused_once_it_is_compacted(spark, warehouse, settings, tmp_path):
+    write_lines(tmp_path / "log/1.json", log_line())
+    write_lines(tmp_path / "songs/1.json", song_line())
+    runs.stage(spark, settings)
+    (delivered,) = warehouse.table(STG_EVENTS).parts
+    assert unused_paths(warehouse) == []
+    repairs.compact_events(warehouse)
+    assert unused_paths(warehouse) == [delivered.removesuffix("/load=1")]
+
+
 def test_rejects_keep_their_line_numbers_when_a_file_is_read_in_splits(spark, warehouse, settings, tmp_path):
     broken = {1, 2, 57, 311, 400}
     write_lines(tmp_path / "log/long.json", *(f"line {n}" if n in broken else log_line() for n in range(1, 401)))

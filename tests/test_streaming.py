@@ -15,7 +15,7 @@ from playmart.streaming.batches import Inflow
 from playmart.streaming.jobs import start_stream
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_agrees, bag
-from tests.support.rows import append, event, log_line, song_line, ts, write_lines, write_rows
+from tests.support.rows import append, event, log_line, record, song_line, ts, write_lines, write_rows
 
 
 @contextmanager
@@ -45,15 +45,17 @@ def crash_after_commit_to(spec):
         ("hourly_activity", activity.HOURLY_ACTIVITY, sql.STREAM_HOURLY_ACTIVITY),
         ("listening_sessions", activity.LISTENING_SESSIONS, sql.STREAM_LISTENING_SESSIONS),
     ],
-    ids=lambda value: value if isinstance(value, str) and value.isidentifier() else "",
+    ids=["catalog", "time", "plays", "late_matches", "current_users", "hourly_activity", "listening_sessions"],
 )
 def test_late_rows_restarts_and_a_crash_do_not_change_the_result(spark, awkward, name, target, statement):
     tables, clone = awkward_tables(), Warehouse(spark, awkward).clone(STAR_TABLES).create_all()
     random.Random(0).shuffle(tables["stg_events"])
     given = clone.create(target)
-    for place, load_no in enumerate([0, 2, 5]):
+    # The catalogue comes in order, but its batches end in the middle of deliveries.
+    records = sorted(tables["stg_songs"], key=lambda row: row["load_no"])
+    for place, piece in enumerate([records[:9], records[9:55], records[50:]]):
         append(clone, STG_EVENTS, tables["stg_events"][place::3])
-        append(clone, STG_SONGS, [row for row in tables["stg_songs"] if row["load_no"] == load_no])
+        append(clone, STG_SONGS, piece)
         if place == 1:
             with crash_after_commit_to(target):
                 start_stream(spark, Settings(clone.location), name).awaitTermination()
@@ -62,6 +64,13 @@ def test_late_rows_restarts_and_a_crash_do_not_change_the_result(spark, awkward,
     assert_agrees(final.read("added_in") if target is DIM_SONGS else final.since(given).read(), awkward, statement)
 
 
+def test_a_delivery_that_is_split_over_batches_adds_all_its_variants_once(spark, warehouse, settings):
+    for records in ([record()], [record(), record(year=2000), record(year=2001, load_no=2)]):
+        append(warehouse, STG_SONGS, records)
+        start_stream(spark, settings, "catalog").awaitTermination()
+    assert bag(warehouse.table(DIM_SONGS).read("added_in"), "year", "added_in") == bag([(1999, 1), (2000, 1)])
+
+
 def test_a_late_play_in_a_later_batch_joins_two_sessions(spark, warehouse, tmp_path):
     for minutes in (0, 60, 30, 91):
         write_rows(tmp_path / f"events/{minutes}.parquet", STG_EVENTS, [event(ts=ts(minutes=minutes))])

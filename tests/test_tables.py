@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart import Warehouse
-from playmart.plans.audit import unused_folders
+from playmart.plans.audit import unused_paths
 from playmart.schemas import DIM_SONGS, FACT_SONGPLAYS, WAREHOUSE_TABLES
 from playmart.sources.storage import materialize
 from playmart.sources.table import ConcurrentChangeError, MissingTableError
@@ -54,6 +54,13 @@ def test_deleting_days_rewrites_only_the_files_that_hold_them(warehouse):
     assert set(untouched) < set(left.inputFiles())
 
 
+def test_a_file_is_not_taken_out_of_a_folder_whose_name_holds_its_values(spark, tmp_path):
+    facts = frame(spark, FACT_SONGPLAYS.schema, [fact(0, start_time=datetime(2024, 1, 1))])
+    facts.write.partitionBy("level").parquet(str(tmp_path / "fact_songplays.parquet"))
+    with pytest.raises(ValueError, match="names of its folders"):
+        delete_days(Warehouse(spark, str(tmp_path)).table(FACT_SONGPLAYS), [(date(2024, 1, 1), date(2024, 1, 1))])
+
+
 def test_creating_keeps_rows_and_resetting_removes_them(warehouse):
     append(warehouse, DIM_SONGS, [record()])
     assert warehouse.create_all().read(DIM_SONGS).count() == 1
@@ -81,7 +88,7 @@ def test_folders_of_replaced_and_abandoned_writes_are_listed_as_unused(warehouse
     first = warehouse.table(DIM_SONGS)
     abandoned = first.overwrite(first.read())
     first.overwrite(first.read()).commit()
-    assert unused_folders(warehouse) == sorted([*first.parts, *abandoned.parts])
+    assert unused_paths(warehouse) == sorted([*first.parts, *abandoned.parts])
 
 
 def test_scratch_tables_go_into_the_shared_checkpoint_folder(spark):

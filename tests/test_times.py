@@ -2,8 +2,10 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from playmart.functions.calendar import covering_ranges
-from playmart.functions.epoch import millis_of, timestamp_of
+from playmart.functions.epoch import may_fall_on, millis_of, timestamp_of
 from playmart.plans import derive
 from tests.support.compare import bag
 from tests.support.rows import frame, ts
@@ -34,6 +36,12 @@ def test_weeks_are_iso_and_weekdays_start_on_sunday(spark):
     assert bag(parts.drop("start_time")) == bag([(0, 30, 1, 12, 2024, 1), (2, 9, 10, 3, 2025, 0)])
 
 
+@pytest.mark.parametrize("day", [datetime(1969, 12, 31), datetime(2001, 9, 9), datetime(2024, 10, 15)])
+def test_the_filter_on_text_keeps_a_day_from_its_first_to_its_last_millisecond(spark, day):
+    events = frame(spark, "ts string", [(ts(day),), (ts(day, days=1, milliseconds=-1),)])
+    assert events.where(may_fall_on(day.date(), day.date())).count() == 2
+
+
 def test_covering_ranges_leave_out_the_widest_gaps():
     days = [date(2024, 1, day) for day in (20, 1, 2, 4, 30)]
     assert [(first.day, last.day) for first, last in covering_ranges(days, 3)] == [(1, 4), (20, 20), (30, 30)]
