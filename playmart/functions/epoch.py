@@ -28,7 +28,12 @@ def timed(events: DataFrame, *required: str) -> DataFrame:
     usable = has_valid_ts()
     for name in required:
         usable &= F.col(name).isNotNull()
-    return events.where(usable).withColumn("millis", F.col("ts").try_cast("bigint"))
+    return with_millis(events.where(usable))
+
+
+def with_millis(events: DataFrame) -> DataFrame:
+    """Add `ts` as the number `millis`, without checking that it is valid."""
+    return events.withColumn("millis", F.col("ts").try_cast("bigint"))
 
 
 def may_fall_on(first_day: date, last_day: date) -> Column:

@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import shuffle_partitions
 from playmart.schemas import FACT_SONGPLAYS
 from playmart.sources.storage import materialize
 from playmart.sources.warehouse import read_table
 
 _HOURS_PER_DAY = 24
-_SEGMENTS = 4
 
 # For each segment, the mean share of its listeners' plays in each hour.
 Means = Mapping[int, Sequence[float]]
@@ -41,18 +41,20 @@ def listener_segments(spark: SparkSession, location: str, misplaced: float = 0.0
 
 def _profiles(plays: DataFrame) -> DataFrame:
     """Each listener's `plays`, `busiest_quarter` and `profile`: the up to 24 hours with plays, and their shares."""
-    quarter = F.floor(F.col("hour") * _SEGMENTS / _HOURS_PER_DAY)
-    quarters = F.array(*(F.sum(F.when(quarter == number, F.col("count"))) for number in range(_SEGMENTS)))
-    return (
-        plays.groupBy("user_id", F.hour("start_time").alias("hour"))
-        .count()
+    hours = ", ".join(f"count_if(hour = {hour})" for hour in range(_HOURS_PER_DAY))
+    quarters = ", ".join(f"count_if(hour div 6 = {quarter})" for quarter in range(4))
+    counted = (
+        plays.select("user_id", F.hour("start_time").alias("hour"))
         .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("plays"),
-            (F.array_position(quarters, F.array_max(quarters)) - 1).cast("int").alias("busiest_quarter"),
-            F.sort_array(F.collect_list(F.struct("hour", "count"))).alias("profile"),
-        )
-        .withColumn("profile", F.expr("transform(profile, busy -> struct(busy.hour, busy.count / plays AS share))"))
+        .agg(F.count("*").alias("plays"), F.expr(f"array({hours}) AS hours"), F.expr(f"array({quarters}) AS quarters"))
+    )
+    shares = "transform(hours, (count, hour) -> named_struct('hour', hour, 'share', count / plays))"
+    # Profiles are small but costly to compare, so they must not be coalesced into few tasks.
+    return counted.repartition(shuffle_partitions(plays)).selectExpr(
+        "user_id",
+        "plays",
+        "int(array_position(quarters, array_max(quarters)) - 1) AS busiest_quarter",
+        f"filter({shares}, busy -> busy.share > 0) AS profile",
     )
 
 

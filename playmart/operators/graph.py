@@ -56,7 +56,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     # An edge of no weight to itself keeps a node that nothing leads to.
     edges = materialize(edges.union(nodes.selectExpr("node", "node", "0D")))
-    hot = find_hot_keys(edges, ["node"])
+    (hot,) = find_hot_keys(edges, ["node"])
 
     def step(ranks: DataFrame, base: float) -> DataFrame:
         # A hash join spares sorting the edges again in every step.

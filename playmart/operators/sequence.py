@@ -1,8 +1,11 @@
 """Order within groups of any size.
 
 A window over a user or a session sorts all its rows in one task, and a shared account can hold a
-third of the log. Here each group is cut into chunks along its order, such as hours. Windows run
-within a chunk, and only one summary row per chunk meets the others of its group.
+third of the log. Here such a group is cut into chunks along its order. Windows run within a chunk,
+and only one summary row per chunk meets the others of its group.
+
+A `chunk` never falls along the order of a group, and is null in a group that stays whole. It is None
+if all groups do. The columns of a `group` must not be null.
 """
 
 from __future__ import annotations
@@ -18,57 +21,51 @@ from playmart.operators.skew import find_hot_keys
 _BUSY_CHUNK_MS = 10_000
 
 
-def time_chunk(rows: DataFrame, group: Sequence[str], millis: Column) -> Column:
-    """A chunk for groups ordered by time: the hour, or ten seconds where a group's hour would overload a task.
+def time_chunk(rows: DataFrame, group: Sequence[str], millis: Column) -> Column | None:
+    """Cut the groups that would overload a task into hours, and their busiest hours into ten seconds each.
 
-    Finding such hours takes a pass over `rows`, so give them as they are before any shuffle.
+    Finding them takes a pass over `rows`, so give those as they are before any shuffle or costly filter.
     """
-    busy = find_hot_keys(rows, [*group, millis - F.pmod(millis, F.lit(HOUR_MS))])
-    return millis - F.pmod(millis, F.when(busy.holds(), _BUSY_CHUNK_MS).otherwise(HOUR_MS))
+    hour, moment = (millis - F.pmod(millis, F.lit(width)) for width in (HOUR_MS, _BUSY_CHUNK_MS))
+    large, busy = find_hot_keys(rows.dropna(subset=list(group)), group, [*group, hour])
+    return F.when(busy.holds(), moment).when(large.holds(), hour) if large.hashes else None
 
 
-def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
+def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column | None) -> DataFrame:
     """Add each row's `position` in its group, from 1, and `next`: the `order` values of the row after it.
 
-    `order` sorts ascending with nulls first and is unique within a group. `chunk` never falls along
-    that order. Neither it nor the `group` columns may be null.
+    `order` sorts ascending with nulls first and is unique within a group.
     """
-    chunked = _with_chunk(rows, chunk)
     within = Window.partitionBy(*group, "_chunk").orderBy(*order)
-    local = chunked.withColumns({"_place": F.row_number().over(within), "_next": F.lead(F.struct(*order)).over(within)})
-    return local.join(_chunk_links(chunked, group, F.struct(*order)), [*group, "_chunk"]).select(
-        *rows.columns,
-        (F.col("_rows_before") + F.col("_place")).alias("position"),
-        F.coalesce("_next", "_next_head").alias("next"),
-    )
+    local = {"position": F.row_number().over(within).cast("bigint"), "next": F.lead(F.struct(*order)).over(within)}
+    return _across_chunks(rows, group, F.struct(*order), chunk, local)
 
 
-def with_next_value(rows: DataFrame, group: Sequence[str], number: str, chunk: Column) -> DataFrame:
+def with_next_value(rows: DataFrame, group: Sequence[str], number: str, chunk: Column | None) -> DataFrame:
     """Add `next`: the least value of a whole `number` in the group that is strictly above the row's own."""
-    chunked = _with_chunk(rows, chunk)
     # Sorted downward, the frame only grows, which keeps the window linear.
     above = Window.partitionBy(*group, "_chunk").orderBy(F.desc(number)).rangeBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_next", F.min(number).over(above))
-    return local.join(_chunk_links(chunked, group, F.col(number)), [*group, "_chunk"]).select(
-        *rows.columns, F.coalesce("_next", "_next_head").alias("next")
-    )
-
-
-def _with_chunk(rows: DataFrame, chunk: Column) -> DataFrame:
-    # A nullable join key would add a filter to one side only, and the two could no longer share their scan.
-    return rows.withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
+    return _across_chunks(rows, group, F.col(number), chunk, {"next": F.min(number).over(above)})
 
 
-def _chunk_links(chunked: DataFrame, group: Sequence[str], sort_key: Column) -> DataFrame:
-    """For each chunk, the rows in earlier chunks of its group and the least sort key of the next one."""
+def _across_chunks(
+    rows: DataFrame, group: Sequence[str], sort_key: Column, chunk: Column | None, local: dict[str, Column]
+) -> DataFrame:
+    """Add the `local` columns, which look only at a row's own chunk, and complete them from the other chunks."""
+    chunked = rows.withColumn("_chunk", F.lit(0) if chunk is None else chunk)
+    if chunk is None:
+        return chunked.withColumns(local).drop("_chunk")
     across = Window.partitionBy(*group).orderBy("_chunk")
-    summaries = chunked.groupBy(*group, "_chunk").agg(F.count("*").alias("size"), F.min(sort_key).alias("head"))
-    return summaries.select(
-        *group,
-        "_chunk",
-        (F.sum("size").over(across) - F.col("size")).alias("_rows_before"),
-        F.lead("head").over(across).alias("_next_head"),
+    links = (
+        chunked.where("_chunk IS NOT NULL")
+        .groupBy(*group, "_chunk")
+        .agg(F.count("*").alias("_size"), F.min(sort_key).alias("_head"))
+        .withColumn("_rows_before", F.sum("_size").over(across) - F.col("_size"))
+        .withColumn("_next_head", F.lead("_head").over(across))
     )
+    whole = {"position": F.expr("position + coalesce(_rows_before, 0)"), "next": F.coalesce("next", "_next_head")}
+    linked = chunked.withColumns(local).join(links, [*group, "_chunk"], "left")
+    return linked.select(*rows.columns, *(whole[name].alias(name) for name in local))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:

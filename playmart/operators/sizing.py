@@ -37,5 +37,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions a shuffle of `rows` goes, before Spark coalesces small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return max(0, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.sieve import possible_matches
-from playmart.operators.sizing import input_bytes, is_small, will_be_broadcast
+from playmart.operators.sizing import input_bytes, is_small, shuffle_partitions, will_be_broadcast
 
 _SAMPLE_BYTES_PER_PARTITION = 128 << 10
 _FEWEST_SAMPLED_ROWS = 50
@@ -60,7 +60,8 @@ def lookup_join(
         lookup = possible_matches(lookup, origin, shared)
     if how in _FILTERING_JOINS:
         lookup = lookup.distinct()
-    return salted_join(rows, lookup, keys, how, find_hot_keys(origin, shared))
+    (hot,) = find_hot_keys(origin, shared)
+    return salted_join(rows, lookup, keys, how, hot)
 
 
 def lookup_wanted(rows: DataFrame, lookup: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -79,23 +80,25 @@ def lookup_wanted(rows: DataFrame, lookup: DataFrame, wanted: DataFrame) -> Data
     return lookup_join(rows, few, [key]).unionByName(lookup_join(rows, asked, shared))
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[Column | str]) -> HotKeys:
-    """The keys with more rows than an even shuffle partition has, so at most one per partition.
+def find_hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[HotKeys]:
+    """For each list of key columns, its values with more rows than an even shuffle partition has.
 
-    They are estimated from a sample. That only steers how a join is spread, never its result.
+    There is at most one per partition. They are estimated from a sample, which only steers how work is
+    spread, never its result.
     """
-    if is_small(rows):
-        return HotKeys()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / input_bytes(rows))
-    sample = rows.select(F.xxhash64(*columns).alias("key")).sample(fraction, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
-    even_share = counts.pop(None, 0) / partitions
-    hot = tuple(key for key, count in counts.items() if count > max(even_share, _FEWEST_SAMPLED_ROWS))
-    if not hot:
-        return HotKeys()
-    # Pieces of a quarter of a partition stay harmless even where several of them hash to the same task.
-    return HotKeys(tuple(columns), hot, math.ceil(4 * max(counts.values()) / even_share))
+    partitions = shuffle_partitions(rows)
+    sample = rows.sample(min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(rows))), seed=0)
+    hashed = sample.select(F.posexplode(F.array(*(F.xxhash64(*columns) for columns in keys))).alias("key", "hash"))
+    largest = hashed.rollup("key", "hash").count().orderBy(F.desc("count")).take(len(keys) * (partitions + 1) + 1)
+    even_share = largest[0]["count"] / len(keys) / partitions if largest else 0
+
+    def hot_keys(place: int) -> HotKeys:
+        values = {value: count for key, value, count in largest if key == place and value is not None}
+        hot = tuple(value for value in values if values[value] > max(even_share, _FEWEST_SAMPLED_ROWS))
+        # Pieces of a quarter of a partition stay harmless even where several of them hash to the same task.
+        return HotKeys(tuple(keys[place]), hot, math.ceil(4 * max(values.values()) / even_share)) if hot else HotKeys()
+
+    return [hot_keys(place) for place in range(len(keys))]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:

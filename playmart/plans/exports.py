@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import month_of
-from playmart.functions.epoch import timed, timestamp_of
+from playmart.functions.epoch import timed, timestamp_of, with_millis
 from playmart.operators.sequence import in_sequence, time_chunk
+from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
 from playmart.schemas import (
     BIGINT,
@@ -26,7 +27,6 @@ from playmart.schemas import (
     TableSpec,
     columns,
 )
-from playmart.sources.storage import materialize
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 
@@ -93,18 +93,19 @@ def write_level_history(warehouse: Warehouse) -> Table:
 
 def level_periods(events: DataFrame) -> DataFrame:
     """One row per unbroken run of 'free' or 'paid' in a user's events. Within a millisecond, 'paid' wins."""
-    # Going backward in time, a moment's `next` is the moment before it.
-    seen = (
+    moments = (
         timed(events, "userid")
         .where(F.col("level").isin("free", "paid"))
-        .selectExpr("userid AS user_id", "-millis AS backward", "level = 'paid' AS paid")
+        .groupBy("userid", "millis")
+        .agg(F.bool_or(F.col("level") == "paid").alias("paid"))
     )
-    chunk = time_chunk(seen, ["user_id"], F.col("backward"))
-    moments = seen.groupBy("user_id", "backward").agg(F.bool_or("paid").alias("paid"))
-    compared = in_sequence(moments, ["user_id"], ["backward", "paid"], chunk)
-    changes = materialize(compared.where(~F.col("paid").eqNullSafe(F.col("next.paid"))).select(seen.columns))
-    return in_sequence(changes.withColumn("millis", -F.col("backward")), ["user_id"], ["millis"], -chunk).select(
-        "user_id",
+    forward = time_chunk(with_millis(events), ["userid"], F.col("millis"))
+    backward = None if forward is None else -forward
+    # Going backward in time, a moment's `next` is the moment before it.
+    compared = in_sequence(moments.withColumn("age", -F.col("millis")), ["userid"], ["age", "paid"], backward)
+    starts = measured(compared.where(~F.col("paid").eqNullSafe(F.col("next.paid"))).select(moments.columns))
+    return in_sequence(starts, ["userid"], ["millis"], forward).select(
+        F.col("userid").alias("user_id"),
         F.col("position").cast("int").alias("period_no"),
         F.when(F.col("paid"), "paid").otherwise("free").alias("level"),
         timestamp_of(F.col("millis")).alias("valid_from"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.epoch import timed, timestamp_of
+from playmart.functions.epoch import timed, timestamp_of, with_millis
 from playmart.operators.sequence import in_sequence, time_chunk, with_next_value
 from playmart.schemas import EVENT_VALUES, STG_EVENTS
 from playmart.sources.warehouse import read_table
@@ -34,10 +34,10 @@ def session_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, location: str) -> DataFrame:
     """How often each page follows another within a session, and its share of what follows that page."""
-    order = ["millis", "iteminsession", "page"]
-    visits = timed(read_table(spark, location, STG_EVENTS), *SESSION, "page").select(*SESSION, *order)
+    events, order = read_table(spark, location, STG_EVENTS), ["millis", "iteminsession", "page"]
+    visits = timed(events, *SESSION, "page").select(*SESSION, *order).distinct()
     transitions = (
-        in_sequence(visits.distinct(), SESSION, order, time_chunk(visits, SESSION, F.col("millis")))
+        in_sequence(visits, SESSION, order, _session_chunk(events))
         .where("next IS NOT NULL")
         .groupBy(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
         .agg(F.count("*").alias("transitions"))
@@ -48,9 +48,10 @@ def page_transitions(spark: SparkSession, location: str) -> DataFrame:
 
 def song_skip_rates(spark: SparkSession, location: str, skip_within_ms: int = 30_000) -> DataFrame:
     """How often listeners leave each title early. A play ends with the next later request of its session."""
-    requests = timed(read_table(spark, location, STG_EVENTS), *SESSION).select(*SESSION, "millis", "song_title")
+    events = read_table(spark, location, STG_EVENTS)
+    requests = timed(events, *SESSION).select(*SESSION, "millis", "song_title").distinct()
     return (
-        with_next_value(requests.distinct(), SESSION, "millis", time_chunk(requests, SESSION, F.col("millis")))
+        with_next_value(requests, SESSION, "millis", _session_chunk(events))
         .where("song_title IS NOT NULL")
         .groupBy("song_title")
         .agg(
@@ -60,3 +61,7 @@ def song_skip_rates(spark: SparkSession, location: str, skip_within_ms: int = 30
         )
         .withColumn("skip_rate", F.try_divide("skips", "ended_plays"))
     )
+
+
+def _session_chunk(events: DataFrame) -> Column | None:
+    return time_chunk(with_millis(events), SESSION, F.col("millis"))

@@ -54,23 +54,31 @@ def test_a_key_that_is_hot_on_both_sides_gives_only_the_wanted_pairs(spark):
     assert found == bag([(0, 3, 7), (0, 4, 8), *((1, place, 7) for place in range(500))])
 
 
-def test_sequences_run_on_across_chunks(spark):
+@pytest.fixture(params=["floor(time / 7)", "CASE WHEN group = 2 THEN floor(time / 7) END", None])
+def chunk(request, spark):
+    return request.param and F.expr(request.param)
+
+
+def test_sequences_run_on_across_chunks(spark, chunk):
     rng = random.Random(0)
-    groups = {group: sorted(rng.sample(range(-500, 500), size)) for group, size in enumerate([1, 2, 300])}
+    groups = {group: sorted(rng.sample(range(-500, 500), size)) for group, size in enumerate([1, 20, 300])}
     rows = frame(spark, "group int, time int", [(group, time) for group in groups for time in groups[group]])
-    ordered = in_sequence(rows, ["group"], ["time"], F.floor(F.col("time") / 7))
-    assert bag(ordered, "group", "time", "position", "next.time") == bag(
+    assert bag(in_sequence(rows, ["group"], ["time"], chunk), "group", "time", "position", "next.time") == bag(
         (group, time, place, following)
         for group, times in groups.items()
         for place, (time, following) in enumerate(zip(times, [*times[1:], None]), 1)
     )
 
 
-def test_the_next_value_steps_over_ties(spark):
+def test_the_next_value_steps_over_ties(spark, chunk):
     times = random.Random(0).choices(range(-60, 60), k=150)
-    rows = frame(spark, "group int, time bigint", [(0, time) for time in times])
+    rows = frame(spark, "group int, time bigint", [(group, time) for group in (1, 2) for time in times])
     expected = [(time, min((later for later in times if later > time), default=None)) for time in times]
-    assert bag(with_next_value(rows, ["group"], "time", F.floor(F.col("time") / 5)), "time", "next") == bag(expected)
+    assert bag(with_next_value(rows, ["group"], "time", chunk), "time", "next") == bag(expected * 2)
+
+
+def test_groups_of_ordinary_size_stay_whole(spark):
+    assert time_chunk(spark.range(30_000).selectExpr("id % 100 AS user", "id"), ["user"], F.col("id")) is None
 
 
 def test_an_hour_with_a_third_of_all_rows_is_cut_into_ordered_chunks(spark, at_scale):
