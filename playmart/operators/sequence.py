@@ -28,7 +28,7 @@ def time_chunk(rows: DataFrame, group: Sequence[str], millis: Column) -> Column
     """
     hour, moment = (millis - F.pmod(millis, F.lit(width)) for width in (HOUR_MS, _BUSY_CHUNK_MS))
     large, busy = find_hot_keys(rows.dropna(subset=list(group)), group, [*group, hour])
-    return F.when(busy.holds(), moment).when(large.holds(), hour) if large.hashes else None
+    return F.when(busy.holds(), moment).when(large.holds(), hour) if large.pieces else None
 
 
 def in_sequence(rows: DataFrame, group: Sequence[str], order: Sequence[str], chunk: Column | None) -> DataFrame:

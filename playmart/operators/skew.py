@@ -8,7 +8,7 @@ or aggregated side never does. So hot keys are found and salted here.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +26,22 @@ _FILTERING_JOINS = ("left_semi", "left_anti")
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the values of `columns` that overload a task, and how many `ways` to split each."""
+    """The values of `columns` that overload a task: for the hash of each, the `pieces` to split it into."""
 
-    columns: tuple[Column | str, ...] = ()
-    hashes: tuple[int, ...] = ()
-    ways: int = 1
+    columns: Sequence[Column | str]
+    pieces: Mapping[int, int]
 
     def holds(self) -> Column:
         """Whether a row has one of these keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes) if self.hashes else F.lit(False)
+        return F.xxhash64(*self.columns).isin(*self.pieces)
+
+    def pieces_of_row(self) -> Column:
+        """Into how many pieces a row's key is split; one unless it is hot."""
+        tiers = (
+            F.when(F.xxhash64(*self.columns).isin([key for key in self.pieces if self.pieces[key] == tier]), tier)
+            for tier in sorted(set(self.pieces.values()), reverse=True)
+        )
+        return F.when(self.holds(), F.coalesce(*tiers)).otherwise(1)
 
 
 def lookup_join(
@@ -92,21 +99,20 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[HotKey
     largest = hashed.rollup("key", "hash").count().orderBy(F.desc("count")).take(len(keys) * (partitions + 1) + 1)
     even_share = largest[0]["count"] / len(keys) / partitions if largest else 0
 
-    def hot_keys(place: int) -> HotKeys:
-        values = {value: count for key, value, count in largest if key == place and value is not None}
-        hot = tuple(value for value in values if values[value] > max(even_share, _FEWEST_SAMPLED_ROWS))
-        # Pieces of a quarter of a partition stay harmless even where several of them hash to the same task.
-        return HotKeys(tuple(keys[place]), hot, math.ceil(4 * max(values.values()) / even_share)) if hot else HotKeys()
-
-    return [hot_keys(place) for place in range(len(keys))]
+    pieces: list[dict[int, int]] = [{} for _ in keys]
+    for key, value, count in largest:
+        if value is not None and count > max(even_share, _FEWEST_SAMPLED_ROWS):
+            # Pieces of a quarter of a partition stay harmless even where several of them hash to the same task.
+            pieces[key][value] = 2 ** math.ceil(math.log2(4 * count / even_share))
+    return list(map(HotKeys, keys, pieces))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     """Join with the rows of each hot key spread over several tasks, each given that key's lookup rows."""
-    if not hot.hashes:
+    if not hot.pieces:
         return rows.join(lookup, list(keys), how)
+    pieces = hot.pieces_of_row()
     # The partition id parts exact copies of a row. Unlike a random number it is the same on a retry.
-    salt = F.pmod(F.hash(*rows.columns) % hot.ways + F.spark_partition_id(), F.lit(hot.ways))
-    salts = F.sequence(F.lit(0), F.when(hot.holds(), hot.ways - 1).otherwise(0))
-    spread = rows.withColumn("_salt", F.when(hot.holds(), salt).otherwise(0))
-    return spread.join(lookup.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), pieces).cast("int")
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -145,8 +145,6 @@ USERS_KEEPING_NAMES = Load(
 TIME = Load("time", DIM_TIME, (STG_EVENTS,), new_times)
 PLAYS = Load("plays", FACT_SONGPLAYS, (STG_EVENTS, DIM_SONGS, DIM_ARTISTS), new_plays)
 
-ALL_LOADS = (SONGS, ARTISTS, USERS, USER_LEVELS, USERS_KEEPING_NAMES, TIME, PLAYS)
-
 
 def star_loads(keep_user_names: bool = False) -> tuple[Load, ...]:
     """The five loads in their order. Plays come last, so that they see the refreshed dimensions."""

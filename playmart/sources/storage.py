@@ -20,11 +20,11 @@ class Folder:
         given = self._hadoop_path(str(location))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
-        self.uri: str = self._root.toString()
+        self.uri: str = self._root.toString().removesuffix("/")
 
     def resolve(self, path: str) -> str:
-        """The full URI of a path; one that is already full stays as it is."""
-        return self._at(path).toString()
+        """The full URI of a path, spelled as Hadoop spells it. The path may already be a full URI."""
+        return path.replace(":///", ":/", 1) if ":/" in path else f"{self.uri}/{path}"
 
     def relative(self, uri: str) -> str:
         """The path of a URI below this folder; any other URI stays as it is."""
@@ -130,4 +130,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark also learns their true size that way, and chooses later joins by it.
     """
     spark = rows.sparkSession
-    return Folder(spark, scratch_folder(spark, "rows")).write(".", rows).read()
+    return Folder(spark, scratch_folder(spark, "rows")).write("data", rows).read()

@@ -78,7 +78,10 @@ class Warehouse:
         return self
 
     def reset(self) -> Warehouse:
-        """Drop staging with its error table and the star, then create staging and star again, empty."""
+        """Drop staging with its error table and the star, then create staging and star again, empty.
+
+        Tables that exports and streams have made stay. Drop a stream's tables too if it is to start over.
+        """
         for spec in (*WAREHOUSE_TABLES, FEED_REJECTS):
             self.drop(spec)
         return self.create_all()

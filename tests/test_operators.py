@@ -13,10 +13,11 @@ from playmart.operators.graph import connected_groups
 from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.sequence import in_sequence, time_chunk, with_next_value
 from playmart.operators.sieve import possible_matches
-from playmart.operators.skew import lookup_join, lookup_wanted
+from playmart.operators.skew import find_hot_keys, lookup_join, lookup_wanted
 from playmart.operators.top_scores import best_matches
 from tests.support.compare import bag
 from tests.support.rows import frame
+from tests.support.sessions import configured
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -32,6 +33,13 @@ def test_a_third_of_all_rows_as_copies_of_one_does_not_overload_a_task(spark, at
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 48_000 / 4
 
 
+def test_each_hot_key_is_split_by_its_own_size(spark):
+    rows = spark.range(30_000).selectExpr("CASE WHEN id < 10000 THEN -1 WHEN id < 10400 THEN -2 ELSE id END AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "100"}):
+        (hot,) = find_hot_keys(rows, ["key"])
+    assert bag(rows.select(hot.pieces_of_row())) == {(256,): 10_000, (8,): 400, (1,): 19_600}
+
+
 def test_the_sieve_keeps_every_match_and_few_others(spark):
     rows, others = spark.range(1_000_000), spark.range(0, 1_000_000, 5).selectExpr("int(id) AS id")
     passed = dict(possible_matches(rows, others, ["id"]).groupBy(F.col("id") % 5 == 0).count().collect())
