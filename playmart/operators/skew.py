@@ -93,8 +93,18 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[HotKey
     There is at most one per partition. They are estimated from a sample, which only steers how work is
     spread, never its result.
     """
-    partitions = shuffle_partitions(rows)
-    sample = rows.sample(min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(rows))), seed=0)
+    return hot_keys_of_sample(steering_sample(rows), *keys)
+
+
+def steering_sample(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which keys would overload a shuffle partition."""
+    wanted_bytes = shuffle_partitions(rows) * _SAMPLE_BYTES_PER_PARTITION
+    return rows.sample(min(1.0, wanted_bytes / max(1, input_bytes(rows))), seed=0)
+
+
+def hot_keys_of_sample(sample: DataFrame, *keys: Sequence[Column | str]) -> list[HotKeys]:
+    """Like `find_hot_keys`, for costly keys that the caller derives from a `steering_sample` only."""
+    partitions = shuffle_partitions(sample)
     hashed = sample.select(F.posexplode(F.array(*(F.xxhash64(*columns) for columns in keys))).alias("key", "hash"))
     largest = hashed.rollup("key", "hash").count().orderBy(F.desc("count")).take(len(keys) * (partitions + 1) + 1)
     even_share = largest[0]["count"] / len(keys) / partitions if largest else 0

@@ -68,6 +68,10 @@ class Folder:
             self._fs.delete(pending, False)
             raise FileExistsError(final.toString())
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._fs.rename(self._at(path), self._at(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def read(self, schema: StructType, uris: Sequence[str]) -> DataFrame:
         """The rows of Parquet files and folders. A column that a file lacks is null in its rows."""
         rows = self.spark.read.schema(schema).parquet(*uris)
