@@ -35,7 +35,7 @@ def within(day: Column, ranges: Sequence[DayRange]) -> Column:
     return reduce(operator.or_, (day.between(first, last) for first, last in ranges), F.lit(False))
 
 
-def covering_ranges(days: Iterable[date], most: int) -> list[DayRange]:
+def covering_ranges(days: Iterable[date], most: int = 16) -> list[DayRange]:
     """At `most` so many ranges that hold all the days, and as few other days as possible."""
     days = sorted(days)
     if not days:

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import is_small
-from playmart.operators.skew import lookup_join
+from playmart.operators.skew import Origin, lookup_join
 
 
-def absent_rows(
-    staged: DataFrame, target: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
-) -> DataFrame:
+def absent_rows(staged: DataFrame, target: DataFrame, keys: Sequence[str], origin: Origin = None) -> DataFrame:
     """The staged rows whose key the target lacks. Appending them is an insert in which the first write wins.
 
     `origin` is passed on to `lookup_join`.
@@ -25,19 +23,19 @@ def absent_rows(
 
 
 def absent_timed_rows(
-    staged: DataFrame, target: DataFrame, keys: Sequence[str], time: str, origin: DataFrame
+    staged: DataFrame, target: DataFrame, keys: Sequence[str], time: str, origin: Origin = None
 ) -> DataFrame:
-    """The same as `absent_rows`, for keys of which one is a `time` that `origin` has too.
+    """The same as `absent_rows`, for keys of which one is a `time`.
 
     Most of a delivery is later than everything in the target. Those rows cannot be in it, and skip the shuffle.
     """
-    if is_small(target) or is_small(origin):
+    if is_small(target):
         return absent_rows(staged, target, keys, origin)
     # As text, the time comes back without passing through Python's time zone.
     newest = target.agg(F.max(time).cast("string")).first()[0]
     may_repeat = F.col(time) <= F.lit(newest).cast(target.schema[time].dataType)
     later = staged.where(~may_repeat.eqNullSafe(True))
-    return later.unionByName(absent_rows(staged.where(may_repeat), target, keys, origin.where(may_repeat)))
+    return later.unionByName(absent_rows(staged.where(may_repeat), target, keys, origin))
 
 
 def replace_by_key(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,15 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import input_bytes
+
 # 8 MB of bits, which let about 1% of unrelated rows pass at five million keys.
 _WORDS = 1 << 20
+_MOST_BYTES_OF_KEYS = 128 << 20
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs in `others`, and some more. `rows` is not shuffled.
 
     Each key sets three bits in one of `_WORDS` words, so the broadcast is bounded however many keys there are.
+    Where `others` is so large that its keys could fill the words, all rows are returned without a look at it.
     """
+    if input_bytes(others) > _MOST_BYTES_OF_KEYS:
+        return rows
     kinds = [rows.schema[key].dataType for key in keys]
     hashed = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in zip(keys, kinds)))
     word, bits = F.pmod(hashed, F.lit(_WORDS)), _bit(hashed, 32).bitwiseOR(_bit(hashed, 40)).bitwiseOR(_bit(hashed, 48))

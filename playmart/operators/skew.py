@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from playmart.operators.sieve import possible_matches
 from playmart.operators.sizing import input_bytes, is_small, shuffle_partitions, will_be_broadcast
 
-_SAMPLE_BYTES_PER_PARTITION = 128 << 10
+_SAMPLED_KEYS_PER_PARTITION = 512
+_USUAL_BYTES_PER_KEY = 256
 _FEWEST_SAMPLED_ROWS = 50
 _USUAL_VALUES_PER_KEY = 16
 _WORTH_SIEVING = 4
+# Event times have 13 digits at most.
+_MOST_EVENT_DAYS = 232_000
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
@@ -44,8 +48,12 @@ class HotKeys:
         return F.when(self.holds(), F.coalesce(*tiers)).otherwise(1)
 
 
+# What tells a join about the keys of its rows: a DataFrame that has them too, or its hot keys if they are known.
+Origin = DataFrame | HotKeys | None
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: Origin = None
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that stays balanced however skewed `rows` is.
 
@@ -53,22 +61,22 @@ def lookup_join(
     salted, and if it is far larger than `rows`, as history is than a delivery, it is sieved first.
 
     Both take a pass over the key columns. Where `rows` is costly to compute, give the cheaper `origin` from
-    which it takes some or all of its keys unchanged.
+    which it takes some or all of its keys unchanged. Given its `HotKeys` instead, the join takes no such pass.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"a {how} join cannot be salted on its left side")
     origin = rows if origin is None else origin
-    shared = [key for key in keys if key in origin.columns]
     if how in _FILTERING_JOINS:
         lookup = lookup.select(*keys)
-    if (is_small(origin) and is_small(lookup)) or will_be_broadcast(lookup):
+    if (isinstance(origin, DataFrame) and is_small(origin) and is_small(lookup)) or will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    if input_bytes(lookup) > _WORTH_SIEVING * input_bytes(origin):
-        lookup = possible_matches(lookup, origin, shared)
-    if how in _FILTERING_JOINS:
-        lookup = lookup.distinct()
-    (hot,) = find_hot_keys(origin, shared)
-    return salted_join(rows, lookup, keys, how, hot)
+    hot = origin
+    if isinstance(origin, DataFrame):
+        shared = [key for key in keys if key in origin.columns]
+        if input_bytes(lookup) > _WORTH_SIEVING * input_bytes(origin):
+            lookup = possible_matches(lookup, origin, shared)
+        (hot,) = find_hot_keys(origin, shared)
+    return salted_join(rows, lookup.distinct() if how in _FILTERING_JOINS else lookup, keys, how, hot)
 
 
 def lookup_wanted(rows: DataFrame, lookup: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -96,25 +104,49 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[Column | str]) -> list[HotKey
     return hot_keys_of_sample(steering_sample(rows), *keys)
 
 
-def steering_sample(rows: DataFrame) -> DataFrame:
-    """Enough of the rows to tell which keys would overload a shuffle partition."""
-    wanted_bytes = shuffle_partitions(rows) * _SAMPLE_BYTES_PER_PARTITION
-    return rows.sample(min(1.0, wanted_bytes / max(1, input_bytes(rows))), seed=0)
+def steering_sample(rows: DataFrame, bytes_per_key: int = _USUAL_BYTES_PER_KEY) -> DataFrame:
+    """Enough of the rows to tell which keys would overload a shuffle partition, if so many stored bytes give a key."""
+    return rows.sample(_sampled_share(rows, bytes_per_key), seed=0)
 
 
 def hot_keys_of_sample(sample: DataFrame, *keys: Sequence[Column | str]) -> list[HotKeys]:
     """Like `find_hot_keys`, for costly keys that the caller derives from a `steering_sample` only."""
-    partitions = shuffle_partitions(sample)
-    hashed = sample.select(F.posexplode(F.array(*(F.xxhash64(*columns) for columns in keys))).alias("key", "hash"))
-    largest = hashed.rollup("key", "hash").count().orderBy(F.desc("count")).take(len(keys) * (partitions + 1) + 1)
-    even_share = largest[0]["count"] / len(keys) / partitions if largest else 0
+    hashes = F.array(*(F.xxhash64(*columns) for columns in keys))
+    return _count_keys(sample.select(F.posexplode(hashes)), keys)[0]
+
+
+def find_hot_keys_and_days(
+    rows: DataFrame, day: Column, *keys: Sequence[Column | str]
+) -> tuple[list[HotKeys], list[date]]:
+    """Like `find_hot_keys`, and from the same pass every distinct `day` of an event time among all the rows."""
+    is_sampled = F.pmod(F.xxhash64("_row"), F.lit(1 << 40)) < _sampled_share(rows) * (1 << 40)
+    sampled = F.array(*(F.when(is_sampled, F.xxhash64(*columns)) for columns in keys))
+    values = F.array_append(sampled, F.unix_date(day).cast("bigint"))
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    hot, days = _count_keys(numbered.select(F.posexplode(values)).dropna(), keys, _MOST_EVENT_DAYS)
+    return hot, [date(1970, 1, 1) + timedelta(number) for number in days]
+
+
+def _sampled_share(rows: DataFrame, bytes_per_key: int = _USUAL_BYTES_PER_KEY) -> float:
+    return min(1.0, shuffle_partitions(rows) * _SAMPLED_KEYS_PER_PARTITION * bytes_per_key / max(1, input_bytes(rows)))
+
+
+def _count_keys(
+    values: DataFrame, keys: Sequence[Sequence[Column | str]], most_others: int = 0
+) -> tuple[list[HotKeys], list[int]]:
+    """The hot keys among pairs of a key's number and a hash, and all values that come under the next number."""
+    partitions, other = shuffle_partitions(values), len(keys)
+    counts = values.toDF("key", "hash").groupingSets([["key", "hash"], ["key"]], "key", "hash").count()
+    first = counts.orderBy(F.col("key") < other, F.desc("count")).take(len(keys) * (partitions + 1) + most_others + 1)
+    largest = [row for row in first if row.key < other]
+    even_share = largest[0]["count"] / partitions if largest else 0
 
     pieces: list[dict[int, int]] = [{} for _ in keys]
     for key, value, count in largest:
         if value is not None and count > max(even_share, _FEWEST_SAMPLED_ROWS):
             # Pieces of a quarter of a partition stay harmless even where several of them hash to the same task.
             pieces[key][value] = 2 ** math.ceil(math.log2(4 * count / even_share))
-    return list(map(HotKeys, keys, pieces))
+    return list(map(HotKeys, keys, pieces)), [row.hash for row in first if row.key == other and row.hash is not None]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:

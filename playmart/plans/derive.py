@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import event_second
-from playmart.operators.skew import lookup_join
+from playmart.operators.skew import Origin, lookup_join
 from playmart.schemas import DIM_SONGS, FACT_SONGPLAYS
 
 # A play that the facts hold under this key is not added again, whatever its session.
@@ -81,9 +81,9 @@ def playable_songs(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def match_titles(plays: DataFrame, playable: DataFrame) -> DataFrame:
+def match_titles(plays: DataFrame, playable: DataFrame, origin: Origin = None) -> DataFrame:
     """Each logged play with every playable song of exactly its title. Other plays drop out."""
-    return lookup_join(plays, playable, ["title"]).select(*PLAY_VALUES, "pairs")
+    return lookup_join(plays, playable, ["title"], origin=origin).select(*PLAY_VALUES, "pairs")
 
 
 def fact_rows(matches: DataFrame) -> DataFrame:

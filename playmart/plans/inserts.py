@@ -13,8 +13,6 @@ from playmart.schemas import TEXT, columns
 from playmart.sources.table import Table
 from playmart.sources.updates import rewrite_files, with_file
 
-_MOST_DAY_RANGES = 16
-
 
 def insert(table: Table, rows: DataFrame, strict: bool = False) -> Table:
     """A draft of the table with the rows added, numbered if it has an identity column.
@@ -81,7 +79,7 @@ def days_touched(rows: DataFrame, time: str) -> list[DayRange]:
     """A few ranges of days that hold the `time` of every row."""
     # Event times have 13 digits at most, so there are fewer than 232,000 days to collect.
     days = rows.select(day_of(time)).distinct().collect()
-    return covering_ranges((day for (day,) in days if day), _MOST_DAY_RANGES)
+    return covering_ranges(day for (day,) in days if day)
 
 
 def _start_at_zero(added: Table, lowest: int) -> Table:
