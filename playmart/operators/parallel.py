@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +21,7 @@ _MOST_JOBS_AT_ONCE = 6
 def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives `start(job, *arguments)`, which runs a job under the caller's job group. Leaving waits for all."""
     with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
-        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+        yield lambda job, *arguments: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -6,15 +6,15 @@ The rewrite also gathers the small files that many loads leave.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from playmart.operators.parallel import side_by_side
 from playmart.operators.sizing import input_bytes
-from playmart.schemas import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, STAR_TABLES
+from playmart.schemas import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, STAR_TABLES, TableSpec
+from playmart.sources.buckets import Buckets
 from playmart.sources.table import Table
-from playmart.sources.updates import with_file
 from playmart.sources.warehouse import Warehouse
 
 LAYOUT_KEYS = {
@@ -28,22 +28,22 @@ LAYOUT_KEYS = {
 _FEWEST_FILES = 4
 
 
-def apply_layout(warehouse: Warehouse, file_bytes: int = 256 << 20) -> list[Table]:
-    """Write the five star tables anew in files of about `file_bytes`, keeping every row.
+def apply_layout(
+    warehouse: Warehouse, file_bytes: int = 256 << 20, specs: Sequence[TableSpec] = STAR_TABLES
+) -> list[Table]:
+    """Write the star tables anew in files of about `file_bytes`, keeping every row.
 
-    Songs and artists go into the same hash buckets of `artist_id`. Time and facts go into even ranges
-    of their keys; fact ids grow from load to load, so their files still follow time. Users have no key.
+    Songs and artists go into the same buckets of `artist_id`, which later loads keep. Time and facts go into even
+    ranges of their keys; fact ids grow from load to load, so their files still follow time. Users have no key.
     """
-    tables = warehouse.tables(STAR_TABLES)
+    tables = warehouse.tables(specs)
     files = {table.spec: max(_FEWEST_FILES, math.ceil(input_bytes(table.read()) / file_bytes)) for table in tables}
-    buckets = max(files[DIM_SONGS], files[DIM_ARTISTS])
 
     def rewrite(table: Table) -> Table:
         key, rows = LAYOUT_KEYS[table.spec], table.read(*table.spec.audit.names)
         if key == "artist_id":
-            # Rebalancing splits the bucket of a very prolific artist over several tasks.
-            bucketed = rows.withColumn("bucket", _bucket(F.col(key), F.lit(buckets))).hint("rebalance", "bucket")
-            draft = table.emptied().attach(*table.write(bucketed, "bucket").folders("bucket=*"))
+            buckets = Buckets(key, max(count for spec, count in files.items() if LAYOUT_KEYS[spec] == key))
+            draft = table.note("buckets", buckets).overwrite(rows)
         else:
             draft = table.overwrite(rows.repartitionByRange(files[table.spec], key) if key else rows.hint("rebalance"))
         return draft.note("same_rows_as", table.version).commit()
@@ -52,19 +52,13 @@ def apply_layout(warehouse: Warehouse, file_bytes: int = 256 << 20) -> list[Tabl
 
 
 def as_last_arranged(table: Table, version: int) -> Table:
-    """A version of a table, or the last one that `apply_layout` made of the very same rows."""
+    """A version of a table, or the last one that was made of the very same rows."""
     while version < table.version and table.as_of(version + 1).notes.get("same_rows_as") == version:
         version += 1
     return table if version == table.version else table.as_of(version)
 
 
-def read_artist(table: Table, artist_id: str) -> DataFrame:
-    """One artist's rows of the song or artist dimension. Files of other buckets are not opened."""
-    buckets = F.regexp_extract("file", "/bucket=[0-9]+-of-([0-9]+)/", 1).try_cast("int")
-    own_folder = F.concat(F.lit("/bucket="), _bucket(F.lit(artist_id), buckets), F.lit("/"))
-    possible = with_file(table.read()).where(buckets.isNull() | F.col("file").contains(own_folder))
-    return possible.where(F.col("artist_id") == artist_id).drop("file")
-
-
-def _bucket(artist_id: Column, buckets: Column) -> Column:
-    return F.concat_ws("-of-", F.pmod(F.xxhash64(artist_id), buckets), buckets)
+def songs_with_artists(songs: Table, artists: Table) -> DataFrame:
+    """Each song row with each row of its artist. After `apply_layout`, neither side is shuffled or broadcast."""
+    paired = songs.read().hint("merge").join(artists.read(), "artist_id")
+    return paired.select("song_id", "title", "year", "duration", *DIM_ARTISTS.columns)

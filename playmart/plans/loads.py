@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import covering_ranges, day_of
 from playmart.operators.frames import stacked
 from playmart.operators.merge import absent_rows, absent_timed_rows, replace_by_key, update_from
 from playmart.operators.sieve import possible_matches
 from playmart.operators.sizing import is_small, measured
+from playmart.operators.skew import find_hot_keys_and_days
 from playmart.plans import derive
 from playmart.plans.inserts import stored_around
 from playmart.schemas import (
@@ -29,6 +31,7 @@ from playmart.schemas import (
     TableSpec,
 )
 from playmart.sources.table import Table
+from playmart.sources.value_index import parts_holding
 
 
 @dataclass(frozen=True)
@@ -103,19 +106,29 @@ def new_seconds(target: Table, times: DataFrame) -> DataFrame:
 def new_plays(target: Table, events: Source, songs: Source, artists: Source) -> DataFrame:
     """The facts still missing: of new events with any song, and of old events with songs that came late."""
     plays = derive.logged_plays(events.new.read())
-    matches = derive.match_titles(plays, derive.playable_songs(songs.whole.read(), artists.whole.read()))
-    missing = absent_timed_rows(matches, stored_around(target, plays), derive.PLAY_KEY, "start_time", origin=plays)
+    missing = _unknown_matches(target, plays, derive.playable_songs(songs.whole.read(), artists.whole.read()))
     if events.old.parts and (songs.new.parts or artists.new.parts):
         missing = missing.unionByName(_late_matches(target, events, songs, artists))
     return derive.fact_rows(missing)
 
 
+def _unknown_matches(target: Table, plays: DataFrame, playable: DataFrame) -> DataFrame:
+    """The matches of plays that the facts lack. One pass over the plays steers both joins and finds their days."""
+    stored = target.read()
+    if all(map(is_small, (plays, playable, stored))):
+        return absent_rows(derive.match_titles(plays, playable), stored, derive.PLAY_KEY, plays)
+    (titles, moments), days = find_hot_keys_and_days(plays, day_of("start_time"), ["title"], ["user_id", "start_time"])
+    matches = derive.match_titles(plays, playable, titles)
+    return absent_timed_rows(matches, target.read_days(covering_ranges(days)), derive.PLAY_KEY, "start_time", moments)
+
+
 def _late_matches(target: Table, events: Source, songs: Source, artists: Source) -> DataFrame:
     arrived = derive.playable_songs(songs.new.read(), artists.whole.read()).unionByName(
         derive.playable_songs(songs.old.read(), artists.new.read())
     )
-    arrived, plays = measured(arrived), derive.logged_plays(events.old.read())
-    # All history is scanned here, but only the few plays of these titles may reach a shuffle.
+    arrived = measured(arrived)
+    plays = derive.logged_plays(parts_holding(events.old, "song_title", arrived.select("title")).read())
+    # Of the deliveries that are opened, only the few plays of these titles may reach a shuffle.
     if not is_small(arrived):
         plays = possible_matches(plays, arrived, ["title"])
     matches = measured(derive.match_titles(plays, arrived))

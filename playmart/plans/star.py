@@ -16,6 +16,7 @@ from playmart.operators.parallel import job_pool
 from playmart.plans.inserts import insert
 from playmart.plans.layout import as_last_arranged
 from playmart.plans.loads import Load, Source, star_loads
+from playmart.sources.storage import scratch_scope
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 
@@ -64,8 +65,8 @@ def _draft(warehouse: Warehouse, load: Load, current: Sequence[Table], strict: b
         target = target.note("set_aside", [])
     elif not any(source.new.parts for source in sources):
         return None
-    rows = load.rows(target, *sources)
-    draft = insert(target.emptied() if load.replaces_target else target, rows, strict)
+    with scratch_scope():
+        draft = insert(target.emptied() if load.replaces_target else target, load.rows(target, *sources), strict)
     merged = {"load": load.name, "version": target.version + 1, "sources": [table.version for table in current]}
     return draft.note("merged", merged)
 

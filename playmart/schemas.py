@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -34,6 +36,8 @@ class TableSpec:
         folder_by: columns with one folder per value, for a table that is only ever overwritten whole.
         audit: further columns in which jobs record how a row came about. They are read only on request,
             and are null for rows that another job wrote.
+        fold: combines rows that stand for the same thing, such as two sightings of a user. A table that has one
+            is updated by merely appending to it, and its parts are folded together when it is read.
     """
 
     name: str
@@ -45,6 +49,7 @@ class TableSpec:
     dated_by: str | None = None
     folder_by: tuple[str, ...] = ()
     audit: T.StructType = field(default_factory=columns)
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -101,7 +106,7 @@ DIM_SONGS = TableSpec(
     key=("song_id",),
     required=("song_id",),
     sort_by=("artist_id",),
-    audit=columns(added_in=INT),
+    audit=columns(added_in=INT, corrected_in=INT),
 )
 
 DIM_ARTISTS = TableSpec(
@@ -154,6 +159,7 @@ FACT_SONGPLAYS = TableSpec(
 FEED_REJECTS = TableSpec(
     "feed_rejects",
     columns(feed=TEXT, file_path=TEXT, line_no=BIGINT, load_no=INT, reason=TEXT, column_name=TEXT, line=TEXT),
+    key=("feed", "file_path", "line_no", "line"),
 )
 
 # Feeds that were archived as tables, one row per line of a file.
@@ -164,6 +170,9 @@ STAGING_TABLES = (STG_EVENTS, STG_SONGS)
 STAR_TABLES = (DIM_SONGS, DIM_ARTISTS, DIM_USERS, DIM_TIME, FACT_SONGPLAYS)
 WAREHOUSE_TABLES = STAGING_TABLES + STAR_TABLES
 
+# Where staged rows go once the star holds them.
+STAGING_ARCHIVES = {spec: replace(spec, name=f"{spec.name}_archive") for spec in STAGING_TABLES}
+
 # What the log says about a request, as opposed to the delivery that brought it.
 EVENT_VALUES = [name for name in STG_EVENTS.columns if name != "load_no"]
 

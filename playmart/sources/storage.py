@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence, Set
+from collections.abc import Iterable, Iterator, Sequence, Set
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_scoped_scratch: ContextVar[list[Output] | None] = ContextVar("scoped_scratch", default=None)
+
 
 class Folder:
     """A location on a Hadoop file system. Methods take paths relative to it."""
@@ -33,9 +37,40 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._at(path))
 
+    def create(self) -> Folder:
+        """Make this folder if it is missing."""
+        self._fs.mkdirs(self._root)
+        return self
+
     def glob(self, pattern: str) -> list[str]:
         """The full URIs of everything that matches a pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or ()]
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def find(self, name: str) -> list[str]:
+        """The full URIs of the files and folders at any depth whose name matches a pattern."""
+        found, parents = [], ""
+        while len(self._matches(f"{parents}*")):
+            found += self.glob(f"{parents}{name}")
+            parents += "*/"
+        return found
+
+    def is_file(self, path: str = ".") -> bool:
+        return self._fs.getFileStatus(self._at(path)).isFile()
+
+    def file_sizes(self, path: str) -> dict[str, int]:
+        """The bytes of each file at or below a path, by its full URI."""
+        sizes = {}
+        for status in self._fs.listStatus(self._at(path)):
+            uri = status.getPath().toString()
+            sizes |= {uri: status.getLen()} if status.isFile() else self.file_sizes(uri)
+        return sizes
+
+    def copy_file(self, path: str, target: Folder, new_path: str) -> None:
+        """Copy a file into another folder, where it appears whole. Spark skips it under its interim name."""
+        interim, conf = f"{new_path}._COPYING_", self.spark._jsc.hadoopConfiguration()
+        tools = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._fs, self._at(path), target._fs, target._at(interim), False, conf)
+        target.rename(interim, new_path)
 
     def all_but(self, uris: Iterable[str], excepted: Set[str]) -> list[str]:
         """The fewest files and folders that cover the data at `uris`, but not that at the `excepted` ones."""
@@ -80,10 +115,14 @@ class Folder:
 
     def write(self, under: str, rows: DataFrame, *partition_by: str) -> Output:
         """Write rows as Parquet into a new folder below `under`."""
-        output = Output(self, self.resolve(f"{under}/{uuid.uuid4().hex}"), rows.schema)
+        output = self.new_output(under, rows.schema)
         rows.write.partitionBy(*partition_by).parquet(output.uri)
         return output
 
+    def new_output(self, under: str, schema: StructType) -> Output:
+        """A name for a folder below `under` that nothing has used."""
+        return Output(self, self.resolve(f"{under}/{uuid.uuid4().hex}"), schema)
+
     def temporary_child(self, label: str) -> str:
         """Create a new folder in this one that is removed when the application ends."""
         child = self._at(f"{label}-{uuid.uuid4().hex}")
@@ -91,6 +130,9 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._at(pattern)) or ()
+
     def _at(self, path: str):
         return self._hadoop_path(self._root, path)
 
@@ -106,6 +148,10 @@ class Output:
     def read(self) -> DataFrame:
         return self.parent.read(self.schema, [self.uri])
 
+    def is_empty(self) -> bool:
+        """Whether no row was written. Spark then leaves one file at most."""
+        return len(self.parent._matches(f"{self.uri}/[^_.]*")) <= 1 and self.read().isEmpty()
+
     def folders(self, pattern: str) -> list[str]:
         """The partition folders that match a pattern such as `month=*`."""
         return self.parent.glob(f"{self.uri}/{pattern}")
@@ -133,5 +179,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Spark also learns their true size that way, and chooses later joins by it.
     """
-    spark = rows.sparkSession
-    return Folder(spark, scratch_folder(spark, "rows")).write("data", rows).read()
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
+    output = Output(folder, folder.uri, rows.schema)
+    if (made := _scoped_scratch.get()) is not None:
+        made.append(output)
+    rows.write.mode("append").parquet(output.uri)
+    return output.read()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` has made within. Others last until the application ends."""
+    token = _scoped_scratch.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for output in made:
+            output.discard()

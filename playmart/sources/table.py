@@ -8,7 +8,7 @@ reader sees until the next commit file names them. Committed files are never alt
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from playmart.functions.calendar import DayRange, day_of, within
 from playmart.schemas import DATE, TableSpec
+from playmart.sources.buckets import Buckets
 from playmart.sources.storage import Folder, Output
 
 # Spark skips Parquet data by a date column but not by a zoneless timestamp, so dated tables store both.
@@ -56,6 +57,11 @@ class Table:
     def exists(self) -> bool:
         return self.schema is not None
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """How all parts are divided, if they are. Every later write keeps that division."""
+        return Buckets(*self.notes["buckets"]) if self.notes.get("buckets") else None
+
     @property
     def commit_folder(self) -> str:
         return f"{self.root.uri}/{self.spec.name}/commits"
@@ -112,23 +118,35 @@ class Table:
     def since(self, earlier: Table) -> Table:
         """Only the parts that an earlier version did not have."""
         known = set(earlier.parts)
-        return self.emptied().attach(*(part for part in self.parts if part not in known))
+        return self.only(part for part in self.parts if part not in known)
+
+    def only(self, parts: Iterable[str]) -> Table:
+        """A draft with just these Parquet files or folders."""
+        return replace(self, parts=tuple(parts))
 
     def write(self, rows: DataFrame, *partition_by: str) -> Output:
         """Write rows in the table's storage order, without making them part of it."""
         if self.spec.dated_by:
             rows = rows.withColumn(_STORED_DATE.name, day_of(self.spec.dated_by))
+        under = f"{self.spec.name}/data"
+        if self.buckets:
+            return self.buckets.write(rows, self.root.new_output(under, rows.schema), *partition_by)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
-        return self.root.write(f"{self.spec.name}/data", rows, *partition_by)
+        return self.root.write(under, rows, *partition_by)
 
     def attach(self, *parts: str) -> Table:
         """A draft with Parquet files or folders added that are already written."""
         return replace(self, parts=self.parts + parts)
 
-    def append(self, rows: DataFrame) -> Table:
-        """A draft with the rows added."""
-        return self.attach(self.write(rows, *self.spec.folder_by).uri)
+    def append(self, rows: DataFrame, most_files: int | None = None) -> Table:
+        """A draft with the rows added. No rows add no part."""
+        rows = self.spec.fold(rows) if self.spec.fold else rows
+        output = self.write(rows.coalesce(most_files) if most_files else rows, *self.spec.folder_by)
+        if output.is_empty():
+            output.discard()
+            return self
+        return self.attach(output.uri)
 
     def emptied(self) -> Table:
         """A draft without rows."""
@@ -144,9 +162,13 @@ class Table:
 
     def _read(self, further: Sequence[StructField]) -> DataFrame:
         schema = StructType([*self.schema, *further])
+        if self.buckets and self.parts:
+            return self.buckets.read(self.root.spark, schema, self.parts)
         rows = self.root.read(schema, self.parts)
+        if self.spec.fold and len(self.parts) > 1:
+            return self.spec.fold(rows)
         # Spark moves the columns that name folders to the end.
-        return rows.select(schema.fieldNames()) if self.spec.folder_by else rows
+        return rows if rows.columns == schema.fieldNames() else rows.select(schema.fieldNames())
 
     def _commit_file(self, version: int) -> str:
         return f"{self.commit_folder}/{version:010d}.json"

@@ -1,18 +1,21 @@
-"""Deleting and updating rows of a table by rewriting only the files that hold them. All return drafts."""
+"""Deleting and updating rows of a table while most of its files stay as they are. All return drafts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import DayRange, day_of, within
+from playmart.operators.frames import stacked
 from playmart.sources.table import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MOST_PARTS = 16
+
 
 def with_file(stored: DataFrame) -> DataFrame:
     """Add the `file` that holds each row read from a table. Apply it before any join or aggregation."""
@@ -25,24 +28,35 @@ def delete_days(table: Table, ranges: Sequence[DayRange]) -> Table:
     return rewrite_files(table, with_file(table.read_days(ranges)), lambda rows: rows.where(other_days))
 
 
-def upsert(table: Table, rows: DataFrame, combine: Transform) -> Table:
-    """Fold rows into a table with a unique key. `combine` reduces new and stored rows to one per key."""
-    key, combined = list(table.spec.key), combine(rows)
-    if not table.parts:
-        return table.append(combined)
-    written = table.overwrite(combine(table.read().join(combined, key, "left_semi").unionByName(combined)))
-    outdated = with_file(table.read()).join(written.read(), key, "left_semi")
-    others = rewrite_files(table, outdated, lambda stored: stored.join(written.read(), key, "left_anti"))
-    return others.attach(*written.parts)
+def upsert(table: Table, rows: DataFrame) -> Table:
+    """Update a table that has a `fold` by appending the rows.
+
+    Once there are too many parts, the latest are folded into one, as far back as they outweigh the part before.
+    So a large part is rewritten only after as much again has arrived, and a row only a few times in its life.
+    """
+    table = table.append(rows)
+    if len(table.parts) <= _MOST_PARTS:
+        return table
+    sizes = [sum(table.root.file_sizes(part).values()) for part in table.parts]
+    first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+    return table.only(table.parts[:first]).append(table.root.read(table.schema, table.parts[first:]))
 
 
 def rewrite_files(table: Table, holding: DataFrame, change: Transform) -> Table:
     """Pass the files that the rows of `holding` name in their `file` through a change, and keep the others."""
     named = holding.select("file").distinct().collect() if table.parts else []
-    touched = {table.root.resolve(unquote(row.file)) for row in named}
-    if not touched:
+    return replace_files(table, {table.root.resolve(unquote(row.file)) for row in named}, change)
+
+
+def replace_files(table: Table, files: Set[str], change: Transform, most_files: int | None = None) -> Table:
+    """Pass some of a table's files, given by their full URIs, through a change, and keep the others.
+
+    A file cannot leave a folder whose name holds one of its values. Then all of that part goes through the change.
+    """
+    if not files:
         return table
-    if any(f"/{name}=" in table.root.relative(file) for file in touched for name in table.spec.columns):
-        raise ValueError(f"{table.spec.name} keeps values in the names of its folders; rewrite its layout first")
-    kept = table.emptied().attach(*table.root.all_but(table.parts, touched))
-    return kept.append(change(table.emptied().attach(*sorted(touched)).read(*table.spec.audit.names)))
+    in_named_folders = [file for file in files if any(f"/{name}=" in file for name in table.spec.columns)]
+    whole = {part for part in table.parts if any(file.startswith(f"{part}/") for file in in_named_folders)}
+    single = sorted(set(files) - {file for file in in_named_folders if file.startswith(tuple(whole))})
+    taken = [table.only(parts).read(*table.spec.audit.names) for parts in (*zip(whole), single) if parts]
+    return table.only(table.root.all_but(table.parts, {*whole, *single})).append(change(stacked(taken)), most_files)

@@ -43,19 +43,19 @@ class Warehouse:
         """The current versions of several tables; by default those of staging and the star."""
         return [self.table(spec) for spec in specs]
 
-    def stored_tables(self) -> list[Table]:
-        """Every table that exists here, including those that exports and streams have made."""
+    def stored_tables(self, declared: Iterable[TableSpec] = WAREHOUSE_TABLES) -> list[Table]:
+        """Every table that exists here. One that is not among the `declared` is taken for plain rows."""
         names = sorted(folder.split("/")[-2] for folder in self.root.glob("*/commits"))
-        specs = {name: TableSpec(name, columns()) for name in names} | {spec.name: spec for spec in WAREHOUSE_TABLES}
+        specs = {name: TableSpec(name, columns()) for name in names} | {spec.name: spec for spec in declared}
         return [table for spec in specs.values() if (table := Table.latest(self.root, spec)).exists]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds now. Later commits do not change the DataFrame."""
         return self.table(spec).read()
 
-    def register_views(self) -> None:
+    def register_views(self, declared: Iterable[TableSpec]) -> None:
         """Let `spark.sql` query the present rows of every table by its name."""
-        for table in self.stored_tables():
+        for table in self.stored_tables(declared):
             table.read().createOrReplaceTempView(table.spec.name)
 
     def create(self, spec: TableSpec) -> Table:
@@ -90,7 +90,7 @@ class Warehouse:
         """A scratch warehouse that starts from these tables' files, without copying or changing them."""
         clone = Warehouse.scratch(self.spark)
         for table in self.tables(specs):
-            Table(clone.root, table.spec, schema=table.schema, parts=table.parts).commit()
+            Table(clone.root, table.spec, 0, table.schema, table.parts, {"buckets": table.buckets}).commit()
         return clone
 
 

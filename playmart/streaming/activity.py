@@ -1,43 +1,27 @@
-"""Live tables of users, hours and listening sessions. Late events correct what was written before."""
+"""Live tables of users, hours and listening sessions. Late events correct what was written before.
+
+A batch only appends what it brings. The tables fold that together with the rest when they are read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.epoch import HOUR_MS, MINUTE_MS, timed, timestamp_of
 from playmart.operators.frames import stacked
 from playmart.plans.inserts import stored_around
-from playmart.schemas import BIGINT, TEXT, TIMESTAMP, TableSpec, columns
-from playmart.sources.table import Table
-from playmart.sources.updates import rewrite_files, upsert, with_file
+from playmart.sources.updates import upsert
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Batch, Inflow, follow
-
-CURRENT_USERS = TableSpec(
-    "current_users",
-    columns(user_id=BIGINT, first_name=TEXT, last_name=TEXT, gender=TEXT, level=TEXT, last_seen=TIMESTAMP),
-    key=("user_id",),
-)
-HOURLY_ACTIVITY = TableSpec(
-    "hourly_activity",
-    columns(hour_start=TIMESTAMP, level=TEXT, requests=BIGINT, plays=BIGINT, errors=BIGINT, active_users=BIGINT),
-    key=("hour_start", "level"),
-)
-HOURLY_USERS = TableSpec(
-    "hourly_users",
-    columns(hour_start=TIMESTAMP, level=TEXT, user_id=BIGINT),
-    sort_by=("hour_start",),
-    dated_by="hour_start",
+from playmart.streaming.tables import (
+    CURRENT_USERS,
+    HOURLY_ACTIVITY,
+    HOURLY_USERS,
+    LISTENING_SESSIONS,
+    LONGEST_PAUSE_MINUTES,
 )
-LISTENING_SESSIONS = TableSpec(
-    "listening_sessions",
-    columns(user_id=BIGINT, first_play=TIMESTAMP, last_play=TIMESTAMP, plays=BIGINT, paid_plays=BIGINT),
-    key=("user_id", "first_play"),
-)
-
-_LONGEST_PAUSE_MINUTES = 30
 
 
 def follow_current_users(warehouse: Warehouse, events: Inflow, every: str | None = None) -> StreamingQuery:
@@ -48,22 +32,16 @@ def follow_current_users(warehouse: Warehouse, events: Inflow, every: str | None
         return seen.withColumnRenamed("userid", "user_id").select(CURRENT_USERS.columns)
 
     def handle(batch: Batch, seen: DataFrame) -> None:
-        batch.apply(warehouse.table(CURRENT_USERS), lambda table: upsert(table, seen, _latest_per_user))
+        batch.apply(warehouse.table(CURRENT_USERS), lambda table: upsert(table, seen))
 
     return follow("current_users", warehouse.create(CURRENT_USERS), [events.through(sightings)], handle, every)
 
 
-def _latest_per_user(sightings: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_seen", "level", "first_name", "last_name", "gender"))
-    return sightings.groupBy("user_id").agg(latest.alias("latest")).select("user_id", "latest.*")
-
-
 def follow_hourly_activity(warehouse: Warehouse, events: Inflow, every: str | None = None) -> StreamingQuery:
     """Keep the requests, plays, errors and exact active users of each hour and subscription level.
 
     A second table lists who was counted in each hour, so that a batch only has to add to the figures.
     """
-    key = HOURLY_ACTIVITY.key
 
     def requests(rows: DataFrame) -> DataFrame:
         return timed(rows).select(
@@ -75,18 +53,13 @@ def follow_hourly_activity(warehouse: Warehouse, events: Inflow, every: str | No
             (F.col("status") >= 400).cast("int").alias("errors"),
         )
 
-    def add_up(table: Table, *additions: DataFrame) -> Table:
-        rows = stacked([table.read(), *additions]).fillna(0)
-        sums = [F.sum(name).alias(name) for name in HOURLY_ACTIVITY.columns if name not in key]
-        return table.overwrite(rows.groupBy(*key).agg(*sums))
-
     def handle(batch: Batch, rows: DataFrame) -> None:
         before = warehouse.create(HOURLY_USERS)
         present = rows.where("user_id IS NOT NULL").select(HOURLY_USERS.columns)
         counted = before.append(present.distinct().subtract(stored_around(before, present)))
         newcomers = counted.since(before).read().withColumn("active_users", F.lit(1))
         # The figures go first: a replay then finds the same users still uncounted.
-        batch.apply(warehouse.table(HOURLY_ACTIVITY), lambda table: add_up(table, rows, newcomers))
+        batch.apply(warehouse.table(HOURLY_ACTIVITY), lambda table: upsert(table, stacked([rows, newcomers]).fillna(0)))
         batch.apply(before, lambda _: counted)
 
     return follow("hourly_activity", warehouse.create(HOURLY_ACTIVITY), [events.through(requests)], handle, every)
@@ -99,51 +72,17 @@ def follow_listening_sessions(warehouse: Warehouse, events: Inflow, every: str |
         return timed(rows, "userid", "song_title").select(F.col("userid").alias("user_id"), "millis", "level")
 
     def handle(batch: Batch, rows: DataFrame) -> None:
-        batch.apply(warehouse.table(LISTENING_SESSIONS), lambda table: _add_plays(table, rows))
+        batch.apply(warehouse.table(LISTENING_SESSIONS), lambda table: upsert(table, _spans(rows)))
 
     return follow("listening_sessions", warehouse.create(LISTENING_SESSIONS), [events.through(plays)], handle, every)
 
 
-def _add_plays(table: Table, plays: DataFrame) -> Table:
-    # The plays of one half hour always share a session, so even the busiest user leaves two spans an hour.
-    half_hour = F.floor(F.col("millis") / (_LONGEST_PAUSE_MINUTES * MINUTE_MS)).alias("half_hour")
-    spans = plays.groupBy("user_id", half_hour).agg(
+def _spans(plays: DataFrame) -> DataFrame:
+    """The plays of one half hour always share a session, so even the busiest user leaves two spans an hour."""
+    half_hour = F.floor(F.col("millis") / (LONGEST_PAUSE_MINUTES * MINUTE_MS)).alias("half_hour")
+    return plays.groupBy("user_id", half_hour).agg(
         timestamp_of(F.min("millis")).alias("first_play"),
         timestamp_of(F.max("millis")).alias("last_play"),
         F.count("*").alias("plays"),
         F.count_if(F.col("level") == "paid").alias("paid_plays"),
     )
-    joined = table.overwrite(_join_spans(spans.drop("half_hour").unionByName(_near(table.read(), spans, "left_semi"))))
-    outdated = _near(with_file(table.read()), joined.read(), "left_semi")
-    untouched = rewrite_files(table, outdated, lambda rows: _near(rows, joined.read(), "left_anti"))
-    return untouched.attach(*joined.parts)
-
-
-def _near(sessions: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join: the sessions within a pause of the time that their user's spans stretch over."""
-    reach = spans.groupBy(F.col("user_id").alias("listener")).agg(
-        (F.min("first_play") - _longest_pause()).alias("earliest"),
-        (F.max("last_play") + _longest_pause()).alias("latest"),
-    )
-    return sessions.join(reach, F.expr("user_id = listener AND last_play >= earliest AND first_play <= latest"), how)
-
-
-def _join_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("user_id").orderBy("first_play")
-    heard_until = F.max("last_play").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = spans.withColumn("after_pause", F.col("first_play") > heard_until + _longest_pause())
-    return (
-        after_pause.withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("user_id", "session")
-        .agg(
-            F.min("first_play").alias("first_play"),
-            F.max("last_play").alias("last_play"),
-            F.sum("plays").alias("plays"),
-            F.sum("paid_plays").alias("paid_plays"),
-        )
-        .drop("session")
-    )
-
-
-def _longest_pause() -> Column:
-    return F.expr(f"INTERVAL {_LONGEST_PAUSE_MINUTES} MINUTES")

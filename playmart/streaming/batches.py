@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playmart.operators.frames import stacked
 from playmart.schemas import TableSpec
+from playmart.sources.storage import Folder, scratch_scope
 from playmart.sources.table import Table
 
 
@@ -55,10 +56,12 @@ class Inflow:
 
     @classmethod
     def of_files(cls, spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> Inflow:
-        """The rows of a Parquet file, or of the files that arrive in a folder."""
-        parent, _, name = path.rstrip("/").rpartition("/")
-        # A plain path must be a folder; a pattern may also match a single file.
-        return cls(stream_reader(spark, files_per_batch).schema(spec.schema).parquet(f"{parent}/{{{name}}}"))
+        """The rows of a Parquet file, or of the files that arrive in a folder and its partitions."""
+        if Folder(spark, path).is_file():
+            # A plain path must be a folder; a pattern may also match a single file.
+            parent, _, name = path.rpartition("/")
+            path = f"{parent}/{{{name}}}"
+        return cls(stream_reader(spark, files_per_batch).schema(spec.schema).parquet(path).select(spec.columns))
 
     @classmethod
     def of_commits(cls, table: Table) -> Inflow:
@@ -76,7 +79,7 @@ class Inflow:
                 before, after = table.as_of(version - 1), table.as_of(version)
                 if after.extends(before):
                     parts += after.since(before).parts
-            return table.emptied().attach(*parts).read()
+            return table.only(parts).read()
 
         return cls(stream_reader(table.root.spark).schema("version INT").json(table.commit_folder), appended)
 
@@ -106,7 +109,8 @@ def follow(
             inflow.rows(rows.where(F.col("inflow") == place).select(inflow.stream.columns))
             for place, inflow in enumerate(inflows)
         )
-        handle(Batch(identity, number), *shares)
+        with scratch_scope():
+            handle(Batch(identity, number), *shares)
 
     together = stacked(inflow.stream.withColumn("inflow", F.lit(place)) for place, inflow in enumerate(inflows))
     progress = root.resolve(f"{folder}/progress")

@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.epoch import event_second
+from playmart.operators.frames import stacked
 from playmart.operators.merge import absent_rows
 from playmart.operators.skew import lookup_join
-from playmart.schemas import BIGINT, DIM_SONGS, INT, TEXT, TIMESTAMP, TableSpec, columns
+from playmart.schemas import DIM_SONGS
+from playmart.sources.table import Table
 from playmart.sources.updates import upsert
+from playmart.sources.value_index import parts_holding
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Batch, Inflow, follow
-
-HELD_PLAYS = TableSpec("held_plays", columns(title=TEXT, user_id=BIGINT, start_time=TIMESTAMP, event_load=INT))
-HELD_SONGS = TableSpec("held_songs", columns(title=TEXT, song_id=TEXT, song_load=INT))
-LATE_MATCHES = TableSpec(
-    "late_song_matches",
-    columns(user_id=BIGINT, start_time=TIMESTAMP, song_id=TEXT, event_load=INT, song_load=INT, loads_waited=BIGINT),
-    key=("user_id", "start_time", "song_id"),
-)
+from playmart.streaming.tables import HELD_PLAYS, HELD_SONGS, LATE_MATCHES
 
 
 def follow_late_matches(
@@ -29,19 +24,20 @@ def follow_late_matches(
     """Keep a table of the matches among titles that the song dimension lacked when the stream first started.
 
     Both sides are held without a time limit, plays even after a match, as another song of their title may come.
+    A batch opens only the held parts that have one of its titles.
     """
 
     def handle(batch: Batch, plays: DataFrame, songs: DataFrame) -> None:
         matches, held_plays, held_songs = (warehouse.create(spec) for spec in (LATE_MATCHES, HELD_PLAYS, HELD_SONGS))
         known = warehouse.table(DIM_SONGS)
         known = known.as_of(matches.notes.get("known_songs", known.version))
-        all_plays = held_plays.append(absent_rows(plays, known.read(), ["title"]).distinct())
-        all_songs = held_songs.append(absent_rows(songs, known.read(), ["title"]).distinct())
-        found = lookup_join(all_plays.since(held_plays).read(), all_songs.read(), ["title"]).unionByName(
-            lookup_join(held_plays.read(), all_songs.since(held_songs).read(), ["title"])
-        )
+        all_plays, all_songs = _hold(held_plays, plays, known), _hold(held_songs, songs, known)
+        new_plays, new_songs = all_plays.since(held_plays), all_songs.since(held_songs)
+        sides = (new_plays, _sharing_titles(all_songs, new_plays)), (_sharing_titles(held_plays, new_songs), new_songs)
+        found = [lookup_join(one.read(), other.read(), ["title"]) for one, other in sides if one.parts and other.parts]
         # Matches go first: a replay then finds the held rows as they were before this batch.
-        batch.apply(matches, lambda table: upsert(table, found, _earliest).note("known_songs", known.version))
+        matches = matches.note("known_songs", known.version)
+        batch.apply(matches, lambda table: upsert(table, stacked(found)) if found else table)
         batch.apply(held_plays, lambda _: all_plays)
         batch.apply(held_songs, lambda _: all_songs)
 
@@ -49,16 +45,17 @@ def follow_late_matches(
     return follow("late_matches", warehouse.create(LATE_MATCHES), inflows, handle, every)
 
 
+def _hold(held: Table, rows: DataFrame, known_songs: Table) -> Table:
+    return held if rows.isEmpty() else held.append(absent_rows(rows, known_songs.read(), ["title"]).distinct())
+
+
+def _sharing_titles(held: Table, new: Table) -> Table:
+    return parts_holding(held, "title", new.read().select("title")) if new.parts else held.emptied()
+
+
 def _plays(events: DataFrame) -> DataFrame:
     return events.select("song_title", "userid", event_second(), "load_no").toDF(*HELD_PLAYS.columns).dropna()
 
 
 def _songs(records: DataFrame) -> DataFrame:
     return records.select("title", "song_id", "load_no").toDF(*HELD_SONGS.columns).dropna()
-
-
-def _earliest(matches: DataFrame) -> DataFrame:
-    """A match that is found again keeps the earliest delivery on either side."""
-    loads = [F.min(name).alias(name) for name in ("event_load", "song_load")]
-    waited = F.greatest(F.col("song_load").cast("bigint") - F.col("event_load"), F.lit(0))
-    return matches.groupBy(*LATE_MATCHES.key).agg(*loads).withColumn("loads_waited", waited)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import DIM_ARTISTS, DIM_SONGS, DIM_TIME, FACT_SONGPLAYS, STG_EVENTS, STG_SONGS, TableSpec
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import activity, late_matches, star
+from playmart.streaming import activity, late_matches, star, tables
 from playmart.streaming.batches import Inflow
 
 
@@ -42,28 +42,28 @@ def stream_late_song_matches(spark: SparkSession, location: str) -> DataFrame:
     clone = Warehouse(spark, location).clone([DIM_SONGS])
     events, records = _staged(spark, location, STG_EVENTS), _staged(spark, location, STG_SONGS)
     late_matches.follow_late_matches(clone, events, records).awaitTermination()
-    return clone.read(late_matches.LATE_MATCHES)
+    return clone.read(tables.LATE_MATCHES)
 
 
 def stream_current_users(spark: SparkSession, location: str) -> DataFrame:
     """Each user's latest names and level in the activity stream."""
     scratch = Warehouse.scratch(spark)
     activity.follow_current_users(scratch, _staged(spark, location, STG_EVENTS)).awaitTermination()
-    return scratch.read(activity.CURRENT_USERS)
+    return scratch.read(tables.CURRENT_USERS)
 
 
 def stream_hourly_activity(spark: SparkSession, location: str) -> DataFrame:
     """Requests, plays, errors and active users of the activity stream, per hour and subscription level."""
     scratch = Warehouse.scratch(spark)
     activity.follow_hourly_activity(scratch, _staged(spark, location, STG_EVENTS)).awaitTermination()
-    return scratch.read(activity.HOURLY_ACTIVITY)
+    return scratch.read(tables.HOURLY_ACTIVITY)
 
 
 def stream_listening_sessions(spark: SparkSession, location: str) -> DataFrame:
     """The listening sessions of the activity stream, which end at pauses of over thirty minutes."""
     scratch = Warehouse.scratch(spark)
     activity.follow_listening_sessions(scratch, _staged(spark, location, STG_EVENTS)).awaitTermination()
-    return scratch.read(activity.LISTENING_SESSIONS)
+    return scratch.read(tables.LISTENING_SESSIONS)
 
 
 def _staged(spark: SparkSession, location: str, spec: TableSpec) -> Inflow:

@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 from playmart import Warehouse
+from playmart.operators import skew
 from playmart.operators.constraints import MissingValueError
 from playmart.plans import layout, loads, repairs, star
 from playmart.plans.audit import set_aside_counts
@@ -24,6 +25,7 @@ from playmart.schemas import (
 )
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag
+from tests.support.faults import unreadable
 from tests.support.rows import NOON, append, event, fact, frame, record, ts
 from tests.support.sessions import configured
 
@@ -147,6 +149,31 @@ def test_a_delivery_is_compared_with_the_stored_days_that_it_reaches_into(wareho
     assert bag(added, "start_time") == {(datetime(2024, 1, 1, 0, 0, 1),): 1}
 
 
+def test_a_late_song_opens_only_the_deliveries_that_hold_its_title(warehouse, at_scale):
+    stage_and_merge(warehouse, [event(song_title="Other")], [record()])
+    stage_and_merge(warehouse, [event(song_title="Late")], [record(song_id="S2")])
+    with unreadable(warehouse.table(STG_EVENTS).parts[0]):
+        stage_and_merge(warehouse, records=[record(song_id="S3", title="Late")])
+    assert bag(warehouse.read(FACT_SONGPLAYS), "song_id") == {("S3",): 1}
+
+
+def test_one_pass_over_new_events_finds_their_hot_keys_and_days(warehouse, at_scale, monkeypatch):
+    passes, count_keys = [], skew._count_keys
+
+    def recorded(values, *arguments):
+        found = count_keys(values, *arguments)
+        passes.extend([found] * any(STG_EVENTS.name in file for file in values.inputFiles()))
+        return found
+
+    monkeypatch.setattr(skew, "_count_keys", recorded)
+    append(warehouse, FACT_SONGPLAYS, [fact(0)])
+    others = [event(userid=user, song_title=f"{user}", ts=ts(days=user % 2)) for user in range(2, 600)]
+    stage_and_merge(warehouse, [*[event()] * 300, event(userid=2), *others], [record()])
+    ((hot_keys, days),) = passes
+    assert [len(hot.pieces) for hot in hot_keys] == [1, 1] and len(days) == 2
+    assert bag(warehouse.read(FACT_SONGPLAYS), "user_id") == bag([(1,), (2,)])
+
+
 def test_ids_start_at_zero_even_if_the_first_task_has_no_rows(spark, warehouse):
     users = spark.range(0, 8, numPartitions=4).where("id > 3").toDF("user_id")
     plays = users.selectExpr("user_id", "localtimestamp() AS start_time", "'1' AS session_id")

@@ -8,11 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart import Warehouse
+from playmart.operators.parallel import side_by_side
 from playmart.plans.audit import unused_paths
 from playmart.schemas import DIM_SONGS, FACT_SONGPLAYS, WAREHOUSE_TABLES
-from playmart.sources.storage import materialize
+from playmart.sources import updates
+from playmart.sources.storage import materialize, scratch_scope
 from playmart.sources.table import ConcurrentChangeError, MissingTableError
 from playmart.sources.updates import delete_days
+from playmart.streaming.tables import CURRENT_USERS
 from tests.support.compare import bag
 from tests.support.rows import append, fact, frame, record, write_tables
 
@@ -54,11 +57,29 @@ def test_deleting_days_rewrites_only_the_files_that_hold_them(warehouse):
     assert set(untouched) < set(left.inputFiles())
 
 
-def test_a_file_is_not_taken_out_of_a_folder_whose_name_holds_its_values(spark, tmp_path):
-    facts = frame(spark, FACT_SONGPLAYS.schema, [fact(0, start_time=datetime(2024, 1, 1))])
-    facts.write.partitionBy("level").parquet(str(tmp_path / "fact_songplays.parquet"))
-    with pytest.raises(ValueError, match="names of its folders"):
-        delete_days(Warehouse(spark, str(tmp_path)).table(FACT_SONGPLAYS), [(date(2024, 1, 1), date(2024, 1, 1))])
+def test_rows_keep_the_values_that_the_names_of_their_folders_held(spark, tmp_path):
+    facts = [fact(day, start_time=datetime(2024, 1, day), level=["free", "paid"][day % 2]) for day in (1, 2, 3)]
+    frame(spark, FACT_SONGPLAYS.schema, facts).write.partitionBy("level").parquet(f"{tmp_path}/fact_songplays.parquet")
+    left = delete_days(Warehouse(spark, str(tmp_path)).table(FACT_SONGPLAYS), [(date(2024, 1, 1), date(2024, 1, 1))])
+    assert bag(left.read(), "songplay_id", "level") == bag([(2, "free"), (3, "paid")])
+
+
+def test_no_rows_add_no_part_and_no_file(warehouse):
+    append(warehouse, DIM_SONGS, [])
+    assert warehouse.table(DIM_SONGS).parts == () and unused_paths(warehouse) == []
+
+
+def test_upserts_fold_their_own_parts_and_leave_a_much_larger_one_alone(spark, warehouse, monkeypatch):
+    def sightings(users, day):
+        rows = [(user, f"{hash((user, day))}", None, None, None, datetime(2024, 1, day)) for user in users]
+        return frame(spark, CURRENT_USERS.schema, rows)
+
+    monkeypatch.setattr(updates, "_MOST_PARTS", 3)
+    table = large = updates.upsert(warehouse.create(CURRENT_USERS), sightings(range(5000), 2))
+    for day in (1, 5, 4, 3):
+        table = updates.upsert(table, sightings([0], day))
+    assert table.extends(large) and len(table.parts) <= 3
+    assert bag(table.read().select(F.day("last_seen"))) == {(2,): 4999, (5,): 1}
 
 
 def test_creating_keeps_rows_and_resetting_removes_them(warehouse):
@@ -95,3 +116,12 @@ def test_scratch_tables_go_into_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_a_scope_removes_the_scratch_tables_of_its_jobs_and_no_others(spark):
+    shared, outside = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        side_by_side(spark, materialize, [outside, outside])
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before and outside.count() == 3
