@@ -29,7 +29,11 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
+# The parser skips a value of any depth, but cannot hand one over that is a thousand deep.
+_DEEPEST_READ = 500
+_UP_TO_NEXT_BRACKET = rf'(?:{_STRING}|(?>[^"\[\]{{}}]+))*+[\[\]{{}}]'
 
 
 def is_blank(line: Column) -> Column:
@@ -46,7 +50,7 @@ def parse_framed(line: Column, keys: Mapping[str, T.DataType] | None = None) ->
     """Parse a line as the first element of an array whose second element is an end mark.
 
     The mark comes out in second place only if the line is exactly one JSON value. The line's
-    top-level values become a struct of `keys`, each text or a variant, or a map of texts if no keys are named.
+    top-level values become a struct of `keys`, or a map of texts if no keys are named.
     Read the result with `sole_object`.
     """
     if keys is None:
@@ -65,6 +69,25 @@ def sole_object(framed: Column) -> Column:
     return F.when(marked & framed["corrupt"].isNull(), F.get(records, 0))
 
 
+def parse_leniently(line: Column, schema: T.StructType) -> Column:
+    """The values of a JSON object that a schema names. One of another shape is null, and all others are skipped."""
+    return F.from_json(line, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": _FRAME_KEY})
+
+
+def within_reach(line: Column) -> Column:
+    """A line whose arrays and objects are emptied where they lie hundreds deep. Broken JSON stays broken."""
+
+    def step(read: Column, stretch: Column) -> Column:
+        depth = read["depth"] + F.when(stretch.endswith("[") | stretch.endswith("{"), 1).otherwise(-1)
+        kept = F.when(read["depth"] < _DEEPEST_READ, stretch).when(depth < _DEEPEST_READ, F.right(stretch, F.lit(1)))
+        return F.struct(depth.alias("depth"), F.concat_ws("", read["text"], kept).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    emptied = F.aggregate(F.regexp_extract_all(line, F.lit(_UP_TO_NEXT_BRACKET), 0), start, step)["text"]
+    may_be_deep = (F.octet_length(line) > 2 * _DEEPEST_READ) & (F.regexp_count(line, F.lit(r"[\[{]")) > _DEEPEST_READ)
+    return F.when(~may_be_deep, line).when(sole_object(parse_framed(line, {})).isNotNull(), emptied)
+
+
 def once(value: Column) -> Column:
     """Select a costly value so that filters on it are not pushed down, each with a copy of it."""
     return F.explode(F.array(value))

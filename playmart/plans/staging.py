@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.merge import absent_rows
 from playmart.schemas import FEED_REJECTS, STAGING_TABLES
 from playmart.sources.feeds import Feed, number_lines, with_read_order
 from playmart.sources.mapping import ACCEPTED, BLANK, REJECTED
@@ -54,8 +55,11 @@ class Arrival:
         return sum(self.counts.get((feed.name, load, verdict), 0) for load in loads)
 
     def error_table(self) -> Table:
-        """A draft of the error table with the rejected lines appended."""
-        return self.warehouse.table(FEED_REJECTS).attach(*self.rejects.parts)
+        """A draft of the error table with the rejected lines added that it lacks, so a retry lists none twice."""
+        errors = self.warehouse.table(FEED_REJECTS)
+        if errors.parts and self.rejects.parts:
+            return errors.append(absent_rows(self.rejects.read(), errors.read(), FEED_REJECTS.key))
+        return errors.attach(*self.rejects.parts)
 
     def staged(self, feed: Feed, load_no: int | None = None) -> Table:
         """A draft of the feed's staging table with the accepted lines appended."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.json_values import once, parse_framed, sole_object
+from playmart.functions.json_values import once, parse_framed, sole_object, within_reach
 from playmart.operators.frames import stacked
 from playmart.operators.skew import lookup_join
 from playmart.schemas import BIGINT, INT, TEXT, columns
@@ -30,7 +30,7 @@ def load_by_nested_paths(spark: SparkSession, location: str, mapping_file: str |
 def feed_key_drift(spark: SparkSession, location: str) -> DataFrame:
     """The top-level JSON keys of each delivery, so that new or misspelled ones get noticed."""
     labelled = (feed.archived_lines(spark, location).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-    framed = stacked(labelled).withColumn("framed", once(parse_framed(F.col("line"))))
+    framed = stacked(labelled).withColumn("framed", once(parse_framed(within_reach(F.col("line")))))
     # Every object also gives one null entry, which counts the objects in the same pass.
     entries = F.array_append(F.map_entries(sole_object(F.col("framed"))), None)
     counts = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -15,9 +16,18 @@ from playmart.operators.sizing import spread
 from playmart.schemas import LOG_LINES, SONG_LINES, STG_EVENTS, STG_SONGS, TableSpec
 from playmart.settings import Settings, SettingsError
 from playmart.sources.mapping import PathMapping, parse_lines
-from playmart.sources.storage import Folder
+from playmart.sources.storage import Folder, scratch_folder
 from playmart.sources.warehouse import read_table
 
+# A file below such a folder belongs to that delivery.
+_DELIVERY_FOLDER = r"(?:^|/)load_no=(-?[0-9]+)/"
+_HIDDEN = re.compile(r"/(?:_[^/=]*|\.[^/]*)$")
+_NO_DATA = re.compile(
+    r"(?:^|/)(?:_SUCCESS|_temporary|_spark_metadata|\.DS_Store|[^/]*\.(?:crc|tmp|_COPYING_)"
+    r"|(?:_metadata|_common_metadata|_started_|_committed_|\.spark-staging-)[^/]*)(?:/|$)"
+)
+_VISIBLE = "v"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -56,17 +66,42 @@ def read_feeds(
     settings: Settings,
     feeds: Iterable[Feed] = FEEDS,
     reader: DataStreamReader | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
-    """The parsed lines in the configured folders of the feeds; a stream of them if a `reader` is given."""
-    parsed = []
+    """The parsed lines in the configured folders of the feeds; a stream of them if a `reader` is given.
+
+    Files with hidden names are read from the folder `copies`. A stream needs one that outlasts a restart.
+    """
+    parsed, copies = [], copies or scratch_folder(spark, "hidden")
     for feed in feeds:
         mapping = None
         if feed is LOG_FEED and settings.log_mapping:
             mapping = PathMapping.from_file(spark, feed.mapped_columns, settings.log_mapping)
-        parsed.append(feed.parse(_file_lines(reader or spark.read, _feed_folder(spark, settings, feed)), mapping))
+        lines = _file_lines(reader or spark.read, _feed_folder(spark, settings, feed))
+        copied = copy_hidden_files(spark, settings, feed, copies)
+        if reader or copied.glob("*"):
+            given_path = F.regexp_replace("file_path", f"(^|/){_VISIBLE}", "$1")
+            lines = lines.union(_file_lines(reader or spark.read, copied).withColumn("file_path", given_path))
+        load_no = F.regexp_extract("file_path", _DELIVERY_FOLDER, 1).try_cast("int")
+        parsed.append(feed.parse(lines.withColumn("load_no", load_no), mapping))
     return stacked(parsed)
 
 
+def copy_hidden_files(spark: SparkSession, settings: Settings, feed: Feed, copies: str) -> Folder:
+    """Copy a feed's files that Spark would pass over to visible names below `copies`, unless they are there.
+
+    Spark reads nothing whose name, or whose folder's name, begins with `_` or `.`. Of those, only checksums and
+    the markers and unfinished work of other writers are no part of a feed.
+    """
+    folder, copied = _feed_folder(spark, settings, feed), Folder(spark, f"{copies}/{feed.name}").create()
+    hidden = (uri for uri in folder.find("[_.]*") if _HIDDEN.search(uri) and not _NO_DATA.search(folder.relative(uri)))
+    for path in {folder.relative(file) for uri in hidden for file in folder.file_sizes(uri)}:
+        visible = "/".join(_VISIBLE + name for name in path.split("/"))
+        if not _NO_DATA.search(path) and not copied.exists(visible):
+            folder.copy_file(path, copied, visible)
+    return copied
+
+
 def read_archived_feeds(spark: SparkSession, location: str) -> DataFrame:
     """The parsed lines of both feeds' archive tables."""
     return stacked(feed.parse(feed.archived_lines(spark, location)) for feed in FEEDS)
@@ -83,17 +118,16 @@ def _feed_folder(spark: SparkSession, settings: Settings, feed: Feed) -> Folder:
 
 
 def _file_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    """The lines of all files below a folder. A file below `load_no=<n>/` belongs to that delivery."""
+    """The lines of all files below a folder."""
     text = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder.uri)
     uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # Streams spell `file:/x` as `file:///x`.
     path = F.substring(F.replace(uri, F.lit(":///"), F.lit(":/")), len(folder.uri) + 2, 2**30)
-    placed = text.select(
+    return text.select(
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-    return placed.withColumn("load_no", F.regexp_extract("file_path", r"(?:^|/)load_no=(-?[0-9]+)/", 1).try_cast("int"))
 
 
 def with_read_order(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import resources
 
@@ -11,14 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.functions.json_values import is_blank, once, parse_framed, quote_numbers, sole_object, typed_value
+from playmart.functions.json_values import (
+    is_blank,
+    once,
+    parse_framed,
+    parse_leniently,
+    quote_numbers,
+    sole_object,
+    typed_value,
+    within_reach,
+)
 from playmart.schemas import MAX_CHARACTERS, TEXT
 from playmart.sources.storage import Folder
 
 ACCEPTED, BLANK, REJECTED = "accepted", "blank", "rejected"
 
 _KEY_STEP = r"""\.([^.\[\]*]+)|\['([^'?]+)'\]|\["([^"?]+)"\]"""
-_FIRST_STEP = re.compile(rf"\$(?:{_KEY_STEP})")
+_NEXT_KEY = re.compile(_KEY_STEP)
+_INDEX_STEP = re.compile(r"\[([0-9]{1,9})\]")
 _ANY_PATH = re.compile(rf"\$(?:{_KEY_STEP})(?:{_KEY_STEP}|\[[0-9]+\])*")
 
 
@@ -39,7 +50,7 @@ class PathMapping:
     @property
     def top_level_keys(self) -> list[str]:
         """The keys that the paths start with."""
-        return list(dict.fromkeys(_first_step(path)[0] for path in self.paths))
+        return list(dict.fromkeys(_leading_keys(path)[0][0] for path in self.paths))
 
     @classmethod
     def by_name(cls, schema: T.StructType) -> PathMapping:
@@ -93,29 +104,47 @@ def parse_lines(lines: DataFrame, mapping: PathMapping) -> DataFrame:
 def _with_texts(lines: DataFrame, mapping: PathMapping) -> DataFrame:
     """Add `_is_object`, and the text at each path as `_text_<column>`.
 
-    One streaming parse skips all values that no path leads into. A value that a path reaches further into
-    becomes a variant, which cannot hold a repeated key; such a line does not count as an object.
+    One streaming parse checks the line and reads its top-level values, and each path that reaches deeper
+    takes one more. They skip all values that no path leads into, so those cannot spoil a line.
     """
-    steps = [_first_step(path) for path in mapping.paths]
-    kinds = {key: TEXT for key, _ in steps} | {key: T.VariantType() for key, onward in steps if onward}
-    parsed = lines.withColumn("_framed", once(parse_framed(quote_numbers(F.col("line")), kinds)))
+    steps = {name: _leading_keys(path) for name, path in zip(mapping.schema.fieldNames(), mapping.paths)}
+    flat = {name: keys[0] for name, (keys, onward) in steps.items() if len(keys) == 1 and not onward}
+    kinds, line = dict.fromkeys(flat.values(), TEXT), quote_numbers(F.col("line"))
+    parsed = lines.withColumn("_framed", once(parse_framed(line, kinds)))
 
     # Fields go by position from here on: keys that differ only in case would be one name to Spark.
-    numbered = T.StructType([T.StructField(f"_{place}", kind) for place, kind in enumerate([*kinds.values(), TEXT])])
+    numbered = T.StructType([T.StructField(f"_{place}", TEXT) for place in range(len(kinds) + 1)])
     parsed = parsed.withColumn("_record", sole_object(F.col("_framed")).cast(numbered))
-
-    def text_at(key: str, onward: str) -> Column:
-        value = F.col(f"_record._{list(kinds).index(key)}")
-        return value if kinds[key] == TEXT else F.try_variant_get(value, f"${onward}", "string")
-
-    texts = [text_at(*step).alias(f"_text_{field.name}") for field, step in zip(mapping.schema, steps)]
-    return parsed.select(*lines.columns, F.col("_record").isNotNull().alias("_is_object"), *texts)
-
-
-def _first_step(path: str) -> tuple[str, str]:
-    """The top-level key that a path starts with, and the steps after it."""
-    match = _FIRST_STEP.match(path)
-    return match[match.lastindex], path[match.end() :]
+    texts = {name: F.col(f"_record._{list(kinds).index(key)}") for name, key in flat.items()}
+    if nested := {name: step for name, step in steps.items() if name not in flat}:
+        parsed = parsed.withColumn("_line", once(quote_numbers(within_reach(F.col("line")))))
+        values = [_nested_text(F.col("_line"), *step).alias(name) for name, step in nested.items()]
+        parsed = parsed.withColumn("_nested", once(F.struct(*values)))
+        texts |= {name: F.col("_nested")[name] for name in nested}
+    named = [text.alias(f"_text_{name}") for name, text in texts.items()]
+    return parsed.select(*lines.columns, F.col("_record").isNotNull().alias("_is_object"), *named)
+
+
+def _nested_text(line: Column, keys: Sequence[str], onward: str) -> Column:
+    """The text at a path, by a schema of only its keys. Past an array, the rest of it goes through a variant."""
+    index = _INDEX_STEP.fullmatch(onward)
+    schema = T.ArrayType(TEXT) if index else T.VariantType() if onward else TEXT
+    for key in reversed(keys):
+        schema = T.StructType().add(key, schema)
+    value = parse_leniently(line, schema)
+    for key in keys:
+        value = value[key]
+    if index:
+        return F.get(value, int(index[1]))
+    return F.try_variant_get(value, f"${onward}", "string") if onward else value
+
+
+def _leading_keys(path: str) -> tuple[list[str], str]:
+    """The keys that a path starts with, and its steps from the first index on."""
+    keys, onward = [], path.removeprefix("$")
+    while step := _NEXT_KEY.match(onward):
+        keys, onward = [*keys, step[step.lastindex]], onward[step.end() :]
+    return keys, onward
 
 
 def _misfit(field: T.StructField) -> Column | None:

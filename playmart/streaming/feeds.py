@@ -12,7 +12,7 @@ from playmart.plans.loads import star_loads
 from playmart.plans.staging import Arrival, receive
 from playmart.schemas import FEED_REJECTS, STG_EVENTS
 from playmart.settings import Settings, SettingsError
-from playmart.sources.feeds import FEEDS, read_feeds
+from playmart.sources.feeds import FEEDS, copy_hidden_files, read_feeds
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Batch, Inflow, follow, stream_reader
 
@@ -28,25 +28,30 @@ def follow_feeds(
 
     Files must appear whole. A delivery is merged as one if its files are all there when a batch starts
     and `files_per_batch` does not split it. Bad lines and rows are always set aside, since a strict
-    stream would fail on the same batch at every restart.
+    stream would fail on the same batch at every restart. A file with a hidden name that arrives while the
+    stream runs is noticed with the next batch or start.
     """
     if settings.strict:
         raise SettingsError("a stream cannot load strictly")
     warehouse = Warehouse(spark, settings.warehouse).create_all()
+    copies = warehouse.root.resolve("deliveries/hidden")
 
     def handle(batch: Batch, parsed: DataFrame) -> None:
         errors = warehouse.create(FEED_REJECTS)
         # A replay must number unnumbered files as the first attempt did.
         arrival = receive(warehouse, parsed, errors.notes["default_load"] if batch.is_in(errors) else None)
-        batch.apply(errors, lambda _: arrival.error_table().note("default_load", arrival.default_load))
+        batch.apply(errors.note("default_load", arrival.default_load), lambda old: old.attach(*arrival.rejects.parts))
         for load_no in arrival.loads:
             if replace(batch, step=load_no + 1).is_in(warehouse.table(STG_EVENTS)):
                 continue
             _stage_delivery(arrival, replace(batch, step=load_no))
             if merge:
                 star.merge(warehouse, star_loads(settings.keep_user_names))
+        if every:
+            for feed in FEEDS:
+                copy_hidden_files(spark, settings, feed, copies)
 
-    lines = read_feeds(spark, settings, reader=stream_reader(spark, files_per_batch))
+    lines = read_feeds(spark, settings, reader=stream_reader(spark, files_per_batch), copies=copies)
     return follow("feeds", warehouse.table(STG_EVENTS), [Inflow(lines)], handle, every)
 
 

@@ -12,6 +12,7 @@ from playmart.sources.mapping import PathMapping, parse_lines
 from tests.support.rows import frame
 
 FLAT = PathMapping.by_name(columns(text=TEXT, gender=TEXT, small=INT, large=BIGINT, whole=WHOLE_NUMBER))
+DEEP = '[{"k": ' * 550 + '"]}"' + "}]" * 550
 
 
 def read(spark, lines, mapping=FLAT):
@@ -78,6 +79,16 @@ def test_a_line_of_megabytes_is_read_whole(spark):
     assert list(read(spark, [line, line[:-30]]).values()) == [{"text": text, "whole": 1}, "not_an_object"]
 
 
+def test_unmapped_values_of_any_depth_and_length_do_not_matter(spark):
+    lines = [f'{{"other": {value}, "small": 1}}' for value in (DEEP, "9" * 1200, DEEP.replace('"]}"', "x"), DEEP[:-1])]
+    assert list(read(spark, lines).values()) == [{"small": 1}, {"small": 1}, "not_an_object", "not_an_object"]
+
+
+def test_a_path_may_go_on_behind_an_index(spark):
+    line = '{"a": [0, {"b": ["x", "y"]}]}'
+    assert read(spark, [line], PathMapping(columns(last=TEXT), ("$.a[1].b[1]",))) == {line: {"last": "y"}}
+
+
 def test_mutated_lines_agree_with_a_plain_python_reader(spark):
     rng = random.Random(0)
     whole = '{"text": "a\\"b: 1,", "gender":"F", "small": 12, "large":"-34", "whole": 5.75e1, "x": [1.5, {"y": -2}]}'
@@ -123,7 +134,9 @@ def test_nested_paths_give_null_where_a_step_has_another_shape(spark):
         '{"ctx": {"tests": ["null"]}}': {"first": "null"},
         '{"ctx": {"device": {"build": "beta"}}}': "build",
         '{"other": {"k": 1, "k": 2}, "ctx": {"tests": ["a"]}}': {"first": "a"},
-        '{"ctx": {"tests": ["a"], "tests": ["b"]}}': "not_an_object",
+        '{"ctx": {"other": {"k": 1, "k": 2}, "device": {"k": 1, "k": 2, "build": 7}}}': {"build": 7},
+        '{"ctx": {"tests": ["a", {"k": 1, "k": 2}]}}': {"first": "a"},
+        f'{{"ctx": {{"other": {DEEP}, "tests": ["a", {DEEP}, {"9" * 1200}]}}}}': {"first": "a"},
         '{"ctx": null}': {},
         '{"ctx": ""}': {},
     }

@@ -80,3 +80,20 @@ def test_strict_staging_stops_at_the_feed_with_a_bad_line(spark, warehouse, sett
     with pytest.raises(RejectedLineError, match=f"{feed} feed: line 2 of bad.json"):
         runs.stage(spark, replace(settings, strict=True))
     assert (warehouse.read(STG_EVENTS).count(), warehouse.read(STG_SONGS).count()) == staged
+
+
+def test_a_strict_retry_lists_no_reject_twice(spark, warehouse, settings, tmp_path):
+    for lines in (["cut o"], ["cut o"], ["cut o", "cut o"]):
+        write_lines(tmp_path / "songs/bad.json", *lines)
+        with pytest.raises(RejectedLineError):
+            runs.stage(spark, replace(settings, strict=True))
+    assert bag(warehouse.read(FEED_REJECTS), "line_no") == bag([(1,), (2,)])
+
+
+def test_files_with_hidden_names_are_staged_but_markers_are_not(spark, warehouse, settings, tmp_path):
+    files = {"a.json": 1, "_late.json": 1, "_retry/.deep/b [1].json": 1, "_a=b/c.json": 1, "load_no=7/.d.json": 7}
+    for name in (*files, "_SUCCESS", ".gone.json.crc", "_temporary/0/e.json", "_retry/_SUCCESS", "f.json._COPYING_"):
+        write_lines(tmp_path / "log" / name, log_line(), "cut o")
+    runs.stage(spark, settings)
+    assert bag(warehouse.table(STG_EVENTS).read("file_path"), "file_path", "load_no") == bag(files.items())
+    assert bag(warehouse.read(FEED_REJECTS), "file_path", "line_no") == bag((name, 2) for name in files)

@@ -1,37 +1,49 @@
 """Streams end with the same tables wherever their batches end and however often they stop."""
 
 import random
-from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from playmart import Settings, Warehouse
-from playmart.plans import repairs
-from playmart.schemas import DIM_SONGS, DIM_TIME, FACT_SONGPLAYS, FEED_REJECTS, STAR_TABLES, STG_EVENTS, STG_SONGS
-from playmart.sources.table import Table
-from playmart.streaming import activity, late_matches, sql
+from playmart.cli import QUERIES
+from playmart.plans import repairs, small_files
+from playmart.schemas import (
+    DIM_SONGS,
+    DIM_TIME,
+    FACT_SONGPLAYS,
+    FEED_REJECTS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    STG_EVENTS,
+    STG_SONGS,
+    WAREHOUSE_TABLES,
+)
+from playmart.streaming import activity, sql
 from playmart.streaming.batches import Inflow
 from playmart.streaming.jobs import start_stream
+from playmart.streaming.tables import (
+    CURRENT_USERS,
+    HELD_PLAYS,
+    HELD_SONGS,
+    HOURLY_ACTIVITY,
+    LATE_MATCHES,
+    LISTENING_SESSIONS,
+)
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_agrees, bag
+from tests.support.faults import crash_after_commit_to, unreadable
 from tests.support.rows import append, event, log_line, record, song_line, ts, write_lines, write_rows
 
 
-@contextmanager
-def crash_after_commit_to(spec):
-    """Expect the stream to die just after its next commit of rows to a table."""
-    commit = Table.commit
-
-    def commit_and_crash(table):
-        committed = commit(table)
-        if table.spec is spec and table.parts:
-            raise RuntimeError("crash made up for the test")
-        return committed
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        patch.setattr(Table, "commit", commit_and_crash)
-        yield
+@pytest.fixture(scope="module")
+def partitioned(spark, awkward, tmp_path_factory):
+    """The awkward tables, with staging in one folder per delivery."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    for spec in WAREHOUSE_TABLES:
+        writer = Warehouse(spark, awkward).read(spec).write.partitionBy(["load_no"] * (spec in STAGING_TABLES))
+        writer.parquet(f"{folder}/{spec.name}.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize(
@@ -40,10 +52,10 @@ def crash_after_commit_to(spec):
         ("catalog", DIM_SONGS, sql.STREAM_SONG_DIMENSION),
         ("time", DIM_TIME, sql.STREAM_TIME_DIMENSION),
         ("plays", FACT_SONGPLAYS, sql.STREAM_SONGPLAYS),
-        ("late_matches", late_matches.LATE_MATCHES, sql.STREAM_LATE_SONG_MATCHES),
-        ("current_users", activity.CURRENT_USERS, sql.STREAM_CURRENT_USERS),
-        ("hourly_activity", activity.HOURLY_ACTIVITY, sql.STREAM_HOURLY_ACTIVITY),
-        ("listening_sessions", activity.LISTENING_SESSIONS, sql.STREAM_LISTENING_SESSIONS),
+        ("late_matches", LATE_MATCHES, sql.STREAM_LATE_SONG_MATCHES),
+        ("current_users", CURRENT_USERS, sql.STREAM_CURRENT_USERS),
+        ("hourly_activity", HOURLY_ACTIVITY, sql.STREAM_HOURLY_ACTIVITY),
+        ("listening_sessions", LISTENING_SESSIONS, sql.STREAM_LISTENING_SESSIONS),
     ],
     ids=["catalog", "time", "plays", "late_matches", "current_users", "hourly_activity", "listening_sessions"],
 )
@@ -78,7 +90,7 @@ def test_a_late_play_in_a_later_batch_joins_two_sessions(spark, warehouse, tmp_p
     query = activity.follow_listening_sessions(warehouse, events)
     query.awaitTermination()
     assert query.lastProgress.batchId == 3
-    assert bag(warehouse.read(activity.LISTENING_SESSIONS), "plays") == bag([(3,), (1,)])
+    assert bag(warehouse.read(LISTENING_SESSIONS), "plays") == bag([(3,), (1,)])
 
 
 def test_compacting_staging_does_not_feed_its_rows_to_a_stream_again(spark, warehouse, settings):
@@ -89,14 +101,14 @@ def test_compacting_staging_does_not_feed_its_rows_to_a_stream_again(spark, ware
     append(warehouse, STG_EVENTS, [event(userid=2)])
     query.processAllAvailable()
     query.stop()
-    assert bag(warehouse.read(activity.HOURLY_ACTIVITY), "requests", "active_users") == {(3, 2): 1}
+    assert bag(warehouse.read(HOURLY_ACTIVITY), "requests", "active_users") == {(3, 2): 1}
 
 
 def test_a_new_stream_starts_from_staging_as_it_is_now(spark, warehouse, settings):
     append(warehouse, STG_EVENTS, [event(), event()])
     repairs.compact_events(warehouse)
     start_stream(spark, settings, "hourly_activity").awaitTermination()
-    assert bag(warehouse.read(activity.HOURLY_ACTIVITY), "requests") == {(1,): 1}
+    assert bag(warehouse.read(HOURLY_ACTIVITY), "requests") == {(1,): 1}
 
 
 @pytest.mark.parametrize("crash_at", [FEED_REJECTS, STG_EVENTS, DIM_SONGS], ids=lambda spec: spec.name)
@@ -122,3 +134,50 @@ def test_a_reset_makes_the_feed_stream_start_over(spark, warehouse, settings, tm
         warehouse.reset()
         start_stream(spark, settings, "stage").awaitTermination()
         assert warehouse.read(STG_EVENTS).count() == 1
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_staging_may_lie_in_one_folder_per_delivery(spark, awkward, partitioned, name):
+    assert_agrees(QUERIES[name](spark, partitioned), awkward, getattr(sql, name.upper()))
+
+
+@pytest.mark.parametrize("spec", [CURRENT_USERS, LISTENING_SESSIONS], ids=lambda spec: spec.name)
+def test_a_batch_neither_reads_nor_rewrites_history(spark, warehouse, settings, spec):
+    append(warehouse, STG_EVENTS, [event(userid=user) for user in range(50)])
+    start_stream(spark, settings, spec.name).awaitTermination()
+    history = warehouse.table(spec)
+    append(warehouse, STG_EVENTS, [event(ts=ts(minutes=5), level="paid")])
+    with unreadable(*history.parts):
+        start_stream(spark, settings, spec.name).awaitTermination()
+    updated = warehouse.table(spec)
+    assert updated.extends(history) and updated.since(history).read().count() == 1
+    rows = bag(updated.read())
+    assert len(rows) == 50 and len(rows - bag(history.read())) == 1
+
+    (combined,) = small_files.combine_files(warehouse, spec.name)
+    assert len(small_files.data_files(combined)) == 1 and bag(combined.read()) == rows
+
+
+def test_a_late_song_opens_only_the_held_plays_of_its_title(spark, warehouse, settings, at_scale):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.iterdir())
+    for title in ("Other", "Tide"):
+        append(warehouse, STG_EVENTS, [event(song_title=title)])
+        append(warehouse, STG_SONGS, [record(song_id="S0", title="Unplayed")] * (title == "Tide"))
+        start_stream(spark, settings, "late_matches").awaitTermination()
+    (unrelated_plays, _), (unrelated_songs,) = (warehouse.table(spec).parts for spec in (HELD_PLAYS, HELD_SONGS))
+
+    append(warehouse, STG_SONGS, [record(load_no=3)])
+    append(warehouse, STG_EVENTS, [event(userid=2, load_no=3)])
+    with unreadable(unrelated_plays, unrelated_songs):
+        start_stream(spark, settings, "late_matches").awaitTermination()
+    assert bag(warehouse.read(LATE_MATCHES), "user_id", "loads_waited") == bag([(1, 2), (2, 0)])
+    assert set(scratch.iterdir()) == scratch_before
+
+
+def test_a_hidden_feed_file_is_streamed_once(spark, warehouse, settings, tmp_path):
+    for name in ("_late.json", "a.json", "_retry/b.json"):
+        write_lines(tmp_path / "log" / name, log_line())
+        start_stream(spark, settings, "stage").awaitTermination()
+    staged = warehouse.table(STG_EVENTS).read("file_path")
+    assert bag(staged, "file_path") == bag([("_late.json",), ("a.json",), ("_retry/b.json",)])
