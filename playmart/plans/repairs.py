@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import day_of
 from playmart.functions.epoch import may_fall_on
+from playmart.operators.frames import stacked
 from playmart.operators.merge import absent_rows, replace_by_key
 from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
@@ -24,6 +25,7 @@ from playmart.schemas import (
     STG_EVENTS,
     STG_SONGS,
 )
+from playmart.sources.storage import materialize
 from playmart.sources.table import Table
 from playmart.sources.updates import delete_days
 from playmart.sources.warehouse import Warehouse
@@ -71,15 +73,21 @@ def rebuild_days(warehouse: Warehouse, first_day: date, last_day: date) -> Table
 def correct_songs(warehouse: Warehouse) -> Table:
     """Apply the corrections that merges discard: a known song takes the rows of its latest staged delivery.
 
-    That delivery is stored as the audit column `added_in`. Unknown songs are left to the merge, and facts
-    stay as they are. The next merge matches staged events against the corrected titles.
+    Where that changes a song's rows, the delivery is stored as the audit column `corrected_in`. Unknown songs are
+    left to the merge, and facts stay as they are. The next merge matches staged events against the corrected titles.
     """
     table, key = warehouse.table(DIM_SONGS), DIM_SONGS.key
-    known = lookup_join(warehouse.read(STG_SONGS), table.read(), key, "left_semi")
-    variants = measured(derive.song_rows(known.withColumnRenamed("load_no", "added_in"), "added_in"))
-    latest = variants.groupBy(*key).agg(F.max("added_in").alias("added_in"))
-    corrected = lookup_join(variants, latest, [*key, "added_in"], "left_semi")
-    return table.overwrite(replace_by_key(table.read("added_in"), corrected, key)).commit()
+    stored = table.read(*DIM_SONGS.audit.names)
+    known = lookup_join(warehouse.read(STG_SONGS), stored, key, "left_semi")
+    variants = measured(derive.song_rows(known.withColumnRenamed("load_no", "corrected_in"), "corrected_in"))
+    last = variants.groupBy(*key).agg(F.max("corrected_in").alias("corrected_in"))
+    latest = materialize(lookup_join(variants, last, last.columns, "left_semi"))
+
+    sides = stacked([latest.withColumn("staged", F.lit(True)), stored.withColumn("staged", F.lit(False))])
+    rows = sides.groupBy(DIM_SONGS.columns).agg(F.expr("any(staged) AS staged"), F.expr("any(NOT staged) AS stored"))
+    changed = rows.groupBy(*key).agg(F.expr("any(staged) AND any(staged != stored) AS differs")).where("differs")
+    corrected = materialize(lookup_join(latest, changed, key, "left_semi").to(stored.schema))
+    return table if corrected.isEmpty() else table.overwrite(replace_by_key(stored, corrected, key)).commit()
 
 
 def add_missing_members(warehouse: Warehouse) -> list[Table]:

@@ -2,30 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.epoch import date_of, timed
-from playmart.operators.sizing import measured
+from playmart.functions.epoch import date_of, has_valid_ts, timed, with_millis
+from playmart.operators.merge import absent_rows
+from playmart.operators.sequence import with_total_before
+from playmart.operators.skew import lookup_join
 from playmart.schemas import STG_EVENTS
+from playmart.sources.storage import materialize
 from playmart.sources.warehouse import read_table
 
+_NUMBERS_PER_STRETCH = 1 << 16
 _WEEKS_COMPARED = 4
+_LONGEST_OUTAGE_DAYS = 365
 
 
 def lost_requests(spark: SparkSession, location: str) -> DataFrame:
     """By the day on which sessions began, the requests that their numbering shows to be missing from staging.
 
-    The app numbers the requests of a session from 0, so each number skipped below the highest one is a loss.
+    The app numbers the requests of a session from 0, so each number skipped below a user's highest one is a loss.
+    A number is seen if any staged row of that session id has it, for that user or for none, as before a login.
+    A session id that no user has is a visitor's session. The date is null if no row of the session has a valid time.
     """
+    numbers = materialize(
+        with_millis(read_table(spark, location, STG_EVENTS))
+        .where("sessionid IS NOT NULL AND iteminsession >= 0")
+        .groupBy("sessionid", "userid", F.col("iteminsession").cast("bigint").alias("number"))
+        .agg(F.min(F.when(has_valid_ts(), F.col("millis"))).alias("millis"))
+    )
+    shared = numbers.groupBy("sessionid", "number").agg(F.count_if(F.col("userid").isNull()).alias("anonymous"))
+    stretch = F.floor(F.col("number") / _NUMBERS_PER_STRETCH)
+    shared = with_total_before(shared, "anonymous_before", F.col("anonymous"), "sessionid", ["number"], stretch)
+    of_users, of_visitors = numbers.where("userid IS NOT NULL"), numbers.where("userid IS NULL")
+    own = of_users.union(absent_rows(of_visitors, of_users, ["sessionid"]))
     sessions = (
-        timed(read_table(spark, location, STG_EVENTS), "userid", "sessionid")
-        .where("iteminsession >= 0")
+        lookup_join(own, shared, ["sessionid", "number"], origin=numbers)
         .groupBy("userid", "sessionid")
         .agg(
             date_of(F.min("millis")).alias("session_date"),
-            F.count_distinct("iteminsession").alias("seen"),
-            (F.max("iteminsession").cast("bigint") + 1).alias("made"),
+            F.expr("count_if(anonymous = 0) + max(anonymous_before + anonymous)").alias("seen"),
+            (F.max("number") + 1).alias("made"),
         )
     )
     lost = F.col("made") - F.col("seen")
@@ -42,20 +59,29 @@ def daily_volume_alerts(spark: SparkSession, location: str, factor: float = 1.5)
     """Each day's requests against the median of the same weekday in the four weeks before.
 
     `alert` is 'low' or 'high' where they differ by more than a `factor`, as after a lost or a repeated file.
-    Days without any request are listed too if they usually have some, up to the last day of the log.
+    The median is over those of the four days that the log covers, and null if it covers none. So neither the weeks
+    before it began nor an outage lower it. A day without any request is listed if it has a median, unless the log
+    has ended or pauses for over a year, as it does after stray times from 1970.
     """
     events = timed(read_table(spark, location, STG_EVENTS))
-    daily = measured(events.groupBy(date_of(F.col("millis")).alias("day")).count())
-    weeks = range(_WEEKS_COMPARED + 1)
-    today, *earlier = (F.sum(F.when(F.col("weeks_ago") == week, F.col("count")).otherwise(0)) for week in weeks)
-    in_order = F.sort_array(F.array(*earlier))
-    median = (in_order[(_WEEKS_COMPARED - 1) // 2] + in_order[_WEEKS_COMPARED // 2]) / 2
-    requests, usual = F.col("requests"), F.col("usual_requests")
-    alert = F.when(requests * factor < usual, "low").when((usual > 0) & (requests > usual * factor), "high")
+    # Event times have 13 digits at most, so these windows see fewer than 232,000 rows.
+    backward = Window.orderBy(F.desc("day"))
+    goes_on = F.datediff(F.lag("day").over(backward), "day") <= _LONGEST_OUTAGE_DAYS
+    daily = (
+        events.groupBy(date_of(F.col("millis")).alias("day"))
+        .count()
+        .withColumn("last_day", F.when(goes_on, None).otherwise(F.col("day")))
+        .withColumn("last_day", F.min("last_day").over(backward))
+    )
+    is_today, requests, usual = F.col("weeks_ago") == 0, F.col("requests"), F.col("usual_requests")
     return (
-        daily.withColumn("weeks_ago", F.explode(F.lit(list(weeks))))
-        .groupBy(F.date_add("day", 7 * F.col("weeks_ago")).alias("event_date"))
-        .agg(today.alias("requests"), median.alias("usual_requests"))
-        .where((requests + usual > 0) & (F.col("event_date") <= daily.agg(F.max("day")).scalar()))
-        .withColumn("alert", alert)
+        daily.withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(_WEEKS_COMPARED))))
+        .withColumn("event_date", F.date_add("day", 7 * F.col("weeks_ago")))
+        .where("event_date <= last_day")
+        .groupBy("event_date")
+        .agg(
+            F.sum(F.when(is_today, F.col("count")).otherwise(0)).alias("requests"),
+            F.median(F.when(~is_today, F.col("count"))).alias("usual_requests"),
+        )
+        .withColumn("alert", F.when(requests * factor < usual, "low").when(requests > usual * factor, "high"))
     )

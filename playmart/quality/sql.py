@@ -205,34 +205,35 @@ FEED_OVERLAP = f"""
 LOST_REQUESTS = f"""
     WITH {LOGGED},
     sessions AS (
-        SELECT min(moment)::DATE AS session_date, count(DISTINCT iteminsession) AS seen,
-               max(iteminsession)::BIGINT + 1 - seen AS lost
-        FROM logged WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND moment IS NOT NULL AND iteminsession >= 0
-        GROUP BY userid, sessionid
+        SELECT userid, sessionid, min(moment)::DATE AS session_date, max(iteminsession)::BIGINT + 1 AS made
+        FROM logged WHERE sessionid IS NOT NULL AND iteminsession >= 0 GROUP BY userid, sessionid
+        QUALIFY userid IS NOT NULL OR count(userid) OVER (PARTITION BY sessionid) = 0
+    ),
+    counted AS (
+        SELECT session_date, count(DISTINCT iteminsession) AS seen, made - seen AS lost
+        FROM sessions s JOIN logged e USING (sessionid)
+        WHERE (e.userid IS NULL OR e.userid = s.userid) AND iteminsession BETWEEN 0 AND made - 1
+        GROUP BY s.userid, sessionid, session_date, made
     )
     SELECT session_date, count(*) AS sessions, count(*) FILTER (lost > 0) AS sessions_with_gaps,
            sum(seen)::BIGINT AS requests_seen, sum(lost)::BIGINT AS requests_lost,
            requests_lost / (requests_seen + requests_lost) AS loss_rate
-    FROM sessions GROUP BY session_date
+    FROM counted GROUP BY session_date
 """
 
 DAILY_VOLUME_ALERTS = f"""
     WITH {LOGGED},
-    daily AS (SELECT moment::DATE AS event_date, count(*) AS requests FROM logged GROUP BY ALL),
-    calendar AS (
-        SELECT unnest(generate_series(min(event_date) - 28, max(event_date), INTERVAL 1 DAY))::DATE AS event_date
-        FROM daily
-    ),
+    daily AS (SELECT moment::DATE AS day, count(*) AS total FROM logged WHERE moment IS NOT NULL GROUP BY ALL),
+    pauses AS (SELECT day, lead(day) OVER (ORDER BY day) - day AS pause FROM daily),
+    calendar AS (SELECT day + unnest(range(if(pause <= 365, pause, 1)))::INT AS event_date FROM pauses),
     compared AS (
-        SELECT event_date, coalesce(daily.requests, 0) AS requests,
-               median(coalesce(daily.requests, 0)) OVER (
-                   PARTITION BY dayofweek(event_date) ORDER BY event_date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
-               ) AS usual_requests
-        FROM calendar LEFT JOIN daily USING (event_date)
+        SELECT event_date, coalesce((SELECT total FROM daily WHERE day = event_date), 0) AS requests,
+               (SELECT median(total) FROM daily WHERE event_date - day IN (7, 14, 21, 28)) AS usual_requests
+        FROM calendar
     )
     SELECT *, CASE WHEN requests * 1.5 < usual_requests THEN 'low'
-                   WHEN usual_requests > 0 AND requests > usual_requests * 1.5 THEN 'high' END AS alert
-    FROM compared WHERE requests + usual_requests > 0
+                   WHEN requests > usual_requests * 1.5 THEN 'high' END AS alert
+    FROM compared WHERE requests > 0 OR usual_requests IS NOT NULL
 """
 
 _USER_VALUES = ("first_name", "last_name", "gender", "level")

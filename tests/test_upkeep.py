@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import Warehouse
-from playmart.plans import aggregates, exports, layout, repairs, star
+from playmart.plans import aggregates, derive, exports, layout, repairs, star
 from playmart.quality.constraints import check_fact_references
 from playmart.reports.estimates import active_users_from
 from playmart.schemas import (
@@ -78,7 +78,7 @@ def test_the_layout_keeps_every_row_and_divides_them_by_their_keys(spark, sample
     for spec in STAR_TABLES:
         assert bag(clone.read(spec)) == bag(given.read(spec))
 
-    bucket = F.regexp_extract("file", "/bucket=([^/]+)/", 1)
+    bucket = F.regexp_extract("file", "_([0-9]+)[.]c000", 1)
     songs, artists = (with_file(clone.read(spec)).select("artist_id", bucket) for spec in (DIM_SONGS, DIM_ARTISTS))
     homes = set(bag(songs.union(artists)))
     assert len(dict(homes)) == len(homes) and len(set(dict(homes).values())) > 1
@@ -90,10 +90,17 @@ def test_the_layout_keeps_every_row_and_divides_them_by_their_keys(spark, sample
         assert len(files) > 1 and all(before[1] < after[0] for before, after in pairwise(files))
         assert max(file[2] for file in files) < 1.5 * min(file[2] for file in files)
 
-    artist_id = given.read(DIM_SONGS).dropna().first().artist_id
-    for source in (given, clone):
-        found = layout.read_artist(source.table(DIM_SONGS), artist_id)
-        assert bag(found) == bag(given.read(DIM_SONGS).where(F.col("artist_id") == artist_id))
+
+def test_songs_and_artists_stay_paired_without_a_shuffle_through_loads(spark, warehouse, at_scale):
+    for artists in (range(20), range(10, 40)):
+        append(warehouse, STG_SONGS, [record(song_id=f"S{artist}", artist_id=f"A{artist}") for artist in artists])
+        star.merge(warehouse)
+        if not artists[0]:
+            layout.apply_layout(warehouse)
+    songs, artists = warehouse.tables([DIM_SONGS, DIM_ARTISTS])
+    for paired in (layout.songs_with_artists(songs, artists), derive.playable_songs(songs.read(), artists.read())):
+        assert bag(paired, "song_id", "artist_id") == bag((f"S{artist}", f"A{artist}") for artist in range(40))
+        assert "Exchange" not in paired._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_second_export_replaces_the_month_folders_of_the_first(warehouse):
@@ -133,3 +140,14 @@ def test_daily_sketches_count_a_returning_user_once(warehouse):
     assert monthly() == monthly() == {(4, 3): 1}
     repairs.compact_events(warehouse)
     assert monthly() == {(3, 3): 1}
+
+
+def test_only_songs_whose_rows_change_are_marked_as_corrected(warehouse):
+    stored = [record(song_id=song_id) for song_id in ("same", "new year", "fewer", "unstaged")]
+    append(warehouse, DIM_SONGS, [*stored, record(song_id="fewer", year=None)])
+    latest = [record(song_id="same", load_no=3), record(song_id="new year", year=2000, load_no=2)]
+    append(warehouse, STG_SONGS, [*stored[:3], record(song_id="same", year=1), *latest, record(song_id="unknown")])
+    for _ in range(2):
+        assert bag(repairs.correct_songs(warehouse).read("corrected_in"), "song_id", "year", "corrected_in") == bag(
+            [("same", 1999, None), ("new year", 2000, 2), ("fewer", 1999, 1), ("unstaged", 1999, None)]
+        )
