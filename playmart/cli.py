@@ -14,10 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.learning import lapse, recommendations, segments, song_flow
 from playmart.operators.constraints import MissingValueError
-from playmart.plans import aggregates, audit, exports, layout, previews, repairs, replays, runs
+from playmart.plans import (
+    aggregates,
+    archiving,
+    audit,
+    erasure,
+    exports,
+    layout,
+    previews,
+    repairs,
+    replays,
+    retraction,
+    runs,
+    small_files,
+)
+from playmart.plans.known_tables import KNOWN_TABLES
 from playmart.plans.staging import RejectedLineError
 from playmart.quality import catalog, completeness, constraints, events, feeds, matching, users
-from playmart.reports import activity, estimates, listeners, music, sessions
+from playmart.reports import activity, capacity, estimates, listeners, music, sessions
 from playmart.session import build_session
 from playmart.settings import Settings, SettingsError
 from playmart.sources.table import ConcurrentChangeError, MissingTableError, Table
@@ -39,16 +53,16 @@ def _functions(first_parameters: Sequence[str], *modules: ModuleType) -> dict[st
 
 
 RUNS = _functions(["spark", "settings"], runs)
-UPKEEP = _functions(["warehouse"], repairs, layout, exports, aggregates)
+UPKEEP = _functions(["warehouse"], repairs, layout, exports, aggregates, archiving, erasure, retraction, small_files)
 QUERIES = _functions(
     ["spark", "location"],
-    *(activity, estimates, listeners, music, sessions),
+    *(activity, capacity, estimates, listeners, music, sessions),
     *(audit, catalog, completeness, constraints, events, feeds, matching, users),
     *(lapse, recommendations, segments, song_flow),
     *(previews, replays, stream_previews),
 )
 
-_PARSERS = {"int": int, "float": float, "date": date.fromisoformat, "str | None": str}
+_PARSERS = {"int": int, "float": float, "date": date.fromisoformat, "str": str, "str | None": str}
 _REFUSALS = (ConcurrentChangeError, MissingTableError, MissingValueError, RejectedLineError, SettingsError)
 
 
@@ -87,7 +101,7 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
             written = UPKEEP[options.name](warehouse, **options.parameters)
             return audit.row_counts(rows_after=[written] if isinstance(written, Table) else written)
         case "sql":
-            warehouse.register_views()
+            warehouse.register_views(KNOWN_TABLES)
             return spark.sql(options.statement)
         case "follow":
             start_stream(spark, settings, options.name, options.every).awaitTermination()

@@ -9,21 +9,24 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import day_of
 from playmart.operators.frames import stacked
-from playmart.plans import aggregates, exports, layout, loads, repairs, runs, star
+from playmart.plans import aggregates, archiving, erasure, exports, layout, loads, repairs, retraction, runs, star
 from playmart.plans.audit import row_counts, set_aside_counts
 from playmart.plans.staging import rejected_lines
 from playmart.schemas import (
     BIGINT,
+    DIM_ARTISTS,
     DIM_SONGS,
     DIM_TIME,
     DIM_USERS,
     FACT_SONGPLAYS,
     FEED_REJECTS,
+    STAGING_ARCHIVES,
     STAR_TABLES,
     STG_EVENTS,
     STG_SONGS,
@@ -128,9 +131,8 @@ def dedupe_songplays(spark: SparkSession, location: str) -> DataFrame:
 
 
 def apply_song_corrections(spark: SparkSession, location: str) -> DataFrame:
-    """The song dimension once each known song has its latest staged rows, which came with `corrected_in`."""
-    corrected = repairs.correct_songs(Warehouse(spark, location).clone([DIM_SONGS, STG_SONGS]))
-    return corrected.read("added_in").withColumnRenamed("added_in", "corrected_in")
+    """The song dimension once each known song has its latest staged rows; `corrected_in` marks the changed ones."""
+    return repairs.correct_songs(Warehouse(spark, location).clone([DIM_SONGS, STG_SONGS])).read("corrected_in")
 
 
 def backfill_missing_members(spark: SparkSession, location: str) -> DataFrame:
@@ -180,6 +182,61 @@ def _key_spread(table: Table) -> DataFrame:
     return figures.select(F.lit(table.spec.name).alias("table_name"), F.lit(key).cast(TEXT).alias("layout_key"), "*")
 
 
+def colocated_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Each song row with each row of its artist, once both are stored in like buckets and staged ones are added."""
+    clone = Warehouse(spark, location).clone([STG_SONGS, DIM_SONGS, DIM_ARTISTS])
+    layout.apply_layout(clone, specs=[DIM_SONGS, DIM_ARTISTS])
+    star.merge(clone, [loads.SONGS, loads.ARTISTS])
+    return layout.songs_with_artists(clone.table(DIM_SONGS), clone.table(DIM_ARTISTS))
+
+
+def retract_delivery(spark: SparkSession, location: str, load_no: int = 1) -> DataFrame:
+    """Each table's rows before and after a delivery is taken back, and how many of its rows stay, by reason."""
+    clone = Warehouse(spark, location).clone()
+    before = clone.tables()
+    kept = [
+        {"table_name": outcome.table.spec.name, "kept_shared": outcome.kept_shared, "kept_in_use": outcome.kept_in_use}
+        for outcome in retraction.retract(load_no, clone)
+    ]
+    counts = row_counts(rows_before=before, rows_after=clone.tables())
+    return counts.join(spark.createDataFrame(pa.Table.from_pylist(kept)), "table_name")
+
+
+def archive_settled_staging(spark: SparkSession, location: str) -> DataFrame:
+    """How many rows of each staged delivery go to the archive because the star holds them, and how many stay."""
+    clone = Warehouse(spark, location).clone()
+    archiving.archive_settled(clone)
+    rows = stacked(
+        clone.read(spec).selectExpr(f"'{staging.name}' AS table_name", "load_no", f"{spec is staging} AS kept")
+        for staging, archive in STAGING_ARCHIVES.items()
+        for spec in (staging, archive)
+    )
+    counts = F.count_if(~F.col("kept")).alias("rows_archived"), F.count_if("kept").alias("rows_kept")
+    return rows.groupBy("table_name", "load_no").agg(*counts)
+
+
+def erase_users(spark: SparkSession, location: str) -> DataFrame:
+    """The rows and users of the raw log, staging and the star, before and after closed accounts are erased."""
+    warehouse, successor = Warehouse(spark, location), Warehouse.scratch(spark)
+    erasure.erase(erasure.closed_accounts(warehouse.read(STG_EVENTS)), warehouse, successor, erasure.PERSONAL_TABLES)
+    return stacked(_erased_counts(warehouse.table(spec), successor.table(spec)) for spec in erasure.PERSONAL_TABLES)
+
+
+def _erased_counts(before: Table, after: Table) -> DataFrame:
+    rows = stacked(
+        erasure.with_owner(table.spec, table.read()).select("owner", F.lit(table is after).alias("is_after"))
+        for table in (before, after)
+    )
+    owners = rows.groupBy("owner").agg(F.expr("count_if(NOT is_after) AS had"), F.expr("count_if(is_after) AS has"))
+    return owners.selectExpr(
+        f"'{before.spec.name}' AS table_name",
+        "coalesce(sum(had), 0) AS rows_before",
+        "count_if(has < had) AS users_erased",
+        "coalesce(sum(has), 0) AS rows_after",
+        "count_if(has > 0 AND owner IS NOT NULL) AS users_after",
+    )
+
+
 def export_wide_plays(spark: SparkSession, location: str) -> DataFrame:
     """The flat table of plays with song, artist, user and calendar attributes, read from its month folders."""
     return exports.write_wide_plays(Warehouse(spark, location).clone(STAR_TABLES)).read()

@@ -1,6 +1,6 @@
 """What the batch jobs return, as DuckDB SQL over the warehouse's tables. New surrogate keys are left out."""
 
-from playmart.sources.sql import FEEDS, LOGGED, TIMED
+from playmart.sources.sql import FEEDS, LOGGED, TIMED, parsed_lines
 
 _SONG_ROW = "song_id, title, artist_id, year, duration"
 _ARTIST_ROW = """artist_id, artist_name, artist_location AS location, artist_latitude AS latitude,
@@ -283,10 +283,16 @@ USER_LEVEL_HISTORY = f"""
 """
 
 APPLY_SONG_CORRECTIONS = f"""
-    SELECT *, NULL::INT AS corrected_in FROM dim_songs ANTI JOIN stg_songs USING (song_id)
-    UNION ALL
-    SELECT DISTINCT {_SONG_ROW}, load_no FROM stg_songs SEMI JOIN dim_songs USING (song_id)
-    QUALIFY load_no = max(load_no) OVER (PARTITION BY song_id)
+    WITH latest AS (
+        SELECT DISTINCT {_SONG_ROW}, load_no FROM stg_songs SEMI JOIN dim_songs USING (song_id)
+        QUALIFY load_no = max(load_no) OVER (PARTITION BY song_id)
+    ),
+    changed AS (
+        (SELECT {_SONG_ROW} FROM latest EXCEPT FROM dim_songs)
+        UNION (FROM dim_songs SEMI JOIN latest USING (song_id) EXCEPT SELECT {_SONG_ROW} FROM latest)
+    )
+    SELECT *, NULL::INT AS corrected_in FROM dim_songs ANTI JOIN changed USING (song_id)
+    UNION ALL FROM latest SEMI JOIN changed USING (song_id)
 """
 
 BACKFILL_MISSING_MEMBERS = f"""
@@ -303,3 +309,87 @@ DAILY_SONG_PLAYS = f"""
            count(DISTINCT user_id) AS listeners
     FROM ({LOAD_SONGPLAYS}) GROUP BY ALL
 """
+
+COLOCATED_CATALOG = f"""
+    WITH {merged_star()}
+    SELECT song_id, title, year, duration, artist_id, artist_name, location, latitude, longitude
+    FROM after_dim_songs JOIN after_dim_artists USING (artist_id)
+"""
+
+_SUPPORTED = """
+    SELECT *, EXISTS (FROM {staging} e WHERE load_no = 1 AND {supports}) AS by_own,
+           EXISTS (FROM {staging} e WHERE load_no != 1 AND {supports}) AS by_other
+    FROM {table} t
+"""
+_SUPPORTED_FACTS = _SUPPORTED.format(
+    table="fact_songplays",
+    staging="logged",
+    supports="song_title IS NOT NULL AND second = start_time AND userid = user_id AND sessionid::VARCHAR = session_id",
+)
+_RETRACTED = """
+    SELECT '{table}' AS table_name, count(*) AS rows_before,
+           count(*) FILTER (NOT by_own OR by_other OR in_use) AS rows_after,
+           count(*) FILTER (by_own AND by_other) AS kept_shared, count(*) FILTER (in_use) AS kept_in_use
+    FROM ({rows})
+"""
+_UNSTAGED = "SELECT load_no = 1 AS by_own, false AS by_other, false AS in_use FROM {table}"
+
+
+def _retracted_dimension(table: str, key: str, staging: str, staged_row: str) -> str:
+    rows = f"(SELECT load_no, r::JSON AS staged FROM {staging}, LATERAL (SELECT {staged_row}) r)"
+    supported = _SUPPORTED.format(table=table, staging=rows, supports="staged = t::JSON")
+    in_use = f"bool_and(by_own AND NOT by_other) OVER (PARTITION BY {key}) AND {key} IN (SELECT {key} FROM remaining)"
+    return _RETRACTED.format(table=table, rows=f"SELECT *, {in_use} AS in_use FROM ({supported})")
+
+
+RETRACT_DELIVERY = f"""
+    WITH {LOGGED}, facts AS ({_SUPPORTED_FACTS}), remaining AS (FROM facts WHERE NOT by_own OR by_other)
+    {_RETRACTED.format(table="fact_songplays", rows="SELECT *, false AS in_use FROM facts")}
+    UNION ALL {_retracted_dimension("dim_songs", "song_id", "stg_songs", _SONG_ROW)}
+    UNION ALL {_retracted_dimension("dim_artists", "artist_id", "stg_songs", _ARTIST_ROW)}
+    UNION ALL {_retracted_dimension("dim_users", "user_id", "logged", _USER_ROW)}
+    UNION ALL {_retracted_dimension("dim_time", "start_time", "logged", TIME_ROW)}
+    UNION ALL {per_table(_RETRACTED.format(table="{table}", rows=_UNSTAGED), "stg_events", "stg_songs")}
+"""
+
+_ARCHIVED = """
+    SELECT '{table}' AS table_name, load_no, count(*) FILTER (settled) AS rows_archived,
+           count(*) FILTER (NOT settled) AS rows_kept
+    FROM judged_{table} GROUP BY load_no
+"""
+
+ARCHIVE_SETTLED_STAGING = f"""
+    WITH {merged_star()},
+    judged_stg_songs AS (
+        SELECT load_no, (song_id IS NULL OR song_id IN (SELECT song_id FROM dim_songs))
+                        AND (artist_id IS NULL OR artist_id IN (SELECT artist_id FROM dim_artists)) AS settled
+        FROM stg_songs
+    ),
+    whole_plays AS (
+        SELECT e.userid, e.second, e.song_title FROM logged e JOIN after_dim_songs s ON s.title = e.song_title
+        WHERE {COMPLETE} GROUP BY ALL HAVING NOT bool_or({NOT_A_FACT_YET})
+    ),
+    judged_stg_events AS (
+        SELECT load_no,
+               (e.userid IS NULL OR json_array(e.userid, first_name, last_name, gender, level)
+                                    IN (SELECT json_array(*COLUMNS(*)) FROM dim_users))
+               AND (e.second IS NULL OR e.second IN (SELECT start_time FROM dim_time))
+               AND (e.song_title IS NULL OR NOT ({COMPLETE}) OR w.userid IS NOT NULL) AS settled
+        FROM logged e LEFT JOIN whole_plays w USING (userid, second, song_title)
+    )
+    {per_table(_ARCHIVED, "stg_events", "stg_songs")}
+"""
+
+ERASE_USERS = f"""
+    WITH owned AS (
+        SELECT 'log_lines' AS table_name, owner FROM ({parsed_lines("log_lines", {"owner": ("$.userId", "BIGINT")})})
+        UNION ALL SELECT 'stg_events', userid FROM stg_events
+        UNION ALL SELECT 'dim_users', user_id FROM dim_users
+        UNION ALL SELECT 'fact_songplays', user_id FROM fact_songplays
+    ),
+    judged AS (SELECT *, EXISTS (FROM stg_events WHERE page = 'CloseAccount' AND userid = owner) AS goes FROM owned)
+    SELECT table_name, count(goes) AS rows_before, count(DISTINCT owner) FILTER (goes) AS users_erased,
+           count(*) FILTER (NOT goes) AS rows_after, count(DISTINCT owner) FILTER (NOT goes) AS users_after
+    FROM (SELECT unnest(['log_lines', 'stg_events', 'dim_users', 'fact_songplays']) AS table_name)
+    LEFT JOIN judged USING (table_name) GROUP BY table_name
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import day_of, month_of
@@ -77,49 +77,38 @@ def retention_cohorts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def user_listening_profile(spark: SparkSession, location: str) -> DataFrame:
-    """Each listener's volume, variety, active days, longest daily streak and favourite artist."""
-    plays = read_table(spark, location, FACT_SONGPLAYS)
-    songs = plays.groupBy("user_id").agg(F.count_distinct("song_id").alias("songs"))
-    artists = (
-        plays.groupBy("user_id", "artist_id")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("plays"),
-            F.count("*").alias("artists"),
-            F.min(F.struct(-F.col("count"), "artist_id"))["artist_id"].alias("top_artist_id"),
-            F.max("count").alias("top_artist_plays"),
-        )
+    """Each listener's volume, variety, active days, longest daily streak and favourite artist.
+
+    One scan counts a listener's plays by song, by artist and by day. Only the days, at most one per date, are listed.
+    """
+    plays = read_table(spark, location, FACT_SONGPLAYS).withColumn("day", day_of("start_time"))
+    aspects = ["song_id", "artist_id", "day"]
+    counted = plays.groupingSets([["user_id", aspect] for aspect in aspects], "user_id", *aspects).agg(
+        F.count("*").alias("plays"), F.min("start_time").alias("first_play"), F.max("start_time").alias("last_play")
     )
-    return (
-        artists.join(songs, "user_id")
-        .join(_active_days(plays), "user_id")
-        .select(
-            "user_id",
-            "plays",
-            "songs",
-            "artists",
-            "first_play",
-            "last_play",
-            "active_days",
-            "longest_streak",
-            "top_artist_id",
-            "top_artist_plays",
-        )
+    of_artist = F.when(F.isnotnull("artist_id"), F.col("plays"))
+    favourite = F.min(F.when(F.isnotnull("artist_id"), F.struct(-F.col("plays"), "artist_id")))
+    return counted.groupBy("user_id").agg(
+        F.sum(of_artist).alias("plays"),
+        F.count("song_id").alias("songs"),
+        F.count("artist_id").alias("artists"),
+        F.min("first_play").alias("first_play"),
+        F.max("last_play").alias("last_play"),
+        F.count("day").alias("active_days"),
+        _longest_streak(F.sort_array(F.collect_list("day"))).alias("longest_streak"),
+        favourite["artist_id"].alias("top_artist_id"),
+        F.max(of_artist).alias("top_artist_plays"),
     )
 
 
-def _active_days(plays: DataFrame) -> DataFrame:
-    span = F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play")
-    days = plays.groupBy("user_id", day_of("start_time").alias("day")).agg(
-        F.min("start_time").alias("first_play"), F.max("start_time").alias("last_play")
-    )
-    # Consecutive days keep the same distance from their rank. The window sees one row per calendar day.
-    streak = F.date_sub("day", F.row_number().over(Window.partitionBy("user_id").orderBy("day")))
-    return (
-        days.withColumn("streak", streak)
-        .groupBy("user_id", "streak")
-        .agg(F.count("*").alias("days"), *span)
-        .groupBy("user_id")
-        .agg(F.sum("days").alias("active_days"), F.max("days").alias("longest_streak"), *span)
-    )
+def _longest_streak(days: Column) -> Column:
+    """The most consecutive dates in a sorted array of distinct ones."""
+
+    def state(last: Column, streak: Column, longest: Column) -> Column:
+        return F.struct(last.alias("last"), streak.alias("streak"), longest.alias("longest"))
+
+    def step(so_far: Column, day: Column) -> Column:
+        streak = F.when(F.datediff(day, so_far["last"]) == 1, so_far["streak"] + 1).otherwise(1)
+        return state(day, streak, F.greatest(streak, so_far["longest"]))
+
+    return F.aggregate(days, state(F.lit(None).cast("date"), F.lit(0), F.lit(0)), step)["longest"].cast("bigint")

@@ -206,3 +206,25 @@ SONG_SKIP_RATES = f"""
            skips / nullif(ended_plays, 0) AS skip_rate
     FROM requests JOIN pauses USING (userid, sessionid, millis) WHERE song_title IS NOT NULL GROUP BY song_title
 """
+
+PEAK_CONCURRENT_PLAYS = f"""
+    WITH {LOGGED},
+    plays AS (
+        SELECT millis, least(
+            millis + 1000 * max(ev_length)::HUGEINT, lead(millis) OVER (PARTITION BY userid, sessionid ORDER BY millis)
+        ) AS ends, any_value(moment)::DATE AS play_date
+        FROM logged
+        WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND song_title IS NOT NULL AND millis IS NOT NULL
+          AND ev_length > 0
+        GROUP BY userid, sessionid, millis
+    ),
+    changes AS (
+        SELECT millis, 1 AS change, play_date FROM plays
+        UNION ALL SELECT ends, -1, NULL FROM plays
+        UNION ALL SELECT DISTINCT epoch_ms(play_date), 0, play_date FROM plays
+    ),
+    levels AS (SELECT *, sum(change) OVER (ORDER BY millis) AS running FROM changes)
+    SELECT play_date, sum(change)::BIGINT AS plays_started, max(running)::BIGINT AS peak_plays,
+           make_timestamp(1000 * first(millis ORDER BY running DESC, millis)::BIGINT) AS peak_at
+    FROM levels WHERE play_date IS NOT NULL GROUP BY play_date
+"""
