@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from playmart import Settings, Warehouse
+from playmart.cli import QUERIES
 from playmart.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.compare import bag
 from tests.support.rows import write_tables
 from tests.support.sessions import AS_AT_SCALE, configured
 
@@ -38,14 +40,20 @@ def at_scale(spark):
         yield
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +76,13 @@ def settings(warehouse, tmp_path):
     for feed in ("log", "songs"):
         (tmp_path / feed).mkdir()
     return Settings(warehouse.location, str(tmp_path / "log"), str(tmp_path / "songs"))
+
+
+@pytest.fixture
+def expect(spark, tmp_path):
+    """Asserts that a query returns just these rows, or has just these `where` a condition holds, on given tables."""
+
+    def compare(query, rows, where="true", **tables):
+        assert bag(QUERIES[query](spark, write_tables(tmp_path, **tables)).where(where)) == bag(rows)
+
+    return compare

@@ -9,7 +9,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.support.rows import ts
+from tests.support.rows import second, ts
 
 # The last two sort differently by code point than by UTF-16 unit.
 _TEXTS = [None, "", " ", "ash", "Ash", " ash ", "Åsh", "Åsh", 'say "ash"\\', "￮", "\U0001f3b5"]
@@ -58,7 +58,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "dim_songs": songs,
         "dim_artists": artists,
         "dim_users": _distinct(users, "user_id", "first_name", "last_name", "gender", "level"),
-        "dim_time": [_time_row(second) for second in seconds if rng.random() < 0.8],
+        "dim_time": [second(moment) for moment in seconds if rng.random() < 0.8],
         "fact_songplays": facts,
         "log_lines": _lines(rng, "log", [_log_object(rng) for _ in range(200)], clean_load=11),
         "song_lines": _lines(rng, "songs", [_song_object(rng) for _ in range(80)], clean_load=12),
@@ -129,11 +129,6 @@ def _facts(rng: random.Random, events: list[dict], songs: list[dict]) -> list[di
     return facts
 
 
-def _time_row(second: datetime) -> dict:
-    parts = {name: getattr(second, name) for name in ("hour", "day", "month", "year")}
-    return {"start_time": second, "week": second.isocalendar().week, "weekday": second.isoweekday() % 7, **parts}
-
-
 def _log_object(rng: random.Random) -> dict:
     row = _event(rng)
     device = {"device": {"os": rng.choice(["Nimbrel", 7, None]), "build": rng.choice([3, "4", "", "beta", 2**31])}}

@@ -39,6 +39,23 @@ def fact(songplay_id: int, **values) -> dict:
     return {"songplay_id": songplay_id, **play, **values}
 
 
+def artist(**values) -> dict:
+    return {"artist_id": "A1", "artist_name": "Reed", **values}
+
+
+def user(**values) -> dict:
+    return {"user_id": 1, "first_name": "Ann", "last_name": "Oak", "gender": "F", "level": "free", **values}
+
+
+def second(moment: datetime) -> dict:
+    parts = {name: getattr(moment, name) for name in ("hour", "day", "month", "year")}
+    return {"start_time": moment, "week": moment.isocalendar().week, "weekday": moment.isoweekday() % 7, **parts}
+
+
+def line(text: str, load_no: int = 7) -> dict:
+    return {"file_path": "a.json", "line_no": 1, "load_no": load_no, "line": text}
+
+
 def log_line(**values) -> str:
     return json.dumps({"userId": "1", "sessionId": 10, "song": "Tide", "ts": int(ts()), "level": "free", **values})
 
