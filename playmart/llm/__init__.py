@@ -3,10 +3,3 @@
 Operators on documents take a DataFrame with `doc_id` and `text`, read no column that they do not name, and
 treat a null text as an empty one.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -65,25 +65,3 @@ def beside_group(rows: DataFrame, keys: Sequence[str], hot: HotKeys, **aggregate
     crowded = rows.where(hot.holds())
     totals = crowded.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return usual.unionByName(salted_join(crowded, totals, keys, "inner", hot))
-
-
-def with_total_before(
-    rows: DataFrame, name: str, amount: Column, key: str, order: Sequence[Column | str], stretch: Column
-) -> DataFrame:
-    """Add the column `name`: the sum of `amount` over the rows of the same `key` that come earlier in `order`.
-
-    `stretch` cuts that order into consecutive parts: it is never null and never falls along it. Each part is
-    summed on its own and starts from the total of those before, so no task gets a whole key.
-    """
-    rows = rows.withColumns({"_stretch": stretch, "_amount": amount})
-
-    def before(window: Window) -> Column:
-        return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
-
-    # Wrapped in a struct, a null key joins like any other.
-    rows = rows.withColumn("_key", F.struct(key))
-    totals = rows.groupBy("_key", "_stretch").agg(F.sum("_amount").alias("_amount"))
-    starts = totals.select("_key", "_stretch", before(Window.partitionBy("_key").orderBy("_stretch")).alias(name))
-    within = before(Window.partitionBy("_key", "_stretch").orderBy(*order))
-    summed = rows.join(starts, ["_key", "_stretch"]).withColumn(name, F.col(name) + within)
-    return summed.drop("_key", "_stretch", "_amount")

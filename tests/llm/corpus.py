@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from playmart.sources.storage import materialize
 
 # Names that the operators use for their own columns.
-CLASHING = "row record key id size turn start length place count hash chunk range copies guess score spans payload".split()
+CLASHING = "row record key id size turn start length place count hash chunk range copies guess spans payload".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -52,7 +52,8 @@ def test_sets_at_the_very_threshold_share_a_signature(common, percent, split, se
 
 def test_odd_rows(spark):
     nine, ten = prose(1, 11), prose(1, 12)
-    texts = [*ODD_TEXTS, edited(VERY_LONG, 1, 500), "two words", "TWO\twords", "two words more", nine, ten, prose(1, 10)]
+    texts = [*ODD_TEXTS, edited(VERY_LONG, 1, 500), "two words", "TWO\twords", "two words more"]
+    texts += [nine, ten, prose(1, 10)]
     component = assert_as_by_brute_force(spark, [*enumerate(texts), (3, "one"), (None, "one")], Likeness(3, 90))
     assert component[texts.index(ten)] == texts.index(nine) != component[len(texts) - 1]
 

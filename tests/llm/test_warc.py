@@ -72,7 +72,8 @@ def test_each_record_is_a_gzip_member(spark, tmp_path):
         inflater = zlib.decompressobj(31)
         members.append(inflater.decompress(rest))
         rest = inflater.unused_data
-    assert [member.split(b"\r\n")[1] for member in members] == [b"WARC-Type: response"] + [b"WARC-Type: continuation"] * 2
+    kinds = [member.split(b"\r\n")[1].removeprefix(b"WARC-Type: ") for member in members]
+    assert kinds == [b"response", b"continuation", b"continuation"]
 
 
 def test_segments_are_put_in_order_and_damage_is_named(spark, tmp_path):
