@@ -24,7 +24,6 @@ _SEQUENCES = (
     "sequence_id bigint, length bigint, ids binary,"
     " pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
-_NEARLY_FULL = 63 / 64
 
 
 class _Piece(NamedTuple):
@@ -33,6 +32,12 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: np.ndarray
 
+    def split(self) -> list[_Piece]:
+        """Two unequal parts, so that pieces of one length become pieces of several."""
+        cut = -(-3 * len(self.ids) // 8)
+        parts = self._replace(ids=self.ids[:cut]), self._replace(start=self.start + cut, ids=self.ids[cut:])
+        return [part for part in parts if len(part.ids)]
+
 
 class _Window(NamedTuple):
     load: int
@@ -40,12 +45,18 @@ class _Window(NamedTuple):
 
 
 def pack_sequences(
-    docs: DataFrame, capacity: int = 2048, end_id: int = 1, pool_size: int = 4096, vocabulary: str | None = None
+    docs: DataFrame,
+    capacity: int = 2048,
+    end_id: int = 1,
+    most_padding: float = 0.02,
+    pool_size: int = 4096,
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """Pack every document's ids, followed by `end_id`, into sequences of at most `capacity` ids.
 
-    Only a document longer than `capacity` is cut: into full pieces and a rest. Each task packs its own
-    documents, `pool_size` pieces at a time, so no token is shuffled and memory does not grow with the input.
+    A document longer than `capacity` is cut into full pieces and a rest. Others stay whole, unless their lengths
+    fit together so badly that the share of padding would exceed `most_padding`. Each task packs its own documents,
+    `pool_size` pieces at a time, so no token is shuffled and memory does not grow with the input.
 
     Returns one row per sequence: `sequence_id`, unique but not dense; `length`; `ids`, unpadded, as bytes of
     `ID_TYPE`; and `pieces`, which tell for each `offset` in the sequence the `doc_id`, the `start` in that
@@ -54,17 +65,16 @@ def pack_sequences(
     A null or empty text gives `end_id` alone. Every row is packed, also a repeated one or one without an id.
     No documents give no sequences.
     """
-    if capacity < 1 or pool_size < 1:
-        raise ValueError("capacity and pool_size must be positive")
+    if capacity < 1 or pool_size < 1 or most_padding <= 0:
+        raise ValueError("capacity, most_padding and pool_size must be positive")
     shared, schema = share_vocabulary(docs.sparkSession, vocabulary), StructType.fromDDL(_SEQUENCES)
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(batches, Encoder(shared), capacity, end_id)
         while pool := list(islice(pieces, pool_size)):
-            windows = fill_windows([len(piece.ids) for piece in pool], capacity)
-            sequences = [_sequence([pool[item] for item in items]) for items in windows]
-            yield pa.RecordBatch.from_pylist(sequences, arrow_schema)
+            sequences = map(_sequence, _arranged(pool, capacity, most_padding))
+            yield pa.RecordBatch.from_pylist(list(sequences), arrow_schema)
 
     # In a fixed order, a task that is run again packs and numbers alike.
     ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
@@ -80,16 +90,18 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
     """The places of the lengths, none above `capacity`, in few groups whose sums do not exceed it.
 
-    Differencing starts with the fewest windows that could hold everything. While some overflow, those that
-    came out nearly full are closed and the others are divided anew; if none did, there is one window more.
+    Differencing starts with the fewest windows that could hold everything. While some overflow, the fuller half of
+    those that fit are closed, and the rest is divided anew, into more windows if it needs them.
     """
-    waiting, closed = dict(enumerate(lengths)), []
-    count = -(-sum(lengths) // capacity)
+    closed = [(item,) for item, length in enumerate(lengths) if length == capacity]
+    waiting, count = {item: length for item, length in enumerate(lengths) if length < capacity}, 0
     while waiting:
+        count = max(count, -(-sum(waiting.values()) // capacity))
         windows = balance(waiting, count)
         if max(windows).load > capacity:
-            windows = [window for window in windows if _NEARLY_FULL * capacity <= window.load <= capacity]
-        count += -len(windows) if windows else 1
+            fitting = sorted(window for window in windows if window.load <= capacity)
+            windows = fitting[len(fitting) // 2 :]
+        count = count - len(windows) if windows else count + 1
         for window in windows:
             closed.append(window.items)
             for item in window.items:
@@ -130,6 +142,22 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, capacity: int,
                 yield _Piece(doc_id, start - first, end - first, ids[start : min(start + capacity, end)])
 
 
+def _arranged(pool: list[_Piece], capacity: int, most_padding: float) -> Iterator[list[_Piece]]:
+    """The pieces of each sequence. While there is too much padding, those of the emptier windows are cut finer."""
+    while pool:
+        lengths, refined = [len(piece.ids) for piece in pool], []
+        windows = fill_windows(lengths, capacity)
+        # One window may be as empty as the last of any packing.
+        is_tight = sum(lengths) >= (1 - most_padding) * capacity * (len(windows) - 1)
+        for items in windows:
+            if is_tight or sum(lengths[item] for item in items) >= (1 - most_padding) * capacity:
+                yield [pool[item] for item in items]
+            else:
+                *others, longest = (pool[item] for item in sorted(items, key=lengths.__getitem__))
+                refined += [*others, *longest.split()]
+        pool = refined
+
+
 def _sequence(pieces: Sequence[_Piece]) -> dict:
     placed, offset = [], 0
     for piece in pieces:

@@ -27,16 +27,17 @@ def ids_of(text):
 
 
 def assert_packed(sequences, rows, capacity):
-    expected = Counter()
-    for doc_id, text in rows:
-        ids = [*ids_of(text), 1]
-        expected.update((doc_id, at, len(ids), *ids[at : at + capacity]) for at in range(0, len(ids), capacity))
-    found, filled = Counter(), defaultdict(int)
+    """Every id of every row lies in exactly one piece. Returns the share of padding."""
+    ids = {doc_id: np.array([*ids_of(text), 1], "<u4") for doc_id, text in rows}
+    owed = {doc_id: np.full(len(ids[doc_id]), times) for doc_id, times in Counter(row[0] for row in rows).items()}
+    filled = defaultdict(int)
     for piece in packing.pieces_of(sequences).orderBy("offset").collect():
-        assert piece.offset == filled[piece.sequence_id] and len(piece.ids) == 4 * piece.length
+        own, span = ids[piece.doc_id], slice(piece.start, piece.start + piece.length)
+        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(own))
+        assert piece.ids == own[span].tobytes() and len(piece.ids) == 4 * piece.length > 0
         filled[piece.sequence_id] += piece.length
-        found[piece.doc_id, piece.start, piece.doc_tokens, *np.frombuffer(piece.ids, "<u4").tolist()] += 1
-    assert found == expected and max(filled.values()) <= capacity
+        owed[piece.doc_id][span] -= 1
+    assert not any(times.any() for times in owed.values()) and max(filled.values()) <= capacity
     return 1 - sum(filled.values()) / (len(filled) * capacity)
 
 
@@ -79,6 +80,14 @@ def test_the_sample_is_packed_with_little_padding(spark, sample):
     assert assert_packed(packing.pack_sequences(docs), docs.select("doc_id", "text").collect(), 2048) < 0.02
 
 
+@pytest.mark.parametrize("most_padding", [0.02, 1])
+def test_documents_of_an_awkward_length_are_cut_only_to_save_padding(spark, most_padding):
+    rows = [(doc_id, " a" * 109) for doc_id in range(600)]
+    sequences = packing.pack_sequences(documents(spark, rows).coalesce(1), 200, most_padding=most_padding)
+    padding = assert_packed(sequences, rows, 200)
+    assert padding < 0.025 if most_padding < 1 else padding == pytest.approx(0.45)
+
+
 def test_odd_and_repeated_rows_are_all_packed(spark):
     lengths = [random.Random(seed).randrange(150) for seed in range(200)]
     rows = [*enumerate([*ODD_TEXTS, *map(prose, range(200), lengths)]), (3, "one"), (None, "no id")]
