@@ -2,37 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import stacked
+from playmart.operators.skew import lookup_join
+from playmart.sources.storage import materialize
+
 _MOST_BLOCKS = 16
+_FEW_TEXTS = 4
 
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every pair from two one-column DataFrames of distinct, non-empty texts with a `distance` of 0 or 1.
-
-    A right text is cut into blocks. One edit touches one block, so both texts agree before and after
-    it; each text is therefore keyed once per block, by all that lies outside. Texts that merely share
-    a beginning or an end never meet, and the work per text is linear in its length.
-    """
-    (left_text,), (right_text,) = left.columns, right.columns
-    own_length = F.length(left_text)
-    probes = left.withColumn("length", F.explode(F.sequence(F.greatest(own_length - 1, F.lit(1)), own_length + 1)))
-    entries = right.withColumn("length", F.length(right_text))
-    candidates = _keyed(probes, left_text).join(_keyed(entries, right_text), "key").drop("key")
-    measured = candidates.withColumn("distance", F.levenshtein(left_text, right_text, 1))
+    """Every pair from two one-column DataFrames of distinct, non-empty texts with a `distance` of 0 or 1."""
+    measured = candidates(left, right).withColumn("distance", F.levenshtein(*left.columns, *right.columns, 1))
     return measured.where("distance >= 0").distinct()
 
 
-def _keyed(texts: DataFrame, name: str) -> DataFrame:
-    """One key per block of a text of `length` characters: the hash of what precedes and what follows it."""
-    length = F.col("length").cast("bigint")
-    blocks = F.least(length, F.lit(_MOST_BLOCKS))
+def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All pairs within one edit, and a few more for each text.
 
-    def boundary(block: Column) -> Column:
-        return F.floor(block * length / blocks).cast("int")
-
-    block = F.col("block")
-    before, after = F.left(name, boundary(block)), F.right(name, F.col("length") - boundary(block + 1))
-    by_block = texts.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return by_block.select(name, F.xxhash64(length, block, before, after).alias("key"))
+    A right text is cut into blocks. One edit touches one block, so both texts agree before and after it; each
+    text is therefore keyed once per block, by all that lies outside. Where a key has many texts on both sides,
+    its block is cut again, if need be down to single characters. Texts that meet even then are true pairs.
+    """
+    (left_text,), (right_text,) = left.columns, right.columns
+    own = F.length("text")
+    probes = left.toDF("text").withColumn("length", F.explode(F.sequence(F.greatest(own - 1, F.lit(1)), own + 1)))
+    entries = right.toDF("text").withColumn("length", own)
+    texts = probes.withColumn("is_left", F.lit(True)).union(entries.withColumn("is_left", F.lit(False)))
+    texts, settled = texts.withColumns({"key": F.lit(0), "block": F.col("text")}), []
+    while True:
+        keyed = _cut_blocks(texts)
+        fewer = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("fewer")
+        crowded = materialize(keyed.where("length > 1").groupBy("key").agg(fewer).where(F.col("fewer") > _FEW_TEXTS))
+        if crowded.isEmpty():
+            break
+        settled.append(lookup_join(keyed, crowded, ["key"], "left_anti"))
+        texts = materialize(lookup_join(keyed, crowded, ["key"], "left_semi"))
+
+    keyed = stacked([*settled, keyed])
+    lefts = keyed.where("is_left").select("key", F.col("text").alias(left_text))
+    return lefts.join(keyed.where("NOT is_left").select("key", F.col("text").alias(right_text)), "key").drop("key")
+
+
+def _cut_blocks(texts: DataFrame) -> DataFrame:
+    """Cut each `block`, which has `length` characters in a right text, and add what lies outside a cut to the `key`."""
+    length, place = F.col("length").cast("bigint"), F.col("place")
+    cuts = F.least(length, F.lit(_MOST_BLOCKS))
+    start, end = (F.floor(number * length / cuts).cast("int") for number in (place, place + 1))
+    after = F.col("length") - end
+    return texts.withColumn("place", F.explode(F.sequence(F.lit(0), cuts - 1))).select(
+        "text",
+        "is_left",
+        F.xxhash64("key", length, place, F.left("block", start), F.right("block", after)).alias("key"),
+        F.substring("block", start + 1, F.length("block") - after - start).alias("block"),
+        (end - start).alias("length"),
+    )
