@@ -1,80 +1,24 @@
-"""Approximate nearest neighbours by cosine. The work grows as n ** 1.5, where comparing all pairs takes n ** 2."""
+"""Approximate nearest neighbours by cosine, in work that grows little faster than the number of vectors."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.vectors import SCORES_AT_ONCE, length_of
+from playmart.functions.vectors import direction_of, length_of
+from playmart.operators.cells import CellTree, best_in_cells
 from playmart.operators.sequence import top_per_group
-from playmart.sources.storage import materialize
-
-_CELLS_JOINED = 5
-_MOST_CELLS = 1 << 16
-_SMALLEST_USUAL_CELL = 400
-_LARGEST_PIECE = 1 << 16
 
 
-def nearest_neighbours(vectors: DataFrame, places: int) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, places: int, leaves: int = 16, leaf_size: int = 256) -> DataFrame:
     """For each `item` with a `vector`, up to `places` others as `neighbour`, with `similarity` and `place`.
 
-    Ids are integers, and `vectors` should be a stored table.
-
-    A bounded number of the vectors become the centres of cells, so dense regions get more cells. Every item
-    joins its few nearest cells, which makes them overlap at their borders, and is compared with their members.
-    A crowded cell, as equal vectors make, is cut into pieces for separate tasks.
+    Ids are integers, and `vectors` should be a stored table. Each item is compared with the members of its nearest
+    `leaves`. Equal vectors are equally similar to any other, so only as many of them take part as a list can hold.
     """
-    total = vectors.count()
-    if not total:
-        return vectors.selectExpr("item", "item AS neighbour", "0D AS similarity", "0 AS place")
-    usual_cell = max(_SMALLEST_USUAL_CELL, math.sqrt(total))
-    cells = min(math.ceil(_CELLS_JOINED * total / usual_cell), _MOST_CELLS)
-
-    unit = F.transform("vector", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)).cast("float"))
-    directions = vectors.withColumn("length", length_of("vector")).select("item", unit.alias("vector"))
-    centres = np.array([row.vector for row in directions.orderBy(F.xxhash64("item")).take(cells)], dtype=np.float32)
-    members = materialize(_join_cells(directions, centres))
-
-    # One row per cell, so at most `_MOST_CELLS` rows are broadcast.
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / min(8 * usual_cell, _LARGEST_PIECE)).alias("pieces"))
-    pieces = members.join(F.broadcast(sizes), "cell").withColumn("piece", F.pmod(F.xxhash64("item", "cell"), "pieces"))
-    met = _best_within_pieces(pieces, places).groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return top_per_group(met, ["item"], [F.desc("similarity"), "neighbour"], places)
-
-
-def _join_cells(directions: DataFrame, centres: np.ndarray) -> DataFrame:
-    shared = directions.sparkSession.sparkContext.broadcast(centres.T)
-    joined, rows_at_once = min(_CELLS_JOINED, len(centres)), SCORES_AT_ONCE // len(centres)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                rows = batch.slice(start, rows_at_once)
-                scores = rows["vector"].flatten().to_numpy().reshape(len(rows), -1) @ shared.value
-                cells = np.argpartition(scores, -joined, axis=1)[:, -joined:].astype(np.int32)
-                yield rows.take(np.repeat(np.arange(len(rows)), joined)).append_column("cell", pa.array(cells.ravel()))
-
-    return directions.mapInArrow(assign, "item int, vector array<float>, cell int")
-
-
-def _best_within_pieces(pieces: DataFrame, places: int) -> DataFrame:
-    def compare(piece: pa.Table) -> pa.Table:
-        items, kept = piece["item"].to_numpy(), min(places, len(piece))
-        matrix = piece["vector"].combine_chunks().flatten().to_numpy().reshape(len(items), -1)
-        found = []
-        for rows in np.array_split(np.arange(len(items)), math.ceil(len(items) ** 2 / SCORES_AT_ONCE)):
-            scores = matrix[rows] @ matrix.T
-            scores[np.arange(len(rows)), rows] = -np.inf
-            best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-            values = np.take_along_axis(scores, best, axis=1).ravel().astype(np.float64)
-            columns = {"item": items[rows].repeat(kept), "neighbour": items[best.ravel()], "similarity": values}
-            found.append(pa.table(columns).filter(np.isfinite(values)))
-        return pa.concat_tables(found)
-
-    grouped = pieces.select("cell", "piece", "item", "vector").groupBy("cell", "piece")
-    return grouped.applyInArrow(compare, "item int, neighbour int, similarity double")
+    measured = vectors.withColumn("length", length_of("vector"))
+    units = measured.select("item", direction_of("vector", "length").alias("vector"))
+    tree = CellTree.of(units, leaf_size)
+    asking = tree.nearest_leaves(units.withColumnRenamed("item", "query"), max(leaves, places + 1))
+    met = best_in_cells(asking, tree.longest(places + 1), places + 1).toDF("item", "neighbour", "similarity")
+    return top_per_group(met.where("item != neighbour"), ["item"], [F.desc("similarity"), "neighbour"], places)

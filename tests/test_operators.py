@@ -2,19 +2,21 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators import near_match, neighbours, top_scores
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.graph import connected_groups
 from playmart.operators.neighbours import nearest_neighbours
-from playmart.operators.sequence import in_sequence, time_chunk, with_next_value
+from playmart.operators.sequence import in_sequence, time_chunk, with_next_value, with_total_before
 from playmart.operators.sieve import possible_matches
 from playmart.operators.skew import find_hot_keys, lookup_join, lookup_wanted
 from playmart.operators.top_scores import best_matches
+from playmart.sources.storage import materialize
 from tests.support.compare import bag
 from tests.support.rows import frame
 from tests.support.sessions import configured
@@ -147,3 +149,75 @@ def test_nearly_all_true_neighbours_are_found_though_a_third_of_the_vectors_are_
     tenth_best = np.concatenate([np.partition(part @ units.T, -11)[:, -11] for part in np.array_split(units, 12)])
     is_true_neighbour = similarity >= tenth_best[item] - 1e-5
     assert is_true_neighbour[item < 8000].mean() > 0.9 and is_true_neighbour[item >= 8000].all()
+
+
+def stored_vectors(spark, name, vectors):
+    return materialize(frame(spark, f"{name} int, vector array<float>", enumerate(vectors.tolist())))
+
+
+def count_scores(monkeypatch, module):
+    """A list that gains the number of pairs each time that a module has members of cells scored."""
+    counts, best_in_cells = [], module.best_in_cells
+
+    def counted(queries, members, places):
+        asking, asked = bag(queries, "cell"), bag(members, "cell")
+        counts.append(sum(asking[cell] * asked[cell] for cell in asking))
+        return best_in_cells(queries, members, places)
+
+    monkeypatch.setattr(module, "best_in_cells", counted)
+    return counts
+
+
+@pytest.mark.parametrize("crowd", [1000, 10_000])
+def test_a_crowd_of_equal_vectors_hides_no_neighbour_beside_it(spark, crowd):
+    rng = np.random.default_rng(0)
+    centre = rng.normal(size=16)
+    twins = centre + 0.1 * rng.normal(size=(30, 16)).repeat(2, axis=0) + 0.01 * rng.normal(size=(60, 16))
+    vectors = np.vstack([twins, rng.normal(size=(3000, 16)), np.tile(centre, (crowd, 1))])
+    found = nearest_neighbours(stored_vectors(spark, "item", vectors), 1, leaves=4, leaf_size=50)
+    assert bag(found.where("item < 60"), "item", "neighbour") == bag((item, item ^ 1) for item in range(60))
+
+
+def test_a_tree_of_several_levels_bounds_the_work_per_vector(spark, monkeypatch):
+    vectors, scored = np.random.default_rng(0).normal(size=(20_000, 4)), count_scores(monkeypatch, neighbours)
+    found = nearest_neighbours(stored_vectors(spark, "item", vectors), 1, leaves=6, leaf_size=6).where("item < 500")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(units[:500] @ units.T)[:, -2]
+    assert np.mean([nearest[row.item] == row.neighbour for row in found.collect()]) > 0.95
+    assert sum(scored) < 100 * len(vectors)
+
+
+def test_equally_long_items_are_searched_by_direction_and_more_widely_where_barred(spark, monkeypatch):
+    rng, scored = np.random.default_rng(0), count_scores(monkeypatch, top_scores)
+    queries, items = rng.normal(size=(200, 6)), rng.normal(size=(8000, 6))
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    ranking = np.argsort(-queries @ items.T)
+    barred = frame(spark, "query int, item int", [(0, item) for item in ranking[0, :-3].tolist()])
+    sides = stored_vectors(spark, "query", queries), stored_vectors(spark, "item", items)
+    found = best_matches(*sides, barred, 10, shelf_size=50, leaves=8, leaf_size=50).collect()
+    assert Counter(row.query for row in found) == {0: 3, **dict.fromkeys(range(1, 200), 10)}
+    assert np.mean([row.item in ranking[row.query, :10] for row in found]) > 0.9
+    assert sum(scored) < len(queries) * len(items) / 8
+
+
+def test_texts_within_one_edit_are_found_inside_crowded_blocks(spark):
+    cores = ["".join(letters) for size in (2, 3, 4) for letters in product("abé", repeat=size)]
+    texts = [("x" * before + core + "y" * after,) for core in cores for before, after in ((0, 0), (90, 0), (300, 333))]
+    left, right = frame(spark, "played string", texts[::2]), frame(spark, "listed string", texts)
+    expected = left.crossJoin(right).withColumn("distance", F.levenshtein("played", "listed", 1)).where("distance >= 0")
+    assert bag(near_match.within_one_edit(left, right)) == bag(expected)
+
+
+def test_long_titles_with_a_common_beginning_give_few_candidates(spark):
+    title = "concat(repeat('Symphony ', 10), left(base64(unhex(md5(string(id)))), 6))"
+    left = spark.range(20_000).selectExpr(f"{title} AS played")
+    right = spark.range(19_995, 39_995).selectExpr(f"{title} AS listed")
+    assert 5 <= near_match.candidates(left, right).count() < 1000
+
+
+def test_running_totals_go_on_across_stretches(spark):
+    rows = [(key, place, place % 5) for key in (1, None) for place in range(-20, 20)]
+    given = frame(spark, "key int, place int, amount int", rows)
+    found = with_total_before(given, "before", F.col("amount"), "key", ["place"], F.floor(F.col("place") / 7))
+    totals = list(accumulate((place % 5 for place in range(-20, 19)), initial=0))
+    assert bag(found) == bag((*row, total) for row, total in zip(rows, totals * 2))
