@@ -15,17 +15,16 @@ from playmart.sources.storage import materialize
 from playmart.sources.warehouse import read_table
 
 _PERIOD_DAYS = 28
-_TRAINING_PERIODS = 3
 
 
 def predict_user_lapse(spark: SparkSession, location: str, cutoff: date = date(2025, 3, 1)) -> DataFrame:
     """For each user active in the four weeks before `cutoff`, the chance of no activity in the four after.
 
-    A logistic regression learns from earlier four-week periods, whose outcome is known before the cutoff.
+    A logistic regression learns from all earlier four-week periods, whose outcome is known before the cutoff.
     """
     periods = materialize(_user_periods(read_table(spark, location, STG_EVENTS), cutoff))
     periods = periods.withColumn("features", array_to_vector("features"))
-    current, history = periods.where("period = 0"), periods.where(F.col("period").between(1, _TRAINING_PERIODS))
+    current, history = periods.where("period = 0"), periods.where("period > 0")
 
     examples, lapses = history.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < lapses < examples:

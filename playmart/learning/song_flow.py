@@ -15,16 +15,17 @@ from playmart.schemas import FACT_SONGPLAYS
 from playmart.sources.storage import materialize
 from playmart.sources.warehouse import read_table
 
+_SESSION = ["user_id", "session_id"]
+_RANK = 16
+
 
 def song_moves(plays: DataFrame) -> DataFrame:
     """How many `moves` sessions make from `song_id` straight to a different `next_song_id`.
 
     Where a shared title turned one play into several facts, the least song stands for it.
     """
-    session = ["user_id", "session_id"]
-    steps = plays.groupBy(*session, "start_time").agg(F.min("song_id").alias("song_id"))
     return (
-        in_sequence(steps, session, ["start_time", "song_id"], time_chunk(plays, session, millis_of("start_time")))
+        _steps(plays)
         .where("song_id != next.song_id")
         .groupBy("song_id", F.col("next.song_id").alias("next_song_id"))
         .agg(F.count("*").alias("moves"))
@@ -53,17 +54,56 @@ def similar_songs_learned(spark: SparkSession, location: str, places: int = 10)
 def similar_songs(plays: DataFrame, places: int = 10) -> DataFrame:
     """Learn a vector per song from the songs played just before and after it, and list the nearest of each.
 
-    `similarity` is the cosine of two vectors. Songs never played next to another have no vector and get no rows.
+    Every played song gets a list, and `similarity` is the cosine of two vectors. `basis` tells where the song's
+    own vector is from: 'sessions'; or, if it was never played next to another, the mean of its 'artist', and
+    failing that of the whole 'catalog'.
+    """
+    songs = numbered(plays.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")), "item")
+    numbers = songs.select("song_id", "item")
+    contexts = materialize(_contexts(plays))
+    pairs = lookup_join(contexts, numbers, ["song_id"])
+    pairs = lookup_join(pairs, numbers.toDF("context", "query"), ["context"], origin=contexts)
+    pairs = materialize(pairs.select("query", "item", (20 * F.log1p("moves")).alias("weight")))
+
+    _, learned = factorize(pairs, _RANK, regularization=5.0, passes=6)
+    songs = materialize(_with_stand_ins(songs.join(learned, "item", "left")))
+    best = nearest_neighbours(songs.select("item", "vector"), places).join(songs.drop("vector"), "item")
+    named = best.join(numbers.toDF("similar_song_id", "neighbour"), "neighbour")
+    return named.select("song_id", "place", "similar_song_id", "similarity", "basis")
+
+
+def _steps(plays: DataFrame) -> DataFrame:
+    """Each play of each session with its least `song_id`, its number of `songs`, and the same of the `next` one."""
+    figures = F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("songs")
+    steps = plays.groupBy(*_SESSION, "start_time").agg(*figures)
+    chunk = time_chunk(plays, _SESSION, millis_of("start_time"))
+    return in_sequence(steps, _SESSION, ["start_time", "song_id", "songs"], chunk)
+
+
+def _contexts(plays: DataFrame) -> DataFrame:
+    """How often, in `moves`, each `song_id` was played right before or after a `context`.
+
+    All songs of a play share its weight. As context its least song stands for them, so that two titles
+    with many songs each do not multiply.
     """
-    moves = materialize(song_moves(plays))
-    songs = numbered(moves.select(F.explode(F.array("song_id", "next_song_id")).alias("song_id")), "query")
-    others = songs.toDF("next_song_id", "item")
-    forward = lookup_join(lookup_join(moves, songs, ["song_id"]), others, ["next_song_id"], origin=moves)
-    both_ways = forward.selectExpr("stack(2, query, item, item, query) AS (query, item)", "moves")
-    pairs = materialize(both_ways.groupBy("query", "item").agg((20 * F.log1p(F.sum("moves"))).alias("weight")))
-
-    _, vectors = factorize(pairs, rank=16, regularization=5.0, passes=6)
-    best = nearest_neighbours(vectors, places).withColumnsRenamed({"item": "query", "neighbour": "item"})
-    return lookup_join(best.join(songs, "query"), others, ["item"], origin=best).select(
-        "song_id", "place", F.col("next_song_id").alias("similar_song_id"), "similarity"
+    ends = (
+        _steps(plays)
+        .where("song_id != next.song_id")
+        .selectExpr(
+            *_SESSION,
+            "stack(2, start_time, songs, next.song_id, next.start_time, next.songs, song_id)"
+            " AS (start_time, songs, context)",
+        )
     )
+    heard = plays.select(*_SESSION, "start_time", "song_id").distinct().join(ends, [*_SESSION, "start_time"])
+    return heard.groupBy("song_id", "context").agg(F.sum(1 / F.col("songs")).alias("moves"))
+
+
+def _with_stand_ins(songs: DataFrame) -> DataFrame:
+    """Give a `vector` to the songs that have none, and add its `basis`."""
+    mean = F.array(*(F.coalesce(F.avg(F.get("vector", place)), F.lit(0)).cast("float") for place in range(_RANK)))
+    learned = songs.where("vector IS NOT NULL")
+    both = lookup_join(songs, learned.groupBy("artist_id").agg(mean.alias("of_artist")), ["artist_id"], "left")
+    basis = F.when(F.isnotnull("vector"), "sessions").when(F.isnotnull("of_artist"), "artist").otherwise("catalog")
+    vector = F.coalesce("vector", "of_artist", F.lit(learned.agg(mean).first()[0]).cast("array<float>"))
+    return both.select("song_id", "item", basis.alias("basis"), vector.alias("vector"))

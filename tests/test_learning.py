@@ -58,17 +58,27 @@ def assert_ranks_are_exact(spark, location):
 
 
 def test_similar_songs_come_from_the_same_kind_of_session(spark, tmp_path):
-    rng, facts = random.Random(0), [fact(-1, user_id=-1, song_id="Alone")]
+    rng, facts = random.Random(0), [fact(-n, user_id=-n, song_id=f"{n}-alone", artist_id=f"{n}") for n in (3, 9)]
     for session in range(600):
         for step in range(8):
             genre = session % 6 if rng.random() < 0.95 else rng.randrange(6)
-            moment = NOON + timedelta(minutes=step)
-            facts.append(fact(len(facts), user_id=session, song_id=f"{genre}-{rng.randrange(25)}", start_time=moment))
+            play = {"user_id": session, "artist_id": f"{genre}", "start_time": NOON + timedelta(minutes=step)}
+            # Song 99 of each genre shares its title with song 0, and so is never the least of a play.
+            for song in [rng.randrange(25)] if rng.random() < 0.95 else [0, 99]:
+                facts.append(fact(len(facts), song_id=f"{genre}-{song}", **play))
     rows = similar_songs_learned(spark, write_tables(tmp_path, fact_songplays=facts)).collect()
-    assert bag(row[:2] for row in rows) == bag(
-        (f"{genre}-{song}", place) for genre in range(6) for song in range(25) for place in range(1, 11)
+    bases = {row["song_id"]: "sessions" for row in facts} | {"3-alone": "artist", "9-alone": "catalog"}
+    assert bag((row.song_id, row.basis, row.place) for row in rows) == bag(
+        (*song, place) for song in bases.items() for place in range(1, 11)
     )
-    assert np.mean([row.song_id[0] == row.similar_song_id[0] for row in rows]) > 0.9
+    for ending in ("", "-99", "3-alone"):
+        assert np.mean([row.song_id[0] == row.similar_song_id[0] for row in rows if row.song_id.endswith(ending)]) > 0.9
+
+
+def test_songs_get_lists_even_if_none_was_played_next_to_another(spark, tmp_path):
+    facts = [fact(n, user_id=n, song_id=f"S{n}") for n in range(3)]
+    rows = similar_songs_learned(spark, write_tables(tmp_path, fact_songplays=facts))
+    assert bag(rows, "song_id", "basis") == {(f"S{n}", "catalog"): 2 for n in range(3)}
 
 
 def test_similar_songs_predict_the_next_play_of_held_out_listeners(spark, large_sample):
@@ -89,16 +99,26 @@ def test_similar_songs_are_distinct_and_in_order_on_awkward_rows(spark, awkward)
         assert all(1.0001 > before.similarity >= after.similarity for before, after in pairwise(rows))
 
 
-def test_an_item_that_is_learned_in_shards_still_appeals_to_its_own_audience(spark):
+def test_a_hit_appeals_to_its_own_audience_and_gets_the_same_scores_however_it_is_split(spark):
     rng, hit = random.Random(0), 99
     tastes = {user: range(1 + 20 * (user % 2), 21 + 20 * (user % 2)) for user in range(1, 401)}
     heard = [(user, item) for user in tastes for item in rng.sample(tastes[user], 4)]
     heard += [(user, hit) for user in range(2, 301, 2)]
     pairs = frame(spark, "query int, item int, weight double", [(*pair, 2.0) for pair in heard])
-    users, items = (sorted(side.collect()) for side in factorize(pairs, 4, 0.1, 6, shard_size=60))
-    assert [row.item for row in items] == [*range(1, 41), hit]
-    held_out = np.array([row.vector for row in users[300:]]) @ items[-1].vector
-    assert held_out[1::2].min() > held_out[0::2].max()
+
+    def learned(block_size):
+        sides = factorize(pairs, 4, 0.1, 4, block_size)
+        return [np.array([row.vector for row in sorted(side.collect())]) for side in sides]
+
+    (users, items), (split_users, split_items) = learned(None), learned(60)
+    scores = users @ items.T
+    assert split_users @ split_items.T == pytest.approx(scores, abs=1e-5)
+    assert scores[301::2, -1].min() > scores[300::2, -1].max()
+
+    liked = np.array([(1, item) in heard for item in [*range(1, 41), hit]])
+    confidence = 1 + 2 * liked
+    least_squares = np.linalg.solve((items.T * confidence) @ items + 0.4 * np.eye(4), (confidence * liked) @ items)
+    assert users[0] == pytest.approx(least_squares, abs=1e-5)
 
 
 def recommended_and_heard(spark, location):
