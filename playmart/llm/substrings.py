@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from playmart.llm.frames import settle, texts_of
 from playmart.llm.words import Words, as_lists, blocks, gram_hashes
 from playmart.operators.frames import stacked
-from playmart.operators.skew import find_hot_keys, hot_keys_of_sample, salted_join, steering_sample
+from playmart.operators.sieve import possible_matches
+from playmart.operators.skew import find_hot_keys, hot_keys_of_sample, lookup_join, salted_join, steering_sample
 
 _ANCHOR_WORDS = 5
 _MOST_SEEDS = 6
@@ -60,7 +61,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, edge_bits: int = 32) -> Da
         misled = spans.where("NOT verified").select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
         if misled.isEmpty():
             break
-        docs = settle(docs.join(misled.distinct(), "doc_id"))
+        docs = settle(lookup_join(settle(misled.distinct()), docs, ["doc_id"]))
     return stacked(found)
 
 
@@ -117,10 +118,11 @@ def _compact(paths: DataFrame, window: int) -> DataFrame:
 def _verify(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """Mark as `verified` the spans whose words have the same SHA-256 as those at their source.
 
-    Each text moves once, and a passage that many documents repeat is read from its source once.
+    Only the texts concerned move, once, and a passage that many documents repeat is read from its source once.
     """
     own = ["doc_id", "start", "length"]
-    read = _texts_with(spans.select(*own).union(spans.select(*_SOURCE)).distinct(), docs, "inner")
+    places = spans.select(*own).union(spans.select(*_SOURCE))
+    read = _texts_with(places.distinct(), possible_matches(docs, places, ["doc_id"]), "inner")
     digests = settle(read.mapInArrow(_digest_spans, "doc_id bigint, start int, length int, digest binary"))
     (hot,) = find_hot_keys(spans, _SOURCE)
     both = salted_join(spans.join(digests, own), digests.toDF(*_SOURCE, "source_digest"), _SOURCE, "inner", hot)
