@@ -28,6 +28,7 @@ from playmart.operators.sieve import possible_matches
 from playmart.operators.skew import find_hot_keys, hot_keys_of_sample, lookup_join, salted_join, steering_sample
 
 _ANCHOR_WORDS = 5
+_STORED_BYTES_PER_ANCHOR = 20
 _MOST_SEEDS = 6
 _TRACK = ["doc_id", "source_id", "shift"]
 _SOURCE = ["source_id", "source_start", "length"]
@@ -86,7 +87,7 @@ def _repeated_paths(docs: DataFrame, window: int, seed: int, edge_bits: int) ->
         )
 
     stretches, source, edge = stretches_of(docs), F.min(F.struct("doc_id", "place")), ["anchor", "edge"]
-    (hot,) = hot_keys_of_sample(stretches_of(steering_sample(docs)), ["anchor"])
+    (hot,) = hot_keys_of_sample(stretches_of(steering_sample(docs, _STORED_BYTES_PER_ANCHOR)), ["anchor"])
 
     # Most anchors occur in one document only, and their edges are never unpacked.
     of_anchor = Window.partitionBy("anchor")
