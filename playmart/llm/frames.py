@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import input_bytes
 from playmart.operators.skew import HotKeys, salted_join
-from playmart.sources.storage import materialize
+from playmart.sources.storage import materialize, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -27,6 +28,13 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def settle_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Settle the result of a step, and remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(settle, step(*arguments))
+
+
 def over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Rows dealt out by a key if their files are too small to keep all cores busy. Larger ones are not moved."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

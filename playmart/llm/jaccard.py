@@ -19,11 +19,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import beside_group, one_per_id, settle, texts_of, without
+from playmart.llm.frames import beside_group, one_per_id, settle, settle_step, texts_of, without
 from playmart.llm.shingles import CELLS_PER_PART, Likeness
 from playmart.llm.words import as_lists, blocks, offsets_of
+from playmart.operators.frames import stacked
 from playmart.operators.graph import connected_groups
-from playmart.operators.skew import find_hot_keys, lookup_join
+from playmart.operators.skew import find_hot_keys, hot_keys_of_sample, lookup_join, steering_sample
 
 # Probing this many times the share of shingles that may differ unmasks documents of which 60% is their own.
 _PROBES_OVER_NEED = 1.75
@@ -38,16 +39,14 @@ def similar_groups(docs: DataFrame, likeness: Likeness = Likeness(), block_shing
     result twice, and a row without an id is linked with nothing.
     """
     texts = texts_of(docs)
-    schema = "doc_id bigint, n_shingles bigint, digest binary, probes array<bigint>"
-    profiles = settle(texts.mapInArrow(partial(_profiles, likeness=likeness), schema))
-    classes = settle(_classes(profiles, likeness))
+    classes = settle_step(_classes, texts, likeness)
     leaders = classes.where("doc_id = class_id").select("doc_id")
     candidates = settle(one_per_id(lookup_join(leaders, texts, ["doc_id"])))
 
-    links = _links(settle(_circles(candidates, likeness)), candidates, likeness, block_shingles)
+    links = _links(settle_step(_circles, candidates, likeness), candidates, likeness, block_shingles)
     components = connected_groups(links.toDF("member", "link")).select("member", "least_member")
-    labelled = lookup_join(classes, components.toDF("class_id", "component_id"), ["class_id"], "left")
-    return profiles.join(labelled, "doc_id", "left").select(
+    members = lookup_join(classes.dropna(), components.toDF("class_id", "component_id"), ["class_id"], "left")
+    return stacked([members, classes.where("class_id IS NULL")]).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id")
     )
 
@@ -57,16 +56,20 @@ def drop_similar(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     return without(docs, similar_groups(docs, likeness).where("doc_id != component_id"))
 
 
-def _classes(profiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """The `doc_id` of each document that may be like another, and `class_id`, the least id with the same set."""
+def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Every row's `doc_id`, `n_shingles`, and if it may be like another, `class_id`: the least id with its set."""
+    schema = "doc_id bigint, n_shingles bigint, digest binary, probes array<bigint>"
+    profiles = settle(texts.mapInArrow(partial(_profiles, likeness=likeness), schema))
     holders = profiles.select("doc_id", F.explode("probes").alias("probe")).groupBy("probe")
     own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
-    linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    counted = linkable.join(own.groupBy("doc_id").count(), "doc_id", "left")
+    counted = profiles.join(own.groupBy("doc_id").count(), "doc_id", "left")
+
     may_link = 100 * F.coalesce("count", F.lit(0)) <= (100 - likeness.percent) * F.col("n_shingles")
-    members = counted.where(may_link).groupBy("doc_id").agg(F.min("digest").alias("digest"))
-    classes = members.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    return lookup_join(members, classes, ["digest"], origin=profiles).drop("digest")
+    digest = F.when(may_link & F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("digest"))
+    rows = settle(counted.select("doc_id", "n_shingles", digest.alias("digest")))
+    members = rows.where("digest IS NOT NULL")
+    classed = lookup_join(members, members.groupBy("digest").agg(F.min("doc_id").alias("class_id")), ["digest"])
+    return stacked([classed, rows.where("digest IS NULL")]).drop("digest")
 
 
 def _circles(candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -77,8 +80,9 @@ def _circles(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """
     schema = "doc_id bigint, n_shingles int, band int, spare int, signatures array<bigint>"
     signed = settle(candidates.mapInArrow(partial(_signatures, likeness=likeness), schema))
-    entries = signed.select("doc_id", "band", F.posexplode("signatures").alias("place", "signature"))
-    (hot,) = find_hot_keys(entries, ["signature"])
+    each = F.posexplode("signatures").alias("place", "signature")
+    (hot,) = hot_keys_of_sample(steering_sample(signed, bytes_per_key=8).select(each), ["signature"])
+    entries = signed.select("doc_id", "band", each)
     buckets = beside_group(entries, ["signature"], hot, circle=F.min("doc_id"), members=F.count("*"))
 
     own, commonest_first = ["doc_id", "band"], [F.desc("members"), "place"]
@@ -144,7 +148,7 @@ def _compare(tiled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
         }
         return pa.table({name: tile[name] for name in ("circle", "doc_id", "blocks")} | found)
 
-    given = tiled.select("circle", "tile", "doc_id", "blocks", "inside").join(texts, "doc_id")
+    given = lookup_join(settle(tiled.select("circle", "tile", "doc_id", "blocks", "inside")), texts, ["doc_id"])
     schema = "circle long, doc_id long, blocks long, n_shingles long, root long, linked boolean, inside boolean"
     return given.groupBy("circle", "tile").applyInArrow(connect, schema)
 
