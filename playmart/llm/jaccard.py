@@ -3,8 +3,8 @@
 1. A document with too many shingles that no other has can be like none, and leaves.
 2. Documents with equal sets become one class, and its least id goes on for all.
 3. PartEnum signatures put these into buckets, so that any two that are alike share one.
-4. Buckets with the same least member form a circle. Circles are cut into tiles of bounded size, in which a task
-   compares the whole sets and reports just enough links to connect them.
+4. Buckets with the same least member form a circle, and so do circles with the same centre. Within them the whole
+   sets are compared, and just enough links are kept to connect those that are alike.
 5. The links are closed into components.
 """
 
@@ -16,19 +16,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import beside_group, one_per_id, settle, settle_step, texts_of, without
-from playmart.llm.shingles import CELLS_PER_PART, Likeness
-from playmart.llm.words import as_lists, blocks, offsets_of
+from playmart.llm.linking import Linker
+from playmart.llm.shingles import CELLS_PER_PART, Likeness, hash_lists, own_shingles
+from playmart.llm.words import blocks
 from playmart.operators.frames import stacked
 from playmart.operators.graph import connected_groups
 from playmart.operators.skew import find_hot_keys, hot_keys_of_sample, lookup_join, steering_sample
 
 # Probing this many times the share of shingles that may differ unmasks documents of which 60% is their own.
 _PROBES_OVER_NEED = 1.75
-_MOST_BLOCK_MEMBERS = 512
 
 
 def similar_groups(docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = 1 << 18) -> DataFrame:
@@ -43,7 +43,7 @@ def similar_groups(docs: DataFrame, likeness: Likeness = Likeness(), block_shing
     leaders = classes.where("doc_id = class_id").select("doc_id")
     candidates = settle(one_per_id(lookup_join(leaders, texts, ["doc_id"])))
 
-    links = _links(settle_step(_circles, candidates, likeness), candidates, likeness, block_shingles)
+    links = Linker(candidates, likeness, block_shingles).links(settle_step(_circles, candidates, likeness))
     components = connected_groups(links.toDF("member", "link")).select("member", "least_member")
     members = lookup_join(classes.dropna(), components.toDF("class_id", "component_id"), ["class_id"], "left")
     return stacked([members, classes.where("class_id IS NULL")]).select(
@@ -58,13 +58,11 @@ def drop_similar(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
 def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Every row's `doc_id`, `n_shingles`, and if it may be like another, `class_id`: the least id with its set."""
-    schema = "doc_id bigint, n_shingles bigint, digest binary, probes array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"
     profiles = settle(texts.mapInArrow(partial(_profiles, likeness=likeness), schema))
-    holders = profiles.select("doc_id", F.explode("probes").alias("probe")).groupBy("probe")
-    own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
-    counted = profiles.join(own.groupBy("doc_id").count(), "doc_id", "left")
+    counted = profiles.join(own_shingles(profiles), "doc_id", "left")
 
-    may_link = 100 * F.coalesce("count", F.lit(0)) <= (100 - likeness.percent) * F.col("n_shingles")
+    may_link = 100 * F.coalesce("own", F.lit(0)) <= (100 - likeness.percent) * F.col("n_shingles")
     digest = F.when(may_link & F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("digest"))
     rows = settle(counted.select("doc_id", "n_shingles", digest.alias("digest")))
     members = rows.where("digest IS NOT NULL")
@@ -73,7 +71,15 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _circles(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each `circle` of each `doc_id`, with the document's `n_shingles` and its `ties`, the sum of its buckets' sizes.
+    """The `doc_id` and `n_shingles` of the members of each `circle`, named after the member with the most ties."""
+    members = settle(_memberships(candidates, likeness))
+    (hot,) = find_hot_keys(members, ["least"])
+    circles = beside_group(members, ["least"], hot, centre=F.max(F.struct("ties", "doc_id")), members=F.count("*"))
+    return circles.where("members > 1").selectExpr("centre.doc_id AS circle", "doc_id", "n_shingles").distinct()
+
+
+def _memberships(candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `doc_id` with the `least` id of each of its buckets, its `n_shingles`, and `ties`: its buckets' total size.
 
     Two sets that are alike share a signature even among their rarer ones, as in prefix filtering. So each leaves
     its largest buckets for as long as its spare lasts, which empties those of boilerplate and of vacant cells.
@@ -83,7 +89,7 @@ def _circles(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     each = F.posexplode("signatures").alias("place", "signature")
     (hot,) = hot_keys_of_sample(steering_sample(signed, bytes_per_key=8).select(each), ["signature"])
     entries = signed.select("doc_id", "band", each)
-    buckets = beside_group(entries, ["signature"], hot, circle=F.min("doc_id"), members=F.count("*"))
+    buckets = beside_group(entries, ["signature"], hot, least=F.min("doc_id"), members=F.count("*"))
 
     own, commonest_first = ["doc_id", "band"], [F.desc("members"), "place"]
     part = F.floor(F.col("place") / CELLS_PER_PART)
@@ -97,70 +103,11 @@ def _circles(candidates: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("spent", F.sum("proves").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("ties", F.sum("members").over(Window.partitionBy(*own)))
         .where("spent >= spare")
-        .groupBy("circle", "doc_id", "n_shingles")
+        .groupBy("least", "doc_id", "n_shingles")
         .agg(F.max("ties").alias("ties"))
     )
 
 
-def _links(circles: DataFrame, texts: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
-    """Rows of `doc_id` and `root` that connect exactly the members of each circle that likeness connects.
-
-    A large circle is dealt into blocks, each of which also gets the centre, the member with the most ties. Those
-    that reach the centre are connected and need never meet, so a family of near copies takes linear work.
-    Only the outsiders are then set against every block.
-    """
-    load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _MOST_BLOCK_MEMBERS))
-    (hot,) = find_hot_keys(circles, ["circle"])
-    figures = {"members": F.count("*"), "load": F.sum(load.cast("decimal(28, 9)"))}
-    members = beside_group(circles, ["circle"], hot, centre=F.max(F.struct("ties", "doc_id")), **figures)
-    members = members.where("members > 1").withColumn("blocks", F.ceil("load").cast("bigint"))
-    is_centre = F.col("doc_id") == F.col("centre.doc_id")
-    tiles = F.when(is_centre, _below(F.col("blocks"))).otherwise(F.array(_dealt(F.col("blocks"))))
-    first = members.select("circle", "doc_id", "blocks", is_centre.alias("inside"), F.explode(tiles).alias("tile"))
-    first = settle(_compare(first, texts, likeness))
-    links = first.where("linked").select("doc_id", "root")
-
-    divided = first.where("blocks > 1")
-    if divided.where("NOT inside").isEmpty():
-        return links
-    outside = divided.where("NOT inside").groupBy("circle").agg(F.ceil(figures["load"]).cast("bigint").alias("outer"))
-    members = lookup_join(divided.select("circle", "doc_id", "blocks", "inside").distinct(), outside, ["circle"])
-    outer, inside, total = F.col("outer"), F.col("inside"), F.col("outer") + F.col("blocks")
-    block = F.when(inside, outer + _dealt(F.col("blocks"))).otherwise(_dealt(outer))
-    met = members.withColumn("other", F.explode(_below(F.when(inside, outer).otherwise(total))))
-    tile = F.least(block, "other") * total + F.greatest(block, "other")
-    second = _compare(met.where(block != F.col("other")).withColumn("tile", tile), texts, likeness)
-    return links.union(settle(second.where("linked").select("doc_id", "root").distinct()))
-
-
-def _compare(tiled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each member's `root` within its tile, whether it is `linked` at all, and whether to one that is `inside`."""
-
-    def connect(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        sets = list(likeness.sets(tile["text"].combine_chunks()))
-        roots = likeness.roots(sets)
-        found = {
-            "n_shingles": [len(shingles) for shingles in sets],
-            "root": tile["doc_id"].take(roots),
-            "linked": np.bincount(roots)[roots] > 1,
-            "inside": np.isin(roots, roots[tile["inside"].to_numpy()]),
-        }
-        return pa.table({name: tile[name] for name in ("circle", "doc_id", "blocks")} | found)
-
-    given = lookup_join(settle(tiled.select("circle", "tile", "doc_id", "blocks", "inside")), texts, ["doc_id"])
-    schema = "circle long, doc_id long, blocks long, n_shingles long, root long, linked boolean, inside boolean"
-    return given.groupBy("circle", "tile").applyInArrow(connect, schema)
-
-
-def _dealt(blocks_of_circle: Column) -> Column:
-    return F.pmod(F.xxhash64("circle", "doc_id"), blocks_of_circle)
-
-
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
 def _profiles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """Each set's size, its digest, and as probes its shingles in one fixed part of the domain."""
     last_probe = np.uint64(min(int(_PROBES_OVER_NEED * (100 - likeness.percent) / 100 * 2**64), 2**64 - 1))
@@ -171,7 +118,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator
                 "doc_id": block["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                "probes": _hash_lists([shingles[: shingles.searchsorted(last_probe)] for shingles in sets]),
+                "shingles": hash_lists([shingles[: shingles.searchsorted(last_probe)] for shingles in sets]),
             }
         )
 
@@ -182,9 +129,5 @@ def _signatures(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterat
         rows = [(doc_id, len(own), *signed) for doc_id, own in sets for signed in likeness.signatures(own)]
         if rows:
             doc_ids, *numbers, signatures = zip(*rows)
-            columns = [pa.array(doc_ids), *(pa.array(each, pa.int32()) for each in numbers), _hash_lists(signatures)]
+            columns = [pa.array(doc_ids), *(pa.array(each, pa.int32()) for each in numbers), hash_lists(signatures)]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "band", "spare", "signatures"])
-
-
-def _hash_lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    return as_lists(offsets_of([len(values) for values in arrays]), np.concatenate(arrays).view(np.int64))

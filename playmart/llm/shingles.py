@@ -20,8 +20,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.llm.words import Words, gram_hashes, scramble
+from playmart.llm.words import Words, as_lists, gram_hashes, offsets_of, scramble
 
 CELLS_PER_PART = 3
 
@@ -96,6 +98,18 @@ class Likeness:
         return ends
 
 
+def hash_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """Arrays of unsigned hashes as a column of signed ones."""
+    return as_lists(offsets_of([len(hashes) for hashes in arrays]), np.concatenate(arrays).view(np.int64))
+
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """For each `doc_id` that has any, the number of its `shingles` that no other row has, as `own`."""
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+    return alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def _intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
     """How many shingles each two different sets share, by multiplying slices of their incidence matrix."""
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

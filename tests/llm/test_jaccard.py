@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm import jaccard
+from playmart.llm.linking import Linker
 from playmart.llm.shingles import Likeness
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, documents, edited, lowered, prose, words_of
 from tests.support.compare import bag
@@ -74,19 +75,32 @@ def test_families_chains_and_boilerplate_around_the_threshold(spark, likeness):
 def test_a_family_larger_than_a_block_loses_no_link_among_its_outsiders(spark, at_scale):
     original = prose(1, 150)
     strays = [edited(original, seed, 4) for seed in range(40)]
-    texts = [original, *(edited(original, seed, 1) for seed in range(100, 220)), *strays, *(f"{s} end" for s in strays)]
+    texts = [original, *(edited(original, seed, 1) for seed in range(100, 220)), *strays]
+    texts += [f"{stray} {prose(-seed, 10 + seed % 10)}" for seed, stray in enumerate(strays, 2)]
     component = assert_as_by_brute_force(spark, shuffled_ids(texts), Likeness(3, 90), block_shingles=3000)
     assert len(set(component.values())) > 20
 
 
-def test_a_family_of_close_copies_is_compared_in_linear_work(spark, at_scale, monkeypatch):
-    compared, compare = [], jaccard._compare
-    monkeypatch.setattr(jaccard, "_compare", lambda *given: compared.append(given[0].count()) or compare(*given))
+@pytest.fixture
+def compared(monkeypatch):
+    """A list that gains the number of rows each time that tiles are compared."""
+    counts, compare = [], Linker._compare
+    monkeypatch.setattr(Linker, "_compare", lambda self, tiled: counts.append(tiled.count()) or compare(self, tiled))
+    return counts
+
+
+def test_a_family_of_close_copies_is_compared_in_linear_work(spark, at_scale, compared):
     rows = [(n, edited(prose(1, 200), n, 1) if n % 3 else prose(1, 200)) for n in range(1500)]
     groups = jaccard.similar_groups(documents(spark, rows), Likeness(3, 90), block_shingles=4000)
     assert bag(groups, "component_id") == {(0,): 1500} and sum(compared) < 3 * 1500
 
 
+def test_distant_copies_in_a_family_are_not_set_against_all_its_blocks(spark, compared):
+    rows = [(n, edited(prose(1, 200), n, [0, 1, 5][n % 3])) for n in range(900)]
+    groups = jaccard.similar_groups(documents(spark, rows), Likeness(3, 90), block_shingles=4000)
+    assert bag(groups.where("doc_id % 3 < 2"), "component_id") == {(0,): 600} and compared[1:] == [0]
+
+
 def test_dropping_keeps_the_whole_first_row_of_each_component(spark):
     text = prose(1, 200)
     docs = documents(spark, [(1, text, "en", "a"), (1, text, "en", "a"), (2, edited(text, 1, 2)), (3, None), (4, None)])
