@@ -87,7 +87,9 @@ def _repeated_paths(docs: DataFrame, window: int, seed: int, edge_bits: int) ->
         )
 
     stretches, source, edge = stretches_of(docs), F.min(F.struct("doc_id", "place")), ["anchor", "edge"]
-    (hot,) = hot_keys_of_sample(stretches_of(steering_sample(docs, _STORED_BYTES_PER_ANCHOR)), ["anchor"])
+    # One sampled text that repeats itself says nothing about the others, so each counts an anchor once.
+    sample = stretches_of(steering_sample(docs, _STORED_BYTES_PER_ANCHOR)).select("anchor", "doc_id").distinct()
+    (hot,) = hot_keys_of_sample(sample, ["anchor"])
 
     # Most anchors occur in one document only, and their edges are never unpacked.
     of_anchor = Window.partitionBy("anchor")
