@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tokens import Encoder, share_vocabulary
+from playmart.llm.tokens import Encoder, share_encoder
 from playmart.llm.words import as_lists, blocks, offsets_of
 from playmart.operators.sequence import with_total_before
 
@@ -69,8 +69,8 @@ def format_conversations(
     Turns are ordered by number with null last, and ties by role and then text. Repeated rows all stay. A null role
     or text is empty, and the rows without a `conv_id` are one conversation.
     """
-    shared = share_vocabulary(turns.sparkSession, vocabulary)
-    escaping = Escaping([*astuple(template), *Encoder(shared).special_strings])
+    shared = share_encoder(turns.sparkSession, vocabulary)
+    escaping = Escaping([*astuple(template), *shared.value.special_strings])
     said = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
 
     chars = F.length("role") + F.length("text") + len("".join(astuple(template)))
@@ -87,7 +87,7 @@ def format_conversations(
         return F.concat(begin, role, turn["text"], F.lit(template.turn_end))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared)
+        encoder = shared.value
         for block in blocks(batches):
             ids, mask = _splice(block["turns"], encoder, learn_turn_end)
             yield block.drop_columns("turns").append_column("input_ids", ids).append_column("loss_mask", mask)
@@ -105,13 +105,13 @@ def read_turns(formatted: DataFrame, template: Template = Template(), vocabulary
     Returns per turn `conv_id`, `part`, its `place` in the part, `role`, `text`, and `learned`, the text under
     the loss mask.
     """
-    shared = share_vocabulary(formatted.sparkSession, vocabulary)
-    escaping = Escaping([*astuple(template), *Encoder(shared).special_strings])
+    shared = share_encoder(formatted.sparkSession, vocabulary)
+    escaping = Escaping([*astuple(template), *shared.value.special_strings])
     names = ["role", "text", "learned"]
 
     @F.arrow_udf("array<struct<role: string, text: string, learned: string>>")
     def parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder, kind = Encoder(shared), pa.list_(pa.struct(dict.fromkeys(names, pa.string())))
+        encoder, kind = shared.value, pa.list_(pa.struct(dict.fromkeys(names, pa.string())))
         for batch in batches:
             rows = ((ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)) for ids, mask in zip(*batch))
             yield pa.array([list(_parse(ids, mask, encoder)) for ids, mask in rows], kind)

@@ -21,36 +21,38 @@ from playmart.llm.words import as_lists, offsets_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _MOST_KNOWN_WORDS = 1 << 20
+_WORDS_PER_RUN = 128
 # The bytes with which white space begins in UTF-8: ASCII controls and space, U+0085, U+00A0, U+1680, U+20xx, U+3000.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.array([bytes([octet]).isalpha() for octet in range(256)])
 
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
-    """Send a `tokenizers` file, whose size is fixed, to all executors. By default it is found in `$TOKENIZER_DIR`."""
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    split = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(split, ByteLevel) or split.add_prefix_space or not split.use_regex:
-        raise ValueError("the vocabulary must be a byte-level BPE that leaves texts unchanged")
-    return spark.sparkContext.broadcast(definition)
+def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[Encoder]:
+    """Send the encoder of a `tokenizers` file, whose size is fixed, to all executors. Each worker keeps its own.
+
+    By default the file is found in `$TOKENIZER_DIR`.
+    """
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    return spark.sparkContext.broadcast(Encoder(file.read_text(encoding="utf-8")))
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but asks it only once for each distinct word that a task meets.
+    """Gives exactly the tokenizer's ids, but remembers a bounded number of words instead of asking it again.
 
-    No token reaches back across a space that stands right before a visible character, so texts can be cut there.
+    Texts are cut into words where no token can reach across: before a space or line break that a visible character
+    follows, and between a letter and a full stop or comma.
     """
 
-    def __init__(self, vocabulary: Broadcast[str]):
-        self._vocabulary = vocabulary
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        split = self.tokenizer.pre_tokenizer
+        is_plain = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+        if self.tokenizer.normalizer or not is_plain:
+            raise ValueError("the vocabulary must be a byte-level BPE that leaves texts unchanged")
+        if set(" \n.,") & set("".join(self.special_strings)):
+            raise ValueError("special tokens must be single words")
         self._forget()
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._vocabulary.value)
-
     @cached_property
     def size(self) -> int:
         """The number of ids in use. Higher ones are free."""
@@ -76,13 +78,21 @@ class Encoder:
         table[_SPACE_LEADS + [special.encode()[0] for special in self.special_strings]] = False
         return table
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte of an ordinary token with one character."""
+        specials, tokens = set(self.special_strings), map(self.tokenizer.id_to_token, range(self.size))
+        return np.array([len(token.encode() if token in specials else token) for token in tokens])
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         bounds = offsets_of(pc.binary_length(texts).to_numpy())
         data = b"".join(texts.cast(pa.binary()).to_pylist())
         octets = np.frombuffer(data, np.uint8)
         is_cut = np.zeros(len(octets) + 1, bool)
-        spaces = np.flatnonzero(octets[:-1] == ord(" "))
+        spaces = np.flatnonzero((octets[:-1] == ord(" ")) | (octets[:-1] == ord("\n")))
         is_cut[spaces] = self._begins_word[octets[spaces + 1]]
+        before_marks = np.flatnonzero((octets[1:] == ord(".")) | (octets[1:] == ord(",")))
+        is_cut[before_marks + 1] = _IS_LETTER[octets[before_marks]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -97,11 +107,20 @@ class Encoder:
         slots[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = distinct.filter(slots < 0)
         slots[slots < 0] = len(self._known) + np.arange(len(new))
-
-        ids = [word.ids for word in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        lists = as_lists(offsets_of(np.fromiter(map(len, ids), int)), np.fromiter(chain.from_iterable(ids), np.int32))
-        self._known, self._ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._ids, lists])
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenized(new)])
         return self._ids.take(slots)
 
+    def _tokenized(self, words: pa.Array) -> pa.ListArray:
+        """Words go to the tokenizer in runs, which is quicker, and their ids are told apart by the bytes they cover."""
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        runs = [texts[start : start + _WORDS_PER_RUN] for start in range(0, len(texts), _WORDS_PER_RUN)]
+        encoded = self.tokenizer.encode_batch_fast(runs, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
+        word_bounds = offsets_of(pc.binary_length(words).to_numpy())
+        return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds), ids)
+
     def _forget(self) -> None:
         self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))

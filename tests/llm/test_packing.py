@@ -14,12 +14,12 @@ from tokenizers import Tokenizer
 
 from playmart.llm import packing
 from playmart.llm.queries import read_table
-from playmart.llm.tokens import DEFAULT_VOCABULARY, Encoder, share_vocabulary
+from playmart.llm.tokens import DEFAULT_VOCABULARY, share_encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(VOCABULARIES / DEFAULT_VOCABULARY))
-AWKWARD_BITS = [*" \n\t\x1f\x85\u00a0\u1680\u2003\u3000aé7<.€", "  ", "'s", "'ll", "<|endoftext|>"]
+AWKWARD_BITS = [*" \n\t\x1f\x85\u00a0\u1680\u2003\u3000aé7<.,€", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 def ids_of(text):
@@ -43,7 +43,7 @@ def assert_packed(sequences, rows, capacity):
 
 @pytest.fixture(scope="module")
 def encoder(spark):
-    return Encoder(share_vocabulary(spark))
+    return share_encoder(spark).value
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -55,7 +55,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
 
 def test_a_vocabulary_that_changes_texts_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        share_vocabulary(spark, str(VOCABULARIES / "word_bpe_49k.json"))
+        share_encoder(spark, str(VOCABULARIES / "word_bpe_49k.json"))
 
 
 @pytest.mark.parametrize(("count", "loads"), [(2, [14, 16]), (3, [8, 11, 11]), (9, [4, 5, 6, 7, 8])])
