@@ -82,9 +82,11 @@ def pack_sequences(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row for each piece of packed sequences, with its own `ids` as they lie in the sequence."""
+    """One row for each piece of packed sequences, with its own `ids` as they lie there, and their `ids_crc32`."""
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.withColumn("ids", F.col("ids").substr(_in_bytes("offset") + 1, _in_bytes("length")))
+    pieces = pieces.withColumn("ids", F.col("ids").substr(_in_bytes("offset") + 1, _in_bytes("length")))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]:

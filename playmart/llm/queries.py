@@ -35,9 +35,7 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.pieces_of(packing.pack_sequences(read_table(spark, location)))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return packing.pieces_of(packing.pack_sequences(read_table(spark, location))).drop("ids")
 
 
 def repeats_removed(spark: SparkSession, location: str) -> DataFrame:
