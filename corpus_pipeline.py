@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows into sequences of 2,048 tokens. Returns each piece with its ids and its place."""
+    """Pack all rows into sequences of 2,048 tokens. Returns each piece with its place, checksum and ids."""
     return packing.pieces_of(packing.pack_sequences(docs))
 
 
