@@ -73,14 +73,14 @@ def list_sources(docs: DataFrame) -> list[Source]:
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """How often the mix takes each row.
 
-    Returns `doc_id`, `source`, `size` in words, `source_size`, the source's `target`, the `rate`, and `copies`,
-    which is the rate rounded up or down. A source's copies miss its target by half a document at most.
+    Returns `doc_id`, a `row_hash` of text and source, `source`, `size` in words, `source_size`, the source's `target`,
+    the `rate`, and `copies`: the rate rounded up or down. A source misses its target by half a document at most.
 
     Null is a source like any other. A document without words has no copies. Rows that repeat an id, or have none,
     are each planned on their own. The same rows and seed always give the same plan.
     """
-    spark = docs.sparkSession
-    sizes = settle(texts_of(docs, "source").select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    spark, size = docs.sparkSession, word_count(F.col("text")).alias("size")
+    sizes = settle(texts_of(docs, "source").select("doc_id", _row_hash(), "source", size))
     counts = settle(sizes.groupBy("source", "size").agg(F.sum("size").alias("words")))
     source_sizes = dict(_per_source(counts.groupBy("source").agg(F.sum("words"))))
     targets = mix.targets(source_sizes)
@@ -89,18 +89,18 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     per_source = _source_table(spark, source_size=source_sizes, target=targets, tilt=tilts)
     rated = _beside_source(sizes, per_source).withColumn("rate", _rate(mix))
     return _round(rated, mix.seed).select(
-        "doc_id", "source", "size", F.col("source_size").cast("bigint"), "target", "rate", "copies"
+        "doc_id", "row_hash", "source", "size", F.col("source_size").cast("bigint"), "target", "rate", "copies"
     )
 
 
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of the mix: each document, with all its columns, as often as `plan_mix` says.
 
-    Rows with the same id, source and size cannot be told apart there, and each gets their rounded mean.
+    Repeats of a row cannot be told apart here, and each gets the rounded mean of their copies.
     """
-    keys = ["doc_id", "source", "size"]
-    copies = plan_mix(docs, mix).groupBy(F.struct(*keys).alias("key")).agg(F.rint(F.avg("copies")).alias("copies"))
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    plan = plan_mix(docs, mix).groupBy(F.struct("doc_id", "row_hash").alias("key"))
+    copies = plan.agg(F.rint(F.avg("copies")).alias("copies"))
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _row_hash())
     taken = docs.select(F.struct("*").alias("row"), key.alias("key")).join(copies.hint("shuffle_hash"), "key")
     return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
@@ -162,12 +162,16 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     rounded_down = rated.groupBy("source").agg(F.max("target") - F.sum(size * whole))
     missing = _source_table(rated.sparkSession, missing=dict(_per_source(rounded_down)))
     stretch = F.floor(F.col("turn") * _ROUNDING_STRETCHES)
-    queue = with_total_before(queue, "before", size, "source", ["turn", "doc_id", "size"], stretch)
+    queue = with_total_before(queue, "before", size, "source", ["turn", "doc_id", "row_hash"], stretch)
     is_rounded_up = F.col("before") + size / 2 <= F.col("missing")
     rounded = _beside_source(queue, missing).select(*rated.columns, (whole + is_rounded_up.cast("int")).alias("copies"))
     return rounded.union(rated.where(fraction == 0).withColumn("copies", whole))
 
 
+def _row_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")), "source").alias("row_hash")
+
+
 def _feature(mix: Mix) -> Column:
     return F.pow("size", mix.length_power)
 
