@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import settle, texts_of
+from playmart.llm.frames import freeing_shuffles, settle, texts_of
 from playmart.llm.words import blocks
 
 UNDETERMINED = "und"
@@ -135,8 +135,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     shards = math.ceil(sum(min(allowance, count) for count in counts.values()) / _EXAMPLES_PER_SHARD)
     state = np.zeros((2, *weights.shape), np.float32)
-    for epoch in range(training.epochs):
-        state += _epoch(sample.where("NOT held_back"), model, state, shards, epoch)
+    with freeing_shuffles(docs.sparkSession):
+        for epoch in range(training.epochs):
+            state += _epoch(sample.where("NOT held_back"), model, state, shards, epoch)
     model = replace(model, weights=training.weights(*state))
     return replace(model, temperature=_temperature(sample.where("held_back"), model))
 
