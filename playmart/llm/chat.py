@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.frames import settle
 from playmart.llm.tokens import Encoder, share_encoder
 from playmart.llm.words import as_lists, blocks, offsets_of
 from playmart.operators.sequence import with_total_before
+from playmart.operators.skew import lookup_join
 
 _TURNS_PER_STRETCH = 1024
 _BEGIN, _ROLE_START, _ROLE, _ROLE_END, _TEXT, _TURN_END = _SEGMENTS = range(6)
@@ -72,17 +74,15 @@ def format_conversations(
     shared = share_encoder(turns.sparkSession, vocabulary)
     escaping = Escaping([*astuple(template), *shared.value.special_strings])
     said = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    parts = _in_parts(said, F.length("role") + F.length("text") + len("".join(astuple(template))), part_chars)
 
-    chars = F.length("role") + F.length("text") + len("".join(astuple(template)))
-    stretch = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_STRETCH), F.lit(2**63 - 1))
-    placed = with_total_before(said, "before", chars, "conv_id", [F.asc_nulls_last("turn"), "role", "text"], stretch)
-    escaped = [escaping.apply(F.col(name)).alias(name) for name in ("role", "text")]
-    turn = F.struct("before", *escaped, F.col("role").isin(*learned_roles).alias("learned"))
-    parts = placed.groupBy("conv_id", F.floor(F.col("before") / part_chars).alias("part"))
-    parts = parts.agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    def prepared(turn: Column, place: Column) -> Column:
+        opens = (F.col("part") == 0) & (place == 0)
+        escaped = [escaping.apply(turn[name]).alias(name) for name in ("role", "text")]
+        return F.struct(opens.alias("opens"), *escaped, turn["role"].isin(*learned_roles).alias("learned"))
 
     def written(turn: Column) -> Column:
-        begin = F.when(turn["before"] == 0, template.begin).otherwise("")
+        begin = F.when(turn["opens"], template.begin).otherwise("")
         role = F.concat(F.lit(template.role_start), turn["role"], F.lit(template.role_end))
         return F.concat(begin, role, turn["text"], F.lit(template.turn_end))
 
@@ -92,6 +92,7 @@ def format_conversations(
             ids, mask = _splice(block["turns"], encoder, learn_turn_end)
             yield block.drop_columns("turns").append_column("input_ids", ids).append_column("loss_mask", mask)
 
+    parts = parts.withColumn("turns", F.transform("turns", prepared))
     parts = parts.withColumn("text", F.array_join(F.transform("turns", written), ""))
     key = turns.schema["conv_id"].dataType.simpleString()
     return parts.mapInArrow(
@@ -121,12 +122,27 @@ def read_turns(formatted: DataFrame, template: Template = Template(), vocabulary
     return turns.select("conv_id", "part", "place", *(escaping.undo(F.col("turn")[name]).alias(name) for name in names))
 
 
+def _in_parts(said: DataFrame, chars: Column, part_chars: int) -> DataFrame:
+    """The ordered `turns` of each `part`. Only conversations that need several are ordered across tasks first."""
+    # Wrapped in a struct, a null id joins like any other.
+    said = said.withColumn("key", F.struct("conv_id"))
+    oversized = settle(said.groupBy("key").agg(F.sum(chars).alias("chars")).where(F.col("chars") > part_chars))
+    order, placed = [F.isnull("turn"), "turn", "role", "text"], said.withColumn("before", F.lit(0))
+    if not oversized.isEmpty():
+        stretch = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_STRETCH), F.lit(2**63 - 1))
+        long = lookup_join(said, oversized, ["key"], "left_semi")
+        long = with_total_before(long, "before", chars, "conv_id", order, stretch)
+        placed = lookup_join(placed, oversized, ["key"], "left_anti").unionByName(long)
+    parts = placed.groupBy("conv_id", F.floor(F.col("before") / part_chars).alias("part"))
+    return parts.agg(F.array_sort(F.collect_list(F.struct(*order))).alias("turns"))
+
+
 def _splice(conversations: pa.ListArray, encoder: Encoder, learn_turn_end: bool) -> tuple[pa.ListArray, pa.ListArray]:
     """The ids and the mask of each list of turns. Prefix sums of the segments' lengths tell where each lies."""
-    before, roles, texts, learned = conversations.flatten().flatten()
+    opens, roles, texts, learned = conversations.flatten().flatten()
     contents = {_ROLE: encoder.encode(roles), _TEXT: encoder.encode(texts)}
     lengths = np.ones((len(texts), len(_SEGMENTS)), np.int64)
-    lengths[:, _BEGIN] = before.to_numpy() == 0
+    lengths[:, _BEGIN] = opens.to_numpy(zero_copy_only=False)
     for segment, (_, offsets) in contents.items():
         lengths[:, segment] = np.diff(offsets)
     ends = np.cumsum(lengths).reshape(lengths.shape)
