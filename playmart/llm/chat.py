@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.frames import settle
-from playmart.llm.tokens import Encoder, share_encoder
+from playmart.llm.tokens import Encoder, SharedEncoder
 from playmart.llm.words import as_lists, blocks, offsets_of
 from playmart.operators.sequence import with_total_before
 from playmart.operators.skew import lookup_join
@@ -71,8 +71,8 @@ def format_conversations(
     Turns are ordered by number with null last, and ties by role and then text. Repeated rows all stay. A null role
     or text is empty, and the rows without a `conv_id` are one conversation.
     """
-    shared = share_encoder(turns.sparkSession, vocabulary)
-    escaping = Escaping([*astuple(template), *shared.value.special_strings])
+    shared = SharedEncoder(turns.sparkSession, vocabulary)
+    escaping = Escaping([*astuple(template), *shared.special_strings])
     said = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     parts = _in_parts(said, F.length("role") + F.length("text") + len("".join(astuple(template))), part_chars)
 
@@ -106,8 +106,8 @@ def read_turns(formatted: DataFrame, template: Template = Template(), vocabulary
     Returns per turn `conv_id`, `part`, its `place` in the part, `role`, `text`, and `learned`, the text under
     the loss mask.
     """
-    shared = share_encoder(formatted.sparkSession, vocabulary)
-    escaping = Escaping([*astuple(template), *shared.value.special_strings])
+    shared = SharedEncoder(formatted.sparkSession, vocabulary)
+    escaping = Escaping([*astuple(template), *shared.special_strings])
     names = ["role", "text", "learned"]
 
     @F.arrow_udf("array<struct<role: string, text: string, learned: string>>")

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playmart.llm.frames import texts_of
-from playmart.llm.tokens import Encoder, share_encoder
+from playmart.llm.tokens import Encoder, SharedEncoder
 from playmart.llm.words import blocks
 
 ID_TYPE = np.dtype("<u4")
@@ -67,7 +67,7 @@ def pack_sequences(
     """
     if capacity < 1 or pool_size < 1 or most_padding <= 0:
         raise ValueError("capacity, most_padding and pool_size must be positive")
-    shared, schema = share_encoder(docs.sparkSession, vocabulary), StructType.fromDDL(_SEQUENCES)
+    shared, schema = SharedEncoder(docs.sparkSession, vocabulary), StructType.fromDDL(_SEQUENCES)
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

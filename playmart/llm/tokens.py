@@ -11,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -20,24 +19,34 @@ from playmart.llm.words import as_lists, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MOST_KNOWN_WORDS = 1 << 20
+_MOST_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_RUN = 128
 # The bytes with which white space begins in UTF-8: ASCII controls and space, U+0085, U+00A0, U+1680, U+20xx, U+3000.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.array([bytes([octet]).isalpha() for octet in range(256)])
 
 
-def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast[Encoder]:
-    """Send the encoder of a `tokenizers` file, whose size is fixed, to all executors. Each worker keeps its own.
+class SharedEncoder:
+    """The encoder of a `tokenizers` file, for use in tasks. By default the file is found in `$TOKENIZER_DIR`.
 
-    By default the file is found in `$TOKENIZER_DIR`.
+    The file, whose size is fixed, is broadcast. Each worker builds its encoder once and keeps it across tasks.
     """
-    file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    return spark.sparkContext.broadcast(Encoder(file.read_text(encoding="utf-8")))
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
+        self.special_strings = Encoder(definition).special_strings
+        self._kept = spark.sparkContext.broadcast({"definition": definition})
+
+    @property
+    def value(self) -> Encoder:
+        kept = self._kept.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"])
+        return kept["encoder"]
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but remembers a bounded number of words instead of asking it again.
+    """Gives exactly the tokenizer's ids, but remembers some megabytes of words instead of asking it again.
 
     Texts are cut into words where no token can reach across: before a space or line break that a visible character
     follows, and between a letter and a full stop or comma.
@@ -99,7 +108,7 @@ class Encoder:
         return words, np.searchsorted(cuts, bounds)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._known) > _MOST_KNOWN_WORDS:
+        if self._known.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             self._forget()
         # Searching the known words among the few of a block builds the smaller hash table.
         met = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()

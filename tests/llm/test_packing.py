@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from playmart.llm import packing
+from playmart.llm import packing, tokens
 from playmart.llm.queries import read_table
-from playmart.llm.tokens import DEFAULT_VOCABULARY, share_encoder
+from playmart.llm.tokens import DEFAULT_VOCABULARY, SharedEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
@@ -43,7 +43,7 @@ def assert_packed(sequences, rows, capacity):
 
 @pytest.fixture(scope="module")
 def encoder(spark):
-    return share_encoder(spark).value
+    return SharedEncoder(spark).value
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -53,9 +53,17 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
 
 
+def test_the_encoder_forgets_words_beyond_its_bound(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_REMEMBERED_BYTES", 10_000)
+    for seed in range(20):
+        text = prose(seed, 200).replace(" ", "")
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert encoder._known.nbytes < 10_000
+
+
 def test_a_vocabulary_that_changes_texts_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        share_encoder(spark, str(VOCABULARIES / "word_bpe_49k.json"))
+        SharedEncoder(spark, str(VOCABULARIES / "word_bpe_49k.json"))
 
 
 @pytest.mark.parametrize(("count", "loads"), [(2, [14, 16]), (3, [8, 11, 11]), (9, [4, 5, 6, 7, 8])])
