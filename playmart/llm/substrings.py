@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import settle, texts_of
+from playmart.llm.frames import settle, settle_step, texts_of
 from playmart.llm.words import Words, as_lists, blocks, gram_hashes
 from playmart.operators.frames import stacked
 from playmart.operators.sieve import possible_matches
@@ -30,8 +30,8 @@ from playmart.operators.skew import find_hot_keys, hot_keys_of_sample, lookup_jo
 _ANCHOR_WORDS = 5
 _STORED_BYTES_PER_ANCHOR = 20
 _MOST_SEEDS = 6
+_WORDS_PER_SECTION = 256
 _TRACK = ["doc_id", "source_id", "shift"]
-_SOURCE = ["source_id", "source_start", "length"]
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -56,16 +56,32 @@ def repeated_spans(docs: DataFrame, window: int = 13, edge_bits: int = 32) -> Da
         raise ValueError("window must be positive, and edge_bits from 1 to 32")
     docs, found = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), []
     for seed in range(_MOST_SEEDS):
-        paths = settle(_repeated_paths(docs, window, seed, min(32, edge_bits << seed)))
-        spans = settle(_verify(settle(_compact(paths, window)), docs))
-        found.append(spans.where("verified").select("doc_id", "start", "length", "source_id", "source_start"))
-        misled = spans.where("NOT verified").select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-        if misled.isEmpty():
-            break
-        docs = settle(lookup_join(settle(misled.distinct()), docs, ["doc_id"]))
+        spans = settle_step(_proposed_spans, docs, window, seed, min(32, edge_bits << seed))
+        refuted = settle_step(_refuted, spans, docs)
+        if refuted.isEmpty():
+            return stacked([*found, spans])
+        found.append(spans.join(refuted, spans.columns, "left_anti"))
+        misled = settle(refuted.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
+        docs = settle(lookup_join(misled, docs, ["doc_id"]))
     return stacked(found)
 
 
+def _proposed_spans(docs: DataFrame, window: int, seed: int, edge_bits: int) -> DataFrame:
+    """Compact the graph: glue each path to the one that leaves its last node. Where nothing joins, a span ends."""
+    paths = settle(_repeated_paths(docs, window, seed, edge_bits))
+    leaving = paths.select(*_TRACK, F.col("first").alias("node"), F.lit(True).alias("leaves"))
+    arriving = paths.select(*_TRACK, F.col("end").alias("node"), F.lit(True).alias("arrives"))
+    tips = leaving.join(arriving, [*_TRACK, "node"], "full").where("leaves IS NULL OR arrives IS NULL")
+    heads = tips.withColumn("end", F.lead("node").over(Window.partitionBy(*_TRACK).orderBy("node")))
+    return heads.where("leaves AND end > node").select(
+        "doc_id",
+        F.col("node").alias("start"),
+        (F.col("end") - F.col("node") + (window - 1)).alias("length"),
+        "source_id",
+        (F.col("node") + F.col("shift")).alias("source_start"),
+    )
+
+
 def _repeated_paths(docs: DataFrame, window: int, seed: int, edge_bits: int) -> DataFrame:
     """The repeated edges, joined up as far as they share an anchor: from place `first` to before `end`."""
 
@@ -103,33 +119,30 @@ def _repeated_paths(docs: DataFrame, window: int, seed: int, edge_bits: int) ->
     return paths.union(paths_of(salted_join(crowded, sources, edge, "inner", hot)))
 
 
-def _compact(paths: DataFrame, window: int) -> DataFrame:
-    """Glue each path to the one that leaves its last node. Where nothing joins, a span begins or ends."""
-    leaving = paths.select(*_TRACK, F.col("first").alias("node"), F.lit(True).alias("leaves"))
-    arriving = paths.select(*_TRACK, F.col("end").alias("node"), F.lit(True).alias("arrives"))
-    tips = leaving.join(arriving, [*_TRACK, "node"], "full").where("leaves IS NULL OR arrives IS NULL")
-    heads = tips.withColumn("end", F.lead("node").over(Window.partitionBy(*_TRACK).orderBy("node")))
-    return heads.where("leaves AND end > node").select(
-        "doc_id",
-        F.col("node").alias("start"),
-        (F.col("end") - F.col("node") + (window - 1)).alias("length"),
-        "source_id",
-        (F.col("node") + F.col("shift")).alias("source_start"),
-    )
+def _refuted(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The spans whose words do not have the same SHA-256 as those at their source.
 
-
-def _verify(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """Mark as `verified` the spans whose words have the same SHA-256 as those at their source.
-
-    Only the texts concerned move, once, and a passage that many documents repeat is read from its source once.
+    They are compared in the fixed sections of the source that they cover. So what is read from a source is bounded
+    by its length, however many documents repeat parts of it. Only the texts concerned move, and only once.
     """
-    own = ["doc_id", "start", "length"]
-    places = spans.select(*own).union(spans.select(*_SOURCE))
+    sections = _sections(spans)
+    own, source = ["doc_id", "here", "words"], ["source_id", "there", "words"]
+    places = sections.select(own).union(sections.select(source)).toDF("doc_id", "start", "length")
     read = _texts_with(places.distinct(), possible_matches(docs, places, ["doc_id"]), "inner")
     digests = settle(read.mapInArrow(_digest_spans, "doc_id bigint, start int, length int, digest binary"))
-    (hot,) = find_hot_keys(spans, _SOURCE)
-    both = salted_join(spans.join(digests, own), digests.toDF(*_SOURCE, "source_digest"), _SOURCE, "inner", hot)
-    return both.select(*spans.columns, (F.col("digest") == F.col("source_digest")).alias("verified"))
+    (hot,) = find_hot_keys(sections, source)
+    compared = sections.join(digests.toDF(*own, "digest"), own)
+    compared = salted_join(compared, digests.toDF(*source, "source_digest"), source, "inner", hot)
+    return compared.where("digest != source_digest").select(spans.columns)
+
+
+def _sections(spans: DataFrame) -> DataFrame:
+    """Each span once per section: so many `words`, from `here` in its document and from `there` in its source."""
+    first, end, step = F.col("source_start"), F.col("source_start") + F.col("length"), F.lit(_WORDS_PER_SECTION)
+    there = F.greatest("section", first)
+    return spans.withColumn("section", F.explode(F.sequence(first - first % step, end - 1, step))).withColumns(
+        {"here": F.col("start") + there - first, "there": there, "words": F.least(F.col("section") + step, end) - there}
+    )
 
 
 def _texts_with(spans: DataFrame, docs: DataFrame, how: str) -> DataFrame:

@@ -67,5 +67,13 @@ def test_hash_collisions_neither_add_nor_hide_a_repeat(spark):
     assert found == covered_words(rows, 13)
 
 
+def test_a_long_span_is_refuted_by_one_differing_word_in_any_section(spark):
+    words = prose(1, 700).split()
+    changed = [(place, " ".join([*words[9:place], "other", *words[place + 1 :]])) for place in (9, 255, 256, 699)]
+    docs = documents(spark, [(0, " ".join(words)), (1, " ".join(words[9:])), *changed])
+    claims = docs.where("doc_id > 0").selectExpr("doc_id", "0 start", "691 length", "0L source_id", "9 source_start")
+    assert bag(substrings._refuted(claims, docs), "doc_id") == bag(row[:1] for row in changed)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
