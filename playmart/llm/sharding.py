@@ -1,13 +1,14 @@
 """Dividing records into shards of near-equal size, at splitters found by sampling.
 
 Records are ordered by a key and then by id. Samples drawn in proportion to size give quantiles of that order,
-which cut it into ranges. The ranges are measured exactly, and one that is overfull, or that reaches too far over
-the edge of a shard, is sampled and cut again. A shard is a run of ranges.
+which cut it into small ranges. The ranges are measured exactly, and one that is overfull is sampled and cut again.
+A shard is a run of ranges.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,20 +24,19 @@ from playmart.operators.sizing import shuffle_partitions
 Position = tuple[int, int]
 
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
-_RANGES_PER_TASK = 4
 _MOST_TASKS = 1 << 13
-_SAMPLES_PER_RANGE = 16
-_CUTS_AT_AN_EDGE = 32
+_SAMPLES_PER_RANGE = 8
+_RANGES_AROUND_AN_EDGE = 32
 
 
 def assign_shards(
-    records: DataFrame, shards: int, size: Column, key: Column, record_id: Column, tolerance: float = 0.005
+    records: DataFrame, shards: int, size: Column, key: Column, record_id: Column, tolerance: float = 0.01
 ) -> DataFrame:
     """The records with their `shard`, from 0, and their `slot` in it, gapless from 0.
 
     `key` and `record_id` are whole numbers that order the records; a hash as key shuffles them. Each shard's size
     is off the mean by no more than the largest record, or `tolerance` times the mean if that is more. Records of
-    one key have neighbouring slots, and are parted only where that bound demands it.
+    one key have neighbouring slots, and can be parted only if together they overfill a range.
 
     Null counts as the least key or id, and a size that is null or below 1 as 1. Records equal in key and id stay
     together, like one large record. With fewer records than shards, some shards are empty. Columns named `shard`
@@ -61,8 +61,9 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in the order of slots."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
+    """Write the result of `assign_shards` with one folder per shard. Files in the order of their names follow slots."""
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(location)
 
 
 @dataclass(frozen=True)
@@ -74,15 +75,19 @@ class _Range:
     first: Position
     last: Position
 
+    @property
+    def has_one_key(self) -> bool:
+        return self.first[0] == self.last[0]
+
 
 def _find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> tuple[list[Position], list[_Range]]:
-    """Cut until no range is overfull or reaches too far over an edge, and return the splitters with their ranges."""
-    wanted = _RANGES_PER_TASK * max(shards, min(shuffle_partitions(keyed), _MOST_TASKS))
+    """Cut until no range is overfull, and return the splitters with their ranges."""
+    fewest_ranges = max(shards / tolerance, 2 * min(shuffle_partitions(keyed), _MOST_TASKS))
     splitters: list[Position] = []
     for seed in itertools.count():
         ranged = _with_range(keyed, splitters)
         ranges = _measure(ranged)
-        cuts = dict(_needed_cuts(ranges, shards, wanted, tolerance))
+        cuts = _needed_cuts(ranges, sum(part.size for part in ranges) / fewest_ranges)
         if not cuts:
             return splitters, ranges
         splitters = sorted({*splitters, *_sampled_splitters(ranged, cuts, seed)})
@@ -94,19 +99,14 @@ def _measure(ranged: DataFrame) -> list[_Range]:
     return [_Range(*row) for row in sorted(ranged.groupBy("range").agg(*figures).collect())]
 
 
-def _needed_cuts(ranges: Sequence[_Range], shards: int, wanted: int, tolerance: float) -> Iterator[tuple[_Range, int]]:
-    """The ranges to subdivide, each with its number of parts."""
-    total = sum(part.size for part in ranges)
-    harmless = max([tolerance * total / shards, *(part.largest for part in ranges)])
-    for part, before in zip(ranges, offsets_of([part.size for part in ranges]).tolist()):
-        is_on_edge = before * shards // total != ((before + part.size) * shards - 1) // total
-        is_one_key = part.first[0] == part.last[0]
-        if part.first == part.last or (is_on_edge and is_one_key and part.size <= harmless):
-            continue
-        if part.size > 2 * total / wanted + part.largest:
-            yield part, max(-(-part.size * wanted // total), _CUTS_AT_AN_EDGE * is_on_edge)
-        elif is_on_edge and part.size > harmless:
-            yield part, _CUTS_AT_AN_EDGE
+def _needed_cuts(ranges: Sequence[_Range], capacity: float) -> dict[_Range, int]:
+    """The overfull ranges, each with its number of half-full parts. One key may be as large as one record can be."""
+    of_one_key = max([capacity, *(part.largest for part in ranges)])
+    return {
+        part: math.ceil(2 * part.size / capacity)
+        for part in ranges
+        if part.first != part.last and part.size > (of_one_key if part.has_one_key else capacity)
+    }
 
 
 def _sampled_splitters(ranged: DataFrame, cuts: dict[_Range, int], seed: int) -> Iterator[Position]:
@@ -121,12 +121,12 @@ def _sampled_splitters(ranged: DataFrame, cuts: dict[_Range, int], seed: int) ->
 
     for part in cuts:
         # Parting the last position makes progress even where the sample has missed everything.
-        yield part.last if part.first[0] == part.last[0] else (part.last[0], _LEAST)
+        yield part.last if part.has_one_key else (part.last[0], _LEAST)
     for number, rows in itertools.groupby(sorted(sample.collect()), lambda row: row.range):
         part, rows = by_number[number], list(rows)
         reached = np.cumsum([row.weight for row in rows])
         picks = np.searchsorted(reached, np.arange(1, cuts[part]) * (reached[-1] / cuts[part]))
-        if part.first[0] == part.last[0]:
+        if part.has_one_key:
             yield from ((rows[pick].key, rows[pick].id) for pick in picks)
             continue
         for key, hits in itertools.groupby(rows[pick].key for pick in picks):
@@ -154,11 +154,34 @@ def _sortable(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _starts(ranges: Sequence[_Range], shards: int) -> pa.Table:
-    """For each range, the shard in which its middle lies, and its first slot there."""
-    before = offsets_of([part.size for part in ranges]).tolist()
-    middles = [(start + end) * shards // (2 * before[-1]) for start, end in itertools.pairwise(before)]
-    shard = np.array(middles, np.int32)
+    """For each range, its shard and its first slot there."""
+    edges = _even_edges(offsets_of([part.size for part in ranges]), shards) if ranges else []
+    shard = np.searchsorted(edges, np.arange(len(ranges)), side="right").astype(np.int32) - 1
     records_before = offsets_of([part.records for part in ranges])[:-1]
     first_slot = records_before - records_before[np.searchsorted(shard, shard)]
     numbers = np.array([part.number for part in ranges], np.int64)
     return pa.table({"range": numbers, "shard": shard, "first_slot": first_slot})
+
+
+def _even_edges(before: np.ndarray, shards: int) -> list[int]:
+    """The range with which each shard begins, given the size before each range and the total.
+
+    Dynamic programming picks them near the quantiles, so that several shards share what a large record displaces.
+    Taking the nearest to each quantile is off by one range at most, so nothing worse is admitted.
+    """
+    mean, worst = before[-1] / shards, np.diff(before).max()
+    around = np.arange(-_RANGES_AROUND_AN_EDGE, _RANGES_AROUND_AN_EDGE)
+    choices = np.clip(np.searchsorted(before, mean * np.arange(shards + 1))[:, None] + around, 0, len(before) - 1)
+    choices[0], choices[-1] = 0, len(before) - 1
+
+    least, best_starts = np.zeros(len(around)), []
+    for starts, ends in itertools.pairwise(choices):
+        sizes = before[ends] - before[starts, None]
+        is_admitted = (sizes >= 0) & (abs(sizes - mean) <= worst)
+        costs = np.where(is_admitted, least[:, None] + (sizes / mean - 1) ** 4, np.inf)
+        least = costs.min(axis=0)
+        best_starts.append(costs.argmin(axis=0))
+    edges, pick = [], 0
+    for starts, best in zip(choices[-2::-1], reversed(best_starts)):
+        edges.append(starts[pick := best[pick]])
+    return edges[::-1]

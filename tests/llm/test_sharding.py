@@ -26,6 +26,7 @@ def assert_balanced(rows, shards):
     assert set(sizes) <= set(range(shards))
     assert max(abs(sizes[shard] - mean) for shard in range(shards)) <= max(0.005 * mean, *(row.size for row in rows))
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+    return max(abs(size / mean - 1) for size in sizes.values())
 
 
 def test_shards_follow_the_order_and_only_an_overfull_key_is_parted(spark, at_scale):
@@ -43,13 +44,13 @@ def test_odd_records(spark):
     rows = [(None, None, None), (2**63 - 1, 1, 0), (-(2**63), 2, 10**12), *[(5, 5, 5)] * 40, (6, None, -3)]
     placed = sharded(spark, rows, 100).collect()
     assert bag(row[:3] for row in placed) == bag(rows) and len({(row.shard, row.slot) for row in placed}) == len(rows)
-    assert {row.shard for row in placed} == {0, 49, 99}
+    assert all(0 <= row.shard < 100 for row in placed) and len({row.shard for row in placed if row.key == 5}) == 1
     assert sharded(spark, [], 3).isEmpty()
 
 
 def test_the_sample_is_sharded_alike_however_it_is_read(spark, sample, tmp_path):
     placed = document_shards(spark, sample).collect()
-    assert_balanced(placed, 40)
+    assert assert_balanced(placed, 40) < 0.15
     assert len({(row.text_crc32, row.shard) for row in placed}) == len({row.text_crc32 for row in placed})
     spark.read.parquet(f"{sample}/documents.parquet").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(document_shards(spark, str(tmp_path))) == bag(placed)
@@ -61,9 +62,8 @@ def test_odd_texts_are_measured_in_bytes(spark, tmp_path):
     assert bag(document_shards(spark, str(tmp_path)), "doc_id", "size") == bag(sizes)
 
 
-def test_each_shard_is_written_as_one_file_in_order(spark, tmp_path):
+def test_several_tasks_write_a_shard_in_the_order_of_its_slots(spark, at_scale, tmp_path):
     write_shards(sharded(spark, [(-n, n, 10) for n in range(90)], 3), str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
-    assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files] == [
-        list(range(last, last - 30, -1)) for last in (89, 59, 29)
-    ]
+    written = [(file.parent.name, n) for file in files for n in pq.ParquetFile(file).read()["id"].to_pylist()]
+    assert len(files) > 3 and written == [(f"shard={place // 30}", 89 - place) for place in range(90)]
