@@ -3,6 +3,7 @@
 import pytest
 
 from playmart.llm import queries, sql
+from playmart.llm.__main__ import main
 from tests.support.compare import assert_agrees
 
 STATEMENTS = {
@@ -16,3 +17,8 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_agrees_with_its_sql(spark, sample, query):
     assert_agrees(query(spark, sample), sample, STATEMENTS[query])
+
+
+def test_the_command_line_writes_a_result(spark, sample, tmp_path):
+    main(["exact_copies", sample, str(tmp_path / "copies")])
+    assert_agrees(spark.read.parquet(str(tmp_path / "copies")), sample, sql.EXACT_COPIES)
