@@ -17,6 +17,7 @@ from playmart.operators.merge import absent_rows
 from playmart.operators.parallel import side_by_side
 from playmart.operators.skew import lookup_join
 from playmart.plans.inserts import stored_around
+from playmart.plans.staging import last_load
 from playmart.schemas import (
     DIM_ARTISTS,
     DIM_SONGS,
@@ -58,7 +59,8 @@ def _move_settled(warehouse: Warehouse, spec: TableSpec, judge: Callable[[Wareho
         return staging
     move = {"name": name, "from": staging.notes.get("id"), "parts": list(map(archive.root.relative, settled))}
     archive.attach(*settled).note("move", move).commit()
-    return staging.only(output.folders("settled=false")).note("move", name).commit()
+    unsettled = staging.note("last_load", last_load(staging)).only(output.folders("settled=false"))
+    return unsettled.note("move", name).commit()
 
 
 def _judged_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:

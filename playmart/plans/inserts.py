@@ -28,8 +28,11 @@ def insert(table: Table, rows: DataFrame, strict: bool = False) -> Table:
         rows = rows.withColumn(spec.identity, F.monotonically_increasing_id() + table.notes["next_id"])
     checked = rows.withColumn("missing_column", missing_column(spec))
     output = table.write(checked.withColumn("complete", F.col("missing_column").isNull()), "complete")
+    if not output.folders("complete=*"):
+        output.discard()
+        return table
 
-    added = table.emptied().attach(*output.folders("complete=true"))
+    added = table.only(output.folders("complete=true"))
     if spec.identity and added.parts:
         lowest, highest = added.read().agg(F.min(spec.identity), F.max(spec.identity)).first()
         if lowest < table.notes["next_id"]:

@@ -18,6 +18,7 @@ from playmart.operators.parallel import side_by_side
 from playmart.operators.skew import lookup_join
 from playmart.plans import derive
 from playmart.plans.inserts import reserve_ids
+from playmart.plans.staging import last_load
 from playmart.schemas import (
     DIM_ARTISTS,
     DIM_SONGS,
@@ -99,4 +100,4 @@ def _retract_from_star(warehouse: Warehouse, spec: TableSpec, load_no: int) -> R
 def _unstage(table: Table, load_no: int) -> Table:
     is_own = F.col("load_no") == load_no
     draft = rewrite_files(table, with_file(table.read()).where(is_own), lambda rows: rows.where(~is_own))
-    return table if draft is table else draft.commit()
+    return table if draft is table else draft.note("last_load", last_load(table)).commit()

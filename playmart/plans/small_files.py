@@ -6,7 +6,7 @@ import math
 
 from playmart.plans.known_tables import KNOWN_TABLES
 from playmart.sources.table import MissingTableError, Table
-from playmart.sources.updates import replace_files
+from playmart.sources.updates import is_in_partition, replace_files
 from playmart.sources.warehouse import Warehouse
 
 
@@ -21,14 +21,16 @@ def combine_files(warehouse: Warehouse, table: str | None = None, file_bytes: in
 def combined(table: Table, file_bytes: int) -> Table:
     """Replace a table's files under half of `file_bytes` by as few of that size as hold them, in one commit.
 
-    Larger files stay as they are, and so do buckets and partition folders. Plain rows are not shuffled. A merge or
-    a stream that had caught up with the table goes on from where it was.
+    Larger files stay as they are, unless they lie in partition folders, and buckets are kept. Plain rows are not
+    shuffled. A merge or a stream that had caught up with the table goes on from where it was. A table that is only
+    ever written whole is left alone.
     """
-    small = {file: size for file, size in data_files(table).items() if size < file_bytes / 2}
+    sizes = data_files(table)
+    small = {file for file, size in sizes.items() if size < file_bytes / 2}
     if len(small) < 2 or table.spec.folder_by:
         return table
-    files = math.ceil(sum(small.values()) / file_bytes)
-    draft = replace_files(table, small.keys(), lambda rows: rows, files)
+    taken = small | {file for file in sizes if is_in_partition(table, file)}
+    draft = replace_files(table, taken, lambda rows: rows, math.ceil(sum(map(sizes.get, taken)) / file_bytes))
     return draft.note("same_rows_as", table.version).commit()
 
 

@@ -96,7 +96,7 @@ def receive(warehouse: Warehouse, parsed: DataFrame, default_load: int | None =
     Accepted rows land in one folder per feed and delivery, ready to be attached to staging; they keep
     their `file_path` as an audit column. Lines without a `load_no` get `default_load`, or the next free one.
     """
-    default_load = default_load or 1 + max(_last_load(warehouse.table(spec)) for spec in STAGING_TABLES)
+    default_load = default_load or 1 + max(last_load(warehouse.table(spec)) for spec in STAGING_TABLES)
     numbered = "line_no" in parsed.columns
     load_no = F.coalesce("load_no", F.lit(default_load))
     rows = (parsed if numbered else with_read_order(parsed)).withColumns(
@@ -119,7 +119,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") == REJECTED).select(FEED_REJECTS.columns)
 
 
-def _last_load(table: Table) -> int:
+def last_load(table: Table) -> int:
+    """The highest load number that a staging table has had. A job that removes rows notes it beforehand."""
     if "last_load" in table.notes or not table.parts:
         return table.notes.get("last_load", 0)
     return table.read().agg(F.max("load_no")).first()[0] or 0

@@ -1,7 +1,7 @@
 """Spark's own bucketing for folders of Parquet files, so that two tables divided alike join without a shuffle.
 
 Spark knows buckets only of catalog tables. So the folders are declared as an external table for just as long as it
-takes to write them, or to plan their reading. Any catalog will do, also the one in the session's memory.
+takes to write them, or to plan their reading. The catalog in the session's memory is enough for that.
 """
 
 from __future__ import annotations

@@ -55,8 +55,14 @@ def replace_files(table: Table, files: Set[str], change: Transform, most_files:
     """
     if not files:
         return table
-    in_named_folders = [file for file in files if any(f"/{name}=" in file for name in table.spec.columns)]
-    whole = {part for part in table.parts if any(file.startswith(f"{part}/") for file in in_named_folders)}
-    single = sorted(set(files) - {file for file in in_named_folders if file.startswith(tuple(whole))})
-    taken = [table.only(parts).read(*table.spec.audit.names) for parts in (*zip(whole), single) if parts]
-    return table.only(table.root.all_but(table.parts, {*whole, *single})).append(change(stacked(taken)), most_files)
+    bound = {file for file in files if is_in_partition(table, file)}
+    whole = [part for part in table.parts if any(f"{file}/".startswith(f"{part}/") for file in bound)]
+    single = files - bound
+    groups = [[part] for part in whole] + [sorted(single)]
+    taken = stacked(table.only(parts).read(*table.spec.audit.names) for parts in groups if parts)
+    return table.only(table.root.all_but(table.parts, {*whole, *single})).append(change(taken), most_files)
+
+
+def is_in_partition(table: Table, file: str) -> bool:
+    """Whether the name of a folder above a file holds one of its rows' values."""
+    return any(f"/{name}=" in table.root.relative(file) for name in table.spec.columns)

@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the zone, so the tests use one with an offset and summer time.
         "spark.sql.session.timeZone": "America/New_York",
+        # Workers cannot import the package from the working directory, as they could not on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("playmart tests", conf)
