@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import settle
+from playmart.llm.frames import settle, use_small_batches
 from playmart.llm.tokens import Encoder, SharedEncoder
 from playmart.llm.words import as_lists, blocks, offsets_of
 from playmart.operators.sequence import with_total_before
@@ -71,6 +71,7 @@ def format_conversations(
     Turns are ordered by number with null last, and ties by role and then text. Repeated rows all stay. A null role
     or text is empty, and the rows without a `conv_id` are one conversation.
     """
+    use_small_batches(turns.sparkSession)
     shared = SharedEncoder(turns.sparkSession, vocabulary)
     escaping = Escaping([*astuple(template), *shared.special_strings])
     said = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))

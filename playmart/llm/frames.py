@@ -14,10 +14,20 @@ from playmart.operators.skew import HotKeys, salted_join
 from playmart.sources.storage import materialize, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send rows to Python a few megabytes at a time. Results stay the same.
+
+    A batch is held several times over outside the heap, and by default one of long texts has 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have each query within remove its shuffle files when it ends, instead of at some later garbage collection."""
@@ -51,6 +61,7 @@ def over_cores(rows: DataFrame, key: str) -> DataFrame:
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     """The `doc_id` and the `text`, never null, of each document, ready for costly work on the text."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *others)
     return over_cores(texts, "doc_id")
 

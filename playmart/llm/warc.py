@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.llm import warc_format
-from playmart.llm.frames import over_cores, settle
+from playmart.llm.frames import over_cores, settle, use_small_batches
 from playmart.llm.words import blocks
 from playmart.operators.skew import lookup_join
 from playmart.sources.storage import Folder
@@ -68,6 +68,7 @@ def write_archives(pages: DataFrame, location: str, archiving: Archiving | None
     The payload is the HTML in UTF-8, empty for null. A null URL becomes `about:blank`, and white space in one is
     percent-encoded. A null id is less than any other. A repeated row is written again under the same record id.
     """
+    use_small_batches(pages.sparkSession)
     archiving = archiving or Archiving()
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = over_cores(pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload")), "page_id")
@@ -126,6 +127,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
         while some := list(islice(rows, _RECORDS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _RECORDS)
 
+    use_small_batches(spark)
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_RECORDS))
 
