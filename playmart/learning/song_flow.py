@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import millis_of
@@ -72,12 +72,11 @@ def similar_songs(plays: DataFrame, places: int = 10) -> DataFrame:
     return named.select("song_id", "place", "similar_song_id", "similarity", "basis")
 
 
-def _steps(plays: DataFrame) -> DataFrame:
-    """Each play of each session with its least `song_id`, its number of `songs`, and the same of the `next` one."""
-    figures = F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("songs")
-    steps = plays.groupBy(*_SESSION, "start_time").agg(*figures)
-    chunk = time_chunk(plays, _SESSION, millis_of("start_time"))
-    return in_sequence(steps, _SESSION, ["start_time", "song_id", "songs"], chunk)
+def _steps(plays: DataFrame, **figures: Column) -> DataFrame:
+    """Each play of each session with its least `song_id` and further figures, and the same of the `next` one."""
+    figures = {"song_id": F.min("song_id"), **figures}
+    steps = plays.groupBy(*_SESSION, "start_time").agg(*(value.alias(name) for name, value in figures.items()))
+    return in_sequence(steps, _SESSION, ["start_time", *figures], time_chunk(plays, _SESSION, millis_of("start_time")))
 
 
 def _contexts(plays: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def _contexts(plays: DataFrame) -> DataFrame:
     with many songs each do not multiply.
     """
     ends = (
-        _steps(plays)
+        _steps(plays, songs=F.count_distinct("song_id"))
         .where("song_id != next.song_id")
         .selectExpr(
             *_SESSION,
