@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import exact_dedup, jaccard, language, mixing, packing
-from playmart.llm.frames import settle
+from playmart.llm.frames import settle_step
 from playmart.llm.queries import is_held_out, read_table, standard_mix
 from playmart.llm.shingles import Likeness
 from playmart.session import build_session
@@ -56,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_step(stage, spark, docs, sf_dir)
     return docs
 
 
