@@ -7,7 +7,7 @@ the rows are in both tables; the next run sees that, takes them out of the archi
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions.epoch import event_second
 from playmart.operators.merge import absent_rows
 from playmart.operators.parallel import side_by_side
+from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
 from playmart.plans.inserts import stored_around
 from playmart.plans.staging import last_load
@@ -65,29 +66,26 @@ def _move_settled(warehouse: Warehouse, spec: TableSpec, judge: Callable[[Wareho
 
 def _judged_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """A record is `settled` if its song and its artist are each null or known."""
-    marked = _marked(records, warehouse.read(DIM_SONGS), DIM_SONGS.key, "has_song", records)
-    marked = _marked(marked, warehouse.read(DIM_ARTISTS), DIM_ARTISTS.key, "has_artist", records)
-    settled = F.expr("(song_id IS NULL OR has_song) AND (artist_id IS NULL OR has_artist)")
-    return marked.select(*records.columns, settled.alias("settled"))
+    judged = records.withColumn("settled", F.lit(True))
+    for spec in (DIM_SONGS, DIM_ARTISTS):
+        judged = _needing(judged, records.select(*spec.key), warehouse.read(spec))
+    return judged
 
 
 def _judged_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """An event is `settled` if the star has its user row, its second, and a fact for each song of its title."""
-    user = F.struct(F.col("userid").alias("user_id"), *DIM_USERS.columns[1:])
-    keyed = events.withColumns({"user": user, "start_time": event_second()})
+    user = F.when(F.isnotnull("userid"), F.struct(F.col("userid").alias("user_id"), *DIM_USERS.columns[1:]))
+    title = F.when(F.isnotnull("sessionid"), F.col("song_title"))
+    keyed = events.withColumns({"user": user, "user_id": F.col("userid"), "start_time": event_second(), "title": title})
     times = keyed.select("start_time")
     users = warehouse.read(DIM_USERS).select(F.struct("*").alias("user"))
-    seconds = stored_around(warehouse.table(DIM_TIME), times)
+    seconds = stored_around(warehouse.table(DIM_TIME), times).select("start_time")
     plays = _whole_plays(warehouse, stored_around(warehouse.table(FACT_SONGPLAYS), times))
 
-    marked = _marked(keyed, users, ["user"], "has_user", keyed)
-    marked = _marked(marked, seconds, ["start_time"], "has_second", keyed)
-    marked = _marked(marked, plays, plays.columns, "has_facts", keyed)
-    settled = F.expr(
-        "(userid IS NULL OR has_user) AND (start_time IS NULL OR has_second)"
-        " AND (song_title IS NULL OR userid IS NULL OR sessionid IS NULL OR start_time IS NULL OR has_facts)"
-    )
-    return marked.select(*events.columns, settled.alias("settled"))
+    judged = keyed.withColumn("settled", F.lit(True))
+    for stored in (users, seconds, plays):
+        judged = _needing(judged, keyed.select(stored.columns), stored)
+    return judged.select(*events.columns, "settled")
 
 
 def _whole_plays(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -97,10 +95,14 @@ def _whole_plays(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     songs = materialize(lookup_join(songs, songs.groupBy("title").agg(F.count("*").alias("songs")), ["title"]))
     heard = lookup_join(facts.select("user_id", "start_time", "song_id").distinct(), songs, ["song_id"], origin=facts)
     whole = heard.groupBy("user_id", "start_time", "title", "songs").count().where("count = songs")
-    return whole.select(F.col("user_id").alias("userid"), "start_time", F.col("title").alias("song_title"))
+    return whole.select("user_id", "start_time", "title")
 
 
-def _marked(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str, origin: DataFrame) -> DataFrame:
-    """Add whether each row's key occurs among the others."""
-    found = others.select(*keys, F.lit(True).alias(name)).distinct()
-    return lookup_join(rows, found, keys, "left", origin).fillna({name: False})
+def _needing(judged: DataFrame, keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Unsettle the rows whose key is complete but not stored.
+
+    After a merge few keys are lacking, so the wide staged rows usually meet them without being shuffled.
+    """
+    lacking = measured(keys.dropna().distinct().join(stored, keys.columns, "left_anti"))
+    marked = lookup_join(judged, lacking.withColumn("lacks", F.lit(True)), keys.columns, "left", origin=keys)
+    return marked.withColumn("settled", F.col("settled") & F.isnull("lacks")).select(judged.columns)
