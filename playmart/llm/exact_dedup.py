@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import settle, texts_of, without
+from playmart.llm.frames import hot_across_documents, settle, texts_of, without
 from playmart.llm.words import lower_ascii
-from playmart.operators.skew import hot_keys_of_sample, lookup_join, salted_join, steering_sample
+from playmart.operators.skew import lookup_join, salted_join, steering_sample
 
 # A sentence or line, or 1,024 characters of a longer one.
 _PHRASE = r"[^.\n]{1,1024}+[.\n]?|[.\n]"
@@ -58,11 +58,8 @@ def identified_chunks(docs: DataFrame, normalise: Callable[[Column], Column] = l
     cannot make two chunks one. A chunk that very many documents have is ranked once and joined back in pieces.
     """
     docs = docs.select("doc_id", "text")
-    each = F.posexplode_outer("chunks").alias("place", "chunk")
-    chunks = _chunked(docs, normalise).select("doc_id", "sha256", each).withColumn("hash", _hash_of(F.col("chunk")))
-    # One sampled text that repeats itself says nothing about the others, so each counts a chunk once.
-    hashes = F.explode(F.array_distinct(F.transform("chunks", _hash_of))).alias("hash")
-    (hot,) = hot_keys_of_sample(_chunked(steering_sample(docs), normalise).select(hashes), ["hash"])
+    chunks = _chunks(docs, normalise)
+    hot = hot_across_documents(_chunks(steering_sample(docs), normalise), "hash")
     rank = F.dense_rank().over(Window.partitionBy("hash").orderBy("chunk"))
     ranked = chunks.where(~hot.holds()).withColumn("rank", rank)
     if hot.pieces:
@@ -72,7 +69,7 @@ def identified_chunks(docs: DataFrame, normalise: Callable[[Column], Column] = l
     return ranked.select("doc_id", "sha256", "place", "chunk", F.struct("hash", "rank").alias("chunk_id"))
 
 
-def _chunked(docs: DataFrame, normalise: Callable[[Column], Column]) -> DataFrame:
+def _chunks(docs: DataFrame, normalise: Callable[[Column], Column]) -> DataFrame:
     """Cut after each phrase whose hash says so. An empty text has one empty chunk."""
     text, phrases, ends = F.col("text"), F.col("phrases"), F.col("ends")
 
@@ -89,7 +86,8 @@ def _chunked(docs: DataFrame, normalise: Callable[[Column], Column]) -> DataFram
         .withColumn("text", normalise(text))
         .withColumns({"sha256": F.unhex(F.sha2(text, 256)), "phrases": F.regexp_extract_all(text, F.lit(_PHRASE), 0)})
         .withColumn("ends", F.array_append(F.array_compact(F.transform(phrases, end_after)), F.size(phrases)))
-        .select("doc_id", "sha256", F.transform(ends, chunk_until).alias("chunks"))
+        .select("doc_id", "sha256", F.posexplode(F.transform(ends, chunk_until)).alias("place", "chunk"))
+        .withColumn("hash", _hash_of(F.col("chunk")))
     )
 
 

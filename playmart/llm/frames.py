@@ -9,14 +9,16 @@ from contextvars import copy_context
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.sequence import top_per_group
 from playmart.operators.sizing import input_bytes
-from playmart.operators.skew import HotKeys, salted_join
+from playmart.operators.skew import HotKeys, hot_keys_of_sample, salted_join
 from playmart.sources.storage import materialize, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
+_MOST_VOICES_PER_DOCUMENT = 64
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -79,6 +81,15 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return one_per_id(docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti"))
 
 
+def hot_across_documents(sample: DataFrame, key: str) -> HotKeys:
+    """The hot values of a key among the rows that a `steering_sample` of documents gives.
+
+    One sampled text that repeats itself endlessly says little about the others, so its voice is limited.
+    """
+    voices = top_per_group(sample.select(key, "doc_id"), [key, "doc_id"], [key], _MOST_VOICES_PER_DOCUMENT)
+    return hot_keys_of_sample(voices, [key])[0]
+
+
 def beside_group(rows: DataFrame, keys: Sequence[str], hot: HotKeys, **aggregates: Column) -> DataFrame:
     """Each row with the aggregates of its group. Keys must not be null.
 

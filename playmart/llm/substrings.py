@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import settle, settle_step, texts_of
+from playmart.llm.frames import beside_group, hot_across_documents, settle, settle_step, texts_of
 from playmart.llm.words import Words, as_lists, blocks, gram_hashes
 from playmart.operators.frames import stacked
 from playmart.operators.sieve import possible_matches
-from playmart.operators.skew import find_hot_keys, hot_keys_of_sample, lookup_join, salted_join, steering_sample
+from playmart.operators.skew import find_hot_keys, lookup_join, salted_join, steering_sample
 
 _ANCHOR_WORDS = 5
 _STORED_BYTES_PER_ANCHOR = 20
@@ -103,9 +103,7 @@ def _repeated_paths(docs: DataFrame, window: int, seed: int, edge_bits: int) ->
         )
 
     stretches, source, edge = stretches_of(docs), F.min(F.struct("doc_id", "place")), ["anchor", "edge"]
-    # One sampled text that repeats itself says nothing about the others, so each counts an anchor once.
-    sample = stretches_of(steering_sample(docs, _STORED_BYTES_PER_ANCHOR)).select("anchor", "doc_id").distinct()
-    (hot,) = hot_keys_of_sample(sample, ["anchor"])
+    hot = hot_across_documents(stretches_of(steering_sample(docs, _STORED_BYTES_PER_ANCHOR)), "anchor")
 
     # Most anchors occur in one document only, and their edges are never unpacked.
     of_anchor = Window.partitionBy("anchor")
@@ -114,9 +112,9 @@ def _repeated_paths(docs: DataFrame, window: int, seed: int, edge_bits: int) ->
     paths = paths_of(shared.withColumn("source", source.over(Window.partitionBy(*edge))))
     if not hot.pieces:
         return paths
-    crowded = edges_of(stretches.where(hot.holds()))
-    sources = crowded.groupBy(*edge).agg(source.alias("source"))
-    return paths.union(paths_of(salted_join(crowded, sources, edge, "inner", hot)))
+    # The edges of a hot anchor travel one by one, which spreads all but those that are hot themselves.
+    crowded = edges_of(settle(stretches.where(hot.holds())))
+    return paths.union(paths_of(beside_group(crowded, edge, *find_hot_keys(crowded, edge), source=source)))
 
 
 def _refuted(spans: DataFrame, docs: DataFrame) -> DataFrame:

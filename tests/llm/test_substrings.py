@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from playmart.llm import substrings
+from playmart.llm import frames, substrings
 from playmart.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG, documents, edited, prose, words_of
 from tests.support.compare import bag
@@ -53,8 +53,8 @@ def test_paths_that_branch_all_the_time(spark, window):
 
 
 def test_a_phrase_in_most_documents_is_spread_over_tasks(spark, at_scale, monkeypatch):
-    salted, join = [], substrings.salted_join
-    monkeypatch.setattr(substrings, "salted_join", lambda *given: salted.append(given[-1].pieces) or join(*given))
+    salted, join = [], frames.salted_join
+    monkeypatch.setattr(frames, "salted_join", lambda *given: salted.append(given[-1].pieces) or join(*given))
     phrase = prose(8, 13)
     assert_as_by_brute_force(spark, [(n, f"{prose(n, n % 3)} {phrase} {prose(n % 7, n % 2)}") for n in range(600)], 13)
     assert salted[0]
