@@ -23,6 +23,7 @@ from playmart.operators.skew import lookup_join
 
 _TURNS_PER_STRETCH = 1024
 _BEGIN, _ROLE_START, _ROLE, _ROLE_END, _TEXT, _TURN_END = _SEGMENTS = range(6)
+_MARKERS = (_BEGIN, _ROLE_START, _ROLE_END, _TURN_END)
 
 
 @dataclass(frozen=True)
@@ -113,10 +114,8 @@ def read_turns(formatted: DataFrame, template: Template = Template(), vocabulary
 
     @F.arrow_udf("array<struct<role: string, text: string, learned: string>>")
     def parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder, kind = shared.value, pa.list_(pa.struct(dict.fromkeys(names, pa.string())))
-        for batch in batches:
-            rows = ((ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)) for ids, mask in zip(*batch))
-            yield pa.array([list(_parse(ids, mask, encoder)) for ids, mask in rows], kind)
+        for ids, mask in batches:
+            yield _parse(ids, mask, shared.value)
 
     each = F.posexplode_outer(parsed("input_ids", "loss_mask")).alias("place", "turn")
     turns = formatted.select("conv_id", "part", each)
@@ -150,7 +149,7 @@ def _splice(conversations: pa.ListArray, encoder: Encoder, learn_turn_end: bool)
 
     segments = np.repeat(np.tile(np.array(_SEGMENTS, np.int8), len(texts)), lengths.ravel())
     ids = np.empty(len(segments), np.int32)
-    for number, marker in enumerate((_BEGIN, _ROLE_START, _ROLE_END, _TURN_END)):
+    for number, marker in enumerate(_MARKERS):
         ids[segments == marker] = encoder.size + number
     for segment, (content, _) in contents.items():
         ids[segments == segment] = content
@@ -162,11 +161,18 @@ def _splice(conversations: pa.ListArray, encoder: Encoder, learn_turn_end: bool)
     return as_lists(bounds, ids), as_lists(bounds, np.cumsum(steps[:-1]) > 0)
 
 
-def _parse(ids: np.ndarray, mask: np.ndarray, encoder: Encoder) -> Iterator[tuple[str, str, str]]:
+def _parse(examples: pa.ListArray, masks: pa.ListArray, encoder: Encoder) -> pa.ListArray:
+    """The turns of each example. The last marker before an id tells whether it belongs to a role or a text."""
+    ids = examples.flatten().to_numpy()
     is_content = ids < encoder.size
-    markers = (np.flatnonzero(ids == encoder.size + number).tolist() for number in (1, 2, 3))
-    for role_start, role_end, turn_end in zip(*markers, strict=True):
-        turn = slice(role_start, turn_end)
-        role, text = ids[role_start + 1 : role_end], ids[role_end + 1 : turn_end]
-        learned = ids[turn][mask[turn] & is_content[turn]]
-        yield tuple(encoder.decode(segment.tolist()) for segment in (role, text, learned))
+    places = np.flatnonzero(~is_content)
+    markers = np.array(_MARKERS, np.int8)[ids[places] - encoder.size]
+    follows, starts = np.repeat(markers, np.diff(places, append=len(ids))), places[markers == _ROLE_START]
+
+    def per_turn(is_chosen: np.ndarray) -> pa.Array:
+        chosen = np.flatnonzero(is_chosen & is_content)
+        return encoder.decode(ids[chosen], np.append(np.searchsorted(chosen, starts), len(chosen)))
+
+    segments = follows == _ROLE_START, follows == _ROLE_END, masks.flatten().to_numpy(zero_copy_only=False)
+    turns = pa.StructArray.from_arrays([*map(per_turn, segments)], ["role", "text", "learned"])
+    return as_lists(np.searchsorted(starts, offsets_of(examples.value_lengths().to_numpy())), turns)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -78,8 +77,9 @@ class Encoder:
         ids = self._ids_of(encoded.dictionary).take(encoded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
 
-    def decode(self, ids: Sequence[int]) -> str:
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Undo `encode`. The ids between two offsets must spell whole characters."""
+        return pc.binary_join(as_lists(offsets, self._spellings.take(ids)), b"").cast(pa.string())
 
     @cached_property
     def _begins_word(self) -> np.ndarray:
@@ -88,10 +88,20 @@ class Encoder:
         return table
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte of an ordinary token with one character."""
+    def _spellings(self) -> pa.Array:
+        """The bytes of each token.
+
+        The vocabulary writes a byte as the Latin-1 character of its number, or if that is invisible, as the next
+        unused one from U+0100.
+        """
+        alphabet = sorted(ByteLevel.alphabet())
+        octets = dict(zip(alphabet, sorted(range(256), key=lambda octet: chr(octet) not in alphabet)))
         specials, tokens = set(self.special_strings), map(self.tokenizer.id_to_token, range(self.size))
-        return np.array([len(token.encode() if token in specials else token) for token in tokens])
+        return pa.array([token.encode() if token in specials else bytes(map(octets.get, token)) for token in tokens])
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return pc.binary_length(self._spellings).to_numpy()
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         bounds = offsets_of(pc.binary_length(texts).to_numpy())

@@ -51,6 +51,7 @@ def encoder(spark):
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
+    assert encoder.decode(ids, offsets).to_pylist() == texts
 
 
 def test_the_encoder_forgets_words_beyond_its_bound(encoder, monkeypatch):
