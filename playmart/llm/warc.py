@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from playmart.llm import warc_format
 from playmart.llm.frames import over_cores, settle, use_small_batches
 from playmart.llm.words import blocks
+from playmart.operators.frames import stacked
 from playmart.operators.skew import lookup_join
 from playmart.sources.storage import Folder
 
@@ -37,7 +39,10 @@ _DECODED = pa.schema({**_HEAD, "payload": pa.binary(), "payload_digest": pa.stri
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_A_FIELD = re.compile(r"[\s\x00-\x1f\x7f]")
-_RECORDS_PER_BATCH = 256
+_RECORDS_PER_BATCH, _BYTES_PER_BATCH = 1024, 4 << 20
+# Compressed archives are streamed in pieces that end within "WARC/". So one that breaks off never looks complete.
+_BEFORE_CUT, _CUT = b"W", b"ARC/"
+_BROKEN_COMPRESSION = "broken compression"
 
 
 @dataclass(frozen=True)
@@ -98,8 +103,7 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     (SHA-1 in base 32), and `problem`. A revisit has the payload of its response, whose page is `refers_to`.
 
     Damage does not stop the job and is not passed over: a record that is incomplete or fails a check has a
-    `problem` and no payload, and a file that cannot be read to its end gives one such row. A task holds a whole
-    file in memory, so files should stay well below its memory.
+    `problem` and no payload, and a file that cannot be read to its end gives one such row.
     """
     captures = reassemble(read_records(spark, location))
     captures = captures.where("record_type IN ('response', 'revisit') OR problem IS NOT NULL")
@@ -119,17 +123,30 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """Every record of the archives below a folder as it is stored, with its main fields and its `block`."""
+    """Every record of the archives below a folder as it is stored, with its main fields and its `block`.
+
+    A `.warc.gz` file is streamed and may have any size; an error in reading it is given as the `problem` of broken
+    compression. An uncompressed `.warc` file is held whole, so it should stay well below a task's memory.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(batch["path"], batch["content"]))
-        rows = (row for path, content in files for row in _rows_of(path.as_py(), content.as_py()))
-        while some := list(islice(rows, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, _RECORDS)
+        files = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file"))
+        return _batched(row for file, own in files for row in _rows_of(file, map(itemgetter("piece"), own)))
+
+    def scan(kind: str, pattern: str, **options: object) -> DataFrame:
+        rows = spark.read.load(location, kind, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
+        return rows.withColumn("file", F.col("_metadata.file_path"))
 
     use_small_batches(spark)
-    files = spark.read.load(location, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_RECORDS))
+    # Spark never splits a gzip file, so its pieces reach one task, in their order.
+    streamed = scan("text", "*.warc.gz", lineSep=_CUT.decode(), ignoreCorruptFiles=True)
+    pieces = streamed.select("file", F.col("value").cast("binary").alias("piece"))
+    pieces = pieces.union(scan("binaryFile", "*.warc").select("file", "content"))
+
+    listed = scan("binaryFile", "*.warc.gz").where("length > 0").select("file")
+    unopened = listed.join(streamed.select("file").distinct(), "file", "left_anti")
+    records = pieces.mapInArrow(parse, from_arrow_schema(_RECORDS))
+    return stacked([records, unopened.withColumn("problem", F.lit(_BROKEN_COMPRESSION))])
 
 
 def reassemble(records: DataFrame) -> DataFrame:
@@ -195,9 +212,29 @@ def _open_member(record: bytes, level: int) -> bytes:
     return member[:-1]
 
 
-def _rows_of(file: str, archive: bytes) -> Iterator[dict[str, object]]:
+def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The pieces of a compressed archive, at least one, with what was cut out between them."""
+    yield (piece := next(pieces))
+    for piece in pieces:
+        yield _CUT + piece
+    if piece.endswith(_BEFORE_CUT):
+        raise warc_format.Malformed(_BROKEN_COMPRESSION)
+
+
+def _batched(records: Iterable[dict[str, object]]) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        size += len(record.get("block", b""))
+        if len(batch) == _RECORDS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+
+
+def _rows_of(file: str, pieces: Iterator[bytes]) -> Iterator[dict[str, object]]:
     try:
-        for fields, block in warc_format.parse_records(archive):
+        for fields, block in warc_format.parse_records(_rejoined(pieces) if file.endswith(".gz") else pieces):
             yield {
                 "file": file,
                 "record_type": fields.get("warc-type"),

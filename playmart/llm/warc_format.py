@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 _CRLF = b"\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked[ \t\r]*$")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _LENGTH = re.compile(r"[0-9]{1,9}")
@@ -30,17 +27,12 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or gzipped archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
-    try:
-        for line in stream:
-            if line.strip():
-                yield _parse_record(line, stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise Malformed("broken compression") from error
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, by lower-case name, and the block of each record of an archive that comes in pieces of any size."""
+    stream = io.BufferedReader(_Concatenation(pieces))
+    for line in stream:
+        if line.strip():
+            yield _parse_record(line, stream)
 
 
 def slices(data: bytes, size: int) -> list[bytes]:
@@ -74,16 +66,34 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes as one stream. A piece is fetched only when the one before it is used up."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._current.readinto(buffer):
+            return count
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
+
+
 def _parse_record(first_line: bytes, stream: BinaryIO) -> tuple[dict[str, str], bytes]:
     if not first_line.startswith(b"WARC/"):
         raise Malformed("not a WARC record")
     fields, name = {}, ""
-    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
+    while line := (raw := stream.readline()).decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
             fields[name] += f" {line.strip()}"
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip()
+    if not raw:
+        raise Malformed("cut-off record")
     if not _LENGTH.fullmatch(length := fields.get("content-length", "")):
         raise Malformed("no content length")
     if len(block := stream.read(int(length))) < int(length):

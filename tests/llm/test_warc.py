@@ -1,6 +1,8 @@
 """Pages come back from archives byte for byte, and damage is reported."""
 
 import gzip
+import itertools
+import random
 import zlib
 
 import pytest
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm import warc_format
-from playmart.llm.warc import Archiving, read_pages, write_archives
+from playmart.llm.warc import Archiving, read_pages, read_records, write_archives
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support.compare import bag
 
@@ -107,6 +109,39 @@ def test_segments_are_put_in_order_and_damage_is_named(spark, tmp_path):
     )
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.binary()), st.integers(1, 60))
+def test_records_are_parsed_from_pieces_of_any_size(given_blocks, piece_bytes):
+    pieces = warc_format.slices(b"".join(map(record, given_blocks)), piece_bytes)
+    assert [block for _, block in warc_format.parse_records(pieces)] == given_blocks
+
+
+def test_parsing_does_not_wait_for_the_end_of_an_archive():
+    assert next(warc_format.parse_records(itertools.repeat(record(b"again"))))[1] == b"again"
+
+
+def test_blocks_that_look_like_record_starts_are_streamed_unchanged(spark, at_scale, tmp_path):
+    draw, bits = random.Random(0), [b"W", b"A", b"AR", b"ARC", b"ARC/", b"WARC/1.1\r\n", b"\r\n", b"\xff\0"]
+    given_blocks = [b"".join(draw.choices(bits, k=n)) for n in range(300)]
+    members = warc_format.slices(b"".join(map(record, given_blocks)), 101)
+    (tmp_path / "odd name%.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    assert bag(read_records(spark, str(tmp_path)), "block", "problem") == bag((block, None) for block in given_blocks)
+
+
+def test_an_archive_that_breaks_off_at_any_byte_is_reported(spark, tmp_path):
+    # These archives are made up, and cut off on purpose.
+    first, second = (gzip.compress(record(block)) for block in (b"first", b"a WARC/ in a MARC/ block"))
+    cuts = range(1, len(second))
+    for cut in cuts:
+        (tmp_path / f"{cut}.warc.gz").write_bytes(2 * first + second[:cut])
+    (tmp_path / "no-gzip.warc.gz").write_bytes(b"not compressed at all")
+    rows = read_records(spark, str(tmp_path)).collect()
+    damaged = [row.file for row in rows if row.problem]
+    assert len(damaged) == len(set(damaged)) == len(cuts) + 1
+    assert len({row.file for row in rows if row.block == b"first"}) == len(cuts)
+    assert {row.block for row in rows} == {b"first", None}
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nhello\r\n", b"-5\r\nhello\r\n0\r\n\r\n", b"5\nhello\n0\n\n"])
 def test_broken_framing_is_refused(body):
     with pytest.raises(warc_format.Malformed):
