@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import freeing_shuffles, settle, texts_of
+from playmart.llm.frames import freeing_shuffles, settle, texts_of, use_small_batches
 from playmart.llm.words import blocks
 
 UNDETERMINED = "und"
@@ -78,6 +78,24 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model in a new folder, as a Parquet table of one row."""
+        row = {
+            "training": [asdict(self.training)],
+            "languages": pa.array([self.languages], pa.list_(pa.string())),
+            "idf": [self.idf],
+            "weights": [self.weights.ravel()],
+            "temperature": [self.temperature],
+        }
+        spark.createDataFrame(pa.table(row)).write.parquet(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> LanguageModel:
+        """The model that `save` has stored."""
+        training, languages, idf, weights, temperature = (cells[0] for cells in spark.read.parquet(location).toArrow())
+        matrix = weights.values.to_numpy().reshape(len(idf), len(languages))
+        return cls(Training(**training.as_py()), languages.as_py(), idf.values.to_numpy(), matrix, temperature.as_py())
+
     def guess(self, text: Column) -> Column:
         """A struct of `lang_pred` and its probability `score`.
 
@@ -149,6 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned language with at least this probability."""
+    use_small_batches(docs.sparkSession)
     guessed = docs.select(F.struct("*").alias("row"), model.guess(F.col("text")).alias("guess"))
     return guessed.where(F.nullif("guess.score", F.lit(0.0)) >= least_score).select("row.*")
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm.language import Training, identify_languages, keep_identified, train_language_model
+from playmart.llm.language import LanguageModel, Training, identify_languages, keep_identified, train_language_model
 from playmart.llm.queries import is_held_out, predicted_languages, read_table
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.compare import bag
@@ -40,6 +40,14 @@ def test_the_penalty_makes_weights_zero_and_the_sample_bound_leaves_frequencies_
     assert np.allclose(sparse.idf, 1 + math.log(1 + len(texts)) - np.log(1 + holders))
 
 
+def test_a_stored_model_guesses_as_before(spark, sample, model, tmp_path):
+    docs = read_table(spark, sample)
+    for name, learned in {"full": model, "empty": train_language_model(docs.limit(0))}.items():
+        learned.save(spark, f"{tmp_path}/{name}")
+        loaded = LanguageModel.load(spark, f"{tmp_path}/{name}")
+        assert bag(identify_languages(docs, loaded)) == bag(identify_languages(docs, learned))
+
+
 def test_the_end_of_a_long_text_counts(spark, sample, model):
     texts = dict(read_table(spark, sample).groupBy("lang").agg(F.array_join(F.collect_list("text"), " ")).collect())
     docs = documents(spark, [(1, texts["en"][:1000] * 20 + texts["de"])])
