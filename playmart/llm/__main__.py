@@ -1,27 +1,50 @@
-"""The command line: `python -m playmart.llm <query> <corpus> <output>`."""
+"""The command line: `python -m playmart.llm <job or query> <source> <output> [options]`."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
-from playmart.llm import queries
+from playmart.llm import jobs, queries
 from playmart.session import build_session
 
+JOBS = dict(inspect.getmembers(jobs, inspect.isfunction))
 QUERIES = {
     name: function
     for name, function in inspect.getmembers(queries, inspect.isfunction)
     if list(inspect.signature(function).parameters) == ["spark", "location"]
 }
 
+_PARSERS = {"int": int, "float": float, "dict": json.loads}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    listing = "\n".join(f"{name:21}{inspect.getdoc(query)}" for name, query in QUERIES.items())
-    parser = argparse.ArgumentParser("playmart.llm", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
-    parser.add_argument("query", choices=QUERIES, metavar="QUERY")
-    parser.add_argument("corpus", help="a folder that holds documents.parquet or pages.parquet")
-    parser.add_argument("output", help="a new folder for the result")
-    options = parser.parse_args(arguments)
-    QUERIES[options.query](build_session(f"playmart {options.query}"), options.corpus).write.parquet(options.output)
+    options = vars(_parser().parse_args(arguments))
+    name = options.pop("name")
+    spark = build_session(f"playmart {name}")
+    if name in JOBS:
+        JOBS[name](spark, **options)
+    else:
+        QUERIES[name](spark, options["source"]).write.parquet(options["output"])
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("playmart.llm", description="Prepare text for training language models.")
+    commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in (JOBS | QUERIES).items():
+        command = commands.add_parser(name, help=inspect.getdoc(function), description=inspect.getdoc(function))
+        command.add_argument("source", help="what to read" if name in JOBS else "the folder of a corpus")
+        command.add_argument("output", help="a new folder for the result")
+        for option in list(inspect.signature(function).parameters.values())[3:]:
+            is_required = option.default is option.empty
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=_PARSERS.get(option.annotation, str),
+                required=is_required,
+                default=None if is_required else option.default,
+                help="required" if is_required else "default: %(default)s",
+            )
+    return parser
 
 
 if __name__ == "__main__":
