@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py CORPUS OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py CORPUS OUTPUT [--work FOLDER]
 
 Each stage takes what the one before it kept, and all but the last return the columns of the documents.
 """
@@ -8,14 +8,17 @@ Each stage takes what the one before it kept, and all but the last return the co
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import exact_dedup, jaccard, language, mixing, packing
-from playmart.llm.frames import settle_step
+from playmart.llm.frames import freeing_shuffles, settle_step
 from playmart.llm.queries import is_held_out, read_table, standard_mix
 from playmart.llm.shingles import Likeness
+from playmart.operators.sizing import input_bytes
 from playmart.session import build_session
+from playmart.sources.storage import Folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +63,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, corpus: str, work: str) -> DataFrame:
+    """Like `run`, but each result stays in the folder `work`, so that a new attempt skips the finished stages.
+
+    A stage is finished only for input files of the same names and total size. After changing a stage, take a new
+    folder.
+    """
+    folder, docs = Folder(spark, work), read_table(spark, corpus)
+    for name, stage in STAGES:
+        given = hashlib.sha256(repr((sorted(docs.inputFiles()), input_bytes(docs))).encode()).hexdigest()
+        receipt = f"{name}/{given}.done"
+        if not folder.exists(receipt):
+            with scratch_scope(), freeing_shuffles(spark):
+                folder.publish(receipt, folder.write(name, stage(spark, docs, corpus)).uri)
+        docs = spark.read.parquet(folder.read_text(receipt))
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("corpus", help="a folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the pieces of the sequences")
-    arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+    parser.add_argument("--work", help="keep each stage's result in this folder, and go on from those that it holds")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    pieces = run_resumably(spark, options.corpus, options.work) if options.work else run(spark, options.corpus)
+    pieces.write.parquet(options.output)
 
 
 if __name__ == "__main__":
