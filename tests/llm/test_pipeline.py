@@ -2,6 +2,10 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from playmart.llm.frames import settle
 from tests.llm.corpus import VERY_LONG, documents, edited, prose
@@ -28,6 +32,30 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark):
     assert max(left["mixing"].values()) == 2
 
 
+def test_a_new_attempt_goes_on_after_the_last_finished_stage_of_the_same_input(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def stage(name, condition):
+        def apply(_, docs, __):
+            begun.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def attempt(last_condition):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 1"), stage("last", last_condition)])
+        return bag(corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/work"), "doc_id")
+
+    documents(spark, [(1,), (2,), (3,)]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(PySparkException, match="on purpose"):
+        attempt(F.assert_true(F.col("doc_id") < 3, "stopped on purpose").isNull())
+    assert attempt("doc_id > 2") == attempt("doc_id > 2") == bag([(3,)])
+    assert begun == ["first", "last", "last"]
+
+    documents(spark, [(4,)]).write.parquet(f"{tmp_path}/documents.parquet", "append")
+    assert attempt("doc_id > 2") == bag([(3,), (4,)])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
