@@ -17,7 +17,10 @@ from playmart.operators.merge import absent_rows
 from playmart.operators.parallel import side_by_side
 from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
-from playmart.plans.inserts import stored_around
+from playmart.plans.derive import fact_rows
+from playmart.plans.inserts import insert, stored_around
+from playmart.plans.layout import as_last_arranged
+from playmart.plans.loads import Source, late_matches
 from playmart.plans.staging import last_load
 from playmart.schemas import (
     DIM_ARTISTS,
@@ -39,7 +42,7 @@ def archive_settled(warehouse: Warehouse) -> list[Table]:
     """Move the staged rows from which no merge would add anything to the archives. Plays that wait for a song stay.
 
     The next merge adds the same songs, artists, seconds and facts as it would have. It gives users the rows of
-    their remaining events only, and a further song of a known title no longer finds the archived plays.
+    their remaining events only, and a further song of a known title finds the archived plays by `match_archived` alone.
     """
     moves = (STG_EVENTS, _judged_events), (STG_SONGS, _judged_records)
     # Events are judged by the staged songs too, but only by unsettled ones, so the order does not matter.
@@ -47,6 +50,29 @@ def archive_settled(warehouse: Warehouse) -> list[Table]:
         return side_by_side(warehouse.spark, lambda move: _move_settled(warehouse, *move), moves)
 
 
+def match_archived(warehouse: Warehouse) -> Table:
+    """Add the facts that archived plays give with further songs of their titles, which merges do not look for.
+
+    Run it after a merge. The first run tries all songs; later ones try those that came since, and open only the parts
+    of the archive that hold their titles. The archive stays as it is, and a rerun adds nothing.
+    """
+    facts, events = warehouse.table(FACT_SONGPLAYS), warehouse.create(STAGING_ARCHIVES[STG_EVENTS])
+    catalog = warehouse.tables([DIM_SONGS, DIM_ARTISTS])
+    songs, artists = map(_split_at, catalog, facts.notes.get("archive_matched", (None, None)))
+    if not events.parts or not (songs.new.parts or artists.new.parts):
+        return facts
+    with scratch_scope():
+        matches = late_matches(facts, events, songs, artists).dropna(subset=["start_time", "user_id", "session_id"])
+        draft = insert(facts, fact_rows(matches))
+    return draft.note("archive_matched", [table.version for table in catalog]).commit()
+
+
+def _split_at(table: Table, version: int | None) -> Source:
+    """What a table has gained since a version. All of it is new if there is none, or if rows were changed."""
+    old = table.emptied() if version is None else as_last_arranged(table, version)
+    return Source(table, old if table.extends(old) else table.emptied())
+
+
 def _move_settled(warehouse: Warehouse, spec: TableSpec, judge: Callable[[Warehouse, DataFrame], DataFrame]) -> Table:
     staging, archive = warehouse.table(spec), warehouse.create(STAGING_ARCHIVES[spec])
     last = archive.notes.get("move")

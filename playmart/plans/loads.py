@@ -108,7 +108,7 @@ def new_plays(target: Table, events: Source, songs: Source, artists: Source) ->
     plays = derive.logged_plays(events.new.read())
     missing = _unknown_matches(target, plays, derive.playable_songs(songs.whole.read(), artists.whole.read()))
     if events.old.parts and (songs.new.parts or artists.new.parts):
-        missing = missing.unionByName(_late_matches(target, events, songs, artists))
+        missing = missing.unionByName(late_matches(target, events.old, songs, artists))
     return derive.fact_rows(missing)
 
 
@@ -122,12 +122,13 @@ def _unknown_matches(target: Table, plays: DataFrame, playable: DataFrame) -> Da
     return absent_timed_rows(matches, target.read_days(covering_ranges(days)), derive.PLAY_KEY, "start_time", moments)
 
 
-def _late_matches(target: Table, events: Source, songs: Source, artists: Source) -> DataFrame:
+def late_matches(target: Table, events: Table, songs: Source, artists: Source) -> DataFrame:
+    """The matches that the facts lack, of events merged earlier with the songs that have become playable since."""
     arrived = derive.playable_songs(songs.new.read(), artists.whole.read()).unionByName(
         derive.playable_songs(songs.old.read(), artists.new.read())
     )
     arrived = measured(arrived)
-    plays = derive.logged_plays(parts_holding(events.old, "song_title", arrived.select("title")).read())
+    plays = derive.logged_plays(parts_holding(events, "song_title", arrived.select("title")).read())
     # Of the deliveries that are opened, only the few plays of these titles may reach a shuffle.
     if not is_small(arrived):
         plays = possible_matches(plays, arrived, ["title"])

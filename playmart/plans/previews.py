@@ -17,7 +17,7 @@ from playmart.functions.calendar import day_of
 from playmart.operators.frames import stacked
 from playmart.plans import aggregates, archiving, erasure, exports, layout, loads, repairs, retraction, runs, star
 from playmart.plans.audit import row_counts, set_aside_counts
-from playmart.plans.staging import rejected_lines
+from playmart.plans.staging import receive, rejected_lines
 from playmart.schemas import (
     BIGINT,
     DIM_ARTISTS,
@@ -33,7 +33,7 @@ from playmart.schemas import (
     TEXT,
 )
 from playmart.settings import Settings
-from playmart.sources.feeds import read_archived_feeds
+from playmart.sources.feeds import SONG_FEED, read_archived_feeds
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 
@@ -215,6 +215,16 @@ def archive_settled_staging(spark: SparkSession, location: str) -> DataFrame:
     return rows.groupBy("table_name", "load_no").agg(*counts)
 
 
+def match_archived_plays(spark: SparkSession, location: str) -> DataFrame:
+    """The facts that only the archive gives, when settled rows move there before the song feed is loaded."""
+    clone = Warehouse(spark, location).clone()
+    archiving.archive_settled(clone)
+    receive(clone, SONG_FEED.parse(SONG_FEED.archived_lines(spark, location))).commit([SONG_FEED])
+    star.merge(clone, [loads.SONGS, loads.ARTISTS])
+    before = clone.table(FACT_SONGPLAYS)
+    return archiving.match_archived(clone).since(before).read()
+
+
 def erase_users(spark: SparkSession, location: str) -> DataFrame:
     """The rows and users of the raw log, staging and the star, before and after closed accounts are erased."""
     warehouse, successor = Warehouse(spark, location), Warehouse.scratch(spark)

@@ -1,6 +1,6 @@
 """What the batch jobs return, as DuckDB SQL over the warehouse's tables. New surrogate keys are left out."""
 
-from playmart.sources.sql import FEEDS, LOGGED, TIMED, parsed_lines
+from playmart.sources.sql import FEEDS, LOG_MAPPING, LOGGED, TIMED, parsed_lines
 
 _SONG_ROW = "song_id, title, artist_id, year, duration"
 _ARTIST_ROW = """artist_id, artist_name, artist_location AS location, artist_latitude AS latitude,
@@ -358,8 +358,8 @@ _ARCHIVED = """
     FROM judged_{table} GROUP BY load_no
 """
 
-ARCHIVE_SETTLED_STAGING = f"""
-    WITH {merged_star()},
+_JUDGED_STAGING = f"""
+    {merged_star()},
     judged_stg_songs AS (
         SELECT load_no, (song_id IS NULL OR song_id IN (SELECT song_id FROM dim_songs))
                         AND (artist_id IS NULL OR artist_id IN (SELECT artist_id FROM dim_artists)) AS settled
@@ -370,14 +370,23 @@ ARCHIVE_SETTLED_STAGING = f"""
         WHERE {COMPLETE} GROUP BY ALL HAVING NOT bool_or({NOT_A_FACT_YET})
     ),
     judged_stg_events AS (
-        SELECT load_no,
+        SELECT e.*,
                (e.userid IS NULL OR json_array(e.userid, first_name, last_name, gender, level)
                                     IN (SELECT json_array(*COLUMNS(*)) FROM dim_users))
                AND (e.second IS NULL OR e.second IN (SELECT start_time FROM dim_time))
                AND (e.song_title IS NULL OR NOT ({COMPLETE}) OR w.userid IS NOT NULL) AS settled
         FROM logged e LEFT JOIN whole_plays w USING (userid, second, song_title)
     )
-    {per_table(_ARCHIVED, "stg_events", "stg_songs")}
+"""
+
+ARCHIVE_SETTLED_STAGING = f"WITH {_JUDGED_STAGING} {per_table(_ARCHIVED, 'stg_events', 'stg_songs')}"
+
+MATCH_ARCHIVED_PLAYS = f"""
+    WITH {FEEDS},
+    archived AS (WITH {_JUDGED_STAGING} SELECT {", ".join(LOG_MAPPING)} FROM judged_stg_events WHERE settled),
+    records AS (FROM stg_songs UNION ALL BY NAME FROM fed_songs),
+    {merged_star("archived", "records")}
+    FROM added_facts
 """
 
 ERASE_USERS = f"""

@@ -83,6 +83,24 @@ def test_archiving_across_a_stop_loses_and_repeats_nothing_and_leaves_the_merge_
         assert bag(archived.read(spec).drop("songplay_id")) == bag(untouched.read(spec).drop("songplay_id"))
 
 
+def test_matching_the_archive_gives_the_facts_of_a_warehouse_that_never_archived(warehouse, at_scale):
+    append(warehouse, STG_EVENTS, [event(), event(userid=2), event(userid=None), event(song_title="Other")])
+    append(warehouse, STG_SONGS, [record(), record(song_id="S9", title="Other")])
+    star.merge(warehouse)
+    unarchived = warehouse.clone()
+    assert archiving.archive_settled(warehouse)[0].read().isEmpty()
+
+    for late, facts in ((record(song_id="S2"), 5), (record(song_id="S3", artist_id="A2"), 7)):
+        for each in (warehouse, unarchived):
+            append(each, STG_SONGS, [late])
+            star.merge(each)
+        assert warehouse.read(FACT_SONGPLAYS).count() == facts - 2
+        matched = archiving.match_archived(warehouse)
+        assert len(bag(matched.read(), "songplay_id")) == facts
+        assert bag(matched.read().drop("songplay_id")) == bag(unarchived.read(FACT_SONGPLAYS).drop("songplay_id"))
+        assert archiving.match_archived(warehouse).version == matched.version
+
+
 def test_no_file_of_the_successor_holds_an_erased_user(spark, tmp_path):
     # The lines are made up, and two are broken on purpose.
     erased = [log_line(userId="007", page="Secret"), log_line(userId=7, status="x", page="Secret")]
