@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.frames import settle, use_small_batches
 from playmart.llm.tokens import Encoder, SharedEncoder
-from playmart.llm.words import as_lists, blocks, offsets_of
+from playmart.llm.words import as_lists, offsets_of
 from playmart.operators.sequence import with_total_before
 from playmart.operators.skew import lookup_join
 
@@ -65,9 +65,9 @@ def format_conversations(
 ) -> DataFrame:
     """Assemble rows of `conv_id`, `turn`, `role` and `text` into training examples.
 
-    Returns `conv_id`, `part`, the formatted `text`, its `input_ids`, and the `loss_mask`, which covers the texts
-    of the `learned_roles`, and their closing marker if `learn_turn_end`. A conversation is one row with part 0,
-    unless it passes `part_chars` characters: then it goes on, at a turn, in rows with higher parts.
+    Returns `conv_id`, `divided`, `part`, the formatted `text`, its `input_ids`, and the `loss_mask`, which covers the
+    texts of the `learned_roles`, and their closing marker if `learn_turn_end`. A conversation is one row with part 0,
+    unless it passes `part_chars` characters: then it is `divided`, at turns, and may go on in rows with higher parts.
 
     Turns are ordered by number with null last, and ties by role and then text. Repeated rows all stay. A null role
     or text is empty, and the rows without a `conv_id` are one conversation.
@@ -88,25 +88,23 @@ def format_conversations(
         role = F.concat(F.lit(template.role_start), turn["role"], F.lit(template.role_end))
         return F.concat(begin, role, turn["text"], F.lit(template.turn_end))
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
-        for block in blocks(batches):
-            ids, mask = _splice(block["turns"], encoder, learn_turn_end)
-            yield block.drop_columns("turns").append_column("input_ids", ids).append_column("loss_mask", mask)
+    @F.arrow_udf("input_ids array<int>, loss_mask array<boolean>")
+    def assembled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.StructArray.from_arrays(_splice(batch, shared.value, learn_turn_end), ["input_ids", "loss_mask"])
 
     parts = parts.withColumn("turns", F.transform("turns", prepared))
-    parts = parts.withColumn("text", F.array_join(F.transform("turns", written), ""))
-    key = turns.schema["conv_id"].dataType.simpleString()
-    return parts.mapInArrow(
-        assemble, f"conv_id {key}, part bigint, text string, input_ids array<int>, loss_mask array<boolean>"
-    )
+    parts = parts.withColumns({"text": F.array_join(F.transform("turns", written), ""), "tokens": assembled("turns")})
+    return parts.select("conv_id", "divided", "part", "text", "tokens.*")
 
 
-def read_turns(formatted: DataFrame, template: Template = Template(), vocabulary: str | None = None) -> DataFrame:
+def read_turns(
+    formatted: DataFrame, template: Template = Template(), vocabulary: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Undo `format_conversations` from the ids and the mask alone.
 
-    Returns per turn `conv_id`, `part`, its `place` in the part, `role`, `text`, and `learned`, the text under
-    the loss mask.
+    Returns per turn `conv_id`, `part`, the `carried` columns, its `place` in the part, `role`, `text`, and `learned`,
+    the text under the loss mask.
     """
     shared = SharedEncoder(formatted.sparkSession, vocabulary)
     escaping = Escaping([*astuple(template), *shared.special_strings])
@@ -118,8 +116,8 @@ def read_turns(formatted: DataFrame, template: Template = Template(), vocabulary
             yield _parse(ids, mask, shared.value)
 
     each = F.posexplode_outer(parsed("input_ids", "loss_mask")).alias("place", "turn")
-    turns = formatted.select("conv_id", "part", each)
-    return turns.select("conv_id", "part", "place", *(escaping.undo(F.col("turn")[name]).alias(name) for name in names))
+    turns = formatted.select("conv_id", "part", *carried, each)
+    return turns.withColumns({name: escaping.undo(F.col("turn")[name]) for name in names}).drop("turn")
 
 
 def _in_parts(said: DataFrame, chars: Column, part_chars: int) -> DataFrame:
@@ -127,13 +125,14 @@ def _in_parts(said: DataFrame, chars: Column, part_chars: int) -> DataFrame:
     # Wrapped in a struct, a null id joins like any other.
     said = said.withColumn("key", F.struct("conv_id"))
     oversized = settle(said.groupBy("key").agg(F.sum(chars).alias("chars")).where(F.col("chars") > part_chars))
-    order, placed = [F.isnull("turn"), "turn", "role", "text"], said.withColumn("before", F.lit(0))
+    order = [F.isnull("turn"), "turn", "role", "text"]
+    placed = said.withColumns({"before": F.lit(0), "divided": F.lit(False)})
     if not oversized.isEmpty():
         stretch = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_STRETCH), F.lit(2**63 - 1))
-        long = lookup_join(said, oversized, ["key"], "left_semi")
+        long = lookup_join(said, oversized, ["key"], "left_semi").withColumn("divided", F.lit(True))
         long = with_total_before(long, "before", chars, "conv_id", order, stretch)
         placed = lookup_join(placed, oversized, ["key"], "left_anti").unionByName(long)
-    parts = placed.groupBy("conv_id", F.floor(F.col("before") / part_chars).alias("part"))
+    parts = placed.groupBy("conv_id", "divided", F.floor(F.col("before") / part_chars).alias("part"))
     return parts.agg(F.array_sort(F.collect_list(F.struct(*order))).alias("turns"))
 
 

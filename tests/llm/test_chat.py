@@ -31,6 +31,7 @@ def test_ids_and_mask_of_a_short_conversation(spark, learn_turn_end):
     prompt = [BEGIN, ROLE_START, *ids_of("user"), ROLE_END, *ids_of(r"Hello <\/s>"), TURN_END]
     prompt += [ROLE_START, *ids_of("assistant"), ROLE_END]
     assert row.text == r"<s>[INST]user[/INST]Hello <\/s></s>[INST]assistant[/INST]Hi there</s>"
+    assert (row.divided, row.part) == (False, 0)
     assert row.input_ids == [*prompt, *ids_of("Hi there"), TURN_END]
     assert row.loss_mask == [False] * len(prompt) + [True, True, learn_turn_end]
 
@@ -54,6 +55,7 @@ def test_a_huge_conversation_goes_on_in_parts(spark, at_scale):
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(5000)]
     parts = assert_round_trip(table(spark, COLUMNS, rows), part_chars=10_000).orderBy("part").collect()
     assert len(parts) > 10 and max(len(part.text) for part in parts) < 10_100
+    assert all(part.divided for part in parts)
     assert [part.input_ids.count(BEGIN) for part in parts] == [1] + [0] * (len(parts) - 1)
 
 
