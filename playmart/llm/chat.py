@@ -19,9 +19,10 @@ from playmart.llm.frames import settle, use_small_batches
 from playmart.llm.tokens import Encoder, SharedEncoder
 from playmart.llm.words import as_lists, offsets_of
 from playmart.operators.sequence import with_total_before
-from playmart.operators.skew import lookup_join
+from playmart.operators.skew import find_hot_keys, lookup_join
 
 _TURNS_PER_STRETCH = 1024
+_OPENING_CHARS = 2
 _BEGIN, _ROLE_START, _ROLE, _ROLE_END, _TEXT, _TURN_END = _SEGMENTS = range(6)
 _MARKERS = (_BEGIN, _ROLE_START, _ROLE_END, _TURN_END)
 
@@ -128,14 +129,20 @@ def _in_parts(said: DataFrame, chars: Column, part_chars: int) -> DataFrame:
     order = [F.isnull("turn"), "turn", "role", "text"]
     placed = said.withColumns({"before": F.lit(0), "divided": F.lit(False)})
     if not oversized.isEmpty():
-        stretch = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_STRETCH), F.lit(2**63 - 1))
         long = lookup_join(said, oversized, ["key"], "left_semi").withColumn("divided", F.lit(True))
-        long = with_total_before(long, "before", chars, "conv_id", order, stretch)
+        long = with_total_before(long, "before", chars, "conv_id", order, _stretch(said))
         placed = lookup_join(placed, oversized, ["key"], "left_anti").unionByName(long)
     parts = placed.groupBy("conv_id", "divided", F.floor(F.col("before") / part_chars).alias("part"))
     return parts.agg(F.array_sort(F.collect_list(F.struct(*order))).alias("turns"))
 
 
+def _stretch(said: DataFrame) -> Column:
+    """Cut the order of turns by their numbers, and where very many rows share those, by role and opening too."""
+    numbers = F.coalesce(F.floor(F.col("turn") / _TURNS_PER_STRETCH), F.lit(2**63 - 1))
+    (crowded,) = find_hot_keys(said, ["conv_id", numbers])
+    return F.struct(numbers, F.when(crowded.holds(), F.struct("turn", "role", F.left("text", F.lit(_OPENING_CHARS)))))
+
+
 def _splice(conversations: pa.ListArray, encoder: Encoder, learn_turn_end: bool) -> tuple[pa.ListArray, pa.ListArray]:
     """The ids and the mask of each list of turns. Prefix sums of the segments' lengths tell where each lies."""
     opens, roles, texts, learned = conversations.flatten().flatten()

@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm.chat import Escaping, Template, format_conversations, read_turns
+from playmart.llm.chat import Escaping, Template, _stretch, format_conversations, read_turns
 from playmart.llm.queries import read_table
 from tests.llm.corpus import ODD_TEXTS, table
 from tests.llm.test_packing import ids_of
@@ -59,6 +59,13 @@ def test_a_huge_conversation_goes_on_in_parts(spark, at_scale):
     assert [part.input_ids.count(BEGIN) for part in parts] == [1] + [0] * (len(parts) - 1)
 
 
+def test_very_many_turns_with_few_numbers_are_ordered_in_small_stretches(spark, at_scale):
+    rows = [(None, [0, 1, None][n % 3], ["user", "assistant"][n % 2], f"{n:x}"[::-1]) for n in range(6000)]
+    turns = table(spark, COLUMNS, [*rows, (None, 5000, "user", "é"), (None, 0, "user", ""), *GREETING])
+    assert_round_trip(turns, part_chars=10_000)
+    assert turns.groupBy(_stretch(turns)).agg(F.count("*").alias("turns")).agg(F.max("turns")).first()[0] < 60
+
+
 def test_the_sample(spark, sample):
     assert_round_trip(read_table(spark, sample, "conversations"))
 
