@@ -158,7 +158,7 @@ def reassemble(records: DataFrame) -> DataFrame:
     origin = F.coalesce("origin_id", "record_id")
     gathered = records.where("segment IS NOT NULL").groupBy(origin).agg(
         F.min_by(F.struct(*_HEAD), "segment").alias("head"),
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("segment", "block")))).alias("segments"),
+        F.array_sort(F.collect_set(F.struct("segment", "block"))).alias("segments"),
         F.max("total_length").alias("total_length"),
     )
     block = F.array_join(F.col("segments.block").cast("array<string>"), "").cast("binary")

@@ -61,6 +61,11 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, at_scale, tm
     assert bag(pages, "page_id", "payload", "record_type", "refers_to") == bag(expected)
 
 
+def test_the_segments_of_a_much_repeated_page_count_once(spark, at_scale, tmp_path):
+    pages = round_trip(spark, tmp_path, [(1, None, prose(0, 50))] * 500, segment_bytes=100, records_per_file=77)
+    assert bag(pages, "payload", "problem") == bag([(prose(0, 50).encode(), None)])
+
+
 def test_null_html_is_empty_and_a_url_cannot_add_a_field(spark, tmp_path):
     pages = round_trip(spark, tmp_path, [(1, None, None), (2, "a\r\nPage-ID: 9", "")])
     expected = [(1, "about:blank", 0, 2), (2, "a%0D%0APage-ID:%209", 0, None)]
