@@ -69,16 +69,22 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns, each `doc_id` once. Rows without an id all stay."""
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    numbered = docs.select(F.struct("*").alias("row"), turn.alias("turn"))
-    return numbered.where("turn = 1 OR row.doc_id IS NULL").select("row.*")
+    """The documents that have a `doc_id`, each once and with all its columns. Of differing texts the least stays.
+
+    A look at the ids alone usually shows that no text has to move. Otherwise repeats fall away before the shuffle.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return named
+    rows = named.select(F.struct("*").alias("row"))
+    return top_per_group(rows, ["row.doc_id"], ["row.text"], 1).select("row.*")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not among the dropped ones, each once. Rows without an id all stay."""
-    gone = dropped.select("doc_id")
-    return one_per_id(docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti"))
+    """The documents whose `doc_id` is not among the dropped ones, each once. Rows without an id all stay, unmoved."""
+    gone = settle(dropped.select("doc_id"))
+    kept = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left_anti")
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def hot_across_documents(sample: DataFrame, key: str) -> HotKeys:

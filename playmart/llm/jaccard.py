@@ -40,8 +40,8 @@ def similar_groups(docs: DataFrame, likeness: Likeness = Likeness(), block_shing
     """
     texts = texts_of(docs)
     classes = settle_step(_classes, texts, likeness)
-    leaders = classes.where("doc_id = class_id").select("doc_id")
-    candidates = settle(one_per_id(lookup_join(leaders, texts, ["doc_id"])))
+    leaders = classes.where("doc_id = class_id").select("doc_id").distinct()
+    candidates = settle(lookup_join(leaders, one_per_id(texts), ["doc_id"]))
 
     links = Linker(candidates, likeness, block_shingles).links(settle_step(_circles, candidates, likeness))
     components = connected_groups(links.toDF("member", "link")).select("member", "least_member")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import beside_group, hot_across_documents, settle, settle_step, texts_of
+from playmart.llm.frames import beside_group, hot_across_documents, one_per_id, settle, settle_step, texts_of
 from playmart.llm.words import Words, as_lists, blocks, gram_hashes
 from playmart.operators.frames import stacked
 from playmart.operators.sieve import possible_matches
@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Returns for every row `doc_id`, `n_words`, `n_removed` and `text`, the kept words with one space between them.
     Runs are judged on the input, and a document never repeats itself. A null or empty text has no words. A row
-    without an id loses nothing and is no source; a repeated row gives its result twice.
+    without an id loses nothing and is no source; a repeated row gives its result twice. Rows that share an id
+    are one document: if their texts differ, the least is searched, and all lose the words at its places.
     """
     marked = _texts_with(repeated_spans(docs, window), docs, "left")
     return marked.mapInArrow(_cut_spans, "doc_id bigint, n_words bigint, n_removed bigint, text string")
@@ -54,7 +55,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, edge_bits: int = 32) -> Da
     """
     if window < 1 or not 1 <= edge_bits <= 32:
         raise ValueError("window must be positive, and edge_bits from 1 to 32")
-    docs, found = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), []
+    docs, found = one_per_id(docs.select("doc_id", "text")), []
     for seed in range(_MOST_SEEDS):
         spans = settle_step(_proposed_spans, docs, window, seed, min(32, edge_bits << seed))
         refuted = settle_step(_refuted, spans, docs)
