@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations, product
+from itertools import accumulate, chain, combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators import near_match, neighbours, top_scores
+from playmart.operators import cell_bounds, near_match, neighbours, top_scores
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.graph import connected_groups
 from playmart.operators.neighbours import nearest_neighbours
@@ -156,8 +157,13 @@ def stored_vectors(spark, name, vectors):
 
 
 def count_scores(monkeypatch, module):
-    """A list that gains the number of pairs each time that a module has members of cells scored."""
+    """The numbers of pairs that a module has scored by the time they are read, in its first cells and in all others."""
     counts, best_in_cells = [], module.best_in_cells
+    further, scores = SparkSession.active().sparkContext.accumulator(0), cell_bounds._scores
+
+    def counted_further(members, queries):
+        further.add(len(members) * len(queries))
+        return scores(members, queries)
 
     def counted(queries, members, places):
         asking, asked = bag(queries, "cell"), bag(members, "cell")
@@ -165,7 +171,22 @@ def count_scores(monkeypatch, module):
         return best_in_cells(queries, members, places)
 
     monkeypatch.setattr(module, "best_in_cells", counted)
-    return counts
+    monkeypatch.setattr(cell_bounds, "_scores", counted_further)
+    return chain(counts, (total.value for total in [further]))
+
+
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(cell_bounds, "_QUERIES_PER_TILE", 200)
+    monkeypatch.setattr(cell_bounds, "_MEMBERS_PER_TILE", 700)
+
+
+def test_true_neighbours_beyond_the_nearest_leaves_are_all_found(spark, small_tiles):
+    vectors = np.random.default_rng(0).normal(size=(2000, 16))
+    found = sorted(nearest_neighbours(stored_vectors(spark, "item", vectors), 10, leaf_size=20).collect())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.sort(np.argsort(-units @ units.T)[:, 1:11])
+    assert np.mean(np.reshape([row.neighbour for row in found], (-1, 10)) == nearest) == 1
 
 
 @pytest.mark.parametrize("crowd", [1000, 10_000])
