@@ -221,6 +221,22 @@ def test_equally_long_items_are_searched_by_direction_and_more_widely_where_barr
     assert sum(scored) < len(queries) * len(items) / 8
 
 
+def test_best_matches_beyond_the_nearest_leaves_and_behind_barred_ones_are_all_found(spark, small_tiles):
+    rng = np.random.default_rng(0)
+    queries, items = rng.normal(size=(300, 16)), rng.normal(size=(2000, 16))
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    # Sixty items share a direction. One query may not have the longest, and one that points away may have no others.
+    items[:60] = items[0] * np.linspace(0.99, 0.9, 60)[:, None]
+    queries[0], queries[1] = items[0], -items[0]
+    barred = [*((0, item) for item in range(40)), *((1, item) for item in range(60, 2000))]
+    scores = queries @ items.T
+    scores[tuple(zip(*barred))] = -np.inf
+    sides = stored_vectors(spark, "query", queries), stored_vectors(spark, "item", items)
+    found = best_matches(*sides, frame(spark, "query int, item int", barred), 10, shelf_size=20, leaf_size=20)
+    lists = np.reshape([row.item for row in sorted(found.select("query", "place", "item").collect())], (-1, 10))
+    assert np.mean(lists == np.argsort(-scores)[:, :10]) == 1
+
+
 def test_texts_within_one_edit_are_found_inside_crowded_blocks(spark):
     cores = ["".join(letters) for size in (2, 3, 4) for letters in product("abé", repeat=size)]
     texts = [("x" * before + core + "y" * after,) for core in cores for before, after in ((0, 0), (90, 0), (300, 333))]
