@@ -77,10 +77,15 @@ def near_copies(spark: SparkSession, location: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's place in 40 shards of near-equal bytes. The order is shuffled, with equal texts together."""
+    """Each document's place after all are written to 40 shards of near-equal bytes in a scratch folder.
+
+    The order is shuffled, with equal texts together. Sizes and checksums are those of the texts read back.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(text).cast("bigint") + RECORD_OVERHEAD_BYTES
-    columns = {"size": size, "text_crc32": F.crc32(text), "law": F.lit("bytes"), "key": F.xxhash64(text)}
-    records = read_table(spark, location).select("doc_id", *(value.alias(name) for name, value in columns.items()))
-    sharded = sharding.assign_shards(records, SHARDS, F.col("size"), F.col("key"), F.col("doc_id"))
-    return sharded.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
+    records, shards = read_table(spark, location).select("doc_id", "text"), f"{scratch_folder(spark, 'shards')}/shards"
+    sharded = sharding.assign_shards(records, SHARDS, size, F.xxhash64(text), F.col("doc_id"))
+    sharding.write_shards(sharded, shards)
+    stored = spark.read.schema(sharded.schema).parquet(shards)
+    digest = [size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law")]
+    return stored.select("doc_id", *digest, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -1,10 +1,14 @@
 """The exact corpus queries agree with their SQL."""
 
+import zlib
+
 import pytest
+from pyspark.sql import functions as F
 
-from playmart.llm import queries, sql
+from playmart.llm import queries, sharding, sql
 from playmart.llm.__main__ import main
-from tests.support.compare import assert_agrees
+from tests.llm.corpus import documents
+from tests.support.compare import assert_agrees, bag
 
 STATEMENTS = {
     queries.repeats_removed: sql.REPEATS_REMOVED,
@@ -19,6 +23,16 @@ def test_agrees_with_its_sql(spark, sample, query):
     assert_agrees(query(spark, sample), sample, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("texts", [["one", "één", "one", "", None], []])
+def test_sizes_and_checksums_are_those_of_the_written_shards(spark, tmp_path, monkeypatch, texts):
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    write, marked = sharding.write_shards, F.concat_ws("", "text", F.lit("!"))
+    monkeypatch.setattr(sharding, "write_shards", lambda rows, folder: write(rows.withColumn("text", marked), folder))
+    written = [f"{text or ''}!".encode() for text in texts]
+    expected = [(n, len(text) + queries.RECORD_OVERHEAD_BYTES, zlib.crc32(text)) for n, text in enumerate(written)]
+    assert bag(queries.document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32") == bag(expected)
+
+
 def test_the_command_line_writes_a_result(spark, sample, tmp_path):
     main(["exact_copies", sample, str(tmp_path / "copies")])
     assert_agrees(spark.read.parquet(str(tmp_path / "copies")), sample, sql.EXACT_COPIES)
