@@ -57,10 +57,10 @@ def exact_copies(spark: SparkSession, location: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
-    """What comes back for each page after all are written to WARC archives in a scratch folder."""
+    """What comes back for each page after all are written to WARC archives in a scratch folder. Damage fails it."""
     archives = f"{scratch_folder(spark, 'warc')}/archives"
     warc.write_archives(read_table(spark, location, "pages"), archives)
-    pages = warc.read_pages(spark, archives)
+    pages = warc.read_pages(spark, archives, strict=True)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -96,7 +96,7 @@ def write_archives(pages: DataFrame, location: str, archiving: Archiving | None
         folder.rename(file, f"{file.removesuffix('.txt')}.warc.gz")
 
 
-def read_pages(spark: SparkSession, location: str) -> DataFrame:
+def read_pages(spark: SparkSession, location: str, strict: bool = False) -> DataFrame:
     """One row for each response and revisit record in the `.warc` and `.warc.gz` files below a folder.
 
     Returns `page_id`, `url`, `record_type`, the decoded `payload` with its `payload_bytes` and its `payload_digest`
@@ -104,8 +104,10 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
 
     Damage does not stop the job and is not passed over: a record that is incomplete or fails a check has a
     `problem` and no payload, and a file that cannot be read to its end gives one such row.
+
+    For archives that should be sound, `strict` has Spark retry a read that fails, and raises an error on any problem.
     """
-    captures = reassemble(read_records(spark, location))
+    captures = reassemble(read_records(spark, location, strict))
     captures = captures.where("record_type IN ('response', 'revisit') OR problem IS NOT NULL")
     decoded = captures.mapInArrow(_decode, from_arrow_schema(_DECODED))
     decoded = settle(decoded.withColumn("payload_bytes", F.length("payload").cast("bigint")))
@@ -117,16 +119,20 @@ def read_pages(spark: SparkSession, location: str) -> DataFrame:
     originals = sound.select(F.col("record_id").alias("referred_id"), F.col("page_id").alias("refers_to"), *content)
     revisits = lookup_join(decoded.where(is_revisit).select(*own, "referred_id"), originals, ["referred_id"], "left")
     problem = F.when(F.col("payload_digest").isNull(), "no sound response")
-    return responses.select(*own, *content, F.lit(None).cast("bigint").alias("refers_to"), "problem").union(
+    pages = responses.select(*own, *content, F.lit(None).cast("bigint").alias("refers_to"), "problem").union(
         revisits.select(*own, *content, "refers_to", problem)
     )
+    if strict and (damaged := pages.where("problem IS NOT NULL").select("file", "problem").first()):
+        raise warc_format.Malformed(f"{damaged.problem} in {damaged.file}")
+    return pages
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
+def read_records(spark: SparkSession, location: str, strict: bool = False) -> DataFrame:
     """Every record of the archives below a folder as it is stored, with its main fields and its `block`.
 
     A `.warc.gz` file is streamed and may have any size; an error in reading it is given as the `problem` of broken
-    compression. An uncompressed `.warc` file is held whole, so it should stay well below a task's memory.
+    compression, or if `strict` fails the task, which Spark retries. An uncompressed `.warc` file is held whole, so
+    it should stay well below a task's memory.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +145,7 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
 
     use_small_batches(spark)
     # Spark never splits a gzip file, so its pieces reach one task, in their order.
-    streamed = scan("text", "*.warc.gz", lineSep=_CUT.decode(), ignoreCorruptFiles=True)
+    streamed = scan("text", "*.warc.gz", lineSep=_CUT.decode(), ignoreCorruptFiles=not strict)
     pieces = streamed.select("file", F.col("value").cast("binary").alias("piece"))
     pieces = pieces.union(scan("binaryFile", "*.warc").select("file", "content"))
 

@@ -4,12 +4,13 @@ import gzip
 import itertools
 import random
 import zlib
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playmart.llm import warc_format
+from playmart.llm import queries, warc, warc_format
 from playmart.llm.warc import Archiving, read_pages, read_records, write_archives
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support.compare import bag
@@ -153,5 +154,19 @@ def test_broken_framing_is_refused(body):
         warc_format.http_payload(HEAD + body)
 
 
+@pytest.mark.parametrize("in_stream, error", [(True, "FAILED_READ_FILE"), (False, "cut-off record")])
+def test_a_round_trip_fails_rather_than_pass_over_damage(spark, sample, monkeypatch, in_stream, error):
+    def write_and_damage(pages, location):
+        write_archives(pages.limit(5), location)
+        # This archive is made up, and cut off on purpose.
+        whole = record(MESSAGE, Type="response")
+        damaged = gzip.compress(whole)[:-20] if in_stream else gzip.compress(whole[:-20])
+        Path(location.removeprefix("file:"), "last.warc.gz").write_bytes(damaged)
+
+    monkeypatch.setattr(warc, "write_archives", write_and_damage)
+    with pytest.raises(Exception, match=error):
+        queries.archived_pages(spark, sample).collect()
+
+
 def test_no_pages(spark, tmp_path):
     assert round_trip(spark, tmp_path, []).isEmpty()
