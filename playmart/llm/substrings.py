@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ from playmart.operators.skew import find_hot_keys, lookup_join, salted_join, ste
 
 _ANCHOR_WORDS = 5
 _STORED_BYTES_PER_ANCHOR = 20
-_MOST_SEEDS = 6
 _WORDS_PER_SECTION = 256
 _TRACK = ["doc_id", "source_id", "shift"]
 
@@ -51,12 +50,12 @@ def repeated_spans(docs: DataFrame, window: int = 13, edge_bits: int = 32) -> Da
 
     They are counted in words from 0. Edges of one anchor are told apart by `edge_bits` of hash. Where two collide,
     a span fails its verification, and the documents concerned are searched again with another hash. They include
-    the true source, since its edge was misled to the same place.
+    the true source, since its edge was misled to the same place. The search goes on until no span fails.
     """
     if window < 1 or not 1 <= edge_bits <= 32:
         raise ValueError("window must be positive, and edge_bits from 1 to 32")
     docs, found = one_per_id(docs.select("doc_id", "text")), []
-    for seed in range(_MOST_SEEDS):
+    for seed in count():
         spans = settle_step(_proposed_spans, docs, window, seed, min(32, edge_bits << seed))
         refuted = settle_step(_refuted, spans, docs)
         if refuted.isEmpty():
@@ -64,7 +63,6 @@ def repeated_spans(docs: DataFrame, window: int = 13, edge_bits: int = 32) -> Da
         found.append(spans.join(refuted, spans.columns, "left_anti"))
         misled = settle(refuted.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
         docs = settle(lookup_join(misled, docs, ["doc_id"]))
-    return stacked(found)
 
 
 def _proposed_spans(docs: DataFrame, window: int, seed: int, edge_bits: int) -> DataFrame:

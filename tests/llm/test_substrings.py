@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.llm import frames, substrings
 from playmart.llm.substrings import remove_repeats, repeated_spans
@@ -67,6 +68,17 @@ def test_hash_collisions_neither_add_nor_hide_a_repeat(spark):
     assert found == covered_words(rows, 13)
 
 
+def test_the_search_goes_on_however_many_hashes_collide(spark, monkeypatch):
+    propose = substrings._proposed_spans
+
+    def misled(docs, window, seed, edge_bits):
+        # Collisions are made up for the test: the first six hashes each lead to the wrong place in the source.
+        return propose(docs, window, seed, edge_bits).withColumn("source_start", F.lit(int(seed < 6)))
+
+    monkeypatch.setattr(substrings, "_proposed_spans", misled)
+    assert bag(repeated_spans(documents(spark, [(1, PASSAGE), (2, PASSAGE)]))) == bag([(2, 0, 60, 1, 0)])
+
+
 def test_a_long_span_is_refuted_by_one_differing_word_in_any_section(spark):
     words = prose(1, 700).split()
     changed = [(place, " ".join([*words[9:place], "other", *words[place + 1 :]])) for place in (9, 255, 256, 699)]
