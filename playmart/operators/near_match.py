@@ -43,7 +43,9 @@ def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
 
     keyed = stacked([*settled, keyed])
     lefts = keyed.where("is_left").select("key", F.col("text").alias(left_text))
-    return lefts.join(keyed.where("NOT is_left").select("key", F.col("text").alias(right_text)), "key").drop("key")
+    rights = keyed.where("NOT is_left").select("key", F.col("text").alias(right_text))
+    # Spark takes a side to be as small as its texts and would broadcast it, though each text has dozens of keys.
+    return lefts.join(rights.hint("merge"), "key").drop("key")
 
 
 def _cut_blocks(texts: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ import pytest
 from playmart import Warehouse
 from playmart.cli import QUERIES
 from playmart.functions.epoch import may_fall_on
+from playmart.operators.near_match import within_one_edit
 from playmart.plans import derive
 from playmart.schemas import FACT_SONGPLAYS, STG_EVENTS
 from playmart.sources.feeds import read_archived_feeds
+from playmart.sources.storage import materialize
 
 
 @pytest.fixture
@@ -51,3 +53,9 @@ def test_a_range_of_days_reaches_the_scans_of_facts_and_of_staging(spark, awkwar
 
 def test_a_chart_is_cut_in_every_task_before_its_shuffle(spark, awkward, plan_of):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_songs_weekly"](spark, awkward))
+
+
+def test_the_many_keys_of_near_texts_are_not_broadcast_though_their_files_are_small(spark, plan_of):
+    played, listed = (materialize(spark.range(100).selectExpr(f"md5(string(id)) AS {name}")) for name in ("a", "b"))
+    pairs = within_one_edit(played, listed)
+    assert "Broadcast" not in plan_of(pairs) and pairs.count() == 100
