@@ -9,20 +9,22 @@ from playmart.functions.vectors import direction_of, length_of
 from playmart.operators.cell_bounds import exact_best
 from playmart.operators.cells import CellTree, best_in_cells
 from playmart.operators.sequence import top_per_group
+from playmart.sources.storage import materialize
 
 
 def nearest_neighbours(vectors: DataFrame, places: int, leaves: int = 16, leaf_size: int = 256) -> DataFrame:
     """For each `item` with a `vector`, the `places` nearest as `neighbour`, with `similarity` and `place`.
 
-    Ids are integers, and `vectors` should be a stored table. Each item is compared with the members of its nearest
-    `leaves`, and then with those of every leaf that could hold a nearer one, so `leaves` only steers the work.
+    Ids are integers, and `vectors` should be a stored table. Each item is compared with the members of its own leaf,
+    and then with those of every leaf that could hold a nearer one. It is sent to no other leaf for that: each tile
+    of the search begins with its nearest `leaves`, which only steers the work.
     Directions that agree to five digits count as equal, and only as many of them take part as a list can hold.
     """
     measured = vectors.withColumn("length", length_of("vector"))
     units = measured.select("item", direction_of("vector", "length").alias("vector"))
     tree = CellTree.of(units, leaf_size)
-    asking = tree.nearest_leaves(units.withColumnRenamed("item", "query"), max(leaves, places + 1))
+    asking = materialize(tree.members.select(F.col("item").cast("bigint").alias("query"), "vector", "cell"))
     members = tree.longest(places + 1)
-    best = exact_best(best_in_cells(asking, members, places + 1), asking, members, places + 1)
+    best = exact_best(best_in_cells(asking, members, places + 1), asking, members, places + 1, first_cells=leaves)
     met = best.drop("place").toDF("item", "neighbour", "similarity")
     return top_per_group(met.where("item != neighbour"), ["item"], [F.desc("similarity"), "neighbour"], places)

@@ -20,7 +20,7 @@ from playmart.operators.top_scores import best_matches
 from playmart.sources.storage import materialize
 from tests.support.compare import bag
 from tests.support.rows import frame
-from tests.support.sessions import configured
+from tests.support.sessions import configured, shuffled_bytes
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -189,6 +189,18 @@ def test_true_neighbours_beyond_the_nearest_leaves_are_all_found(spark, small_ti
     assert np.mean(np.reshape([row.neighbour for row in found], (-1, 10)) == nearest) == 1
 
 
+def test_more_tiles_put_no_more_vectors_into_shuffles(spark, monkeypatch):
+    vectors, found = stored_vectors(spark, "item", np.random.default_rng(0).normal(size=(2000, 16))), []
+
+    def search():
+        found.append(bag(nearest_neighbours(vectors, 3, leaf_size=100), "item", "place", "neighbour"))
+
+    with_one_tile = shuffled_bytes(spark, search)
+    monkeypatch.setattr(cell_bounds, "_QUERIES_PER_TILE", 20)
+    assert shuffled_bytes(spark, search) < 2000 * 2000 and with_one_tile < 2000 * 2000
+    assert found[0] == found[1]
+
+
 @pytest.mark.parametrize("crowd", [1000, 10_000])
 def test_a_crowd_of_equal_vectors_hides_no_neighbour_beside_it(spark, crowd):
     rng = np.random.default_rng(0)
