@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import event_second
+from playmart.operators.frames import stacked
+from playmart.operators.marks import POSITION, marked, with_position
 from playmart.operators.merge import absent_rows
 from playmart.operators.parallel import side_by_side
-from playmart.operators.sizing import measured
 from playmart.operators.skew import lookup_join
 from playmart.plans.derive import fact_rows
 from playmart.plans.inserts import insert, stored_around
@@ -78,8 +79,10 @@ def _move_settled(warehouse: Warehouse, spec: TableSpec, judge: Callable[[Wareho
     last = archive.notes.get("move")
     if last and last["from"] == staging.notes.get("id") and last["name"] != staging.notes.get("move"):
         archive = archive.since(archive.only(map(archive.root.resolve, last["parts"]))).note("move", None).commit()
+    if not staging.parts:
+        return staging
 
-    output = staging.write(judge(warehouse, staging.read(*spec.audit.names)), "settled")
+    output = staging.write(judge(warehouse, with_position(staging.read(*spec.audit.names))), "settled")
     settled, name = output.folders("settled=true"), uuid.uuid4().hex
     if not settled:
         output.discard()
@@ -92,10 +95,7 @@ def _move_settled(warehouse: Warehouse, spec: TableSpec, judge: Callable[[Wareho
 
 def _judged_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """A record is `settled` if its song and its artist are each null or known."""
-    judged = records.withColumn("settled", F.lit(True))
-    for spec in (DIM_SONGS, DIM_ARTISTS):
-        judged = _needing(judged, records.select(*spec.key), warehouse.read(spec))
-    return judged
+    return _judged(records, records, *(warehouse.read(spec).select(*spec.key) for spec in (DIM_SONGS, DIM_ARTISTS)))
 
 
 def _judged_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -107,11 +107,7 @@ def _judged_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     users = warehouse.read(DIM_USERS).select(F.struct("*").alias("user"))
     seconds = stored_around(warehouse.table(DIM_TIME), times).select("start_time")
     plays = _whole_plays(warehouse, stored_around(warehouse.table(FACT_SONGPLAYS), times))
-
-    judged = keyed.withColumn("settled", F.lit(True))
-    for stored in (users, seconds, plays):
-        judged = _needing(judged, keyed.select(stored.columns), stored)
-    return judged.select(*events.columns, "settled")
+    return _judged(events, keyed, users, seconds, plays)
 
 
 def _whole_plays(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -124,11 +120,13 @@ def _whole_plays(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return whole.select("user_id", "start_time", "title")
 
 
-def _needing(judged: DataFrame, keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """Unsettle the rows whose key is complete but not stored.
+def _judged(rows: DataFrame, keyed: DataFrame, *stored: DataFrame) -> DataFrame:
+    """A row is `settled` unless one of the keys that `keyed` has at its position is complete but not stored.
 
-    After a merge few keys are lacking, so the wide staged rows usually meet them without being shuffled.
+    Only keys and positions go through the joins, so the wide staged rows stay in place however many keys are lacking.
     """
-    lacking = measured(keys.dropna().distinct().join(stored, keys.columns, "left_anti"))
-    marked = lookup_join(judged, lacking.withColumn("lacks", F.lit(True)), keys.columns, "left", origin=keys)
-    return marked.withColumn("settled", F.col("settled") & F.isnull("lacks")).select(judged.columns)
+    lacking = stacked(
+        absent_rows(keyed.select(*POSITION, *keys.columns).dropna(), keys, keys.columns).select(*POSITION)
+        for keys in stored
+    )
+    return marked(rows, lacking, "lacks").withColumn("settled", ~F.col("lacks")).drop("lacks")

@@ -1,5 +1,6 @@
 """Retracting a delivery, archiving settled rows, erasing users and combining files, also across a stop."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart import Warehouse
+from playmart.operators import marks
 from playmart.plans import archiving, erasure, retraction, small_files, star
 from playmart.quality.constraints import check_fact_references
 from playmart.schemas import (
@@ -24,6 +26,7 @@ from playmart.settings import SettingsError
 from tests.support.compare import bag
 from tests.support.faults import crash_after_commit_to
 from tests.support.rows import NOON, append, event, fact, log_line, record, ts, write_tables
+from tests.support.sessions import shuffled_bytes
 
 
 def contents(warehouse, specs=WAREHOUSE_TABLES):
@@ -101,6 +104,31 @@ def test_matching_the_archive_gives_the_facts_of_a_warehouse_that_never_archived
         assert archiving.match_archived(warehouse).version == matched.version
 
 
+def wide_events(count):
+    """Plays of as many users. Each has 4,000 made-up characters that do not compress as its user agent."""
+    return [event(userid=n, useragent=random.Random(n).randbytes(2000).hex()) for n in range(count)]
+
+
+def test_archiving_shuffles_only_the_keys_of_staged_rows(spark, warehouse, at_scale):
+    events = wide_events(600)
+    append(warehouse, STG_EVENTS, events[:400])
+    append(warehouse, STG_SONGS, [record()])
+    star.merge(warehouse)
+    append(warehouse, STG_EVENTS, events[400:])
+    assert shuffled_bytes(spark, lambda: archiving.archive_settled(warehouse)) < 1000 * len(events)
+    assert bag(warehouse.read(STG_EVENTS), "userid") == bag((n,) for n in range(400, 600))
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_just_the_chosen_rows_are_marked_in_every_file(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(marks, "_MOST_BROADCAST_STRETCHES", most_broadcast)
+    spark.range(0, 30_000, numPartitions=3).write.parquet(str(tmp_path / "rows"))
+    rows = marks.with_position(spark.read.parquet(str(tmp_path / "rows")))
+    chosen = rows.where("id % 7 = 0 AND id < 15000").union(rows.where("id < 200"))
+    expected = [(n, n < 200 or (n % 7 == 0 and n < 15_000)) for n in range(30_000)]
+    assert bag(marks.marked(rows, chosen, "is_chosen")) == bag(expected)
+
+
 def test_no_file_of_the_successor_holds_an_erased_user(spark, tmp_path):
     # The lines are made up, and two are broken on purpose.
     erased = [log_line(userId="007", page="Secret"), log_line(userId=7, status="x", page="Secret")]
