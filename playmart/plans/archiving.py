@@ -63,8 +63,8 @@ def match_archived(warehouse: Warehouse) -> Table:
     if not events.parts or not (songs.new.parts or artists.new.parts):
         return facts
     with scratch_scope():
-        matches = late_matches(facts, events, songs, artists).dropna(subset=["start_time", "user_id", "session_id"])
-        draft = insert(facts, fact_rows(matches))
+        matches = late_matches(facts, events, songs, artists, mostly_known=True)
+        draft = insert(facts, fact_rows(matches.dropna(subset=["start_time", "user_id", "session_id"])))
     return draft.note("archive_matched", [table.version for table in catalog]).commit()
 
 

@@ -55,7 +55,7 @@ def with_calendar(moments: DataFrame) -> DataFrame:
     )
 
 
-def logged_plays(events: DataFrame) -> DataFrame:
+def logged_plays(events: DataFrame, *also: str) -> DataFrame:
     """The events of any page that name a `title`, with their values as the fact table has them."""
     return events.where("song_title IS NOT NULL").select(
         F.col("song_title").alias("title"),
@@ -65,6 +65,7 @@ def logged_plays(events: DataFrame) -> DataFrame:
         F.col("sessionid").cast("string").alias("session_id"),
         "location",
         F.col("useragent").alias("user_agent"),
+        *also,
     )
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import covering_ranges, day_of
 from playmart.operators.frames import stacked
+from playmart.operators.marks import POSITION, marked, with_position
 from playmart.operators.merge import absent_rows, absent_timed_rows, replace_by_key, update_from
 from playmart.operators.sieve import possible_matches
 from playmart.operators.sizing import is_small, measured
-from playmart.operators.skew import find_hot_keys_and_days
+from playmart.operators.skew import find_hot_keys_and_days, lookup_join
 from playmart.plans import derive
 from playmart.plans.inserts import stored_around
 from playmart.schemas import (
@@ -30,6 +31,7 @@ from playmart.schemas import (
     STG_SONGS,
     TableSpec,
 )
+from playmart.sources.storage import materialize
 from playmart.sources.table import Table
 from playmart.sources.value_index import parts_holding
 
@@ -122,20 +124,38 @@ def _unknown_matches(target: Table, plays: DataFrame, playable: DataFrame) -> Da
     return absent_timed_rows(matches, target.read_days(covering_ranges(days)), derive.PLAY_KEY, "start_time", moments)
 
 
-def late_matches(target: Table, events: Table, songs: Source, artists: Source) -> DataFrame:
-    """The matches that the facts lack, of events merged earlier with the songs that have become playable since."""
+def late_matches(target: Table, events: Table, songs: Source, artists: Source, mostly_known: bool = False) -> DataFrame:
+    """The matches that the facts lack, of events merged earlier with the songs that have become playable since.
+
+    If the matches are `mostly_known` to the facts, a pass over the keys alone first finds the events of the others.
+    """
     arrived = derive.playable_songs(songs.new.read(), artists.whole.read()).unionByName(
         derive.playable_songs(songs.old.read(), artists.new.read())
     )
     arrived = measured(arrived)
-    plays = derive.logged_plays(parts_holding(events, "song_title", arrived.select("title")).read())
-    # Of the deliveries that are opened, only the few plays of these titles may reach a shuffle.
-    if not is_small(arrived):
-        plays = possible_matches(plays, arrived, ["title"])
+    logged = parts_holding(events, "song_title", arrived.select("title")).read()
+    if mostly_known and not is_small(logged):
+        plays = _plays_lacking_facts(target, with_position(logged), arrived)
+    else:
+        plays = _possibly_of(derive.logged_plays(logged), arrived)
     matches = measured(derive.match_titles(plays, arrived))
     return absent_rows(matches, stored_around(target, matches), derive.PLAY_KEY, matches.select("song_id"))
 
 
+def _possibly_of(plays: DataFrame, playable: DataFrame) -> DataFrame:
+    """Of the deliveries that are opened, only the few plays of these titles may reach a shuffle."""
+    return plays if is_small(playable) else possible_matches(plays, playable, ["title"])
+
+
+def _plays_lacking_facts(target: Table, events: DataFrame, playable: DataFrame) -> DataFrame:
+    """The plays of events, given with their positions, that have no fact for some playable song of their title."""
+    keys = derive.logged_plays(events, *POSITION).select(*POSITION, "title", "user_id", "start_time")
+    keys = _possibly_of(keys, playable)
+    matches = measured(lookup_join(keys, playable.select("title", "song_id"), ["title"]).drop("title"))
+    lacking = absent_rows(matches, stored_around(target, matches), derive.PLAY_KEY)
+    return materialize(derive.logged_plays(marked(events, lacking, "lacks").where("lacks")))
+
+
 def _staged_users(target: Table, events: Source) -> DataFrame:
     """The user rows of all staged events. Stored rows marked `from_staging` stand in for the old events."""
     staged = derive.user_rows(events.new.read())

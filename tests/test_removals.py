@@ -119,6 +119,18 @@ def test_archiving_shuffles_only_the_keys_of_staged_rows(spark, warehouse, at_sc
     assert bag(warehouse.read(STG_EVENTS), "userid") == bag((n,) for n in range(400, 600))
 
 
+def test_matching_the_archive_shuffles_only_the_keys_of_plays_that_have_their_facts(spark, warehouse, at_scale):
+    events = [*wide_events(600), event(song_title="Other", useragent="Radio")]
+    append(warehouse, STG_EVENTS, events)
+    append(warehouse, STG_SONGS, [record(), record(song_id="S2", title="Other")])
+    star.merge(warehouse)
+    archiving.archive_settled(warehouse)
+    append(warehouse, DIM_SONGS, [record(song_id="S3", title="Other")])
+    before = warehouse.table(FACT_SONGPLAYS)
+    assert shuffled_bytes(spark, lambda: archiving.match_archived(warehouse)) < 1000 * len(events)
+    assert bag(warehouse.table(FACT_SONGPLAYS).since(before).read(), "song_id", "user_agent") == {("S3", "Radio"): 1}
+
+
 @pytest.mark.parametrize("most_broadcast", [0, 100])
 def test_just_the_chosen_rows_are_marked_in_every_file(spark, tmp_path, monkeypatch, most_broadcast):
     monkeypatch.setattr(marks, "_MOST_BROADCAST_STRETCHES", most_broadcast)
