@@ -11,6 +11,7 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ _LEAST, _GREATEST = -(2**63), 2**63 - 1
 _MOST_TASKS = 1 << 13
 _SAMPLES_PER_RANGE = 8
 _RANGES_AROUND_AN_EDGE = 32
+# The results of `assign_shards`. A DataFrame cannot tell how it is partitioned, and one derived from these may differ.
+_in_slot_order: WeakSet[DataFrame] = WeakSet()
 
 
 def assign_shards(
@@ -54,16 +57,23 @@ def assign_shards(
     splitters, ranges = _find_splitters(settle(keyed.drop("record")), shards, tolerance)
     starts = records.sparkSession.createDataFrame(_starts(ranges, shards))
     turn = F.row_number().over(Window.partitionBy("range").orderBy("key", "id"))
-    placed = _with_range(keyed, splitters).withColumn("turn", turn).join(F.broadcast(starts), "range")
+    # This one shuffle serves the window and leaves the partitions in the order of shards and slots.
+    ranged = _with_range(keyed, splitters).repartitionByRange("range")
+    placed = ranged.withColumn("turn", turn).join(F.broadcast(starts), "range")
     slot = F.col("first_slot") + F.col("turn") - 1
     record = F.col("record").withField("shard", F.col("shard")).withField("slot", slot)
-    return placed.select(record.alias("record")).select("record.*")
+    sharded = placed.select(record.alias("record")).select("record.*")
+    _in_slot_order.add(sharded)
+    return sharded
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
-    """Write the result of `assign_shards` with one folder per shard. Files in the order of their names follow slots."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(location)
+    """Write the result of `assign_shards` with one folder per shard. Files in the order of their names follow slots.
+
+    Given as it was returned, it is written without another shuffle. If it was changed or stored since, it takes one.
+    """
+    ranged = sharded if sharded in _in_slot_order else sharded.repartitionByRange("shard", "slot")
+    ranged.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
 
 
 @dataclass(frozen=True)

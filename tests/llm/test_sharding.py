@@ -10,6 +10,7 @@ from playmart.llm.queries import document_shards
 from playmart.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, table
 from tests.support.compare import bag
+from tests.support.sessions import shuffled_bytes
 
 
 def sharded(spark, rows, shards):
@@ -67,3 +68,16 @@ def test_several_tasks_write_a_shard_in_the_order_of_its_slots(spark, at_scale,
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     written = [(file.parent.name, n) for file in files for n in pq.ParquetFile(file).read()["id"].to_pylist()]
     assert len(files) > 3 and written == [(f"shard={place // 30}", 89 - place) for place in range(90)]
+
+
+def test_records_that_were_moved_since_are_still_written_in_the_order_of_their_slots(spark, at_scale, tmp_path):
+    write_shards(sharded(spark, [(n, n, 10) for n in range(90)], 3).repartition(5), str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    assert [n for file in files for n in pq.ParquetFile(file).read()["id"].to_pylist()] == list(range(90))
+
+
+def test_texts_are_shuffled_once_on_their_way_into_shards(spark, tmp_path):
+    # The texts are made-up noise, which does not compress.
+    texts = [random.Random(n).randbytes(2000).hex() for n in range(500)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert shuffled_bytes(spark, lambda: document_shards(spark, str(tmp_path))) < 1.5 * sum(map(len, texts))
