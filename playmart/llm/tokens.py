@@ -110,6 +110,8 @@ class Encoder:
         is_cut = np.zeros(len(octets) + 1, bool)
         spaces = np.flatnonzero((octets[:-1] == ord(" ")) | (octets[:-1] == ord("\n")))
         is_cut[spaces] = self._begins_word[octets[spaces + 1]]
+        # What follows the last byte of a text belongs to the next one.
+        is_cut[bounds[bounds > 0] - 1] = False
         before_marks = np.flatnonzero((octets[1:] == ord(".")) | (octets[1:] == ord(",")))
         is_cut[before_marks + 1] = _IS_LETTER[octets[before_marks]]
         is_cut[bounds] = True

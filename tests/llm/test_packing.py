@@ -105,3 +105,9 @@ def test_odd_and_repeated_rows_are_all_packed(spark):
 
 def test_no_documents_give_no_sequences(spark):
     assert packing.pack_sequences(documents(spark, [])).isEmpty()
+
+
+def test_white_space_that_ends_a_text_is_encoded_without_regard_to_the_next_text(encoder):
+    texts = ["\n\n", "0", "end\n\n", "", "next  ", "a", "b."]
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
