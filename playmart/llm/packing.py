@@ -20,6 +20,8 @@ from playmart.llm.words import blocks
 
 ID_TYPE = np.dtype("<u4")
 
+# A batch is copied several times on its way to the JVM, and is held there outside the heap.
+_IDS_PER_BATCH = 1 << 17
 _SEQUENCES = (
     "sequence_id bigint, length bigint, ids binary,"
     " pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
@@ -68,13 +70,13 @@ def pack_sequences(
     if capacity < 1 or pool_size < 1 or most_padding <= 0:
         raise ValueError("capacity, most_padding and pool_size must be positive")
     shared, schema = SharedEncoder(docs.sparkSession, vocabulary), StructType.fromDDL(_SEQUENCES)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, batch_rows = to_arrow_schema(schema), max(1, _IDS_PER_BATCH // capacity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(batches, shared.value, capacity, end_id)
-        while pool := list(islice(pieces, pool_size)):
-            sequences = map(_sequence, _arranged(pool, capacity, most_padding))
-            yield pa.RecordBatch.from_pylist(list(sequences), arrow_schema)
+        sequences = _sequences(pieces, capacity, most_padding, pool_size)
+        while batch := list(islice(sequences, batch_rows)):
+            yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
     # In a fixed order, a task that is run again packs and numbers alike.
     ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
@@ -138,12 +140,21 @@ def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, capacity: int,
     for block in blocks(batches):
         ids, offsets = encoder.encode(block["text"])
         ids = np.insert(ids.astype(ID_TYPE), offsets[1:], end_id)
+        # Arrow keeps what it has freed, also after earlier steps that ran in the same worker.
+        pa.default_memory_pool().release_unused()
         bounds = (offsets + np.arange(len(offsets))).tolist()
         for doc_id, (first, end) in zip(block["doc_id"].to_pylist(), pairwise(bounds)):
             for start in range(first, end, capacity):
                 yield _Piece(doc_id, start - first, end - first, ids[start : min(start + capacity, end)])
 
 
+def _sequences(pieces: Iterator[_Piece], capacity: int, most_padding: float, pool_size: int) -> Iterator[dict]:
+    """The sequences of one pool after another. Each pool is let go before the next is filled."""
+    while pool := list(islice(pieces, pool_size)):
+        yield from map(_sequence, _arranged(pool, capacity, most_padding))
+        pool.clear()
+
+
 def _arranged(pool: list[_Piece], capacity: int, most_padding: float) -> Iterator[list[_Piece]]:
     """The pieces of each sequence. While there is too much padding, those of the emptier windows are cut finer."""
     while pool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -120,28 +120,56 @@ class Encoder:
         return words, np.searchsorted(cuts, bounds)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if self._known.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
-            self._forget()
         # Searching the known words among the few of a block builds the smaller hash table.
-        met = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        met = pc.index_in(self._known, distinct)
+        recalled = self._ids.filter(met.is_valid())
         slots = np.full(len(distinct), -1)
-        slots[met[met >= 0]] = np.flatnonzero(met >= 0)
+        slots[met.drop_null().to_numpy()] = np.arange(len(recalled))
         new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenized(new)])
-        return self._ids.take(slots)
+        slots[slots < 0] = len(recalled) + np.arange(len(new))
+        tokenized = self._tokenized(new)
+        self._remember(new, tokenized)
+        return pa.concat_arrays([recalled, tokenized]).take(slots)
 
     def _tokenized(self, words: pa.Array) -> pa.ListArray:
         """Words go to the tokenizer in runs, which is quicker, and their ids are told apart by the bytes they cover."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        texts = words.to_numpy(zero_copy_only=False).tolist()
-        runs = [texts[start : start + _WORDS_PER_RUN] for start in range(0, len(texts), _WORDS_PER_RUN)]
-        encoded = self.tokenizer.encode_batch_fast(runs, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
+        encode = partial(self.tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        runs = (words[start : start + _WORDS_PER_RUN] for start in range(0, len(words), _WORDS_PER_RUN))
+        # The tokenizer's answer is many times the size of its ids, so only one is held at a time.
+        encoded = (encode([run.to_numpy(zero_copy_only=False).tolist()])[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         word_bounds = offsets_of(pc.binary_length(words).to_numpy())
         return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds), ids)
 
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Words are added in place. Ever longer copies of all of them would keep several times the bound in use."""
+        if sum(part.nbytes for part in (self._known, self._ids, words, ids)) > min(self._room, _MOST_REMEMBERED_BYTES):
+            self._forget()
+            return
+        spelled = pc.binary_join(as_lists(np.array([0, len(words)]), words), "")[0].as_buffer()
+        bounds, octets = self._word_store.extend(pc.binary_length(words).to_numpy(), np.frombuffer(spelled, np.uint8))
+        self._known = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(octets))
+        self._ids = as_lists(*self._id_store.extend(ids.value_lengths().to_numpy(), ids.flatten().to_numpy()))
+
     def _forget(self) -> None:
         self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._room = _MOST_REMEMBERED_BYTES
+        self._word_store, self._id_store = _ListStore(self._room, np.uint8), _ListStore(self._room, np.int32)
+
+
+class _ListStore:
+    """Room for lists of numbers that is reserved once. Only the part that has been filled takes memory."""
+
+    def __init__(self, most_bytes: int, dtype: type):
+        self._values = np.empty(most_bytes // np.dtype(dtype).itemsize, dtype)
+        self._offsets, self._count = np.zeros(most_bytes // np.dtype(np.int32).itemsize + 1, np.int32), 0
+
+    def extend(self, lengths: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add lists whose values lie end to end. Returns views of the offsets and the values of all lists."""
+        start, offsets = self._offsets[self._count], self._offsets[: self._count + len(lengths) + 1]
+        offsets[self._count :] = start + offsets_of(lengths)
+        self._values[start : offsets[-1]] = values
+        self._count += len(lengths)
+        return offsets, self._values[: offsets[-1]]

@@ -111,3 +111,39 @@ def test_white_space_that_ends_a_text_is_encoded_without_regard_to_the_next_text
     texts = ["\n\n", "0", "end\n\n", "", "next  ", "a", "b."]
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
+
+
+def test_learning_a_word_does_not_copy_the_remembered_ones(spark):
+    encoder, pool = SharedEncoder(spark).value, pa.default_memory_pool()
+    long_words = pa.array([f"{number:04}" * 100 for number in range(2000)])
+    encoder.encode(long_words)
+    text, before = f"{long_words[7]} new", pool.total_bytes_allocated()
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert pool.total_bytes_allocated() - before < long_words.nbytes / 10
+    assert len(encoder._known) == len(long_words) + 1
+
+
+def test_a_text_with_more_words_than_can_be_remembered_is_encoded_within_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_REMEMBERED_BYTES", 10_000)
+    encoder = SharedEncoder(spark).value
+    for words in (100, 200, 5000, 100, 300, 400, 400):
+        assert encoder.encode(pa.array([prose(0, words)]))[0].tolist() == ids_of(prose(0, words))
+        assert encoder._known.nbytes + encoder._ids.nbytes <= 10_000
+
+
+def test_the_sequences_of_a_pool_leave_the_task_in_small_batches(spark, monkeypatch):
+    rows = [(doc_id, " a" * 2500) for doc_id in range(400)]
+    docs = documents(spark, rows).coalesce(1)
+    map_in_arrow = type(docs).mapInArrow
+
+    def map_watched(frame, work, schema):
+        def watched(batches):
+            for batch in work(batches):
+                if batch.nbytes > 1 << 20:
+                    raise ValueError(f"a batch of {batch.nbytes} bytes")
+                yield batch
+
+        return map_in_arrow(frame, watched, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_watched)
+    assert assert_packed(packing.pack_sequences(docs), rows, 2048) < 0.025
